@@ -1,0 +1,69 @@
+"""Small metadata files on whichever file system holds the data (local, HDFS or an object store)."""
+
+from __future__ import annotations
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from shipledger.session import unique_name
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer added the same journal entry first."""
+
+
+class Folder:
+    """A folder reached through the session's Hadoop configuration, and so with its credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._system.makeQualified(self._as_path(path)).toString()
+
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last file, in name order, that matches a glob pattern inside the folder."""
+        matches = self._system.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern inside the folder."""
+        return [match.getPath().toString() for match in self._system.globStatus(self._child(pattern)) or []]
+
+    def read_text(self, name: str) -> str:
+        stream = self._system.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all, and never replaces an existing one."""
+        final = self._child(name)
+        draft = self._as_path(final.getParent(), unique_name("draft"))
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(final) or not self._system.rename(draft, final):
+            raise ConcurrentWriteError(f"{self.path}/{name} was written by another job.")
+
+    def _child(self, name: str):
+        return self._as_path(f"{self.path}/{name}")
+
+
+class Journal:
+    """Numbered JSON entries in a subfolder. The entry with the highest number is the current one."""
+
+    def __init__(self, folder: Folder, subfolder: str):
+        self._folder = folder
+        self._subfolder = subfolder
+
+    def latest(self) -> dict[str, Any] | None:
+        name = self._folder.last_match(f"{self._subfolder}/*.json")
+        return json.loads(self._folder.read_text(f"{self._subfolder}/{name}")) if name else None
+
+    def add(self, number: int, entry: dict[str, Any]) -> None:
+        self._folder.create_text(f"{self._subfolder}/{number:012d}.json", json.dumps(entry, indent=2))
