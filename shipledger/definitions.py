@@ -12,10 +12,36 @@ from pathlib import Path
 
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
+# The jobs that reach the result of another definition, each in its own way.
+_SHARED_RESULTS = {
+    "source_table_scan": "bronze_lineitem",
+    "materialize_replace": "conform_lineitem",
+    "materialize_refresh": "changed_orders",
+    "stream_orders_merge": "changed_orders",
+    "bronze_lineitem_merge": "changed_lineitem",
+    "read_facts": "silver_line_facts",
+    "stream_silver_enrich": "silver_line_facts",
+    "silver_incremental_refresh": "changed_line_facts",
+    "supplier_rollup": "gold_supplier_rollup",
+    "stream_gold_upsert": "gold_supplier_rollup",
+    "medallion_refresh": "changed_supplier_rollup",
+    "gold_incremental_refresh": "changed_supplier_rollup",
+}
+
 
 def sql_definition(name: str) -> str:
     """The self-contained statement that defines ``name``."""
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
+    path = _find(name)
     if path is None:
         raise KeyError(f"{name} has no SQL definition.")
     return _INCLUDE.sub(lambda include: f"\n{sql_definition(include[1])}\n", path.read_text(encoding="utf-8").strip())
+
+
+def job_definition(job: str) -> str | None:
+    """What a job returns with its default options. Estimates and models have no such statement."""
+    name = _SHARED_RESULTS.get(job, job)
+    return sql_definition(name) if _find(name) else None
+
+
+def _find(name: str) -> Path | None:
+    return next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)

@@ -19,6 +19,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_from_number(number: str) -> Column:
+    """The first day of the month with a ``month_number``."""
+    return F.add_months(F.lit("2000-01-01").cast("date"), F.col(number) - 2000 * 12)
+
+
 def time_slot(moment: Column | str, seconds: int) -> Column:
     """The number of the period of ``seconds`` since the epoch that holds a timestamp."""
     micros, width = F.unix_micros(moment), F.lit(seconds * MICROS_PER_SECOND)

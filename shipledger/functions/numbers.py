@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+_MAX_PRECISION = 38
 _MEAN_EXTRA_PLACES = 4
 _EXACT_MEAN_PRECISION = 12
 
@@ -23,6 +27,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter is pushed down to the scan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+
+
 def tally(condition: Column, weight: Column | int = 1) -> Column:
     """Aggregate the weight of the rows that meet ``condition``.
 
@@ -45,6 +54,12 @@ def exact_mean(rows: DataFrame, column: str) -> Column:
     return mean.cast(DecimalType(kind.precision + _MEAN_EXTRA_PLACES, kind.scale + _MEAN_EXTRA_PLACES))
 
 
+def exact_difference(minuend: Column | str, subtrahend: Column | str, scale: int) -> Column:
+    """The difference of two decimal sums. At the full 38 digits, Spark would give up a place for the carry."""
+    narrower = DecimalType(_MAX_PRECISION - 1, scale)
+    return as_column(minuend).cast(narrower) - as_column(subtrahend).cast(narrower)
+
+
 def strict_cast(column: str, sql_type: str) -> Column:
     """Convert a column, failing the job with the column's name when a value does not fit."""
     value = F.col(column)

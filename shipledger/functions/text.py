@@ -12,11 +12,21 @@ def _null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def _ascii_lower(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def clean_code(code: Column | str) -> Column:
     """A code without outer spaces and in upper case; null if nothing is left."""
     return _null_if_empty(F.upper(F.trim(code)))
 
 
+def code_number(code: Column | str) -> Column:
+    """A number that stands for a code in any ASCII case or padding. Unlike text, it aggregates without sorting."""
+    plain = _null_if_empty(_ascii_lower(F.trim(code)))
+    return F.when(plain.isNotNull(), F.xxhash64(plain))
+
+
 def phone_digits(phone: Column | str) -> Column:
     """The ASCII digits of a phone number; null if it has none."""
     return _null_if_empty(F.regexp_replace(phone, "[^0-9]+", ""))
@@ -24,5 +34,4 @@ def phone_digits(phone: Column | str) -> Column:
 
 def plain_address(address: Column | str) -> Column:
     """An address with lower-case ASCII letters and single inner spaces; null if it is blank."""
-    lowered = F.translate(address, string.ascii_uppercase, string.ascii_lowercase)
-    return _null_if_empty(F.trim(F.regexp_replace(lowered, " +", " ")))
+    return _null_if_empty(F.trim(F.regexp_replace(_ascii_lower(address), " +", " ")))

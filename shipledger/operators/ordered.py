@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipledger.operators.frames import stack
-from shipledger.session import staged
+from shipledger.sources.scratch import staged
 
 
 class Fold(NamedTuple):
@@ -98,3 +98,13 @@ def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str,
     )
     resolved = accumulate(timeline, keys, [time, "_is_probe", sequence], {into: running_max("_event")})
     return resolved.where("_is_probe").select(*probes.columns, into)
+
+
+def fill_gaps(periods: DataFrame, keys: Sequence[str], number: str, into: str) -> DataFrame:
+    """Repeat each row for every period, given as ``into``, from its own ``number`` until its key's next row.
+
+    ``periods`` has at most one row per key and numbered day or month, so the calendar bounds the window.
+    """
+    following = F.lead(number).over(Window.partitionBy(*keys).orderBy(number))
+    spans = periods.withColumn("_last", F.coalesce(following - 1, number))
+    return spans.select(*periods.columns, F.explode(F.sequence(number, "_last")).alias(into))

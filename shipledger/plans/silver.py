@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipledger.operators.joins import HotKeys, fits_broadcast, join_many
 from shipledger.plans.bronze import ensure_landed, read_bronze
-from shipledger.plans.conformed import (
-    conform_lineitem,
-    conform_orders,
-    conform_supplier,
-    conformed,
-    with_line_measures,
-)
+from shipledger.plans.conformed import conform_lineitem, conform_orders, conform_supplier, conformed, with_line_measures
 from shipledger.sources.tables import SourceLike, Tables, read_each, read_table, read_tables
 from shipledger.sources.warehouse import Marks, Target, Warehouse
 

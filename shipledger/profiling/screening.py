@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shipledger.functions.numbers import bitmap_bit, bitmap_word, or_zero
 from shipledger.operators.joins import fits_broadcast, lookup
 from shipledger.operators.keys import key_census, key_counts
-from shipledger.session import concurrently, staged
+from shipledger.session import concurrently
+from shipledger.sources.scratch import staged
 from shipledger.sources.tables import SourceLike, read_each, read_table
 from shipledger.sources.warehouse import Target, Warehouse
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -34,36 +32,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def unique_name(label: str) -> str:
-    """A name that is safe both as a folder and as a catalog identifier."""
-    return f"{label}_{uuid.uuid4().hex[:12]}"
-
-
-def scratch_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate tables, which the cluster names in ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shipledger-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/shipledger"
-
-
-def staged(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared scratch folder and read them back.
-
-    This cuts the lineage in a way that survives lost executors. It also replaces Spark's size
-    estimate by the real size, so that later joins choose their strategy on facts.
-    """
-    spark = rows.sparkSession
-    folder = f"{scratch_root(spark)}/{unique_name('staged')}"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside the block, and restore the earlier ones after it."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

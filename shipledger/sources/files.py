@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from shipledger.session import unique_name
+
+def unique_name(label: str) -> str:
+    """A name that is safe both as a folder and as a catalog identifier."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -22,6 +26,10 @@ class Folder:
         self._system = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(self._as_path(path)).toString()
 
+    def exists(self) -> bool:
+        """Whether the path is there and is a folder, not a file."""
+        return self._system.isDirectory(self._as_path(self.path))
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the last file, in name order, that matches a glob pattern inside the folder."""
         matches = self._system.globStatus(self._child(pattern))
@@ -50,6 +58,13 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise ConcurrentWriteError(f"{self.path}/{name} was written by another job.")
 
+    def temporary_subfolder(self, label: str) -> str:
+        """A path to write to, inside a newly made subfolder that is removed when the application ends."""
+        made = self._child(f"{label}_{uuid.uuid4().hex}")
+        self._system.mkdirs(made)
+        self._system.deleteOnExit(made)
+        return f"{made.toString()}/rows"
+
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 

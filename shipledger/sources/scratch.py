@@ -1,0 +1,41 @@
+"""Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import tempfile
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from shipledger.sources.files import Folder
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The folder for scratch data. Only a single-machine session may leave the setting unset."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="shipledger-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/shipledger"
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new scratch folder, which lasts as long as the application, and read them back.
+
+    This cuts the lineage in a way that survives lost executors. It also replaces Spark's size
+    estimate by the real size, so that later joins choose their strategy on facts.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_root(spark)).temporary_subfolder("staged")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def staged_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``staged``, together with aggregates of the rows that are taken while they are written."""
+    observation = Observation()
+    written = staged(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return written, observation.get

@@ -20,9 +20,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipledger.session import scratch_root, unique_name
-from shipledger.sources.files import Folder, Journal
+from shipledger.sources.files import Folder, Journal, unique_name
 from shipledger.sources.schemas import ddl
+from shipledger.sources.scratch import scratch_root
 
 Marks = Mapping[str, int]
 Audit = Callable[[str, DataFrame], None]
@@ -111,6 +111,11 @@ class Warehouse:
         """The rows of the current version. Later writes do not change the returned frame."""
         return self._rows(name, self._require(name))
 
+    def last_appended(self, name: str) -> DataFrame:
+        """The rows that the latest ``append`` added, provided that nothing else was written since."""
+        version = self._require(name)
+        return self._rows(name, dataclasses.replace(version, folders=dict(list(version.folders.items())[-1:])))
+
     def replace(
         self,
         name: str,
