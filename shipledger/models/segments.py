@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +41,22 @@ def assign_segments(profiles: DataFrame, count: int) -> DataFrame:
     """Add a ``segment`` from k-means on the standardised features, numbered by its smallest supplier key."""
     profiles, spread = staged_with_totals(
         profiles,
-        suppliers=F.count("*"),
         **{f"{name}_mean": F.avg(name) for name in FEATURES},
         **{f"{name}_deviation": F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES},
     )
-    if spread["suppliers"] < 2:
+    if not any(spread[f"{name}_deviation"] for name in FEATURES):
         return profiles.withColumn("segment", F.lit(0))
 
     scores = (ratio(F.col(name) - spread[f"{name}_mean"], F.lit(spread[f"{name}_deviation"])) for name in FEATURES)
-    points = profiles.withColumn("features", array_to_vector(F.array(*map(or_zero, scores))))
-    models = concurrently(
-        points.sparkSession, lambda seed: KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(points), range(_STARTS)
-    )
+    position = F.array(*map(or_zero, scores))
+    points = profiles.withColumn("features", array_to_vector(position))
+    # MLlib fails unless its seeding finds as many different points as it is asked for clusters.
+    clusters = profiles.select(position).distinct().limit(count).count()
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, initSteps=count, maxIter=100, tol=1e-3).fit(points)
+
+    models = concurrently(points.sparkSession, fit, range(_STARTS))
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     in_order = clustered.groupBy("prediction").agg(F.min("supplier_key").alias("first")).orderBy("first").collect()

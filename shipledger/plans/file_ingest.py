@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import ratio
-from shipledger.operators.joins import lookup
 from shipledger.session import concurrently
 from shipledger.sources.delimited import ACCEPTED, parse_lines
 from shipledger.sources.schemas import LINEITEM
@@ -26,20 +25,20 @@ def ingest_records(warehouse: Warehouse, records: DataFrame) -> None:
     Each dataset skips the records that it already has. So loading a file again adds nothing, and a load
     that failed between the two writes is completed by repeating it.
     """
-    parsed = parse_lines(records, "line_text", LINEITEM)
     readable = F.col("outcome") == ACCEPTED
-    routed = {
-        FILE_LINES: parsed.where(readable).select(*_RECORD, *LINEITEM),
-        REJECTED_FILE_LINES: parsed.where(~readable).select(*_RECORD, "line_text", F.col("outcome").alias("reason")),
+    routes = {
+        FILE_LINES: (readable, list(LINEITEM)),
+        REJECTED_FILE_LINES: (~readable, ["line_text", F.col("outcome").alias("reason")]),
     }
 
     def add_new(name: str) -> None:
-        rows = routed[name]
+        belongs, columns = routes[name]
+        unseen = records
         if warehouse.exists(name):
-            rows = lookup(rows, warehouse.read(name).select(*_RECORD), _RECORD, "anti")
-        warehouse.append(name, rows)
+            unseen = records.join(warehouse.read(name).select(*_RECORD), _RECORD, "anti")
+        warehouse.append(name, parse_lines(unseen, "line_text", LINEITEM).where(belongs).select(*_RECORD, *columns))
 
-    concurrently(warehouse.spark, add_new, routed)
+    concurrently(warehouse.spark, add_new, routes)
 
 
 def lineitem_file_ingest(spark: SparkSession, source: SourceLike, target: Target = None) -> DataFrame:

@@ -22,7 +22,8 @@ def monthly_drift(rows: DataFrame, day: str, columns: Sequence[str]) -> DataFram
     value in common). It is null if that month has no rows. Values compare exactly, and null is one.
     """
     dated = rows.where(F.col(day).isNotNull()).select(month_start(day).alias("month"), *columns)
-    counts = key_counts(dated.unpivot("month", list(columns), "column_name", "value"), ["column_name", "month", "value"])
+    cells = dated.unpivot("month", list(columns), "column_name", "value")
+    counts = key_counts(cells, ["column_name", "month", "value"])
 
     def last_month(count: str, *series: str):
         months = Window.partitionBy(*series).orderBy("month")

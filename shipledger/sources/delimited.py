@@ -48,4 +48,7 @@ def parse_lines(records: DataFrame, text_column: str, columns: Mapping[str, str]
     outcome = F.when(~F.size("_fields").eqNullSafe(len(columns)), WRONG_FIELD_COUNT)
     for name, text in texts.items():
         outcome = outcome.when(F.col(text).isNotNull() & F.col(name).isNull(), name)
-    return typed.select(*records.columns, *columns, outcome.otherwise(ACCEPTED).alias("outcome"))
+    parsed = F.struct(*columns, outcome.otherwise(ACCEPTED).alias("outcome"))
+    # Spark pushes no filter through a generator. Without it, a filter on the outcome would parse each line anew
+    # for every field that it looks at.
+    return typed.select(*records.columns, F.inline(F.array(parsed)))

@@ -77,8 +77,19 @@ class Journal:
         self._subfolder = subfolder
 
     def latest(self) -> dict[str, Any] | None:
-        name = self._folder.last_match(f"{self._subfolder}/*.json")
-        return json.loads(self._folder.read_text(f"{self._subfolder}/{name}")) if name else None
+        number = self._last_number()
+        return json.loads(self._folder.read_text(self._file(number))) if number else None
 
     def add(self, number: int, entry: dict[str, Any]) -> None:
-        self._folder.create_text(f"{self._subfolder}/{number:012d}.json", json.dumps(entry, indent=2))
+        """Add an entry, and fail if another writer has taken its number."""
+        self._folder.create_text(self._file(number), json.dumps(entry, indent=2))
+
+    def append(self, entry: dict[str, Any]) -> None:
+        self.add(self._last_number() + 1, entry)
+
+    def _last_number(self) -> int:
+        name = self._folder.last_match(f"{self._subfolder}/*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
+    def _file(self, number: int) -> str:
+        return f"{self._subfolder}/{number:012d}.json"

@@ -14,7 +14,7 @@ Appends, upserts and restated partitions write only what changed. Nothing is eve
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,11 @@ from shipledger.sources.scratch import scratch_root
 Marks = Mapping[str, int]
 Audit = Callable[[str, DataFrame], None]
 
+# The jobs' own bookkeeping. Unlike the other layers, it is not shown in the catalog.
+CONTROL_LAYER = "control"
+
+_PATCH_COLUMNS = {"_removed": "boolean", "_version": "int"}
+
 
 class SchemaChangedError(ValueError):
     """The new rows do not have the columns and types of the stored dataset."""
@@ -252,17 +257,23 @@ class Warehouse:
 
     def _register(self, name: str, version: Version) -> None:
         layer = name.partition(".")[0]
+        if layer == CONTROL_LAYER:
+            return
         location = _quoted(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{layer} LOCATION {location}")
         comment = "" if version.description is None else f"COMMENT {_quoted(version.description)}"
-        query = _view_query(self._path(name), version)
+        query = _current_rows(version, lambda folders, _: f"parquet.`{self._path(name)}/{{{','.join(folders)}}}`")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} {comment} AS {query}")
 
     def _rows(self, name: str, version: Version) -> DataFrame:
-        if version.patches or version.partition_by:
-            return self.spark.sql(_view_query(self._path(name), version))
-        paths = [f"{self._path(name)}/{folder}" for folder in version.folders]
-        return self.spark.read.schema(ddl(version.columns)).parquet(*paths)
+        scans: dict[str, DataFrame] = {}
+
+        def scan(folders: Collection[str], columns: Mapping[str, str]) -> str:
+            label, paths = f"scan_{len(scans)}", [f"{self._path(name)}/{folder}" for folder in folders]
+            scans[label] = self.spark.read.schema(ddl(columns)).parquet(*paths)
+            return f"{{{label}}}"
+
+        return self.spark.sql(_current_rows(version, scan), **scans)
 
 
 Target = str | Warehouse | None
@@ -277,33 +288,35 @@ def _check_columns(name: str, version: Version, rows: DataFrame) -> None:
 
 
 def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
+    """A SQL string literal. Its dollar signs are escaped too, or Spark would take them for variables."""
+    return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\044"}) + "'"
 
-def _view_query(path: str, version: Version) -> str:
-    """The SQL behind a dataset's name: its folders, less restated partitions, under the newest patch per key."""
 
-    def files(folders) -> str:
-        return f"parquet.`{path}/{{{','.join(folders)}}}`"
+def _current_rows(version: Version, scan: Callable[[Collection[str], Mapping[str, str]], str]) -> str:
+    """The SQL for a version: its folders, less restated partitions, under the newest patch per key.
 
+    ``scan`` gives the relation for some folders and their columns.
+    """
     columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in version.columns.items())
     if not version.folders:
         nulls = ", ".join(f"NULL AS `{name}`" for name in version.columns)
         base = f"SELECT {columns} FROM (SELECT {nulls}) WHERE false"
     elif version.partition_by:
         base = " UNION ALL ".join(
-            f"SELECT {columns} FROM {files([folder])} WHERE ({' OR '.join(restated) or 'false'}) IS NOT TRUE"
+            f"SELECT {columns} FROM {scan([folder], version.columns)} "
+            f"WHERE ({' OR '.join(restated) or 'false'}) IS NOT TRUE"
             for folder, restated in version.folders.items()
         )
     else:
-        base = f"SELECT {columns} FROM {files(version.folders)}"
+        base = f"SELECT {columns} FROM {scan(version.folders, version.columns)}"
     if not version.patches:
         return base
 
+    patches = scan(version.patches, version.columns | _PATCH_COLUMNS)
     keys = ", ".join(f"`{key}`" for key in version.patch_keys)
     same_key = " AND ".join(f"written.`{key}` <=> newest.`{key}`" for key in version.patch_keys)
     return f"""
-        WITH patches AS (SELECT {columns}, _removed, _version FROM {files(version.patches)})
+        WITH patches AS (SELECT {columns}, _removed, _version FROM {patches})
         SELECT {columns}
         FROM (SELECT *, false AS _removed, 0 AS _version FROM ({base}) UNION ALL SELECT * FROM patches) AS written
         ANTI JOIN (SELECT {keys}, max(_version) AS _version FROM patches GROUP BY {keys}) AS newest
