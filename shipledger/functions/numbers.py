@@ -5,9 +5,9 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DecimalType
 
 _MAX_PRECISION = 38
 _MEAN_EXTRA_PLACES = 4
@@ -41,16 +41,15 @@ def tally(condition: Column, weight: Column | int = 1) -> Column:
     return F.sum(condition.eqNullSafe(True).cast("bigint") * weight)
 
 
-def exact_mean(rows: DataFrame, column: str) -> Column:
-    """Aggregate the mean of a column; for decimals, rounded half away from zero to four more places.
+def exact_mean(value: Column, kind: DataType) -> Column:
+    """Aggregate the mean of a value of type ``kind``; decimals round half away from zero to four more places.
 
     Spark averages narrow decimals through doubles, which can round a tie the wrong way. Widening
     the input keeps the arithmetic in decimals, and the result has the type that ``avg`` gives.
     """
-    kind = rows.schema[column].dataType
     if not isinstance(kind, DecimalType) or kind.precision >= _EXACT_MEAN_PRECISION:
-        return F.avg(column)
-    mean = F.avg(F.col(column).cast(DecimalType(_EXACT_MEAN_PRECISION, kind.scale)))
+        return F.avg(value)
+    mean = F.avg(value.cast(DecimalType(_EXACT_MEAN_PRECISION, kind.scale)))
     return mean.cast(DecimalType(kind.precision + _MEAN_EXTRA_PLACES, kind.scale + _MEAN_EXTRA_PLACES))
 
 

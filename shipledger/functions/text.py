@@ -12,19 +12,17 @@ def _null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def _ascii_lower(text: Column | str) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def clean_code(code: Column | str) -> Column:
     """A code without outer spaces and in upper case; null if nothing is left."""
-    return _null_if_empty(F.upper(F.trim(code)))
+    text = F.trim(code)
+    # Spark's upper() takes seconds to load its Unicode tables in each JVM, which ASCII codes can do without.
+    ascii_upper = F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
+    return _null_if_empty(F.when(F.octet_length(text) == F.length(text), ascii_upper).otherwise(F.upper(text)))
 
 
 def code_number(code: Column | str) -> Column:
-    """A number that stands for a code in any ASCII case or padding. Unlike text, it aggregates without sorting."""
-    plain = _null_if_empty(_ascii_lower(F.trim(code)))
-    return F.when(plain.isNotNull(), F.xxhash64(plain))
+    """A number that stands for the cleaned code. Unlike text, it can be aggregated without sorting."""
+    return F.when(F.trim(code) != "", F.xxhash64(clean_code(code)))
 
 
 def phone_digits(phone: Column | str) -> Column:
@@ -34,4 +32,5 @@ def phone_digits(phone: Column | str) -> Column:
 
 def plain_address(address: Column | str) -> Column:
     """An address with lower-case ASCII letters and single inner spaces; null if it is blank."""
-    return _null_if_empty(F.trim(F.regexp_replace(_ascii_lower(address), " +", " ")))
+    lowered = F.translate(address, string.ascii_uppercase, string.ascii_lowercase)
+    return _null_if_empty(F.trim(F.regexp_replace(lowered, " +", " ")))

@@ -23,12 +23,13 @@ logger = logging.getLogger(__name__)
 
 # A track record starts from this many average cases, so that a short one counts for little.
 _PRIOR_CASES = 5
-# Outcomes are summed as decimals and weights are rounded, so that row order never changes a prediction.
+# Fitted weights are rounded, so that the order of the rows does not show in a prediction.
 _PLACES = 6
 
 
 def exactly_summable(value: Column) -> Column:
-    return value.cast(f"decimal(18,{_PLACES})")
+    """The value in steps of 1/1024. Such doubles add up to the same sum in any order."""
+    return F.rint(value * 1024) / 1024
 
 
 def with_track_records(cases: DataFrame, deviation: Column, factors: Sequence[str]) -> DataFrame:
@@ -47,7 +48,7 @@ def with_track_records(cases: DataFrame, deviation: Column, factors: Sequence[st
             .withColumns({f"{factor}_record": record, "_left": exactly_summable(F.col("_left") - record)})
             .drop("_sum", "_cases")
         )
-    return recorded.drop("_left")
+    return staged(recorded.drop("_left"))
 
 
 def linear_score(estimator: Estimator, cases: DataFrame, label: Column, features: Sequence[Column]) -> Column:

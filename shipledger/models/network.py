@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from shipledger.operators.frames import first_rows, local_frame, stack
 from shipledger.operators.joins import HotKeys, join_many, lookup
 from shipledger.operators.keys import key_counts
 from shipledger.operators.linear import conjugate_gradient
+from shipledger.session import concurrently
 from shipledger.sources.scratch import staged, staged_with_totals
 from shipledger.sources.tables import SourceLike, read_table
 
@@ -107,4 +110,6 @@ def supplier_duplicate_groups(spark: SparkSession, source: SourceLike) -> DataFr
 def supplier_centrality(spark: SparkSession, source: SourceLike, *, damping: float = 0.85) -> DataFrame:
     """Find the suppliers most entangled with others, whose failure would hold up the most joint deliveries."""
     members = order_members(read_table(spark, source, "lineitem"))
-    return partner_counts(members).join(page_rank(members, damping), "supplier_key")
+    measures = (partner_counts, partial(page_rank, damping=damping))
+    partners, ranks = concurrently(spark, lambda measure: measure(members), measures)
+    return partners.join(ranks, "supplier_key")

@@ -17,6 +17,7 @@ from shipledger.operators.joins import lookup
 from shipledger.operators.ordered import accumulate, running_min
 
 POSITION = ("changed_at", "change_id")
+BEFORE, AFTER = 1, 2
 
 
 def is_delete() -> Column:
@@ -48,6 +49,14 @@ def apply_changes(rows: DataFrame, feed: DataFrame, keys: Sequence[str]) -> Data
     return apply_latest(rows, latest_changes(feed, keys), keys)
 
 
+def before_and_after(rows: DataFrame, feed: DataFrame, keys: Sequence[str], tag: str) -> DataFrame:
+    """The rows before and after a feed in one frame. The bits ``BEFORE`` and ``AFTER`` of ``tag`` tell which."""
+    latest = latest_changes(feed, keys)
+    earlier = lookup(rows, feed.select(*keys).distinct().withColumn(tag, F.lit(BEFORE)), keys, "left")
+    later = latest.where(~is_delete()).select(*rows.columns, F.lit(AFTER).alias(tag))
+    return earlier.fillna({tag: BEFORE | AFTER}).unionByName(later)
+
+
 def newer_than(latest: DataFrame, applied: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that come after the position which ``applied`` records for their key."""
     known = lookup(latest, applied.select(*keys, F.struct(*POSITION).alias("_applied")), keys, "left")

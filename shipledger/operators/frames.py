@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -30,15 +30,11 @@ def require_columns(rows: DataFrame, columns: Iterable[str], table: str) -> None
         raise MissingColumnError(f"{table} lacks the columns {', '.join(missing)}.")
 
 
-def conform(rows: DataFrame, spec: ConformSpec) -> DataFrame:
-    """Rename and convert columns. Every row stays; a value that does not fit its type fails the job."""
+def conform(rows: DataFrame, spec: ConformSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Rename and convert columns, and ``keep`` some as they are. A value that does not fit fails the job."""
     types = dict(rows.dtypes)
-    return rows.select(
-        *(
-            (F.col(source) if types.get(source) == sql_type else strict_cast(source, sql_type)).alias(name)
-            for name, (source, sql_type) in spec.items()
-        )
-    )
+    converted = (source if types.get(source) == kind else strict_cast(source, kind) for source, kind in spec.values())
+    return rows.select(*converted, *keep).toDF(*spec, *keep)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

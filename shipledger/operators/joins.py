@@ -12,10 +12,11 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.operators.frames import local_frame
+from shipledger.sources.scratch import staged
 
 _SAMPLE_BYTES_PER_PARTITION = 128 * 1024
 _SAMPLE_SEED = 1
@@ -29,11 +30,16 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate, which comes from file sizes and errs high, is within the limit."""
+    """Whether the frame's size is within the limit. Spark takes it from file sizes, and lets no filter lower it."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size) <= broadcast_limit(rows.sparkSession)
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """A frame that is probably far smaller than its input, staged if only its real size can allow a broadcast."""
+    return rows if fits_broadcast(rows) else staged(rows)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of everything that a frame reads."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -52,7 +58,7 @@ class HotKeys:
         self._keys = list(keys)
 
     @cached_property
-    def _fingerprint(self):
+    def _fingerprint(self) -> Column:
         types = self._rows.select(*self._keys).dtypes
         return F.xxhash64(*(F.col(key).try_cast(sql_type) for key, sql_type in types))
 
@@ -111,13 +117,20 @@ def lookup(
     return joined.select(*rows.columns, *(() if how in ("semi", "anti") else _payload(parent, keys)))
 
 
-def join_many(rows: DataFrame, parent: DataFrame, keys: Sequence[str], *, hot: HotKeys | None = None) -> DataFrame:
+def join_many(
+    rows: DataFrame,
+    parent: DataFrame,
+    keys: Sequence[str],
+    *,
+    hot: HotKeys | None = None,
+    hot_parents: HotKeys | None = None,
+) -> DataFrame:
     """Inner-join two frames when either may repeat a key very often. Repeats multiply, as in SQL."""
     if fits_broadcast(parent):
         joined = rows.join(F.broadcast(parent), list(keys))
     else:
         left, right, row_salt = (hot or HotKeys(rows, keys)).spread(rows, parent, "_row_salt")
-        right, left, parent_salt = HotKeys(parent, keys).spread(right, left, "_parent_salt")
+        right, left, parent_salt = (hot_parents or HotKeys(parent, keys)).spread(right, left, "_parent_salt")
         joined = left.join(right, [*keys, *row_salt, *parent_salt])
     return joined.select(*rows.columns, *_payload(parent, keys))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shipledger.functions.measures import delay_days, late_flag, net_revenue, on_time_flag
 from shipledger.operators.frames import ConformSpec, conform
-from shipledger.sources.tables import SourceLike, read_table
+from shipledger.sources.tables import SourceLike, Tables, read_table
 
 # For each table: business column name, then its source column and the type it is pinned to.
 SPECS: dict[str, ConformSpec] = {
@@ -57,8 +59,12 @@ _SHIPMENT = ("order_key", "supplier_key", "ship_date")
 _DELIVERY_DATES = ("receipt_date", "commit_date")
 
 
-def conformed(table: str, rows: DataFrame) -> DataFrame:
-    return conform(rows, SPECS[table])
+def conformed(table: str, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return conform(rows, SPECS[table], keep)
+
+
+def conformed_tables(tables: Tables) -> Tables:
+    return Tables(*map(conformed, Tables._fields, tables))
 
 
 def with_line_measures(lines: DataFrame) -> DataFrame:

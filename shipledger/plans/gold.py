@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import exact_mean
@@ -14,26 +14,34 @@ GOLD = "gold.supplier_rollup"
 GOLD_KEYS = ("supplier_key", "order_key", "ship_date", "nation_key", "region_key")
 
 
-def roll_up(facts: DataFrame) -> DataFrame:
-    """One row of measures per ``GOLD_KEYS``, for facts at rest or in a stream. A null ship date is a group.
+def gold_measures(facts: DataFrame, only: Column | None = None) -> dict[str, Column]:
+    """The aggregates of a gold group, over all its facts or ``only`` those that meet a condition.
 
     The order is part of the key, so ``total_orders`` needs no distinct count. It also does not add up
-    across rows; ``reports.order_sketches`` counts orders over wider groups.
+    across rows; ``reports.geography`` counts orders over wider groups.
     """
-    measures = {
-        "total_line_items": F.count("*"),
+
+    def of(name: str) -> Column:
+        return F.col(name) if only is None else F.when(only, F.col(name))
+
+    return {
+        "total_line_items": F.count("*") if only is None else F.count_if(only),
         "total_orders": F.col("order_key").isNotNull().cast("bigint"),
-        "total_quantity": F.sum("quantity"),
-        "gross_revenue": F.sum("gross_revenue"),
-        "net_revenue": F.sum("net_revenue"),
-        "average_discount": exact_mean(facts, "discount"),
-        "average_tax": exact_mean(facts, "tax"),
-        "on_time_shipments": F.sum("on_time_flag"),
-        "late_shipments": F.sum("late_flag"),
-        "average_ship_delay_days": F.avg("ship_delay_days"),
-        "maximum_ship_delay_days": F.max("ship_delay_days"),
+        "total_quantity": F.sum(of("quantity")),
+        "gross_revenue": F.sum(of("gross_revenue")),
+        "net_revenue": F.sum(of("net_revenue")),
+        "average_discount": exact_mean(of("discount"), facts.schema["discount"].dataType),
+        "average_tax": exact_mean(of("tax"), facts.schema["tax"].dataType),
+        "on_time_shipments": F.sum(of("on_time_flag")),
+        "late_shipments": F.sum(of("late_flag")),
+        "average_ship_delay_days": F.avg(of("ship_delay_days")),
+        "maximum_ship_delay_days": F.max(of("ship_delay_days")),
     }
-    return facts.groupBy(*GOLD_KEYS).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
+def roll_up(facts: DataFrame) -> DataFrame:
+    """One row of measures per ``GOLD_KEYS``, for facts at rest or in a stream. A null ship date is a group."""
+    return facts.groupBy(*GOLD_KEYS).agg(*(measure.alias(name) for name, measure in gold_measures(facts).items()))
 
 
 def store_gold(warehouse: Warehouse, marks: Marks | None = None) -> None:

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipledger.operators.joins import HotKeys, fits_broadcast, join_many
 from shipledger.plans.bronze import ensure_landed, read_bronze
-from shipledger.plans.conformed import conform_lineitem, conform_orders, conform_supplier, conformed, with_line_measures
+from shipledger.plans.conformed import (
+    conform_lineitem,
+    conform_orders,
+    conform_supplier,
+    conformed,
+    conformed_tables,
+    with_line_measures,
+)
 from shipledger.sources.tables import SourceLike, Tables, read_each, read_table, read_tables
 from shipledger.sources.warehouse import Marks, Target, Warehouse
 
@@ -56,42 +63,43 @@ FACT_UNIT = ("order_key", "supplier_key")
 FactSource = SourceLike | Warehouse
 
 
-def with_geography(rows: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
-    """Follow ``nation_key`` to the source's nation and on to its region."""
-    in_nation = join_many(rows, conformed("nation", nation), ["nation_key"])
-    return join_many(in_nation, conformed("region", region), ["region_key"])
+def with_geography(rows: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
+    """Follow ``nation_key`` to the conformed nation and on to its region."""
+    return join_many(join_many(rows, nations, ["nation_key"]), regions, ["region_key"])
 
 
 def with_located_supplier(
-    lines: DataFrame, supplier: DataFrame, nation: DataFrame, region: DataFrame, hot: HotKeys | None = None
+    lines: DataFrame, suppliers: DataFrame, nations: DataFrame, regions: DataFrame, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Follow ``supplier_key`` to the source's supplier, nation and region.
+    """Follow ``supplier_key`` to the conformed supplier, nation and region.
 
     Few suppliers are broadcast, and the lines are not shuffled at all. Many suppliers take their
     geography first, so that the lines are shuffled once and never by a handful of nation keys.
     """
-    suppliers = conformed("supplier", supplier).select("supplier_key", "supplier_name", "nation_key")
+    suppliers = suppliers.drop("supplier_phone", "supplier_account_balance")
     if fits_broadcast(suppliers):
-        return with_geography(join_many(lines, suppliers, ["supplier_key"]), nation, region)
-    return join_many(lines, with_geography(suppliers, nation, region), ["supplier_key"], hot=hot)
+        return with_geography(join_many(lines, suppliers, ["supplier_key"]), nations, regions)
+    return join_many(lines, with_geography(suppliers, nations, regions), ["supplier_key"], hot=hot)
+
 
+def join_conformed(tables: Tables, skew_like: Tables) -> DataFrame:
+    """The conformed lines with their measures and all columns of their four parents."""
+    hot_suppliers = HotKeys(skew_like.lineitem, ["supplier_key"])
+    supplied = with_located_supplier(tables.lineitem, tables.supplier, tables.nation, tables.region, hot_suppliers)
+    # Orders come last: their wide columns then cross one shuffle only, and whatever groups the facts
+    # by order reuses its partitioning.
+    hot, hot_parents = (HotKeys(rows, ["order_key"]) for rows in (skew_like.lineitem, skew_like.orders))
+    return with_line_measures(join_many(supplied, tables.orders, ["order_key"], hot=hot, hot_parents=hot_parents))
 
-def line_facts(tables: Tables, *, skew_like: DataFrame | None = None) -> DataFrame:
+
+def line_facts(tables: Tables, *, skew_like: Tables | None = None) -> DataFrame:
     """The facts of one state of the five tables.
 
-    Hot keys are looked for in ``skew_like``, by default the order lines themselves. When the lines are
-    a stream, pass lines at rest that resemble them.
+    Hot keys are looked for in ``skew_like``, by default the tables themselves. When these are streams or
+    costly to compute, pass tables at rest that resemble them.
     """
-    lines = conformed("lineitem", tables.lineitem)
-    typical = lines if skew_like is None else conformed("lineitem", skew_like)
-    supplied = with_located_supplier(
-        lines, tables.supplier, tables.nation, tables.region, HotKeys(typical, ["supplier_key"])
-    )
-    # Orders come last: their wide columns then cross one shuffle only, and whatever groups the facts
-    # by order reuses its partitioning.
-    orders = conformed("orders", tables.orders)
-    ordered = join_many(supplied, orders, ["order_key"], hot=HotKeys(typical, ["order_key"]))
-    return with_line_measures(ordered).select(*FACT_COLUMNS)
+    typed = conformed_tables(tables)
+    return join_conformed(typed, conformed_tables(skew_like) if skew_like else typed).select(*FACT_COLUMNS)
 
 
 def store_silver(warehouse: Warehouse, marks: Marks | None = None) -> None:
@@ -136,4 +144,6 @@ def suppliers_with_nations(spark: SparkSession, source: SourceLike) -> DataFrame
 
 def suppliers_with_regions(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Add its nation and region to every supplier that has both."""
-    return with_geography(conform_supplier(spark, source), *read_each(spark, source, ["nation", "region"]))
+    geography = ["nation", "region"]
+    nations, regions = map(conformed, geography, read_each(spark, source, geography))
+    return with_geography(conform_supplier(spark, source), nations, regions)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipledger.functions.numbers import tally
-from shipledger.operators.frames import first_rows, local_frame
+from shipledger.functions.numbers import or_zero, tally
+from shipledger.operators.frames import first_rows, local_frame, stack
+from shipledger.operators.joins import lookup, sized
 from shipledger.operators.keys import key_counts
 from shipledger.sources.tables import SourceLike, read_table
 
 GRAIN = ("l_suppkey", "l_orderkey", "l_shipdate")
 LINES_IN_GRAIN = "line_items_in_grain"
 KEY_COLUMNS = ("l_orderkey", "l_linenumber", "l_suppkey", "l_partkey", "l_shipdate")
+# The pairs of these that few lines are expected to share.
+NEAR_KEYS = (("l_orderkey", "l_linenumber"), ("l_orderkey", "l_partkey"), ("l_partkey", "l_shipdate"))
 
 
 def count_grains(lines: DataFrame) -> DataFrame:
@@ -34,21 +38,44 @@ def largest_grains(grains: DataFrame, count: int = 50) -> DataFrame:
     return first_rows(grains, [F.desc(LINES_IN_GRAIN), *GRAIN], count)
 
 
-def compare_grains(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For every non-empty subset of ``columns``: its groups, those with several rows, and the largest."""
+def compare_grains(rows: DataFrame, columns: Sequence[str], near_keys: Sequence[Sequence[str]] = ()) -> DataFrame:
+    """For every non-empty subset of ``columns``: its groups, those with several rows, and the largest.
+
+    A row that is alone under some columns stays alone when more are added. So for the subsets that contain
+    one of the ``near_keys``, only the rows that clash on it are grouped. That saves work and changes no result.
+    """
     subsets = [subset for size in range(1, len(columns) + 1) for subset in combinations(columns, size)]
 
     def grouping_id(subset: Sequence[str]) -> int:
         return sum(1 << place for place, name in enumerate(reversed(columns)) if name not in subset)
 
-    groups = rows.groupingSets(subsets, *columns).agg(F.grouping_id().alias("id"), F.count("*").alias("lines"))
-    measured = groups.groupBy("id").agg(
-        F.count("*").alias("group_count"),
-        F.count_if(F.col("lines") > 1).alias("multi_line_groups"),
-        F.max("lines").alias("max_lines"),
+    def shared_groups(part: DataFrame, chosen: Sequence[Sequence[str]]) -> DataFrame:
+        groups = part.groupingSets(chosen, *columns).agg(F.grouping_id().alias("id"), F.count("*").alias("lines"))
+        return groups.where(F.col("lines") > 1)
+
+    by_near_key = defaultdict(list)
+    for subset in subsets:
+        by_near_key[next((tuple(key) for key in near_keys if set(key) <= set(subset)), None)].append(subset)
+    shared = stack(shared_groups(_clashing(rows, key) if key else rows, chosen) for key, chosen in by_near_key.items())
+    measured = shared.groupBy("id").agg(
+        F.sum(F.col("lines") - 1).alias("surplus"), F.count("*").alias("groups"), F.max("lines").alias("largest")
     )
+
+    total = F.lit(rows.count()).cast("bigint")
     names = local_frame(rows.sparkSession, [(grouping_id(s), ",".join(s)) for s in subsets], "id bigint, grain string")
-    return names.join(measured, "id", "left").drop("id").fillna(0)
+    return names.join(measured, "id", "left").select(
+        "grain",
+        (total - or_zero("surplus")).alias("group_count"),
+        or_zero("groups").alias("multi_line_groups"),
+        F.coalesce("largest", F.least(total, F.lit(1))).alias("max_lines"),
+    )
+
+
+def _clashing(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows that share their ``key`` with another, nulls included, and the rare others with the same hash."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = key_counts(hashed, ["_hash"]).where(F.col("rows") > 1).select("_hash")
+    return lookup(hashed, sized(repeated), ["_hash"], "semi")
 
 
 def grain_counts(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -68,4 +95,4 @@ def grain_top(spark: SparkSession, source: SourceLike, *, count: int = 50) -> Da
 
 def grain_candidates(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Compare every combination of the key columns as a candidate grain for the order lines."""
-    return compare_grains(read_table(spark, source, "lineitem"), KEY_COLUMNS)
+    return compare_grains(read_table(spark, source, "lineitem"), KEY_COLUMNS, NEAR_KEYS)

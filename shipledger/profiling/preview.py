@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shipledger.functions.measures import delay_days
 from shipledger.operators.frames import first_rows
-from shipledger.plans.conformed import SPECS, with_line_measures
+from shipledger.plans.conformed import SPECS, conformed, with_line_measures
 from shipledger.plans.gold import GOLD_KEYS, roll_up
 from shipledger.plans.silver import with_located_supplier
 from shipledger.sources.tables import SourceLike, read_each
@@ -19,10 +19,14 @@ from shipledger.sources.tables import SourceLike, read_each
 PREVIEW_TABLES = ("lineitem", "supplier", "nation", "region")
 
 
+def _located(rows: DataFrame, *parents: DataFrame) -> DataFrame:
+    return with_located_supplier(rows, *map(conformed, PREVIEW_TABLES[1:], parents))
+
+
 def preview_facts(lines: DataFrame, supplier: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """The lines that the preview rolls up. Their delay is negative if early and null if undated."""
     renamed = lines.select(*(F.col(column).alias(name) for name, (column, _) in SPECS["lineitem"].items()))
-    measured = with_line_measures(with_located_supplier(renamed, supplier, nation, region))
+    measured = with_line_measures(_located(renamed, supplier, nation, region))
     return measured.withColumn("ship_delay_days", delay_days("receipt_date", "commit_date"))
 
 
@@ -35,7 +39,7 @@ def first_preview_rows(
     suppliers. Finding those from one column spares the shuffle of all other suppliers' lines.
     """
     trading = lines.select(F.col("l_suppkey").alias("supplier_key")).distinct()
-    located = with_located_supplier(trading, supplier, nation, region).select("supplier_key").distinct()
+    located = _located(trading, supplier, nation, region).select("supplier_key").distinct()
     leading = first_rows(located, ["supplier_key"], count).toDF("l_suppkey")
     their_lines = lines.join(leading, "l_suppkey", "semi")
     return first_rows(roll_up(preview_facts(their_lines, supplier, nation, region)), GOLD_KEYS, count)

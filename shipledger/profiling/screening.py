@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import bitmap_bit, bitmap_word, or_zero
-from shipledger.operators.joins import fits_broadcast, lookup
+from shipledger.operators.joins import lookup, sized
 from shipledger.operators.keys import key_census, key_counts
 from shipledger.session import concurrently
-from shipledger.sources.scratch import staged
 from shipledger.sources.tables import SourceLike, read_each, read_table
 from shipledger.sources.warehouse import Target, Warehouse
 
@@ -25,11 +24,9 @@ def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key:
     are shuffled; a larger one is joined like any table.
     """
     bitmap = parent.groupBy(bitmap_word(parent_key).alias("word")).agg(F.bit_or(bitmap_bit(parent_key)).alias("bits"))
-    if not fits_broadcast(bitmap):
-        bitmap = staged(bitmap)
     keys = child.select(F.col(child_key).alias("key"), bitmap_word(child_key).alias("word")).dropna()
     absent = or_zero("bits").bitwiseAND(bitmap_bit("key")) == 0
-    return key_counts(lookup(keys, bitmap, ["word"], "left").where(absent), ["key"])
+    return key_counts(lookup(keys, sized(bitmap), ["word"], "left").where(absent), ["key"])
 
 
 def is_drawn(key: str, fraction: float, seed: int) -> Column:

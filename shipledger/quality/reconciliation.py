@@ -11,9 +11,9 @@ from shipledger.functions.dates import month_start
 from shipledger.functions.measures import net_revenue
 from shipledger.functions.numbers import or_zero, ratio
 from shipledger.operators.frames import stack
-from shipledger.operators.joins import HotKeys, lookup
+from shipledger.operators.joins import HotKeys, lookup, sized
 from shipledger.operators.keys import key_counts
-from shipledger.plans.conformed import conformed
+from shipledger.plans.conformed import conformed_tables
 from shipledger.plans.gold import GOLD_KEYS, roll_up
 from shipledger.plans.silver import line_facts, with_geography
 from shipledger.profiling.preview import preview_facts
@@ -26,12 +26,10 @@ def bridge_to_gold(tables: Tables, gold: DataFrame) -> DataFrame:
     The first three come from counting each line's parents, and the last from ``gold`` itself. So source
     minus dropped plus extra equals gold only if gold is really up to date.
     """
-    lines = conformed("lineitem", tables.lineitem).select("order_key", "supplier_key", "ship_date", "extended_price")
-    orders = key_counts(conformed("orders", tables.orders), ["order_key"], "orders")
-    located = with_geography(conformed("supplier", tables.supplier), tables.nation, tables.region)
-    counted = lookup(lines, orders, ["order_key"], "left")
-    paths = key_counts(located, ["supplier_key"], "paths")
-    counted = lookup(counted, paths, ["supplier_key"], "left", hot=HotKeys(lines, ["supplier_key"]))
+    lines, orders, suppliers, nations, regions = conformed_tables(tables)
+    paths = key_counts(with_geography(suppliers, nations, regions), ["supplier_key"], "paths")
+    counted = lookup(lines, key_counts(orders, ["order_key"], "orders"), ["order_key"], "left")
+    counted = lookup(counted, sized(paths), ["supplier_key"], "left", hot=HotKeys(lines, ["supplier_key"]))
 
     month = month_start("ship_date").alias("ship_month")
     by_fate = counted.groupBy(month, or_zero(F.col("orders") * F.col("paths")).alias("facts")).agg(
