@@ -9,20 +9,20 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def unique_name(label: str) -> str:
-    """A name that is safe both as a folder and as a catalog identifier."""
-    return f"{label}_{uuid.uuid4().hex[:12]}"
-
-
 class ConcurrentWriteError(RuntimeError):
     """Another writer added the same journal entry first."""
 
 
+def unique_name(label: str) -> str:
+    """A name that is safe both as a folder and as a catalog identifier."""
+    return f"{label}_{uuid.uuid4().hex[-16:]}"
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration, and so with its credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(self._as_path(path)).toString()
 
@@ -30,6 +30,13 @@ class Folder:
         """Whether the path is there and is a folder, not a file."""
         return self._system.isDirectory(self._as_path(self.path))
 
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._child(name))
+
+    def size_of(self, name: str) -> int:
+        """The bytes of a file or subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the last file, in name order, that matches a glob pattern inside the folder."""
         matches = self._system.globStatus(self._child(pattern))
@@ -59,22 +66,23 @@ class Folder:
             raise ConcurrentWriteError(f"{self.path}/{name} was written by another job.")
 
     def temporary_subfolder(self, label: str) -> str:
-        """A path to write to, inside a newly made subfolder that is removed when the application ends."""
-        made = self._child(f"{label}_{uuid.uuid4().hex}")
+        """Make a subfolder with a new random name, which is removed when the application ends."""
+        made = self._child(unique_name(label))
         self._system.mkdirs(made)
         self._system.deleteOnExit(made)
-        return f"{made.toString()}/rows"
+        return made.toString()
 
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
 
 class Journal:
-    """Numbered JSON entries in a subfolder. The entry with the highest number is the current one."""
+    """JSON entries in a subfolder, numbered from 1. The entry with the highest number is the current one."""
 
     def __init__(self, folder: Folder, subfolder: str):
         self._folder = folder
         self._subfolder = subfolder
+        self._last_seen = 0
 
     def latest(self) -> dict[str, Any] | None:
         number = self._last_number()
@@ -88,8 +96,12 @@ class Journal:
         self.add(self._last_number() + 1, entry)
 
     def _last_number(self) -> int:
-        name = self._folder.last_match(f"{self._subfolder}/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """A stream's journal gets long, so it is listed only until an entry is known."""
+        number = self._last_seen or int((self._folder.last_match(f"{self._subfolder}/*.json") or "0").split(".")[0])
+        while self._folder.holds(self._file(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
 
     def _file(self, number: int) -> str:
         return f"{self._subfolder}/{number:012d}.json"

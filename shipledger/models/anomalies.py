@@ -16,7 +16,7 @@ from shipledger.functions.numbers import all_present, or_zero, ratio
 from shipledger.operators.joins import HotKeys, lookup
 from shipledger.operators.keys import key_counts
 from shipledger.operators.ordered import accumulate, running_sum
-from shipledger.sources.scratch import staged
+from shipledger.scratch import staged
 from shipledger.sources.tables import SourceLike, read_table
 
 _LINE = ("l_orderkey", "l_linenumber", "l_suppkey", "l_partkey")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shipledger.functions.dates import month_from_number, month_number
 from shipledger.functions.numbers import all_present, or_zero, ratio
 from shipledger.plans.silver import FactSource, read_facts
-from shipledger.sources.scratch import staged
+from shipledger.scratch import staged
 
 _YEAR = 12
 _HISTORY_MONTHS = 24

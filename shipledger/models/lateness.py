@@ -16,7 +16,7 @@ from shipledger.functions.measures import is_late
 from shipledger.functions.numbers import all_present, or_zero
 from shipledger.functions.text import code_number
 from shipledger.models.learning import exactly_summable, linear_score, report_accuracy, with_track_records
-from shipledger.sources.scratch import staged_with_totals
+from shipledger.scratch import staged_with_totals
 from shipledger.sources.tables import SourceLike, read_table
 from shipledger.sources.warehouse import Target, Warehouse
 

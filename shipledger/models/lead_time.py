@@ -17,7 +17,7 @@ from shipledger.functions.text import code_number
 from shipledger.models.learning import exactly_summable, linear_score, report_accuracy, with_track_records
 from shipledger.operators.joins import lookup
 from shipledger.operators.keys import key_counts
-from shipledger.sources.scratch import staged_with_totals
+from shipledger.scratch import staged_with_totals
 from shipledger.sources.tables import SourceLike, read_each
 from shipledger.sources.warehouse import Target, Warehouse
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import all_present, or_zero, ratio
 from shipledger.operators.joins import HotKeys, lookup
-from shipledger.sources.scratch import staged
+from shipledger.scratch import staged
 from shipledger.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

@@ -14,8 +14,8 @@ from shipledger.operators.frames import first_rows, local_frame, stack
 from shipledger.operators.joins import HotKeys, join_many, lookup
 from shipledger.operators.keys import key_counts
 from shipledger.operators.linear import conjugate_gradient
+from shipledger.scratch import staged, staged_with_totals
 from shipledger.session import concurrently
-from shipledger.sources.scratch import staged, staged_with_totals
 from shipledger.sources.tables import SourceLike, read_table
 
 # The partners from this many of the widest orders are counted by combination: at most 2**10 rows.

@@ -21,7 +21,7 @@ from shipledger.functions.numbers import all_present, or_zero, ratio
 from shipledger.operators.frames import local_frame
 from shipledger.operators.joins import HotKeys, lookup
 from shipledger.operators.linear import conjugate_gradient
-from shipledger.sources.scratch import staged, staged_with_totals
+from shipledger.scratch import staged, staged_with_totals
 from shipledger.sources.tables import SourceLike, read_table
 
 _CONDITIONS = ("mode", "month")

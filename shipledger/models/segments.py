@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shipledger.functions.measures import is_late
 from shipledger.functions.numbers import all_present, or_zero, ratio
+from shipledger.scratch import staged_with_totals
 from shipledger.session import concurrently
-from shipledger.sources.scratch import staged_with_totals
 from shipledger.sources.tables import SourceLike, read_table
 
 FEATURES = ("late_rate", "average_discount", "return_rate", "average_quantity")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipledger.operators.joins import HotKeys, lookup
-from shipledger.sources.scratch import staged, staged_with_totals
+from shipledger.scratch import staged, staged_with_totals
 
 
 def connected_components(traits: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.operators.frames import local_frame
-from shipledger.sources.scratch import staged
+from shipledger.scratch import staged
 
 _SAMPLE_BYTES_PER_PARTITION = 128 * 1024
 _SAMPLE_SEED = 1
@@ -72,7 +72,8 @@ class HotKeys:
         most = _HOT_KEYS_PER_PARTITION * partitions
         fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / size)
         sample = self._rows.select(self._fingerprint.alias("key")).sample(fraction, _SAMPLE_SEED)
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(most + 1).collect())
+        repeated = sample.rollup("key").count().where(F.col("count") > 1)
+        counts = dict(repeated.orderBy(F.desc("count")).limit(most + 1).collect())
         total = counts.pop(None, 0)
         hot = [
             (key, math.ceil(_PIECES_PER_PARTITION * partitions * count / total))

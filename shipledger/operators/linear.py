@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import or_zero
-from shipledger.sources.scratch import staged_with_totals
+from shipledger.scratch import staged_with_totals
 
 
 class NotConvergedError(ArithmeticError):

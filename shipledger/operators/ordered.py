@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipledger.operators.frames import stack
-from shipledger.sources.scratch import staged
+from shipledger.scratch import staged
 
 
 class Fold(NamedTuple):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipledger.functions.dates import month_start
@@ -25,7 +25,7 @@ def monthly_drift(rows: DataFrame, day: str, columns: Sequence[str]) -> DataFram
     cells = dated.unpivot("month", list(columns), "column_name", "value")
     counts = key_counts(cells, ["column_name", "month", "value"])
 
-    def last_month(count: str, *series: str):
+    def last_month(count: str, *series: str) -> Column:
         months = Window.partitionBy(*series).orderBy("month")
         return F.when(F.lag("month").over(months) == F.add_months("month", -1), F.lag(count).over(months))
 
@@ -40,6 +40,7 @@ def monthly_drift(rows: DataFrame, day: str, columns: Sequence[str]) -> DataFram
 
     moved = F.sum(F.abs(ratio("rows", "total") - ratio("rows_before", "total_before")))
     vanished = ratio(F.max("total_before") - F.sum("rows_before"), F.max("total_before"))
+    distance = (moved + vanished) / 2
     # The totals have one row per column and calendar month, however large the table is.
     return (
         values.join(F.broadcast(totals), ["column_name", "month"])
@@ -48,7 +49,7 @@ def monthly_drift(rows: DataFrame, day: str, columns: Sequence[str]) -> DataFram
             F.sum("rows").alias("line_count"),
             F.count("*").alias("value_count"),
             F.count_if("is_new").alias("new_values"),
-            ((moved + vanished) / 2).alias("drift"),
+            F.when(distance > 1, 1.0).otherwise(distance).alias("drift"),
         )
     )
 

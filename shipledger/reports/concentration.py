@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shipledger.functions.numbers import ratio
 from shipledger.operators.ordered import accumulate, running_sum
 from shipledger.plans.silver import FactSource, read_facts
-from shipledger.sources.scratch import staged_with_totals
+from shipledger.scratch import staged_with_totals
 
 
 def _earning_suppliers(facts: DataFrame, *keys: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import all_present, ratio
 from shipledger.operators.joins import lookup
-from shipledger.sources.scratch import staged
+from shipledger.scratch import staged
 from shipledger.sources.tables import SourceLike, read_table
 
 

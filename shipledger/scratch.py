@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shipledger.sources.files import Folder
+from shipledger.files import Folder
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -29,7 +29,7 @@ def staged(rows: DataFrame) -> DataFrame:
     estimate by the real size, so that later joins choose their strategy on facts.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, scratch_root(spark)).temporary_subfolder("staged")
+    folder = Folder(spark, scratch_root(spark)).temporary_subfolder("staged") + "/rows"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -15,14 +15,15 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipledger.sources.files import Folder, Journal, unique_name
+from shipledger.files import Folder, Journal, unique_name
+from shipledger.operators.joins import lookup
+from shipledger.scratch import scratch_root
 from shipledger.sources.schemas import ddl
-from shipledger.sources.scratch import scratch_root
+from shipledger.sources.versions import Version
 
 Marks = Mapping[str, int]
 Audit = Callable[[str, DataFrame], None]
@@ -30,8 +31,6 @@ Audit = Callable[[str, DataFrame], None]
 # The jobs' own bookkeeping. Unlike the other layers, it is not shown in the catalog.
 CONTROL_LAYER = "control"
 
-_PATCH_COLUMNS = {"_removed": "boolean", "_version": "int"}
-
 
 class SchemaChangedError(ValueError):
     """The new rows do not have the columns and types of the stored dataset."""
@@ -41,31 +40,13 @@ class DatasetNotFoundError(LookupError):
     """No finished version of the dataset is stored."""
 
 
-@dataclass(frozen=True)
-class Version:
-    """One published state of a dataset."""
-
-    columns: dict[str, str]
-    description: str | None = None
-    partition_by: str | None = None
-    number: int = 0
-    # The version that last took all its rows from outside, as opposed to changing stored ones.
-    loaded_in: int = 0
-    # Each folder of rows, with the conditions for those of its partitions that were restated since.
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    patches: list[str] = field(default_factory=list)
-    patch_keys: list[str] = field(default_factory=list)
-    # Progress that writers record together with their rows, such as the last batch of a stream.
-    marks: dict[str, int] = field(default_factory=dict)
-
-
 class Warehouse:
     """The datasets below ``root``, each named ``layer.table`` and registered as a catalog view.
 
     Each layer is a catalog schema named ``schema_prefix + layer``. ``audit`` is called with a
     dataset's name and its coming rows after they are written and before they are published; if it
-    raises, readers keep the previous version. A dataset that has grown to ``max_folders`` folders
-    is compacted before it takes another.
+    raises, readers keep the previous version. When a dataset has grown to ``max_folders`` folders,
+    the small ones are merged before it takes another.
     """
 
     def __init__(
@@ -83,6 +64,7 @@ class Warehouse:
         self.schema_prefix = schema_prefix
         self._audit = audit
         self._max_folders = max_folders
+        self._journals: dict[str, Journal] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, target: Target) -> Warehouse:
@@ -116,6 +98,13 @@ class Warehouse:
         """The rows of the current version. Later writes do not change the returned frame."""
         return self._rows(name, self._require(name))
 
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """The current rows with one of the distinct ``keys``, in the columns by which the dataset is upserted.
+
+        The files are filtered before the patches are applied, so that other rows cost no more than their scan.
+        """
+        return self._rows(name, self._require(name), keys)
+
     def last_appended(self, name: str) -> DataFrame:
         """The rows that the latest ``append`` added, provided that nothing else was written since."""
         version = self._require(name)
@@ -185,10 +174,8 @@ class Warehouse:
         values = rows.select(*(columns or rows.columns))
         version = self._extendable(name, values, keys)
         patch = rows.select(*values.columns, removed.alias("_removed"), F.lit(version.number + 1).alias("_version"))
-        folder = unique_name("patch")
-        patch.write.parquet(f"{self._path(name)}/{folder}")
-        marks = {**version.marks, **(marks or {})}
-        self._publish(name, version, patches=[*version.patches, folder], patch_keys=list(keys), marks=marks)
+        patches = [*version.patches, self._write_patch(name, patch)]
+        self._publish(name, version, patches=patches, patch_keys=list(keys), marks={**version.marks, **(marks or {})})
 
     def compact(self, name: str) -> None:
         """Rewrite the dataset into one folder, so that reading it is a plain scan again."""
@@ -215,7 +202,7 @@ class Warehouse:
         layer, _, table = name.partition(".")
         if not (layer.isidentifier() and table.isidentifier()):
             raise ValueError(f"A dataset is named layer.table, not {name!r}.")
-        return Journal(self.folder, f"{layer}/{table}/_versions")
+        return self._journals.setdefault(name, Journal(self.folder, f"{layer}/{table}/_versions"))
 
     def _require(self, name: str) -> Version:
         version = self.version(name)
@@ -232,11 +219,33 @@ class Warehouse:
         """The version to add a folder to. Patches apply last and by one key, so others are folded in first."""
         version = self.version(name) or Version(dict(rows.dtypes))
         _check_columns(name, version, rows)
-        crowded = len(version.folders) + len(version.patches) >= self._max_folders
-        if crowded or (version.patches and version.patch_keys != list(keys)):
+        if version.patches and version.patch_keys != list(keys):
             self.compact(name)
-            return self._require(name)
-        return version
+        elif len(version.folders) + len(version.patches) >= self._max_folders:
+            self._merge_small_folders(name, version)
+        return self.version(name) or version
+
+    def _merge_small_folders(self, name: str, version: Version) -> None:
+        """Merge the newest folders, sparing each older one that outweighs all after it.
+
+        A row is then rewritten only when the data around it has doubled, however long a stream runs.
+        """
+        folders = [*version.folders, *version.patches]
+        sizes = [self.folder.size_of(f"{name.replace('.', '/')}/{folder}") for folder in folders]
+        spared = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
+        if spared <= 0 or version.partition_by or (version.patches and spared < len(version.folders)):
+            self.compact(name)
+        elif version.patches:
+            merged = self._write_patch(name, self._scan(name, folders[spared:], version.patch_columns))
+            self._publish(name, version, patches=[*folders[len(version.folders) : spared], merged])
+        else:
+            merged = self._write_rows(name, self._scan(name, folders[spared:], version.columns), version)
+            self._publish(name, version, folders={folder: [] for folder in folders[:spared]} | merged)
+
+    def _write_patch(self, name: str, patch: DataFrame) -> str:
+        folder = unique_name("patch")
+        patch.write.parquet(f"{self._path(name)}/{folder}")
+        return folder
 
     def _write_rows(self, name: str, rows: DataFrame, version: Version) -> dict[str, list[str]]:
         folder = unique_name("rows")
@@ -262,18 +271,21 @@ class Warehouse:
         location = _quoted(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{layer} LOCATION {location}")
         comment = "" if version.description is None else f"COMMENT {_quoted(version.description)}"
-        query = _current_rows(version, lambda folders, _: f"parquet.`{self._path(name)}/{{{','.join(folders)}}}`")
+        query = version.query(lambda folders, _: f"parquet.`{self._path(name)}/{{{','.join(folders)}}}`")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} {comment} AS {query}")
 
-    def _rows(self, name: str, version: Version) -> DataFrame:
+    def _rows(self, name: str, version: Version, keys: DataFrame | None = None) -> DataFrame:
         scans: dict[str, DataFrame] = {}
 
         def scan(folders: Collection[str], columns: Mapping[str, str]) -> str:
-            label, paths = f"scan_{len(scans)}", [f"{self._path(name)}/{folder}" for folder in folders]
-            scans[label] = self.spark.read.schema(ddl(columns)).parquet(*paths)
+            label, rows = f"scan_{len(scans)}", self._scan(name, folders, columns)
+            scans[label] = rows if keys is None else lookup(rows, keys, keys.columns, "semi")
             return f"{{{label}}}"
 
-        return self.spark.sql(_current_rows(version, scan), **scans)
+        return self.spark.sql(version.query(scan), **scans)
+
+    def _scan(self, name: str, folders: Collection[str], columns: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).parquet(*(f"{self._path(name)}/{folder}" for folder in folders))
 
 
 Target = str | Warehouse | None
@@ -290,36 +302,3 @@ def _check_columns(name: str, version: Version, rows: DataFrame) -> None:
 def _quoted(text: str) -> str:
     """A SQL string literal. Its dollar signs are escaped too, or Spark would take them for variables."""
     return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\044"}) + "'"
-
-
-def _current_rows(version: Version, scan: Callable[[Collection[str], Mapping[str, str]], str]) -> str:
-    """The SQL for a version: its folders, less restated partitions, under the newest patch per key.
-
-    ``scan`` gives the relation for some folders and their columns.
-    """
-    columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in version.columns.items())
-    if not version.folders:
-        nulls = ", ".join(f"NULL AS `{name}`" for name in version.columns)
-        base = f"SELECT {columns} FROM (SELECT {nulls}) WHERE false"
-    elif version.partition_by:
-        base = " UNION ALL ".join(
-            f"SELECT {columns} FROM {scan([folder], version.columns)} "
-            f"WHERE ({' OR '.join(restated) or 'false'}) IS NOT TRUE"
-            for folder, restated in version.folders.items()
-        )
-    else:
-        base = f"SELECT {columns} FROM {scan(version.folders, version.columns)}"
-    if not version.patches:
-        return base
-
-    patches = scan(version.patches, version.columns | _PATCH_COLUMNS)
-    keys = ", ".join(f"`{key}`" for key in version.patch_keys)
-    same_key = " AND ".join(f"written.`{key}` <=> newest.`{key}`" for key in version.patch_keys)
-    return f"""
-        WITH patches AS (SELECT {columns}, _removed, _version FROM {patches})
-        SELECT {columns}
-        FROM (SELECT *, false AS _removed, 0 AS _version FROM ({base}) UNION ALL SELECT * FROM patches) AS written
-        ANTI JOIN (SELECT {keys}, max(_version) AS _version FROM patches GROUP BY {keys}) AS newest
-            ON {same_key} AND written._version < newest._version
-        WHERE NOT _removed
-    """

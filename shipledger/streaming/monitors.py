@@ -98,7 +98,7 @@ def stream_supplier_totals(
     def restate(batch: Batch) -> None:
         with cached(lines.pending(batch.rows)) as pending:
             if pending.count():
-                replaced = lookup(warehouse.read(_COUNTED_LINES), pending.select(*_LINE_KEYS), _LINE_KEYS, "semi")
+                replaced = warehouse.read_keys(_COUNTED_LINES, pending.select(*_LINE_KEYS))
                 current = _supplier_amounts(pending.where(~is_delete()))
                 add(batch, current.unionByName(_supplier_amounts(replaced, withdrawn=True)))
                 lines.apply(pending)

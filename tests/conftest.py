@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shipledger import Warehouse, build_session
-from shipledger.sources.files import unique_name
+from shipledger.files import unique_name
 from tests.tables import odd_tables, small_tables, write_tables
 
 

@@ -12,9 +12,9 @@ from shipledger.definitions import job_definition
 from shipledger.operators.frames import local_frame
 from shipledger.plans.bronze import ensure_landed
 from shipledger.plans.gold import supplier_rollup
+from shipledger.scratch import scratch_root, staged_with_totals
 from shipledger.session import overridden
 from shipledger.sources.delimited import parse_lines
-from shipledger.sources.scratch import scratch_root, staged_with_totals
 from shipledger.sources.tables import read_table
 from tests.comparison import assert_matches_sql, rows_of
 

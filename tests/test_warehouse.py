@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipledger import Warehouse
+from shipledger.files import ConcurrentWriteError, Journal
 from shipledger.operators.frames import local_frame
-from shipledger.sources.files import ConcurrentWriteError, Journal
+from shipledger.session import overridden
 from shipledger.sources.warehouse import DatasetNotFoundError, SchemaChangedError
 from tests.comparison import assert_same_rows, rows_of
 from tests.failures import failing
@@ -95,6 +96,44 @@ def test_a_crowded_dataset_is_compacted(warehouse, items):
     assert_stored(tight, (0, "3"), (1, "1"), (2, "2"))
 
 
+@pytest.mark.parametrize("method", ["append", "upsert"])
+def test_small_writes_never_rewrite_a_large_folder(warehouse, items, method):
+    tight = Warehouse(warehouse.spark, warehouse.root, schema_prefix=warehouse.schema_prefix, max_folders=3)
+    loaded = [(number, f"label {number}") for number in range(10, 10_000)]
+    tight.refresh(NAME, items(*loaded))
+    (large,) = tight.version(NAME).folders
+    added = [(1, "a"), (2, "b"), (1, "c"), (3, "d")]
+    for row in added:
+        getattr(tight, method)(NAME, items(row), *([["id"]] if method == "upsert" else []))
+    version = tight.version(NAME)
+    assert large in version.folders and len(version.folders) + len(version.patches) <= 3
+    assert_stored(tight, *loaded, *(added[1:] if method == "upsert" else added))
+
+
+def test_chosen_keys_are_read_with_their_patches(warehouse, items):
+    warehouse.refresh(NAME, items((1, "a"), (2, "b"), (3, "c"), (3, "c"), (4, "d")))
+    warehouse.upsert(NAME, items((1, "x"), (2, None), (5, "y")), ["id"], remove_if=F.col("label").isNull())
+    chosen = items((1, ""), (2, ""), (3, "")).select("id")
+    assert_same_rows(rows_of(warehouse.read_keys(NAME, chosen)), [(1, "x"), (3, "c"), (3, "c")])
+
+
+def test_adaptive_execution_splits_a_hot_key_under_large_patches(spark, warehouse, capsys):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 10 > 0, 7, id) AS id", "md5(string(id)) AS label")
+    warehouse.refresh(NAME, rows)
+    warehouse.upsert(NAME, rows.where("id % 100 = 0"), ["id"])
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    }
+    with overridden(spark, as_if_large):
+        current = warehouse.read(NAME)
+        assert len(current.collect()) == 60_000
+        current.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+
+
 def test_replacing_partitions_leaves_all_other_files(spark, warehouse, tmp_path):
     january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
     rows = local_frame(spark, [(1, january), (2, february), (3, march), (4, None)], "id int, month date")
