@@ -6,13 +6,14 @@ The outliers that are being looked for thus cannot hide by stretching the scale.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import all_present, or_zero, ratio
+from shipledger.operators.frames import for_sketching
 from shipledger.operators.joins import HotKeys, lookup
 from shipledger.operators.keys import key_counts
 from shipledger.operators.ordered import accumulate, running_sum
@@ -38,39 +39,31 @@ class Aspect(NamedTuple):
 
 def line_aspects() -> dict[str, Aspect]:
     """Amounts and spans are compared as ratios, on a logarithmic scale that extends to zero and below."""
-
-    def days_after_shipping(column: str) -> Column:
-        return F.asinh(F.datediff(column, "l_shipdate") / 7)
-
     return {
         "unit_price": Aspect(F.asinh(100 * ratio("l_extendedprice", "l_quantity")), "l_partkey", 0.1),
         "quantity": Aspect(F.asinh(100 * F.col("l_quantity")), "l_suppkey", 0.5),
         "discount": Aspect(F.col("l_discount").cast("double"), "l_suppkey", 0.02),
         "tax": Aspect(F.col("l_tax").cast("double"), "l_suppkey", 0.02),
         "transit_days": Aspect(F.asinh(F.datediff("l_receiptdate", "l_shipdate")), "l_suppkey", 0.5),
-        "promised_days": Aspect(days_after_shipping("l_commitdate"), "l_suppkey", 0.5),
+        "promised_days": Aspect(F.asinh(F.datediff("l_commitdate", "l_shipdate") / 7), "l_suppkey", 0.5),
     }
 
 
-def _norms(names: Sequence[str]) -> list[Column]:
-    """For each column its three quartiles, as ``<name>_norm``."""
-    return [
-        F.when(F.count(name) >= _MIN_PEERS, F.percentile_approx(name, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)).alias(
-            f"{name}_norm"
-        )
-        for name in names
-    ]
+def _norm(name: str) -> Column:
+    """Aggregate the three quartiles of a column as ``<name>_norm``, which is null for too few values."""
+    quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
+    return F.when(F.count(name) >= _MIN_PEERS, quartiles).alias(f"{name}_norm")
 
 
 def deviations(lines: DataFrame, aspects: Mapping[str, Aspect]) -> DataFrame:
     """Each line with a signed ``<aspect>_score`` per aspect, which is null where the line lacks the value."""
     values = lines.select(*_LINE, *(aspect.value.alias(name) for name, aspect in aspects.items()))
-    overall = values.agg(*_norms(list(aspects))).first()
+    overall = for_sketching(values).agg(*map(_norm, aspects)).first()
 
     compared = values
     for peers in sorted({aspect.peers for aspect in aspects.values()}):
         names = [name for name, aspect in aspects.items() if aspect.peers == peers]
-        norms = staged(values.where(all_present(peers)).groupBy(peers).agg(*_norms(names)))
+        norms = staged(values.where(all_present(peers)).groupBy(peers).agg(*map(_norm, names)))
         compared = lookup(compared, norms, [peers], "left", hot=HotKeys(values, [peers]))
 
     def score(name: str, aspect: Aspect) -> Column:

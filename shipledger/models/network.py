@@ -11,7 +11,7 @@ from shipledger.functions.numbers import all_present, bitmap_bit, bitmap_word, o
 from shipledger.functions.text import phone_digits, plain_address
 from shipledger.operators.components import connected_components
 from shipledger.operators.frames import first_rows, local_frame, stack
-from shipledger.operators.joins import HotKeys, join_many, lookup
+from shipledger.operators.joins import HotKeys, lookup
 from shipledger.operators.keys import key_counts
 from shipledger.operators.linear import conjugate_gradient
 from shipledger.scratch import staged, staged_with_totals
@@ -20,6 +20,7 @@ from shipledger.sources.tables import SourceLike, read_table
 
 # The partners from this many of the widest orders are counted by combination: at most 2**10 rows.
 _HUB_ORDERS = 10
+_TILE_SUPPLIERS = 256
 # Every centrality is right to this relative error.
 _CENTRALITY_TOLERANCE = 1e-9
 
@@ -52,8 +53,7 @@ def partner_counts(members: DataFrame, hub_orders: int = _HUB_ORDERS) -> DataFra
     """Each supplier's exact ``partner_count``.
 
     Partners through the widest orders, the hubs, follow from how many suppliers have each combination of
-    hubs, so an order that nearly everyone is in costs no more than its rows. Every other order hands its
-    suppliers a bitmap of its members, in which those who share no hub with them are counted.
+    hubs, so an order that nearly everyone is in costs no more than its rows.
     """
     orders = members.select("order_key", "width").distinct()
     hubs = [row.order_key for row in first_rows(orders, [F.desc("width"), "order_key"], hub_orders).collect()]
@@ -64,16 +64,31 @@ def partner_counts(members: DataFrame, hub_orders: int = _HUB_ORDERS) -> DataFra
     reach = [(own, sum(size for other, size in combinations.items() if own & other)) for own in combinations]
     via_hubs = suppliers.join(F.broadcast(local_frame(members.sparkSession, reach, "hubs int, met bigint")), "hubs")
 
-    others = staged(lookup(members.where(hub_bit == 0).drop("width"), suppliers, ["supplier_key"]))
-    bitmaps = others.groupBy("order_key", F.col("hubs").alias("their_hubs"), bitmap_word("supplier_key").alias("word"))
-    via_others = (
-        join_many(others, bitmaps.agg(F.bit_or(bitmap_bit("supplier_key")).alias("bits")), ["order_key"])
+    via_others = _met_outside_hubs(staged(lookup(members.where(hub_bit == 0), suppliers, ["supplier_key"])))
+    # Each supplier has met itself exactly once: in its hubs if it has any, and else in its other orders.
+    return stack([via_hubs, via_others]).groupBy("supplier_key").agg((F.sum("met") - 1).alias("partner_count"))
+
+
+def _met_outside_hubs(members: DataFrame) -> DataFrame:
+    """Per supplier and bitmap word: how many suppliers it ``met`` in these orders, and in none of its ``hubs``.
+
+    Each order hands its suppliers a bitmap of its members. A wide order is cut into tiles of suppliers, so
+    that its work is shared among tasks.
+    """
+    tiles = F.ceil(F.col("width") / _TILE_SUPPLIERS)
+    bitmaps = (
+        members.groupBy("order_key", "width", "hubs", bitmap_word("supplier_key").alias("word"))
+        .agg(F.bit_or(bitmap_bit("supplier_key")).alias("bits"))
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        .select("order_key", "tile", "word", "bits", F.col("hubs").alias("their_hubs"))
+    )
+    return (
+        members.withColumn("tile", F.pmod(F.xxhash64("supplier_key"), tiles))
+        .join(bitmaps, ["order_key", "tile"])
         .where(F.col("hubs").bitwiseAND(F.col("their_hubs")) == 0)
         .groupBy("supplier_key", "word")
         .agg(F.bit_count(F.bit_or("bits")).alias("met"))
     )
-    # Each supplier has met itself exactly once: in its hubs if it has any, and else in its other orders.
-    return stack([via_hubs, via_others]).groupBy("supplier_key").agg((F.sum("met") - 1).alias("partner_count"))
 
 
 def page_rank(members: DataFrame, damping: float) -> DataFrame:

@@ -59,8 +59,8 @@ def before_and_after(rows: DataFrame, feed: DataFrame, keys: Sequence[str], tag:
 
 def newer_than(latest: DataFrame, applied: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changes that come after the position which ``applied`` records for their key."""
-    known = lookup(latest, applied.select(*keys, F.struct(*POSITION).alias("_applied")), keys, "left")
-    return known.where(F.col("_applied").isNull() | (F.struct(*POSITION) > F.col("_applied"))).drop("_applied")
+    known = latest.join(applied.select(*keys, F.struct(*POSITION).alias("_applied")), list(keys), "left")
+    return known.where(F.col("_applied").isNull() | (F.struct(*POSITION) > F.col("_applied"))).select(*latest.columns)
 
 
 def version_history(snapshot: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:

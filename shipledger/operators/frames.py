@@ -17,6 +17,8 @@ from shipledger.functions.numbers import strict_cast
 # Maps each new column name to the source column and the type it is converted to.
 ConformSpec = Mapping[str, tuple[str, str]]
 
+_MAX_PARTIAL_SKETCHES = 8_192
+
 
 class MissingColumnError(ValueError):
     """A source lacks columns that the job needs."""
@@ -48,6 +50,16 @@ def side_by_side(*reports: DataFrame) -> DataFrame:
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
+def summarize(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
+    """One row per struct of aggregates, all from a single pass."""
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The rows in a bounded number of partitions, since one task has to merge a sketch from each."""
+    return rows.coalesce(_MAX_PARTIAL_SKETCHES)
+
+
 def first_rows(rows: DataFrame, order: Iterable[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows; plain names sort ascending with nulls last. Needs no full sort."""
     return rows.orderBy(*(F.asc_nulls_last(by) if isinstance(by, str) else by for by in order)).limit(count)

@@ -11,27 +11,27 @@ from shipledger.functions.dates import month_start
 from shipledger.plans.gold import roll_up
 from shipledger.plans.medallion import after_changes
 from shipledger.plans.silver import line_facts
-from shipledger.sources.tables import SourceLike, Tables, read_feeds, read_tables
+from shipledger.sources.tables import Feeds, SourceLike, Tables, read_feeds, read_tables
 from shipledger.sources.warehouse import Target, Warehouse
 
 MONTHLY_GOLD = "gold.supplier_rollup_by_month"
 
 
-def _monthly_gold(tables: Tables) -> DataFrame:
-    return roll_up(line_facts(tables)).withColumn("ship_month", month_start("ship_date"))
+def _monthly_gold(facts: DataFrame) -> DataFrame:
+    return roll_up(facts).withColumn("ship_month", month_start("ship_date"))
 
 
-def restate_months(warehouse: Warehouse, tables: Tables, first_month: date, last_month: date) -> None:
-    """Exchange the stored months from ``first_month`` through ``last_month`` for those of ``tables``.
+def restate_months(warehouse: Warehouse, snapshot: Tables, feeds: Feeds, first_month: date, last_month: date) -> None:
+    """Exchange the stored months from ``first_month`` through ``last_month`` for those after the feeds.
 
     Only lines shipped in these months are joined, and no other month's files are written.
     """
     first, last = first_month.replace(day=1), last_month.replace(day=1)
     if first > last:
         raise ValueError(f"The first month {first} is after the last month {last}.")
-    shipped = F.col("l_shipdate")
-    lines = tables.lineitem.where((shipped >= first) & (shipped < F.add_months(F.lit(last), 1)))
-    restated = _monthly_gold(tables._replace(lineitem=lines))
+    corrected, shipped = after_changes(snapshot, feeds), F.col("l_shipdate")
+    lines = corrected.lineitem.where((shipped >= first) & (shipped < F.add_months(F.lit(last), 1)))
+    restated = _monthly_gold(line_facts(corrected._replace(lineitem=lines), skew_like=snapshot))
     warehouse.replace_partitions(MONTHLY_GOLD, restated, f"ship_month BETWEEN DATE '{first}' AND DATE '{last}'")
 
 
@@ -46,8 +46,8 @@ def gold_month_backfill(
     """Restate chosen ship months of gold from the corrected sources, and total the result by month and region."""
     warehouse, snapshot = Warehouse.of(spark, target), read_tables(spark, source)
     if not warehouse.exists(MONTHLY_GOLD):
-        warehouse.refresh(MONTHLY_GOLD, _monthly_gold(snapshot), partition_by="ship_month")
-    restate_months(warehouse, after_changes(snapshot, read_feeds(spark, source)), first_month, last_month)
+        warehouse.refresh(MONTHLY_GOLD, _monthly_gold(line_facts(snapshot)), partition_by="ship_month")
+    restate_months(warehouse, snapshot, read_feeds(spark, source), first_month, last_month)
 
     in_range = F.col("ship_month").between(first_month.replace(day=1), last_month)
     return (

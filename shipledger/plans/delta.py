@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.operators.changes import AFTER, BEFORE, before_and_after
+from shipledger.operators.joins import HotKeys, lookup
 from shipledger.plans.conformed import conformed, conformed_tables
 from shipledger.plans.gold import GOLD_KEYS, gold_measures
 from shipledger.plans.silver import join_conformed
@@ -20,8 +21,8 @@ _SIDES = {"old": BEFORE, "new": AFTER}
 _SHOWN = {"line_items": "total_line_items", "net_revenue": "net_revenue", "late_shipments": "late_shipments"}
 
 
-def gold_delta(tables: Tables, feeds: Feeds) -> DataFrame:
-    """The groups in which any measure differs after ``feeds``, as inserts, updates and deletes."""
+def _touched_facts(tables: Tables, feeds: Feeds) -> DataFrame:
+    """The facts of both states, tagged as ``states``, for every order and supplier that the feeds name."""
 
     def tagged(table: str) -> DataFrame:
         tag = f"{table}_states"
@@ -29,11 +30,24 @@ def gold_delta(tables: Tables, feeds: Feeds) -> DataFrame:
         return conformed(table, rows, keep=[tag])
 
     snapshot = conformed_tables(tables)
-    facts = join_conformed(snapshot._replace(**{table: tagged(table) for table in Feeds._fields}), skew_like=snapshot)
-    states = F.expr("lineitem_states & orders_states & supplier_states")
+    edited = feeds.lineitem.groupBy(F.col("l_orderkey").alias("order_key")).agg(F.lit(True).alias("has_changed_line"))
+    orders = lookup(tagged("orders"), edited, ["order_key"], "left", hot=HotKeys(snapshot.orders, ["order_key"]))
+    both = snapshot._replace(lineitem=tagged("lineitem"), orders=orders, supplier=tagged("supplier"))
+
+    parent_states = F.col("orders_states").bitwiseAND(F.col("supplier_states"))
+    return (
+        join_conformed(both, skew_like=snapshot)
+        .where(F.col("has_changed_line") | (parent_states != (BEFORE | AFTER)))
+        .withColumn("states", parent_states.bitwiseAND(F.col("lineitem_states")))
+    )
+
+
+def gold_delta(tables: Tables, feeds: Feeds) -> DataFrame:
+    """The groups in which any measure differs after ``feeds``, as inserts, updates and deletes."""
+    facts = _touched_facts(tables, feeds)
 
     def side(name: str) -> Column:
-        measures = gold_measures(facts, only=states.bitwiseAND(_SIDES[name]) != 0)
+        measures = gold_measures(facts, only=F.col("states").bitwiseAND(_SIDES[name]) != 0)
         packed = F.struct(*(measure.alias(label) for label, measure in measures.items()))
         return F.when(measures["total_line_items"] > 0, packed).alias(name)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipledger.functions.numbers import power_of_two_floor, ratio, tally
+from shipledger.functions.numbers import all_present, power_of_two_floor, ratio, tally
 from shipledger.operators.frames import side_by_side, stack
 from shipledger.operators.keys import key_counts
 from shipledger.profiling.grain import LINES_IN_GRAIN, count_grains
@@ -46,7 +46,7 @@ def geography_key_quality(nation: DataFrame, region: DataFrame) -> DataFrame:
 def line_key_quality(grains: DataFrame) -> DataFrame:
     """One row from ``count_grains``: lines with a null in each grain column, and grains without any null."""
     columns = ("l_orderkey", "l_suppkey", "l_shipdate")
-    complete = F.least(*(F.col(name).isNotNull() for name in columns))
+    complete = all_present(*columns)
     return grains.agg(
         *_null_counts(columns, F.col(LINES_IN_GRAIN)), F.count_if(complete).alias("distinct_target_grain_keys")
     )
@@ -54,7 +54,7 @@ def line_key_quality(grains: DataFrame) -> DataFrame:
 
 def key_skew(rows: DataFrame, column: str) -> DataFrame:
     """A histogram of the non-null values of ``column`` by their number of rows, in powers of two."""
-    sizes = key_counts(rows.dropna(subset=column), [F.col(column).cast("bigint").alias("key")])
+    sizes = key_counts(rows.where(all_present(column)), [F.col(column).cast("bigint").alias("key")])
     classes = sizes.groupBy(F.lit(column).alias("column_name"), power_of_two_floor("rows").alias("size_class")).agg(
         F.count("*").alias("key_count"),
         F.sum("rows").alias("row_count"),

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.functions.measures import delay_days
-from shipledger.operators.frames import stack
+from shipledger.functions.numbers import all_present
+from shipledger.operators.frames import for_sketching, stack, summarize
 from shipledger.profiling.grain import GRAIN
 from shipledger.profiling.values import LINE_AMOUNTS
 from shipledger.sources.tables import SourceLike, read_each, read_table
@@ -22,30 +23,22 @@ HLL_PRECISION = 14
 _QUANTILE_ACCURACY = 2_500
 # Counters per reportable key. A frequent-items sketch undercounts by at most 3.5 rows per counter.
 _COUNTERS_PER_HOT_KEY = 40
-# One task merges the partial sketches, so their number must not grow with the number of files.
-_MAX_PARTIAL_SKETCHES = 8_192
-
-
-def _summarize(rows: DataFrame, summaries: Sequence[Column]) -> DataFrame:
-    """One row per struct of aggregates, all from a single pass."""
-    partials = rows.coalesce(_MAX_PARTIAL_SKETCHES)
-    return partials.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def estimate_distinct(rows: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Exact rows and nulls, and estimated distinct values, of each named key. A key with a null part is null."""
 
     def summary(name: str, columns: Sequence[str]) -> Column:
-        incomplete = F.array_contains(F.array(*(F.col(column).isNull() for column in columns)), True)
-        sketch = F.hll_sketch_agg(F.when(~incomplete, F.xxhash64(*columns)), HLL_PRECISION)
+        complete = all_present(*columns)
+        sketch = F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), HLL_PRECISION)
         return F.struct(
             F.lit(name).alias("key_name"),
             F.count("*").alias("row_count"),
-            F.count_if(incomplete).alias("null_rows"),
+            F.count_if(~complete).alias("null_rows"),
             F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
 
-    return _summarize(rows, [summary(name, columns) for name, columns in keys.items()])
+    return summarize(for_sketching(rows), [summary(name, columns) for name, columns in keys.items()])
 
 
 def estimate_quantiles(rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -60,7 +53,8 @@ def estimate_quantiles(rows: DataFrame, columns: Sequence[str], percentiles: Seq
         for name in columns
     ]
     numbers = rows.select(*(F.col(name).cast("double") for name in columns))
-    spread = _summarize(numbers, summaries).select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "pct"))
+    each_percentile = F.posexplode(F.lit(list(percentiles))).alias("place", "pct")
+    spread = summarize(for_sketching(numbers), summaries).select("*", each_percentile)
     return spread.select("measure_name", "pct", "value_count", F.get("estimates", "place").alias("estimate"))
 
 
@@ -73,7 +67,7 @@ def estimate_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.
         top = F.call_function("approx_top_k", F.col(name).cast("bigint"), F.lit(candidates), F.lit(counters))
         return F.struct(F.lit(name).alias("column_name"), F.count(name).alias("non_null_rows"), top.alias("top"))
 
-    found = _summarize(rows, [summary(name) for name in columns]).select(
+    found = summarize(for_sketching(rows), [summary(name) for name in columns]).select(
         "column_name", F.inline("top").alias("key_value", "estimated_rows"), "non_null_rows"
     )
     # Midway between the two limits, so that the sketch's error can cross neither.

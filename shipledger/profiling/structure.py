@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipledger.operators.frames import local_frame, stack
+from shipledger.operators.frames import local_frame, stack, summarize
 from shipledger.session import concurrently
 from shipledger.sources.schemas import COLUMNS
 from shipledger.sources.tables import Source, SourceLike, read_named_tables, read_table
@@ -54,8 +54,7 @@ def check_columns(rows: DataFrame, required: Mapping[str, str]) -> DataFrame:
             unconvertible.cast("bigint").alias("unconvertible_rows"),
         )
 
-    findings = F.array(*(finding(name, expected) for name, expected in required.items()))
-    return rows.agg(findings.alias("findings")).select(F.inline("findings"))
+    return summarize(rows, (finding(name, expected) for name, expected in required.items()))
 
 
 def _converted(rows: DataFrame, column: str, sql_type: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import or_zero, ratio, tally
-from shipledger.operators.frames import local_frame, stack
+from shipledger.operators.frames import local_frame, stack, summarize
 from shipledger.operators.keys import key_counts
 from shipledger.sources.tables import SourceLike, read_named_tables, read_table
 
@@ -37,7 +37,7 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.struct(F.lit(label).alias("summary"), *(statistic(name).cast("double").alias(name) for name in columns))
         for label, statistic in _STATISTICS.items()
     )
-    return rows.agg(F.array(*statistics).alias("statistics")).select(F.inline("statistics"))
+    return summarize(rows, statistics)
 
 
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:

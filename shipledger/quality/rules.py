@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipledger.functions.numbers import all_present
+from shipledger.operators.frames import summarize
 from shipledger.operators.joins import lookup
 from shipledger.operators.keys import best_per_key
 from shipledger.session import cached, concurrently
@@ -54,7 +56,7 @@ def count_verdicts(checked: DataFrame, names: Sequence[str]) -> DataFrame:
         )
         for name in names
     )
-    return checked.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return summarize(checked, counts)
 
 
 def _refresh_all(warehouse: Warehouse, datasets: Mapping[str, DataFrame]) -> None:
@@ -89,7 +91,7 @@ def lineitem_deduplicate(spark: SparkSession, source: SourceLike, target: Target
     """
     warehouse, keys = Warehouse.of(spark, target), FEED_KEYS["lineitem"]
     lines = read_table(spark, source, "lineitem").select(*LINEITEM)
-    keyed = F.col("l_orderkey").isNotNull() & F.col("l_linenumber").isNotNull()
+    keyed = all_present(*keys)
     survivors = best_per_key(lines.where(keyed), keys, prefer=["l_receiptdate"])
     _refresh_all(warehouse, {UNIQUE_LINES: survivors, UNKEYED_LINES: lines.where(~keyed)})
     return warehouse.read(UNIQUE_LINES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipledger.functions.numbers import ratio
+from shipledger.functions.numbers import all_present, ratio
 from shipledger.operators.ordered import accumulate, running_sum
 from shipledger.plans.silver import FactSource, read_facts
 from shipledger.scratch import staged_with_totals
@@ -38,7 +38,7 @@ def top_suppliers(facts: DataFrame, count: int) -> DataFrame:
     """
     market = ["nation_key", "ship_year"]
     revenue = (
-        facts.dropna(subset=["ship_date", "net_revenue"])
+        facts.where(all_present("ship_date", "net_revenue"))
         .groupBy("nation_key", F.year("ship_date").alias("ship_year"), "supplier_key")
         .agg(F.sum("net_revenue").alias("net_revenue"))
     )

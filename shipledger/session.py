@@ -15,11 +15,14 @@ Result = TypeVar("Result")
 
 # No result depends on these. The two skew settings let adaptive execution notice and split a
 # heavy join partition even when a shuffle has thousands of partitions or an aggregate follows.
+# The two after them make the plans that streams and iterations build over and over cheaper.
 CLUSTER_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -51,7 +54,9 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions inside the block. Lost blocks are recomputed."""
-    rows.persist()
+    # Otherwise even a few cached rows keep every shuffle partition, and are written as that many files.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

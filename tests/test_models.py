@@ -18,6 +18,7 @@ from shipledger.models.lead_time import LEAD_TIME, lead_time_regression
 from shipledger.models.network import order_members, partner_counts, supplier_centrality
 from shipledger.models.punctuality import adjusted_on_time, supplier_adjusted_on_time
 from shipledger.models.segments import FEATURES, supplier_segments
+from shipledger.operators.frames import local_frame
 from shipledger.sources.tables import read_table
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.tables import SCHEMAS, read_rows, small_tables, write_tables
@@ -57,6 +58,14 @@ def test_partner_counts_do_not_depend_on_the_number_of_hubs(spark, odd_source, h
     assert dict(rows_of(counts)) == {key: measures[0] for key, measures in dense_centrality(odd_source).items()}
 
 
+def test_partners_are_counted_across_the_tiles_of_wide_orders(shuffling_spark):
+    orders = [range(0, 900), range(600, 1_300), range(-300, 1_200, 3)]
+    lines = [(order, supplier) for order, suppliers in enumerate(orders) for supplier in suppliers]
+    members = order_members(local_frame(shuffling_spark, lines, "l_orderkey bigint, l_suppkey bigint"))
+    expected = {key: len(set().union(*(order for order in orders if key in order))) - 1 for _, key in lines}
+    assert dict(rows_of(partner_counts(members, hub_orders=1))) == expected
+
+
 def dense_ridge(source: str) -> dict[int, tuple]:
     needed = ("l_suppkey", "l_shipdate", "l_commitdate", "l_receiptdate")
     lines = [line for line in read_rows(source, "raw_lineitem") if all(line[name] is not None for name in needed)]
