@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from shipledger.jobs import Job, all_jobs
 from shipledger.session import build_session
-from shipledger.sources.tables import Source
+from shipledger.sources.tables import CATALOG, Source
 from shipledger.sources.warehouse import Warehouse
 from shipledger.streaming.runner import Pace
 
@@ -44,20 +44,29 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         purpose = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=purpose.splitlines()[0], description=purpose), job)
+    housekeeping = commands.add_parser("compact", help=inspect.getdoc(_compact))
+    housekeeping.set_defaults(command=_compact)
+    _add_target(housekeeping)
     return parser
 
 
+def _add_target(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--target", required=True, help="the root folder of the warehouse")
+    command.add_argument("--schema-prefix", default="", help="put before each layer's name in the catalog")
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
-    formats = ["parquet", "orc", "catalog"] + [_STORED_FACTS] * (parameters["source"].annotation == "FactSource")
-    command.set_defaults(job=job)
+    formats = ["parquet", "orc", CATALOG]
+    if parameters["source"].annotation == "FactSource":
+        formats.append(_STORED_FACTS)
+    command.set_defaults(command=_run_job, job=job)
     command.add_argument("--source", required=True, help="the folder or catalog namespace to read")
     command.add_argument("--format", choices=formats, default=Source.format, help="default: %(default)s")
     command.add_argument("--prefix", default=Source.prefix, help="of the five table names; default: %(default)s")
     command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
     if "target" in parameters:
-        command.add_argument("--target", required=True, help="the root folder of the warehouse")
-        command.add_argument("--schema-prefix", default="", help="put before each layer's name in the catalog")
+        _add_target(command)
     for name, parameter in parameters.items():
         if name == "pace":
             command.add_argument("--batches", type=int, default=Pace.batches, help="to cut the waiting files into")
@@ -70,7 +79,21 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the job that parsed ``options`` describe, and store or show its result."""
+    """Carry out the command that parsed ``options`` describe."""
+    options.command(spark, options)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold all patches in a warehouse into their datasets, and print the folders that are no longer used."""
+    warehouse = Warehouse(spark, options.target, schema_prefix=options.schema_prefix)
+    for name in warehouse.names():
+        if warehouse.version(name).patches:
+            warehouse.compact(name)
+        for folder in warehouse.unused_folders(name):
+            print(folder)
+
+
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     parameters = inspect.signature(options.job).parameters
     arguments = {name: value for name, value in vars(options).items() if name in parameters}
     if options.format == _STORED_FACTS:

@@ -11,7 +11,7 @@ from shipledger.functions.numbers import all_present, bitmap_bit, bitmap_word, o
 from shipledger.functions.text import phone_digits, plain_address
 from shipledger.operators.components import connected_components
 from shipledger.operators.frames import first_rows, local_frame, stack
-from shipledger.operators.joins import HotKeys, lookup
+from shipledger.operators.joins import HotKeys, lookup, repeated_lookup
 from shipledger.operators.keys import key_counts
 from shipledger.operators.linear import conjugate_gradient
 from shipledger.scratch import staged, staged_with_totals
@@ -98,21 +98,21 @@ def page_rank(members: DataFrame, damping: float) -> DataFrame:
     gradients solve them in far fewer passes over the orders than repeated multiplication would.
     """
     shares = members.select("order_key", "supplier_key")
-    hot_orders, hot_suppliers = HotKeys(shares, ["order_key"]), HotKeys(shares, ["supplier_key"])
     suppliers, totals = staged_with_totals(
         members.groupBy("supplier_key").agg(F.sum(F.col("width") - 1).alias("diagonal"), F.count("*").alias("orders")),
         suppliers=F.count("*"),
     )
 
-    def from_partners(vector: DataFrame) -> DataFrame:
-        offered = lookup(shares, vector.select("supplier_key", "value"), ["supplier_key"], hot=hot_suppliers)
-        pooled = offered.groupBy("order_key").agg(F.sum("value").alias("value"))
-        received = lookup(shares, pooled, ["order_key"], hot=hot_orders).select("supplier_key", "value")
-        own_part = vector.select("supplier_key", -F.col("orders") * F.col("value"))
-        return received.union(own_part).groupBy("supplier_key").agg((-damping * F.sum("value")).alias("product"))
+    with repeated_lookup(shares, ["supplier_key"]) as to_orders, repeated_lookup(shares, ["order_key"]) as to_suppliers:
 
-    system = suppliers.withColumn("target", F.lit(1.0))
-    solved = conjugate_gradient(system, "supplier_key", from_partners, tolerance=_CENTRALITY_TOLERANCE)
+        def from_partners(vector: DataFrame) -> DataFrame:
+            pooled = to_orders(vector.select("supplier_key", "value")).groupBy("order_key").sum("value")
+            received = to_suppliers(pooled.toDF("order_key", "value")).select("supplier_key", "value")
+            own_part = vector.select("supplier_key", -F.col("orders") * F.col("value"))
+            return received.union(own_part).groupBy("supplier_key").agg((-damping * F.sum("value")).alias("product"))
+
+        system = suppliers.withColumn("target", F.lit(1.0))
+        solved = conjugate_gradient(system, "supplier_key", from_partners, tolerance=_CENTRALITY_TOLERANCE)
     centrality = F.col("solution") * F.col("diagonal") * (1 - damping) / totals["suppliers"]
     return solved.select("supplier_key", F.col("diagonal").alias("total_weight"), centrality.alias("centrality"))
 

@@ -9,7 +9,8 @@ only steers the work: whichever keys it names, the result is that of a plain joi
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 
 from shipledger.operators.frames import local_frame
 from shipledger.scratch import staged
+from shipledger.session import cached
 
 _SAMPLE_BYTES_PER_PARTITION = 128 * 1024
 _SAMPLE_SEED = 1
 # A key is hot from half an average partition on, and is cut into pieces of a quarter partition.
 _HOT_KEYS_PER_PARTITION = 2
 _PIECES_PER_PARTITION = 4
+_CACHED_BYTES_PER_PARTITION = 32 * 1024**2
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -46,17 +49,40 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
+def partitions_for(rows: DataFrame, bytes_each: int) -> int:
+    """A fixed number of partitions for what a frame reads, and at least one per core."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // bytes_each)
+
+
 class HotKeys:
     """The values of ``keys`` that are too frequent in ``rows`` for one task.
 
-    They are measured when a join first needs them, and only once. Pass the same object to joins
-    that repeat, or build it on a plain scan when the joined frame is costly or a stream.
+    They are measured when a join first needs them, and only once. Build this on a plain scan when the
+    joined frame is costly or a stream. Without hot keys, no salt is added to either side.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
 
+    def deal_out(self, heavy: DataFrame, salt: str) -> DataFrame:
+        """Give each row of a hot key one of that key's salts.
+
+        The salt comes from the input partition. Unlike a random number it is the same when a task is
+        retried, and unlike a hash of the row it also separates exact copies.
+        """
+        return self._salted(heavy, salt, lambda pieces: F.pmod(F.spark_partition_id(), pieces))
+
+    def copy_out(self, partner: DataFrame, salt: str) -> DataFrame:
+        """Repeat each row of a hot key with every one of that key's salts."""
+        return self._salted(partner, salt, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+    def _salted(self, rows: DataFrame, salt: str, choose: Callable[[Column], Column]) -> DataFrame:
+        if self._pieces is None:
+            return rows
+        known = rows.join(F.broadcast(self._pieces), self._fingerprint == F.col("_hot_key"), "left")
+        return known.select(*rows.columns, choose(F.coalesce("_pieces", F.lit(1))).alias(salt))
+
     @cached_property
     def _fingerprint(self) -> Column:
         types = self._rows.select(*self._keys).dtypes
@@ -82,24 +108,6 @@ class HotKeys:
         ]
         return local_frame(spark, hot, "_hot_key bigint, _pieces int") if hot else None
 
-    def spread(self, heavy: DataFrame, partner: DataFrame, salt: str) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Both sides ready to join, and the salt column, if any, to add to the join keys.
-
-        The salt is the input partition. Unlike a random number it is the same when a task is
-        retried, and unlike a hash of the row it also separates exact copies.
-        """
-        if self._pieces is None:
-            return heavy, partner, []
-        hot, is_hot = F.broadcast(self._pieces), self._fingerprint == F.col("_hot_key")
-        pieces = F.coalesce("_pieces", F.lit(1))
-        one_piece = F.pmod(F.spark_partition_id(), pieces)
-        every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
-        return (
-            heavy.join(hot, is_hot, "left").select(*heavy.columns, one_piece.alias(salt)),
-            partner.join(hot, is_hot, "left").select(*partner.columns, every_piece.alias(salt)),
-            [salt],
-        )
-
 
 def lookup(
     rows: DataFrame, parent: DataFrame, keys: Sequence[str], how: str = "inner", *, hot: HotKeys | None = None
@@ -111,11 +119,20 @@ def lookup(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would repeat the copied parent rows.")
     if fits_broadcast(parent):
-        joined = rows.join(F.broadcast(parent), list(keys), how)
-    else:
-        left, right, salt = (hot or HotKeys(rows, keys)).spread(rows, parent, "_salt")
-        joined = left.join(right, [*keys, *salt], how)
-    return joined.select(*rows.columns, *(() if how in ("semi", "anti") else _payload(parent, keys)))
+        return _join(rows, F.broadcast(parent), keys, how)
+    hot = hot or HotKeys(rows, keys)
+    return _join(hot.deal_out(rows, "_salt"), hot.copy_out(parent, "_salt"), keys, how)
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` for an iteration, whose parent changes while the ``rows`` are shuffled only once."""
+    hot = HotKeys(rows, keys)
+    dealt = hot.deal_out(rows, "_salt")
+    place = [*keys, *_salts(dealt)]
+    partitions = partitions_for(rows, _CACHED_BYTES_PER_PARTITION)
+    with cached(dealt.repartition(partitions, *place).sortWithinPartitions(*place)) as placed:
+        yield lambda parent: _join(placed, hot.copy_out(parent, "_salt").repartition(partitions, *place), keys)
 
 
 def join_many(
@@ -128,13 +145,19 @@ def join_many(
 ) -> DataFrame:
     """Inner-join two frames when either may repeat a key very often. Repeats multiply, as in SQL."""
     if fits_broadcast(parent):
-        joined = rows.join(F.broadcast(parent), list(keys))
-    else:
-        left, right, row_salt = (hot or HotKeys(rows, keys)).spread(rows, parent, "_row_salt")
-        right, left, parent_salt = (hot_parents or HotKeys(parent, keys)).spread(right, left, "_parent_salt")
-        joined = left.join(right, [*keys, *row_salt, *parent_salt])
-    return joined.select(*rows.columns, *_payload(parent, keys))
+        return _join(rows, F.broadcast(parent), keys)
+    hot, hot_parents = hot or HotKeys(rows, keys), hot_parents or HotKeys(parent, keys)
+    left = hot_parents.copy_out(hot.deal_out(rows, "_salt"), "_salt_of_parent")
+    right = hot.copy_out(hot_parents.deal_out(parent, "_salt_of_parent"), "_salt")
+    return _join(left, right, keys)
+
+
+def _salts(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.startswith("_salt")]
 
 
-def _payload(parent: DataFrame, keys: Sequence[str]) -> list[str]:
-    return [name for name in parent.columns if name not in keys]
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the keys and any salts. The result has the left columns first, and no salt."""
+    salts = _salts(left)
+    joined = left.join(right, [*keys, *salts], how)
+    return joined.select(*(name for name in dict.fromkeys([*left.columns, *joined.columns]) if name not in salts))

@@ -48,6 +48,13 @@ def store_gold(warehouse: Warehouse, marks: Marks | None = None) -> None:
     warehouse.refresh(GOLD, roll_up(warehouse.read(SILVER)), marks=marks)
 
 
+def ensure_gold(warehouse: Warehouse, source: SourceLike) -> None:
+    """Build whatever the warehouse lacks of the three layers."""
+    ensure_silver(warehouse, source)
+    if not warehouse.exists(GOLD):
+        store_gold(warehouse)
+
+
 def gold_supplier_rollup(spark: SparkSession, source: SourceLike, target: Target = None) -> DataFrame:
     """Create or refresh the stored rollup from stored silver, building any earlier layer that is absent."""
     warehouse = Warehouse.of(spark, target)

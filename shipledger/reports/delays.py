@@ -1,17 +1,21 @@
-"""How late each supplier's deliveries get, and when they were late time after time.
+"""How late each supplier's deliveries get, when they were late time after time, and how long transit takes.
 
-Both reports first reduce the lines to one row per supplier and day. Their windows are thus bounded by
-the calendar, however many lines a supplier has.
+Each report first reduces the lines to one row per group and day. Its windows are thus bounded by the
+calendar, however many lines a group has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shipledger.functions.dates import month_start
 from shipledger.functions.measures import delay_days
+from shipledger.functions.numbers import ratio
+from shipledger.functions.text import clean_code
 from shipledger.operators.keys import key_counts
 from shipledger.sources.tables import SourceLike, read_table
 
@@ -58,6 +62,37 @@ def late_streaks(lines: DataFrame, min_days: int) -> DataFrame:
     )
 
 
+def transit_times(lines: DataFrame, report_date: date) -> DataFrame:
+    """Per ship mode and month: the days within which half, and nine in ten, of the lines arrive.
+
+    Lines not received by ``report_date`` count as under way for as long as is known (the Kaplan-Meier
+    estimate). A figure is null while too many lines are still out to tell it.
+    """
+    arrived = (F.col("l_receiptdate") <= report_date).eqNullSafe(True)
+    days = F.datediff(F.least("l_receiptdate", F.lit(report_date)), "l_shipdate")
+    cohort = {"ship_mode": clean_code("l_shipmode"), "ship_month": month_start("l_shipdate")}
+    histogram = (
+        lines.withColumns({**cohort, "days": days})
+        .where(F.col("days") >= 0)
+        .groupBy(*cohort, "days")
+        .agg(F.count("*").alias("lines"), F.count_if(arrived).alias("arrived"))
+    )
+
+    by_days = Window.partitionBy(*cohort).orderBy("days")
+    under_way = F.sum("lines").over(by_days.rowsBetween(0, Window.unboundedFollowing))
+    stays_out = histogram.withColumn("stays_out", 1 - ratio("arrived", under_way))
+    # Rounding lets a share that is exactly on a threshold reach it.
+    curve = stays_out.withColumn("share", F.round(1 - F.product("stays_out").over(by_days), 9))
+    return curve.groupBy(*cohort).agg(
+        F.sum("lines").alias("line_items"),
+        (F.sum("lines") - F.sum("arrived")).alias("under_way"),
+        *(
+            F.min(F.when(F.col("share") >= percent / 100, F.col("days"))).alias(f"transit_p{percent}")
+            for percent in (50, 90)
+        ),
+    )
+
+
 def supplier_delay_percentiles(
     spark: SparkSession, source: SourceLike, *, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
@@ -68,3 +103,13 @@ def supplier_delay_percentiles(
 def supplier_late_streaks(spark: SparkSession, source: SourceLike, *, min_days: int = 3) -> DataFrame:
     """Find the periods in which a supplier delivered late time after time."""
     return late_streaks(read_table(spark, source, "lineitem"), min_days)
+
+
+def transit_time_by_mode(
+    spark: SparkSession, source: SourceLike, *, report_date: date = date(2024, 12, 31)
+) -> DataFrame:
+    """Follow each ship mode's transit time month by month, without flattering the latest months.
+
+    Of those, only the fast lines have arrived yet, so a mean over received lines always seems to improve.
+    """
+    return transit_times(read_table(spark, source, "lineitem"), report_date)

@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these. The two skew settings let adaptive execution notice and split a
-# heavy join partition even when a shuffle has thousands of partitions or an aggregate follows.
-# The two after them make the plans that streams and iterations build over and over cheaper.
+# No result depends on these, so the jobs also run in a session that was built elsewhere.
 CLUSTER_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Notice and split a heavy join partition, even among thousands of partitions or before an aggregate.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Spare the order lines their sort when every shuffled partition of the parent is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streams and iterations build similar plans over and over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.ui.enabled": "false",
 }
 
 _MAX_CONCURRENT_JOBS = 8

@@ -271,7 +271,7 @@ class Warehouse:
         location = _quoted(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{layer} LOCATION {location}")
         comment = "" if version.description is None else f"COMMENT {_quoted(version.description)}"
-        query = version.query(lambda folders, _: f"parquet.`{self._path(name)}/{{{','.join(folders)}}}`")
+        query = version.query(lambda folders, _: f"parquet.`{self._path(name)}/{_any_of(folders)}`")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} {comment} AS {query}")
 
     def _rows(self, name: str, version: Version, keys: DataFrame | None = None) -> DataFrame:
@@ -302,3 +302,9 @@ def _check_columns(name: str, version: Version, rows: DataFrame) -> None:
 def _quoted(text: str) -> str:
     """A SQL string literal. Its dollar signs are escaped too, or Spark would take them for variables."""
     return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\044"}) + "'"
+
+
+def _any_of(folders: Collection[str]) -> str:
+    """A path pattern for the folders. A single one is named plainly, since Spark logs a warning on patterns."""
+    names = ",".join(folders)
+    return names if len(folders) == 1 else f"{{{names}}}"

@@ -7,6 +7,8 @@ import pytest
 from shipledger.cli import build_parser, run
 from shipledger.definitions import job_definition
 from shipledger.jobs import all_jobs
+from shipledger.plans.bronze import BRONZE
+from shipledger.plans.merge import bronze_lineitem_merge
 from shipledger.streaming.layers import LINE_CHANGE_LOG
 from tests.comparison import assert_matches_sql
 
@@ -46,3 +48,12 @@ def test_a_stream_takes_its_pace_from_the_options(spark, odd_source, warehouse):
     target = f"--target {warehouse.root} --schema-prefix {warehouse.schema_prefix}"
     run(spark, parse(f"stream_bronze_ingest --source {odd_source} {target} --batches 2"))
     assert warehouse.version(LINE_CHANGE_LOG).number == 2
+
+
+def test_compacting_keeps_the_rows_and_names_the_old_folders(spark, small_source, warehouse, capsys):
+    target = f"--target {warehouse.root} --schema-prefix {warehouse.schema_prefix}"
+    bronze_lineitem_merge(spark, small_source, warehouse)
+    patched = warehouse.version(BRONZE["lineitem"])
+    run(spark, parse(f"compact {target}"))
+    assert {path.rpartition("/")[2] for path in capsys.readouterr().out.split()} == {*patched.folders, *patched.patches}
+    assert_matches_sql(warehouse.read(BRONZE["lineitem"]), small_source, job_definition("bronze_lineitem_merge"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shipledger.operators.changes import apply_changes
 from shipledger.operators.components import connected_components
 from shipledger.operators.frames import local_frame
-from shipledger.operators.joins import join_many, lookup
+from shipledger.operators.joins import join_many, lookup, repeated_lookup
 from shipledger.operators.linear import NotConvergedError, conjugate_gradient
 from shipledger.operators.ordered import accumulate, as_of, fill_gaps, running_min, running_sum
 from shipledger.session import overridden
@@ -51,6 +51,23 @@ def test_a_lookup_spreads_its_hot_key(shuffling_spark, hot_key):
     assert largest_task_share(shuffling_spark, lambda: lookup(rows, parent, ["key"], "left")) < 0.15
 
 
+def test_a_repeated_lookup_follows_its_changing_parent(shuffling_spark):
+    rows = skewed(shuffling_spark, 7)
+    with repeated_lookup(rows, ["key"]) as join:
+        for parent in (parents(shuffling_spark), parents(shuffling_spark).where("parent < 100")):
+            assert_same_rows(rows_of(join(parent)), rows_of(rows.join(parent, "key")))
+
+
+def test_recomputed_rows_get_the_same_salt(shuffling_spark):
+    """Otherwise a task that is run again after a lost executor would lose some rows and repeat others."""
+    with overridden(shuffling_spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows, parent = skewed(shuffling_spark, 77), parents(shuffling_spark)
+        numbered = rows.withColumn("number", F.monotonically_increasing_id())
+        reordered = numbered.sortWithinPartitions(F.desc("number"))
+        attempts = (lookup(attempt, parent, ["key"]) for attempt in (numbered, reordered))
+        assert_same_rows(*(rows_of(joined.select("number", F.spark_partition_id())) for joined in attempts))
+
+
 def test_a_hot_parent_key_is_spread_too(shuffling_spark):
     rows, parent = parents(shuffling_spark), skewed(shuffling_spark, 77)
     assert largest_task_share(shuffling_spark, lambda: join_many(rows, parent, ["key"])) < 0.15

@@ -3,8 +3,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shipledger.plans.gold import supplier_rollup
+from shipledger.plans.incremental import gold_incremental_refresh
 from shipledger.quality import rules
 from shipledger.quality.reconciliation import bridge_to_gold, order_total_reconciliation
+from shipledger.quality.staleness import stale_layer_months
 from shipledger.sources.tables import read_tables
 from tests.comparison import assert_matches_sql, rows_of
 from tests.tables import records, write_tables
@@ -43,3 +45,13 @@ def test_an_order_total_may_be_off_by_one_cent(spark, tmp_path):
     }
     issues = order_total_reconciliation(spark, write_tables(tmp_path, tables)).select("o_orderkey", "issue")
     assert sorted(rows_of(issues)) == [(1, "mismatch"), (2, "incomplete"), (3, "no_lines"), (4, "no_lines")]
+
+
+def test_no_month_is_stale_after_an_incremental_refresh(spark, small_source, warehouse):
+    def stale() -> list[tuple]:
+        months = stale_layer_months(spark, small_source, warehouse).where("is_stale")
+        return sorted(rows_of(months.select("dataset", F.month("ship_month"))))
+
+    assert stale() == [(name, month) for name in ("gold_supplier_rollup", "silver_line_facts") for month in (1, 2, 3)]
+    gold_incremental_refresh(spark, small_source, warehouse)
+    assert stale() == []

@@ -131,7 +131,7 @@ def test_adaptive_execution_splits_a_hot_key_under_large_patches(spark, warehous
         current = warehouse.read(NAME)
         assert len(current.collect()) == 60_000
         current.explain()
-    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+    assert "Join(skew=true)" in capsys.readouterr().out
 
 
 def test_replacing_partitions_leaves_all_other_files(spark, warehouse, tmp_path):
