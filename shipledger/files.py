@@ -65,17 +65,24 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise ConcurrentWriteError(f"{self.path}/{name} was written by another job.")
 
-    def temporary_subfolder(self, label: str) -> str:
-        """Make a subfolder with a new random name, which is removed when the application ends."""
-        made = self._child(unique_name(label))
-        self._system.mkdirs(made)
-        self._system.deleteOnExit(made)
-        return made.toString()
-
     def _child(self, name: str):
         return self._as_path(f"{self.path}/{name}")
 
 
+class TemporaryFolder(Folder):
+    """A newly made folder with a random name inside ``parent``. At the latest, it goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/{unique_name('staged')}")
+        self._made = self._as_path(self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._made)
+        self._system.delete(self._made, True)
+
+
 class Journal:
     """JSON entries in a subfolder, numbered from 1. The entry with the highest number is the current one."""
 

@@ -37,12 +37,10 @@ def adjusted_on_time(lines: DataFrame, penalty: float, max_direct: int = _MAX_DI
     """
     cells, totals = staged_with_totals(
         lines.where(all_present("l_suppkey", "l_shipdate", "l_commitdate", "l_receiptdate"))
-        .groupBy(
-            F.col("l_suppkey").alias("supplier_key"),
-            F.concat_ws(" ", F.lit("mode"), "l_shipmode").alias("mode"),
-            F.concat_ws(" ", F.lit("month"), month_start("l_shipdate")).alias("month"),
-        )
-        .agg(F.count("*").alias("lines"), F.sum(on_time_flag()).alias("on_time")),
+        .groupBy("l_suppkey", "l_shipmode", month_start("l_shipdate"))
+        .agg(F.count("*"), F.sum(on_time_flag()))
+        .toDF("supplier_key", *_CONDITIONS, "lines", "on_time")
+        .withColumns({name: F.concat_ws(" ", F.lit(name), name) for name in _CONDITIONS}),
         rate=or_zero(ratio(F.sum("on_time"), F.sum("lines"))),
     )
     cells = cells.withColumn("surplus", F.col("on_time") - totals["rate"] * F.col("lines"))
@@ -78,20 +76,17 @@ def _solve_directly(cells: DataFrame, conditions: Sequence[str], penalty: float)
         both = [place[mode], place[month]]
         equations[np.ix_(both, [*both, size])] += [lines, lines, surplus]
 
+    # A supplier's row holds its lines under each condition and then its surplus, scaled by its own equation.
+    entries = "stack(4, 'lines', double(lines), mode, double(lines), month, double(lines), 'surplus', surplus)"
+    columns = [f"entry_{index}" for index in range(size + 1)]
     exposure = (
-        cells.withColumn("condition", F.explode(F.array(*_CONDITIONS)))
-        .join(F.broadcast(local_frame(spark, place.items(), "condition string, place int")), "condition")
-        .groupBy("supplier_key", "place")
-        .agg(F.sum("lines").alias("lines"), F.sum("surplus").alias("surplus"))
+        cells.select("supplier_key", F.expr(entries).alias("entry", "value"))
         .groupBy("supplier_key")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("place", "lines"))).alias("lines_at"),
-            (F.sum("surplus") / len(_CONDITIONS)).alias("surplus"),
-            F.sqrt(F.sum("lines") / len(_CONDITIONS) + penalty).alias("scale"),
-        )
+        .pivot("entry", ["lines", *conditions, "surplus"])
+        .sum("value")
+        .toDF("supplier_key", "lines", *columns)
     )
-    lines_at = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda at: or_zero(F.col("lines_at")[at]))
-    row = F.transform(F.concat(lines_at, F.array("surplus")), lambda value: value / F.col("scale"))
+    row = F.transform(F.array(*columns), lambda value: or_zero(value) / F.sqrt(F.col("lines") + penalty))
     rows = MLUtils.convertVectorColumnsFromML(exposure.select(array_to_vector(row).alias("row")))
     equations -= RowMatrix(rows, numCols=size + 1).computeGramianMatrix().toArray()[:size]
 

@@ -152,6 +152,13 @@ def join_many(
     return _join(left, right, keys)
 
 
+def prefiltered(parent: DataFrame, keys: DataFrame) -> DataFrame:
+    """A large ``parent`` without the rows that ``keys`` cannot match, if the keys are few enough to broadcast."""
+    if fits_broadcast(parent) or not fits_broadcast(keys):
+        return parent
+    return _join(parent, F.broadcast(keys.distinct()), keys.columns, "semi")
+
+
 def _salts(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith("_salt")]
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipledger.operators.joins import HotKeys, fits_broadcast, join_many
+from shipledger.operators.joins import HotKeys, fits_broadcast, join_many, prefiltered
 from shipledger.plans.bronze import ensure_landed, read_bronze
 from shipledger.plans.conformed import (
     conform_lineitem,
@@ -56,10 +56,6 @@ FACT_COLUMNS = (
     "ship_delay_days",
 )
 
-# Facts have no key of their own. Lines that share these two columns join the same parents, so they
-# are the unit in which stored facts are exchanged.
-FACT_UNIT = ("order_key", "supplier_key")
-
 FactSource = SourceLike | Warehouse
 
 
@@ -102,6 +98,17 @@ def line_facts(tables: Tables, *, skew_like: Tables | None = None) -> DataFrame:
     return join_conformed(typed, conformed_tables(skew_like) if skew_like else typed).select(*FACT_COLUMNS)
 
 
+def facts_of_some_lines(lines: DataFrame, parents: Tables) -> DataFrame:
+    """``line_facts`` for lines that may be far fewer than the ``parents``, which are then not shuffled whole."""
+    return line_facts(
+        parents._replace(
+            lineitem=lines,
+            orders=prefiltered(parents.orders, lines.select("l_orderkey").toDF("o_orderkey")),
+            supplier=prefiltered(parents.supplier, lines.select("l_suppkey").toDF("s_suppkey")),
+        )
+    )
+
+
 def store_silver(warehouse: Warehouse, marks: Marks | None = None) -> None:
     warehouse.refresh(SILVER, line_facts(read_bronze(warehouse)), marks=marks)
 

@@ -9,10 +9,10 @@ from shipledger.functions.numbers import bitmap_bit, bitmap_word, or_zero
 from shipledger.operators.joins import lookup, sized
 from shipledger.operators.keys import key_census, key_counts
 from shipledger.session import concurrently
+from shipledger.sources.schemas import ORDER_KEYS
 from shipledger.sources.tables import SourceLike, read_each, read_table
 from shipledger.sources.warehouse import Target, Warehouse
 
-_ORDER_KEYS = {"lineitem": "l_orderkey", "orders": "o_orderkey"}
 _DOUBLE_BITS = 53
 
 
@@ -40,7 +40,7 @@ def is_drawn(key: str, fraction: float, seed: int) -> Column:
 
 def orphan_screen(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Screen the order lines for missing orders without joining the orders, and without false alarms."""
-    lines, orders = read_each(spark, source, _ORDER_KEYS)
+    lines, orders = read_each(spark, source, ORDER_KEYS)
     return orphan_keys(lines, "l_orderkey", orders, "o_orderkey").toDF("order_key", "line_count")
 
 
@@ -54,10 +54,10 @@ def consistent_order_sample(
     warehouse = Warehouse.of(spark, target)
 
     def draw(table: str) -> DataFrame:
-        drawn = read_table(spark, source, table).where(is_drawn(_ORDER_KEYS[table], fraction, seed))
+        drawn = read_table(spark, source, table).where(is_drawn(ORDER_KEYS[table], fraction, seed))
         warehouse.replace(f"sample.{table}", drawn)
         return warehouse.read(f"sample.{table}")
 
-    lines, orders = concurrently(spark, draw, _ORDER_KEYS)
+    lines, orders = concurrently(spark, draw, ORDER_KEYS)
     census = key_census(lines, "l_orderkey", orders, "o_orderkey")
     return census.select("key_value", "parent_rows", "child_rows").toDF("order_key", "order_rows", "line_rows")

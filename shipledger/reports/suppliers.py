@@ -12,27 +12,20 @@ from shipledger.plans.silver import FactSource, read_facts
 
 
 def scorecard(facts: DataFrame) -> DataFrame:
-    """One row per supplier. Facts are summed per order first, so that the distinct counts see far fewer rows."""
-    summed = ("gross_revenue", "net_revenue", "on_time_flag", "late_flag", "ship_delay_days")
-    per_order = facts.groupBy("supplier_key", "order_key", "customer_key").agg(
-        F.count("*").alias("lines"),
-        F.count_if(F.col("return_flag") == "R").alias("returned"),
-        F.max("ship_delay_days").alias("worst_delay"),
-        *(F.sum(name).alias(name) for name in summed),
-    )
+    """One row per supplier. A large one is spread out, since Spark shuffles by the keys that it counts."""
     on_time, late = F.sum("on_time_flag"), F.sum("late_flag")
-    return per_order.groupBy("supplier_key").agg(
-        F.sum("lines").alias("line_items"),
+    return facts.groupBy("supplier_key").agg(
+        F.count("*").alias("line_items"),
         F.count_distinct("order_key").alias("order_count"),
         F.count_distinct("customer_key").alias("customer_count"),
-        F.sum("gross_revenue").cast("decimal(28,2)").alias("gross_revenue"),
+        F.sum("gross_revenue").alias("gross_revenue"),
         F.sum("net_revenue").alias("net_revenue"),
         on_time.alias("on_time_shipments"),
         late.alias("late_shipments"),
         ratio(on_time, on_time + late).alias("on_time_rate"),
-        ratio(F.sum("ship_delay_days"), F.sum("lines")).alias("average_ship_delay_days"),
-        F.max("worst_delay").alias("maximum_ship_delay_days"),
-        F.sum("returned").alias("returned_lines"),
+        F.avg("ship_delay_days").alias("average_ship_delay_days"),
+        F.max("ship_delay_days").alias("maximum_ship_delay_days"),
+        F.count_if(F.col("return_flag") == "R").alias("returned_lines"),
     )
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from shipledger.files import Folder
+from shipledger.files import TemporaryFolder
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -28,10 +30,17 @@ def staged(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also replaces Spark's size
     estimate by the real size, so that later joins choose their strategy on facts.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, scratch_root(spark)).temporary_subfolder("staged") + "/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _through(TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession)), rows)
+
+
+@contextmanager
+def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """``staged`` for the length of the block, so that a stream leaves nothing behind batch after batch."""
+    folder = TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession))
+    try:
+        yield _through(folder, rows)
+    finally:
+        folder.remove()
 
 
 def staged_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -39,3 +48,8 @@ def staged_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, di
     observation = Observation()
     written = staged(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
     return written, observation.get
+
+
+def _through(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")

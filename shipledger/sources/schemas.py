@@ -57,6 +57,8 @@ FEED_KEYS = {
     "orders": ["o_orderkey"],
     "supplier": ["s_suppkey"],
 }
+# The two tables that make up an order, and the column that names it in each.
+ORDER_KEYS = {"lineitem": "l_orderkey", "orders": "o_orderkey"}
 
 
 def feed_columns(table: str) -> dict[str, str]:

@@ -99,9 +99,10 @@ class Warehouse:
         return self._rows(name, self._require(name))
 
     def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
-        """The current rows with one of the distinct ``keys``, in the columns by which the dataset is upserted.
+        """The current rows that match one of the distinct ``keys``, filtered before any patch is applied.
 
-        The files are filtered before the patches are applied, so that other rows cost no more than their scan.
+        That is exact for columns by which the dataset is upserted. For other columns the result can also
+        hold rows that have since been exchanged.
         """
         return self._rows(name, self._require(name), keys)
 

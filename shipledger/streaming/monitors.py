@@ -12,7 +12,7 @@ from shipledger.operators.changes import is_delete
 from shipledger.operators.frames import conform
 from shipledger.operators.joins import lookup
 from shipledger.plans.merge import MergeTarget
-from shipledger.session import cached
+from shipledger.scratch import staged_briefly
 from shipledger.sources.schemas import FEED_KEYS, LINEITEM, feed_columns
 from shipledger.sources.tables import SourceLike, feed_name, read_table
 from shipledger.sources.warehouse import Target, Warehouse
@@ -96,8 +96,8 @@ def stream_supplier_totals(
         add_to_totals(batch, SUPPLIER_TOTALS, amounts, ["supplier_key"], remove_if=F.col("line_items") == 0)
 
     def restate(batch: Batch) -> None:
-        with cached(lines.pending(batch.rows)) as pending:
-            if pending.count():
+        with staged_briefly(lines.pending(batch.rows)) as pending:
+            if not pending.isEmpty():
                 replaced = warehouse.read_keys(_COUNTED_LINES, pending.select(*_LINE_KEYS))
                 current = _supplier_amounts(pending.where(~is_delete()))
                 add(batch, current.unionByName(_supplier_amounts(replaced, withdrawn=True)))
@@ -106,9 +106,10 @@ def stream_supplier_totals(
     if not warehouse.exists(_COUNTED_LINES):
         declared = {name: (name, LINEITEM[name]) for name in _COUNTED_COLUMNS}
         warehouse.refresh(_COUNTED_LINES, conform(read_table(spark, source, "lineitem"), declared))
-    # The snapshot counts as the batch before the first.
-    snapshot = Batch(warehouse.read(_COUNTED_LINES), -1, stream.name, warehouse)
-    add(snapshot, _supplier_amounts(snapshot.rows))
+    if not warehouse.exists(SUPPLIER_TOTALS):
+        # The snapshot counts as the batch before the first.
+        snapshot = Batch(warehouse.read(_COUNTED_LINES), -1, stream.name, warehouse)
+        add(snapshot, _supplier_amounts(snapshot.rows))
     stream.run(_line_feed(stream, source).select("change_id", "op", "changed_at", *_COUNTED_COLUMNS), restate)
     return warehouse.read(SUPPLIER_TOTALS)
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipledger.session import cached
+from shipledger.scratch import staged_briefly
 from shipledger.streaming.runner import Batch
 
 
@@ -44,9 +44,9 @@ def add_to_totals(
         return
     warehouse = batch.warehouse
     combined = [(F.max if name in maxima else F.sum)(name).alias(name) for name in amounts.columns if name not in keys]
-    with cached(amounts.groupBy(*keys).agg(*combined)) as added:
+    with staged_briefly(amounts.groupBy(*keys).agg(*combined)) as added:
         updated = added
         if warehouse.exists(totals):
-            earlier = warehouse.read(totals).join(added, list(keys), "semi")
+            earlier = warehouse.read_keys(totals, added.select(*keys))
             updated = added.unionByName(earlier).groupBy(*keys).agg(*combined)
         warehouse.upsert(totals, updated, keys, remove_if=remove_if, marks=batch.marks)

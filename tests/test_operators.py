@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shipledger.operators.changes import apply_changes
 from shipledger.operators.components import connected_components
 from shipledger.operators.frames import local_frame
-from shipledger.operators.joins import join_many, lookup, repeated_lookup
+from shipledger.operators.joins import join_many, lookup, prefiltered, repeated_lookup
 from shipledger.operators.linear import NotConvergedError, conjugate_gradient
 from shipledger.operators.ordered import accumulate, as_of, fill_gaps, running_min, running_sum
 from shipledger.session import overridden
@@ -58,6 +58,13 @@ def test_a_repeated_lookup_follows_its_changing_parent(shuffling_spark):
             assert_same_rows(rows_of(join(parent)), rows_of(rows.join(parent, "key")))
 
 
+def test_a_parent_is_prefiltered_only_by_keys_that_can_be_broadcast(spark):
+    parent, few, many = parents(spark), spark.range(3).toDF("key"), spark.range(300).toDF("key")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert_same_rows(rows_of(prefiltered(parent, few.union(few))), rows_of(parent.where("key < 3")))
+        assert prefiltered(parent, many) is parent
+
+
 def test_recomputed_rows_get_the_same_salt(shuffling_spark):
     """Otherwise a task that is run again after a lost executor would lose some rows and repeat others."""
     with overridden(shuffling_spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from shipledger import Source
 from shipledger.definitions import job_definition
+from shipledger.files import Folder
 from shipledger.operators.frames import local_frame
 from shipledger.plans.bronze import ensure_landed
 from shipledger.plans.gold import supplier_rollup
-from shipledger.scratch import scratch_root, staged_with_totals
+from shipledger.scratch import scratch_root, staged, staged_briefly, staged_with_totals
 from shipledger.session import overridden
 from shipledger.sources.delimited import parse_lines
 from shipledger.sources.tables import read_table
@@ -64,6 +65,15 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(scratch_root(spark).removeprefix("file:") in path for path in rows.inputFiles())
 
 
+def test_brief_staging_removes_only_its_own_folder(spark):
+    kept = staged(spark.range(3))
+    with staged_briefly(spark.range(5)) as rows:
+        assert rows.count() == 5
+        folder = Folder(spark, rows.inputFiles()[0].rpartition("/")[0])
+    assert not folder.exists()
+    assert kept.count() == 3
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"}, sparkContext=context)

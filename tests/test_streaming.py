@@ -9,16 +9,15 @@ from time import monotonic, sleep
 import pytest
 
 from shipledger.definitions import job_definition
+from shipledger.operators.frames import MissingColumnError
 from shipledger.plans.gold import GOLD
 from shipledger.plans.silver import SILVER, silver_line_facts
 from shipledger.streaming import layers, matching, monitors
-from shipledger.streaming.runner import ForeignDatasetError, Pace
+from shipledger.streaming.runner import Batch, ForeignDatasetError, Pace
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.failures import failing
 from tests.tables import change, write_rows
 
-ONE_BATCH = Pace(batches=1)
-
 
 @pytest.fixture
 def deliver(tmp_path):
@@ -126,6 +125,20 @@ def test_a_stream_does_not_add_to_loaded_silver(spark, small_source, warehouse):
 
 
 def test_a_replayed_table_cannot_be_swapped(spark, small_source, odd_source, warehouse):
-    layers.stream_bronze_ingest(spark, small_source, warehouse, pace=ONE_BATCH)
+    layers.stream_bronze_ingest(spark, small_source, warehouse, pace=Pace(batches=1))
     with pytest.raises(ValueError, match="cannot change its source"):
         layers.stream_bronze_ingest(spark, odd_source, warehouse)
+
+
+def test_a_feed_without_its_columns_is_refused(spark, warehouse, tmp_path):
+    write_rows(tmp_path / "lineitem_changes.parquet" / "0.parquet", "orders_changes", [change(1, "D", 0)])
+    with pytest.raises(MissingColumnError, match="l_orderkey"):
+        layers.stream_bronze_ingest(spark, str(tmp_path), warehouse)
+
+
+def test_a_batch_from_before_the_stored_one_is_refused(spark, warehouse):
+    warehouse.append("control.log", spark.range(1), marks={"ingest": 5})
+    earlier, same, later = (Batch(spark.range(1), number, "ingest", warehouse) for number in (0, 5, 6))
+    assert later.is_due("control.log") and not same.is_due("control.log")
+    with pytest.raises(ForeignDatasetError, match="checkpoint was lost"):
+        earlier.is_due("control.log")
