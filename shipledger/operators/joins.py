@@ -22,6 +22,8 @@ from shipledger.session import cached
 
 _SAMPLE_BYTES_PER_PARTITION = 128 * 1024
 _SAMPLE_SEED = 1
+# Rarer keys are dropped before the ranking, which would otherwise gather millions of them in one task.
+_MIN_SAMPLED_ROWS = 10
 # A key is hot from half an average partition on, and is cut into pieces of a quarter partition.
 _HOT_KEYS_PER_PARTITION = 2
 _PIECES_PER_PARTITION = 4
@@ -98,8 +100,8 @@ class HotKeys:
         most = _HOT_KEYS_PER_PARTITION * partitions
         fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / size)
         sample = self._rows.select(self._fingerprint.alias("key")).sample(fraction, _SAMPLE_SEED)
-        repeated = sample.rollup("key").count().where(F.col("count") > 1)
-        counts = dict(repeated.orderBy(F.desc("count")).limit(most + 1).collect())
+        frequent = sample.rollup("key").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+        counts = dict(frequent.orderBy(F.desc("count")).limit(most + 1).collect())
         total = counts.pop(None, 0)
         hot = [
             (key, math.ceil(_PIECES_PER_PARTITION * partitions * count / total))
