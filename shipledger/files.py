@@ -53,13 +53,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces an existing one."""
         final = self._child(name)
         draft = self._as_path(final.getParent(), unique_name("draft"))
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):
@@ -97,7 +97,7 @@ class Journal:
 
     def add(self, number: int, entry: dict[str, Any]) -> None:
         """Add an entry, and fail if another writer has taken its number."""
-        self._folder.create_text(self._file(number), json.dumps(entry, indent=2))
+        self._folder.create_file(self._file(number), json.dumps(entry, indent=2).encode())
 
     def append(self, entry: dict[str, Any]) -> None:
         self.add(self._last_number() + 1, entry)

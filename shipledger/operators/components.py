@@ -1,4 +1,4 @@
-"""Connected components of nodes that are linked by sharing a value."""
+"""Connected components of nodes that are linked directly or by sharing a value."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipledger.operators.joins import HotKeys, lookup
-from shipledger.scratch import staged, staged_with_totals
+from shipledger.scratch import release, staged, staged_with_totals
 
 
 def connected_components(traits: DataFrame) -> DataFrame:
@@ -18,12 +18,20 @@ def connected_components(traits: DataFrame) -> DataFrame:
     held = traits.where(F.col("trait").isNotNull())
     first_holders = held.groupBy("trait").agg(F.min("node").alias("root"), F.max("node").alias("last"))
     shared = first_holders.where(F.col("root") < F.col("last")).drop("last")
-    links = staged(lookup(held, shared, ["trait"]).where(F.col("node") != F.col("root")).select("node", "root"))
+    return linked_components(lookup(held, shared, ["trait"]).select("node", "root"))
+
+
+def linked_components(pairs: DataFrame) -> DataFrame:
+    """For rows of two linked nodes: the ``root``, the smallest node connected to each ``node`` that is not one."""
+    one, other = pairs.columns
+    downward = pairs.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    links = staged(downward.where(F.col("node") != F.col("root")).distinct())
     while True:
-        links, totals = staged_with_totals(_tighten(links), moved=F.count_if("moved"))
-        links = links.drop("moved")
+        tighter, totals = staged_with_totals(_tighten(links.drop("moved")), moved=F.count_if("moved"))
+        release(links)
+        links = tighter
         if not totals["moved"]:
-            return links
+            return links.drop("moved")
 
 
 def _tighten(links: DataFrame) -> DataFrame:

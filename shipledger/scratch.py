@@ -6,11 +6,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shipledger.files import TemporaryFolder
 
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder for scratch data. Only a single-machine session may leave the setting unset."""
@@ -25,22 +28,32 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a new scratch folder, which lasts as long as the application, and read them back.
+    """Write ``rows`` to a new scratch folder, which lasts until ``release`` or the application's end, and read them.
 
     This cuts the lineage in a way that survives lost executors. It also replaces Spark's size
     estimate by the real size, so that later joins choose their strategy on facts.
     """
-    return _through(TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession)), rows)
+    folder = TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession))
+    rows.write.parquet(f"{folder.path}/rows")
+    written = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDERS[written] = folder
+    return written
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the folders of frames that ``staged`` returned. Nothing may read them afterwards."""
+    for rows in frames:
+        _FOLDERS.pop(rows).remove()
 
 
 @contextmanager
 def staged_briefly(rows: DataFrame) -> Iterator[DataFrame]:
     """``staged`` for the length of the block, so that a stream leaves nothing behind batch after batch."""
-    folder = TemporaryFolder(rows.sparkSession, scratch_root(rows.sparkSession))
+    written = staged(rows)
     try:
-        yield _through(folder, rows)
+        yield written
     finally:
-        folder.remove()
+        release(written)
 
 
 def staged_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -48,8 +61,3 @@ def staged_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, di
     observation = Observation()
     written = staged(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
     return written, observation.get
-
-
-def _through(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(f"{folder.path}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
