@@ -58,6 +58,26 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, offsets[-1]), offsets
 
 
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
+def covered(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs that some spans cover. Empty spans cover nothing."""
+    filled = starts < ends
+    starts, ends = np.sort(starts[filled]), np.sort(ends[filled])
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > ends[:-1]
+    first, last = runs(opens)
+    return starts[first], ends[last]
+
+
+def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` positions, whether a span covers it."""
+    edges = np.concatenate([[0], np.column_stack(covered(starts, ends)).ravel(), [size]])
+    return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The rows of a ragged array as binary values."""
     edges = pa.py_buffer(offsets.astype(np.int64) * data.itemsize)

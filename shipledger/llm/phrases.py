@@ -20,7 +20,7 @@ class Phrases:
 
     All positions point into ``data``. For each phrase:
 
-    - ``start`` and ``end`` bound its bytes, ``symbol`` is their hash, and ``text_of`` is its text;
+    - ``start`` and ``end`` bound its bytes, ``next_start`` is its second anchor, and ``text_of`` is its text;
     - the windows from ``leads_from`` up to ``leads_until`` have cores that begin with it;
     - the windows before ``closes_until`` have cores that end with it or earlier.
     """
@@ -45,14 +45,22 @@ class Phrases:
 
         opening = np.flatnonzero(text[:-1] == text[1:])
         self.text_of = text[opening]
-        self.start, self.end = anchor[opening], anchor[opening + 1] + gram
+        self.start, self.next_start = anchor[opening], anchor[opening + 1]
+        self.end = self.next_start + gram
         self.leads_from, self.leads_until = since[opening], until[opening]
         self.closes_until = until[opening + 1] - (window - sight)
         self.offsets = np.searchsorted(self.text_of, np.arange(len(texts) + 1))
 
     def symbols(self) -> np.ndarray:
+        """The hash of each phrase."""
         return span_hashes(self.data, self.start, self.end).view(np.int64)
 
+    def cores(self, windows: np.ndarray) -> np.ndarray:
+        """The hash of each window's core."""
+        first = np.searchsorted(self.leads_from, windows, "right") - 1
+        last = np.searchsorted(self.closes_until, windows, "right")
+        return span_hashes(self.data, self.start[first], self.end[last]).view(np.int64)
+
 
 def _smallest_ahead(values: np.ndarray, choices: int) -> np.ndarray:
     """For each position, the smallest hash among the next ``choices`` values, with its place in the low 32 bits."""

@@ -6,16 +6,19 @@ The folder holds ``documents``, and where needed ``labels``, ``benchmark`` and `
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipledger.llm import secret_scan
+from shipledger.llm import personal_data, secret_scan, toxicity
 from shipledger.llm.decontamination import find_contamination
 from shipledger.llm.exact_dedup import exact_duplicates
+from shipledger.llm.jaccard_join import jaccard_join
+from shipledger.llm.line_dedup import deduplicate_lines
 from shipledger.llm.packing import pack_documents
-from shipledger.llm.spans import listed
+from shipledger.llm.passage_dedup import remove_repeated_passages
+from shipledger.llm.spans import listed, total_length
 from shipledger.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from shipledger.sources.tables import SourceLike, read_table
 
@@ -31,6 +34,19 @@ URL_RULES = (
 )
 
 
+def toxicity_scores(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the documents that are ``held_out``."""
+    docs = read_table(spark, source, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, training_labels(spark, source)))
+    return scored.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.size("hits").cast("long").alias("n_hits"),
+    )
+
+
 def packed_sequences(spark: SparkSession, source: SourceLike, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among sequences of at most 2048 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, source, "documents"), tokenizer_file(tokenizer_dir), end_id=END_ID)
@@ -46,10 +62,23 @@ def packed_sequences(spark: SparkSession, source: SourceLike, *, tokenizer_dir:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join(read_table(spark, source, "documents"))
+
+
+def personal_data_report(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The personal data in each document: counts and a digest of the patterns' matches, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, source, "documents"))
+    tagged = F.size(F.filter("spans", lambda span: span["by_tagger"])).cast("long").alias("n_tagged")
+    return found.select(*_span_report(personal_data.KINDS, lambda span: span["by_pattern"]), tagged)
+
+
 def secret_report(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The secrets in each document: counts and a digest of the patterns' matches, and all spans."""
     found = secret_scan.find_secrets(read_table(spark, source, "documents"))
-    return _span_report(found, [pattern.kind for pattern in secret_scan.PATTERNS])
+    kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
+    return found.select(*_span_report(kinds, lambda span: span["entropy"].isNull()))
 
 
 def contamination_report(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -71,23 +100,47 @@ def exact_duplicate_groups(spark: SparkSession, source: SourceLike) -> DataFrame
     return exact_duplicates(read_table(spark, source, "documents"))
 
 
+def deduplicated_lines(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Each document without the lines that occur, exactly or nearly, earlier in the corpus."""
+    return deduplicate_lines(read_table(spark, source, "documents"))
+
+
 def url_verdicts(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Allow or block each page by ``URL_RULES``, or else by the models learned from the URLs that they cover."""
     return filter_urls(read_table(spark, source, "pages"), URL_RULES)
 
 
+def repeated_passage_report(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """What each document loses when all 200-byte strings that occur more than once are removed."""
+    cleaned = remove_repeated_passages(read_table(spark, source, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        total_length("spans").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def training_labels(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The labels of all but the quarter of the documents that is kept for measuring accuracy."""
+    return read_table(spark, source, "labels").where(~_held_out())
+
+
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:
     """The vocabulary for packing, by default in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def _span_report(found: DataFrame, pattern_kinds: Sequence[str]) -> DataFrame:
-    def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
-    return found.select(
-        "doc_id",
-        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pattern_kinds),
-        F.sha2(listed(of_kinds(*pattern_kinds)), 256).alias("base_sha256"),
-        listed("spans").alias("spans"),
-    )
+
+def _span_report(kinds: Sequence[str], by_pattern: Callable[[Column], Column]) -> list[Column]:
+    matched = F.filter("spans", by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    digest = F.sha2(listed(matched), 256).alias("base_sha256")
+    return [F.col("doc_id"), *map(count, kinds), digest, listed("spans").alias("spans")]

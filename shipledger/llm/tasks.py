@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shipledger.files import TemporaryFolder, unique_name
-from shipledger.llm.arrays import even_cuts
+from shipledger.llm.arrays import even_cuts, run_starts, runs
 from shipledger.scratch import scratch_root, staged
 from shipledger.session import overridden
 
@@ -66,6 +66,37 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES) -
             yield batch.slice(start, end - start)
 
 
+def map_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    transform: Callable[[pa.RecordBatch], Iterable[Columns]],
+    schema: str,
+    *,
+    order: Sequence[str] = (),
+) -> DataFrame:
+    """Apply ``transform`` to sorted batches of whole groups. The caller sees to it that every group is bounded."""
+
+    def groupwise(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            last_group = group_bounds(batch, keys)[0][-1]
+            if last_group:
+                yield from transform(batch.slice(0, last_group))
+            unfinished = [batch.slice(last_group)]
+        for batch in unfinished:
+            yield from transform(batch)
+
+    # A fixed number of partitions, because few bytes can mean much work here.
+    placed = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).sortWithinPartitions(*keys, *order)
+    return map_partitions(placed, groupwise, schema)
+
+
+def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last row of each group in a batch that is sorted by integer ``keys``."""
+    return runs(run_starts(*(batch[key].to_numpy() for key in keys)))
+
+
 def step(rows: DataFrame) -> DataFrame:
     """``staged``, after which Spark drops the shuffle files at once. A job then needs the disk of its largest step."""
     with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
