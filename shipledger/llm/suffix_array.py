@@ -74,7 +74,8 @@ def _ranked(strings: DataFrame, depth: int, finish: Finish) -> DataFrame:
 
     def as_sample(parts: DataFrame) -> DataFrame:
         places = parts.select(F.expr("string DIV 2"), 2 * position + F.col("string") % 2, "count")
-        return _by_string(places.toDF(*_SUFFIX, "sample"), np.add).join(strings, "string")
+        # A string of one symbol has no sampled position.
+        return strings.join(_by_string(places.toDF(*_SUFFIX, "sample"), np.add), "string", "left")
 
     reduced = named(triples.where(position % 3 != 0), _TRIPLE, as_reduced)
     sampled = _ranked(reduced, math.ceil(depth / 3), as_sample)
