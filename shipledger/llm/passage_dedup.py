@@ -123,7 +123,8 @@ def _judged(passages: DataFrame, window: int) -> DataFrame:
 
         certain_runs = covered(phrases.start, at_end_of(shared, phrases.end) - window + 1)
         certain = coverage(*certain_runs, size)
-        cored_until = np.where(shared == _DEPTH, size, at_end_of(shared, phrases.closes_until))
+        windows_until = phrases.text_starts[phrases.text_of + 1] - window + 1
+        cored_until = np.where(shared == _DEPTH, windows_until, at_end_of(shared, phrases.closes_until))
         doubtful = coverage(phrases.leads_from, np.minimum(phrases.leads_until, cored_until), size) & ~certain
         # Of equal windows in adjacent suffixes, the first can vouch for all.
         echo_until = np.minimum(phrases.next_start, at_end_of(behind, phrases.end) - window + 1)

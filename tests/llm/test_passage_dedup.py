@@ -40,6 +40,7 @@ def test_removal_is_exact_to_the_byte(split_spark, draw, size):
         texts += [f"<{twice}>", twice]
     halves = "".join(draw.choices("KLMNOP", k=size + 4))
     texts += [halves, halves[: size // 2], halves[size // 2 :]]
+    texts += [f"{prose(draw, 3)}{unit * size}" for unit in ("z", "xy", "w v", "z", "xy") * 3]
 
     found = sorted(rows_of(remove_repeated_passages(documents(split_spark, texts), min_bytes=size)))
     assert [([tuple(span.values()) for span in spans], kept) for _, _, spans, kept in found] == without_repeats(texts, size)
