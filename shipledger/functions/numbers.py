@@ -71,6 +71,12 @@ def power_of_two_floor(count: Column | str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(count)) - 1)
 
 
+def set_digest(member: Column) -> Column:
+    """Aggregate distinct values into a 128-bit name for their set. Nulls are not members."""
+    halves = (F.bit_xor(F.when(member.isNotNull(), F.xxhash64(F.lit(half), member))) for half in range(2))
+    return F.concat_ws(" ", *map(F.hex, halves))
+
+
 def bitmap_word(key: Column | str) -> Column:
     """The number of the 64-bit word in which an integer key has its bit."""
     return F.shiftright(as_column(key).cast("bigint"), 6)

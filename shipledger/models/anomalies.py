@@ -1,7 +1,8 @@
 """Rank order lines by how far they lie from what is usual for their supplier and product.
 
 *Usual* is the median, and distance is measured in robust standard deviations taken from the quartiles.
-The outliers that are being looked for thus cannot hide by stretching the scale.
+The outliers that are being looked for thus cannot hide by stretching the scale. The fewer lines a supplier
+or product has, the more its quartiles lean on those of all lines.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from shipledger.scratch import staged
 from shipledger.sources.tables import SourceLike, read_table
 
 _LINE = ("l_orderkey", "l_linenumber", "l_suppkey", "l_partkey")
-# A supplier or product with fewer values than this is judged against all lines.
-_MIN_PEERS = 5
+# With so many values, the quartiles of a supplier or product count as much as those of all lines.
+_EVEN_PEERS = 3
 _QUARTILE_ACCURACY = 200
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
@@ -50,9 +51,9 @@ def line_aspects() -> dict[str, Aspect]:
 
 
 def _norm(name: str) -> Column:
-    """Aggregate the three quartiles of a column as ``<name>_norm``, which is null for too few values."""
+    """Aggregate the number of values in a column and their three quartiles as ``<name>_norm``."""
     quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], _QUARTILE_ACCURACY)
-    return F.when(F.count(name) >= _MIN_PEERS, quartiles).alias(f"{name}_norm")
+    return F.struct(F.count(name).alias("values"), quartiles.alias("quartiles")).alias(f"{name}_norm")
 
 
 def deviations(lines: DataFrame, aspects: Mapping[str, Aspect]) -> DataFrame:
@@ -67,7 +68,9 @@ def deviations(lines: DataFrame, aspects: Mapping[str, Aspect]) -> DataFrame:
         compared = lookup(compared, norms, [peers], "left", hot=HotKeys(values, [peers]))
 
     def score(name: str, aspect: Aspect) -> Column:
-        norm = F.coalesce(f"{name}_norm", F.lit(overall[f"{name}_norm"]))
+        own, general = F.col(f"{name}_norm"), overall[f"{name}_norm"].quartiles or [0.0] * 3
+        trust = own["values"] ** 2 / (own["values"] ** 2 + _EVEN_PEERS**2)
+        norm = [value + or_zero(trust * (own["quartiles"][place] - value)) for place, value in enumerate(general)]
         spread = F.greatest((norm[2] - norm[0]) / _QUARTILE_SPAN, F.lit(aspect.min_spread))
         return (F.rint(100 * (F.col(name) - norm[1]) / spread) / 100).alias(f"{name}_score")
 

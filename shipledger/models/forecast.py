@@ -2,34 +2,46 @@
 
 One nation's months are too noisy to show a season, and a single mistyped price can double them. So season
 and growth come from the *volume*, the number of facts of all nations together. A nation adds only its
-*yield*: the median, over recent months, of its revenue per unit of that volume.
+*yield*: its revenue per unit of that volume. Each of the three is a median over all past months, weighted by their
+facts, so that a month which only placeholder dates fall into counts for next to nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from statistics import fmean, median
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.functions.dates import month_from_number, month_number
 from shipledger.functions.numbers import all_present, or_zero, ratio
+from shipledger.operators.joins import lookup
 from shipledger.plans.silver import FactSource, read_facts
-from shipledger.scratch import staged
+from shipledger.scratch import staged, staged_with_totals
 
 _YEAR = 12
-_HISTORY_MONTHS = 24
 
 
-def project_volume(history: Mapping[int, int], months: Sequence[int]) -> dict[int, float]:
-    """The volume of each coming month: that of a year before times the usual growth, or else the mean."""
-    growth = median([history[month] / history[month - _YEAR] for month in history if month - _YEAR in history] or [1])
-    volume = {month: float(facts) for month, facts in history.items()}
-    for month in months:
-        volume[month] = volume[month - _YEAR] * growth if month - _YEAR in volume else fmean(history.values() or [0])
-    return {month: volume[month] for month in months}
+def _weighted_median(value: Column | str, weight: Column | str) -> Column:
+    return F.percentile(value, 0.5, F.col(weight) if isinstance(weight, str) else weight)
+
+
+def project_volume(history: DataFrame, months: Sequence[int]) -> dict[int, float]:
+    """The volume of each coming month, from rows of ``month`` and ``volume``.
+
+    It is that of the same month in earlier years, carried forward at the usual growth, or else that of any month.
+    """
+    month, volume = F.col("month"), F.col("volume")
+    year_before = history.select((month + _YEAR).alias("month"), volume.alias("earlier"))
+    usual_growth = _weighted_median(F.log(volume / F.col("earlier")), F.least(volume, "earlier"))
+    growth = history.join(year_before, "month").agg(or_zero(usual_growth)).first()[0]
+
+    def projected(coming: int) -> Column:
+        carried = F.when((coming - month) % _YEAR == 0, F.log(volume) + growth * (coming - month) / _YEAR)
+        return or_zero(F.exp(F.coalesce(_weighted_median(carried, volume), _weighted_median(F.log(volume), volume))))
+
+    return dict(zip(months, history.agg(*map(projected, months)).first()))
 
 
 def revenue_forecast(facts: DataFrame, first_month: date, horizon: int) -> DataFrame:
@@ -38,26 +50,27 @@ def revenue_forecast(facts: DataFrame, first_month: date, horizon: int) -> DataF
     monthly = staged(
         facts.where(all_present("ship_date"))
         .groupBy("nation_key", month_number("ship_date").alias("month"))
-        .agg(F.count("*").alias("facts"), F.sum("net_revenue").alias("revenue"))
+        .agg(F.count("*").alias("facts"), or_zero(F.sum("net_revenue")).alias("revenue"))
     )
     past = monthly.where(F.col("month") < start)
-    history = dict(past.groupBy("month").sum("facts").orderBy(F.desc("month")).limit(_HISTORY_MONTHS).collect())
+    history, totals = staged_with_totals(past.groupBy("month").agg(F.sum("facts").alias("volume")), all=or_zero(F.sum("volume")))
 
-    def in_each_month(nations: DataFrame, volume: Mapping[int, float]) -> DataFrame:
-        by_month = F.map_from_arrays(F.lit(list(volume)), F.lit(list(volume.values()))).cast("map<int,double>")
-        grid = nations.select("*", F.explode(by_month).alias("month", "volume"))
-        return grid.join(monthly, ["nation_key", "month"], "left").withColumn("revenue", or_zero("revenue"))
+    active = lookup(past, history, ["month"]).select("nation_key", ratio("revenue", "volume").alias("yield"), "volume")
+    # All months in which a nation shipped nothing make one row with a yield of 0.
+    idle = active.groupBy("nation_key").agg(F.lit(0.0), totals["all"] - F.sum("volume"))
+    yields = active.union(idle).groupBy("nation_key").agg(_weighted_median("yield", "volume").alias("yield"))
 
-    yields = (
-        in_each_month(past.select("nation_key").distinct(), history)
-        .groupBy("nation_key")
-        .agg(F.median(ratio("revenue", "volume")).alias("yield"))
-    )
-    return in_each_month(yields, project_volume(history, range(start, start + horizon))).select(
-        "nation_key",
-        month_from_number("month").alias("forecast_month"),
-        F.col("revenue").alias("actual_revenue"),
-        (F.col("yield") * F.col("volume")).alias("forecast_revenue"),
+    coming = project_volume(history, range(start, start + horizon))
+    by_month = F.map_from_arrays(F.lit(list(coming)), F.lit(list(coming.values())))
+    return (
+        yields.select("*", F.explode(by_month).alias("month", "volume"))
+        .join(monthly, ["nation_key", "month"], "left")
+        .select(
+            "nation_key",
+            month_from_number("month").alias("forecast_month"),
+            or_zero("revenue").alias("actual_revenue"),
+            (F.col("yield") * F.col("volume")).alias("forecast_revenue"),
+        )
     )
 
 

@@ -24,15 +24,13 @@ LATE_DELIVERY = "models.late_delivery"
 
 _SHIPMENT = {"l_suppkey": "supplier_key", "l_orderkey": "order_key", "l_shipdate": "ship_date"}
 _FACTORS = ("ship_mode", "season", "supplier_key")
-# A longer transit is taken for a placeholder date, and says nothing about a carrier's speed.
-_MAX_TRANSIT_DAYS = 365
 
 
 def shipments(lines: DataFrame, cutoff: date) -> DataFrame:
     """One row per supplier, order and ship date. Only those before ``cutoff`` have a ``label`` and ``log_transit``."""
     is_training, late = F.col("ship_date") < cutoff, F.max(is_late()).cast("int")
     transit = F.datediff(F.max("l_receiptdate"), "ship_date")
-    known_transit = is_training & late.isNotNull() & transit.between(0, _MAX_TRANSIT_DAYS)
+    known_transit = is_training & late.isNotNull() & (transit >= 0)
     return (
         lines.where(all_present(*_SHIPMENT))
         .withColumnsRenamed(_SHIPMENT)

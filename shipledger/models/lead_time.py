@@ -1,7 +1,7 @@
 """Predict, on the day of the order, how many days a supplier will need for its share of it.
 
-The regression runs on logarithms. That tames placeholder dates, and predicts near the median, which is
-what a small absolute error needs.
+The regression runs on logarithms and weighs its cases by Huber's loss. So it learns from every case, placeholder
+dates cannot pull it far, and it predicts near the median, which is what a small absolute error needs.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ from shipledger.sources.warehouse import Target, Warehouse
 LEAD_TIME = "models.lead_time"
 
 _FACTORS = ("ship_modes", "priority", "season", "supplier_key")
-# Longer spans are taken for placeholder dates. The model neither learns from them nor predicts them.
-_MAX_DAYS = 730
+# In logarithms: the error from which a case pulls no harder, and the distance from the usual lead time at which a
+# promise is believed only half. One of decades, as placeholder dates give, is then hardly believed at all.
+_HUBER_ERROR = 0.5
+_DOUBTFUL_PROMISE = 2.5
 
 
 def deliveries(lines: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
@@ -46,8 +48,8 @@ def deliveries(lines: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("supplier_key", "order_key", "order_date", "priority")
         .agg(
             actual.alias("actual_days"),
-            F.when((F.col("order_date") < cutoff) & (actual <= _MAX_DAYS), F.log1p(actual)).alias("log_days"),
-            F.when(promised.between(0, _MAX_DAYS), F.log1p(promised)).alias("log_promised"),
+            F.when(F.col("order_date") < cutoff, F.log1p(actual)).alias("log_days"),
+            F.when(promised >= 0, F.log1p(promised)).alias("log_promised"),
             F.log(F.count("*")).alias("log_lines"),
             F.xxhash64(F.min("mode"), F.max("mode")).alias("ship_modes"),
             F.month("order_date").alias("season"),
@@ -78,11 +80,15 @@ def lead_time_regression(
     score = F.lit(training["usual"])
     if training["varies"]:
         cases = with_track_records(cases, F.col("log_days") - training["usual"], _FACTORS)
-        features = [F.col("log_promised"), F.col("log_promised").isNull(), F.col("log_lines")]
+        promise = F.col("log_promised") - training["usual"]
+        features = [promise / (1 + (promise / _DOUBTFUL_PROMISE) ** 4), promise.isNull(), F.col("log_lines")]
         features += [F.col(f"{factor}_record") for factor in _FACTORS]
-        score = linear_score(LinearRegression(regParam=1e-4, solver="normal"), cases, F.col("log_days"), features)
+        regression = LinearRegression(regParam=1e-4, solver="normal", weightCol="weight")
+        error = F.abs(F.col("log_days") - linear_score(regression, cases, F.col("log_days"), features))
+        weight = _HUBER_ERROR / F.greatest(error, F.lit(_HUBER_ERROR))
+        score = linear_score(regression, cases, F.col("log_days"), features, weight)
 
-    predicted = F.least(F.greatest(F.expm1(score), F.lit(0)), F.lit(_MAX_DAYS))
+    predicted = F.greatest(F.expm1(score), F.lit(0))
     coming = cases.where(~is_training).withColumn("predicted_days", predicted)
     warehouse.refresh(LEAD_TIME, coming.select("supplier_key", "order_key", "actual_days", "predicted_days"))
     report_accuracy(warehouse, LEAD_TIME, _absolute_error, "predicted_days", median)

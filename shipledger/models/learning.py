@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 # A track record starts from this many average cases, so that a short one counts for little.
 _PRIOR_CASES = 5
-# Fitted weights are rounded, so that the order of the rows does not show in a prediction.
+# Fitted coefficients are rounded, so that the order of the rows does not show in a prediction.
 _PLACES = 6
 
 
@@ -51,13 +51,15 @@ def with_track_records(cases: DataFrame, deviation: Column, factors: Sequence[st
     return staged(recorded.drop("_left"))
 
 
-def linear_score(estimator: Estimator, cases: DataFrame, label: Column, features: Sequence[Column]) -> Column:
+def linear_score(
+    estimator: Estimator, cases: DataFrame, label: Column, features: Sequence[Column], weight: Column | float = 1.0
+) -> Column:
     """Fit a linear MLlib model to the cases with a ``label``, and give its score as a plain expression."""
     numbers = [or_zero(feature.cast("double")) for feature in features]
-    training = cases.select(label.cast("double").alias("label"), array_to_vector(F.array(*numbers)).alias("features"))
-    model = estimator.fit(training.where(all_present("label")))
-    weights = (round(float(weight), _PLACES) for weight in model.coefficients)
-    return sum((weight * number for weight, number in zip(weights, numbers)), F.lit(round(model.intercept, _PLACES)))
+    training = cases.select(label.cast("double"), array_to_vector(F.array(*numbers)), F.lit(weight))
+    model = estimator.fit(training.toDF("label", "features", "weight").where(all_present("label")))
+    factors = (round(float(factor), _PLACES) for factor in model.coefficients)
+    return sum((factor * number for factor, number in zip(factors, numbers)), F.lit(round(model.intercept, _PLACES)))
 
 
 def report_accuracy(

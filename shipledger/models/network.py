@@ -7,20 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipledger.functions.numbers import all_present, bitmap_bit, bitmap_word, or_zero
+from shipledger.functions.numbers import all_present, bitmap_bit, bitmap_word, or_zero, set_digest
 from shipledger.functions.text import phone_digits, plain_address
 from shipledger.operators.components import connected_components
-from shipledger.operators.frames import first_rows, local_frame, stack
-from shipledger.operators.joins import HotKeys, lookup, repeated_lookup
+from shipledger.operators.frames import stack
+from shipledger.operators.joins import HotKeys, join_many, lookup, repeated_lookup
 from shipledger.operators.keys import key_counts
 from shipledger.operators.linear import conjugate_gradient
-from shipledger.scratch import staged, staged_with_totals
+from shipledger.scratch import release, staged, staged_briefly, staged_with_totals
 from shipledger.session import concurrently
 from shipledger.sources.tables import SourceLike, read_table
 
-# The partners from this many of the widest orders are counted by combination: at most 2**10 rows.
-_HUB_ORDERS = 10
-_TILE_SUPPLIERS = 256
+# Orders of more suppliers are counted by circles. Either way is exact; this bounds the rows per supplier and order.
+_NARROW_ORDER = 32
 # Every centrality is right to this relative error.
 _CENTRALITY_TOLERANCE = 1e-9
 
@@ -44,51 +43,41 @@ def order_members(lines: DataFrame) -> DataFrame:
     below go from suppliers to their orders and back.
     """
     keyed = lines.where(all_present("l_orderkey", "l_suppkey")).select("l_orderkey", "l_suppkey")
-    shares = staged(keyed.toDF("order_key", "supplier_key").distinct())
-    joint = key_counts(shares, ["order_key"], "width").where(F.col("width") > 1)
-    return staged(lookup(shares, joint, ["order_key"]))
+    with staged_briefly(keyed.toDF("order_key", "supplier_key").distinct()) as shares:
+        joint = key_counts(shares, ["order_key"], "width").where(F.col("width") > 1)
+        return staged(lookup(shares, joint, ["order_key"]))
 
 
-def partner_counts(members: DataFrame, hub_orders: int = _HUB_ORDERS) -> DataFrame:
+def partner_counts(members: DataFrame, narrow: int = _NARROW_ORDER) -> DataFrame:
     """Each supplier's exact ``partner_count``.
 
-    Partners through the widest orders, the hubs, follow from how many suppliers have each combination of
-    hubs, so an order that nearly everyone is in costs no more than its rows.
+    Suppliers with the same set of wide orders form a *circle*, and have the same partners through them. Those are
+    counted once per circle, from the sizes of the circles that it shares an order with. So wide orders cost their
+    rows and the ways in which they overlap, never the square of their width.
     """
-    orders = members.select("order_key", "width").distinct()
-    hubs = [row.order_key for row in first_rows(orders, [F.desc("width"), "order_key"], hub_orders).collect()]
-    hub_bit = F.coalesce(*(F.when(F.col("order_key") == hub, 1 << bit) for bit, hub in enumerate(hubs)), F.lit(0))
-    suppliers = staged(members.groupBy("supplier_key").agg(F.bit_or(hub_bit).alias("hubs")))
-
-    combinations = dict(key_counts(suppliers, ["hubs"]).collect())
-    reach = [(own, sum(size for other, size in combinations.items() if own & other)) for own in combinations]
-    via_hubs = suppliers.join(F.broadcast(local_frame(members.sparkSession, reach, "hubs int, met bigint")), "hubs")
-
-    via_others = _met_outside_hubs(staged(lookup(members.where(hub_bit == 0), suppliers, ["supplier_key"])))
-    # Each supplier has met itself exactly once: in its hubs if it has any, and else in its other orders.
-    return stack([via_hubs, via_others]).groupBy("supplier_key").agg((F.sum("met") - 1).alias("partner_count"))
-
-
-def _met_outside_hubs(members: DataFrame) -> DataFrame:
-    """Per supplier and bitmap word: how many suppliers it ``met`` in these orders, and in none of its ``hubs``.
-
-    Each order hands its suppliers a bitmap of its members. A wide order is cut into tiles of suppliers, so
-    that its work is shared among tasks.
-    """
-    tiles = F.ceil(F.col("width") / _TILE_SUPPLIERS)
-    bitmaps = (
-        members.groupBy("order_key", "width", "hubs", bitmap_word("supplier_key").alias("word"))
-        .agg(F.bit_or(bitmap_bit("supplier_key")).alias("bits"))
-        .withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select("order_key", "tile", "word", "bits", F.col("hubs").alias("their_hubs"))
-    )
-    return (
-        members.withColumn("tile", F.pmod(F.xxhash64("supplier_key"), tiles))
-        .join(bitmaps, ["order_key", "tile"])
-        .where(F.col("hubs").bitwiseAND(F.col("their_hubs")) == 0)
-        .groupBy("supplier_key", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("met"))
+    is_wide = F.col("width") > narrow
+    circles = staged(members.groupBy("supplier_key").agg(set_digest(F.when(is_wide, F.col("order_key"))).alias("circle")))
+    placed = staged(lookup(members, circles, ["supplier_key"]))
+
+    present = key_counts(placed.where(is_wide), ["order_key", "circle"], "size")
+    pairs = join_many(present.drop("size"), present.withColumnRenamed("circle", "their_circle"), ["order_key"])
+    overlaps = staged(pairs.select("circle", "their_circle", "size").distinct())
+    via_wide = lookup(circles, overlaps.groupBy("circle").agg(F.sum("size").alias("met")), ["circle"])
+
+    # A narrow order hands its suppliers a bitmap of its members, less those that they have met in a wide one.
+    in_narrow = placed.where(~is_wide).drop("width")
+    words = in_narrow.groupBy("order_key", F.col("circle").alias("their_circle"), bitmap_word("supplier_key").alias("word"))
+    handed = in_narrow.join(words.agg(F.bit_or(bitmap_bit("supplier_key")).alias("bits")), "order_key")
+    distinct = handed.groupBy("supplier_key", "circle", "their_circle", "word").agg(F.bit_or("bits").alias("bits"))
+    via_narrow = (
+        lookup(distinct, overlaps, ["circle", "their_circle"], "anti")
+        .groupBy("supplier_key")
+        .agg(F.sum(F.bit_count("bits")).alias("met"))
     )
+    # Each supplier has met itself exactly once: in its wide orders if it has any, and else in the narrow ones.
+    counts = staged(stack([via_wide, via_narrow]).groupBy("supplier_key").agg((F.sum("met") - 1).alias("partner_count")))
+    release(circles, placed, overlaps)
+    return counts
 
 
 def page_rank(members: DataFrame, damping: float) -> DataFrame:
@@ -113,6 +102,7 @@ def page_rank(members: DataFrame, damping: float) -> DataFrame:
 
         system = suppliers.withColumn("target", F.lit(1.0))
         solved = conjugate_gradient(system, "supplier_key", from_partners, tolerance=_CENTRALITY_TOLERANCE)
+    release(suppliers)
     centrality = F.col("solution") * F.col("diagonal") * (1 - damping) / totals["suppliers"]
     return solved.select("supplier_key", F.col("diagonal").alias("total_weight"), centrality.alias("centrality"))
 
@@ -127,4 +117,5 @@ def supplier_centrality(spark: SparkSession, source: SourceLike, *, damping: flo
     members = order_members(read_table(spark, source, "lineitem"))
     measures = (partner_counts, partial(page_rank, damping=damping))
     partners, ranks = concurrently(spark, lambda measure: measure(members), measures)
+    release(members)
     return partners.join(ranks, "supplier_key")

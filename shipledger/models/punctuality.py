@@ -6,31 +6,22 @@ The lines are first reduced to *cells*, one per supplier, mode and month. Modes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.functions.dates import month_start
 from shipledger.functions.measures import on_time_flag
 from shipledger.functions.numbers import all_present, or_zero, ratio
-from shipledger.operators.frames import local_frame
 from shipledger.operators.joins import HotKeys, lookup
 from shipledger.operators.linear import conjugate_gradient
 from shipledger.scratch import staged, staged_with_totals
 from shipledger.sources.tables import SourceLike, read_table
 
 _CONDITIONS = ("mode", "month")
-# Up to this many conditions, their equations are a matrix of 2 MB and are solved directly.
-_MAX_DIRECT_CONDITIONS = 500
 _TOLERANCE = 1e-9
 
 
-def adjusted_on_time(lines: DataFrame, penalty: float, max_direct: int = _MAX_DIRECT_CONDITIONS) -> DataFrame:
+def adjusted_on_time(lines: DataFrame, penalty: float) -> DataFrame:
     """Each supplier's raw on-time rate, and the overall rate plus its own effect.
 
     ``penalty`` acts like that many average lines, and so keeps suppliers with few lines near the overall rate.
@@ -45,12 +36,7 @@ def adjusted_on_time(lines: DataFrame, penalty: float, max_direct: int = _MAX_DI
     )
     cells = cells.withColumn("surplus", F.col("on_time") - totals["rate"] * F.col("lines"))
 
-    conditions = cells.select(F.explode(F.array(*_CONDITIONS))).distinct().limit(max_direct + 1).collect()
-    if 0 < len(conditions) <= max_direct:
-        effects = _solve_directly(cells, sorted(name for (name,) in conditions), penalty)
-    else:
-        effects = _solve_iteratively(cells, penalty)
-
+    effects = _effects(cells, penalty)
     explained = cells
     for name in _CONDITIONS:
         explained = lookup(explained, effects.toDF(name, f"{name}_effect"), [name], hot=HotKeys(cells, [name]))
@@ -62,39 +48,7 @@ def adjusted_on_time(lines: DataFrame, penalty: float, max_direct: int = _MAX_DI
     )
 
 
-def _solve_directly(cells: DataFrame, conditions: Sequence[str], penalty: float) -> DataFrame:
-    """The effect of each condition, without iterating.
-
-    A supplier's effect follows from those of the conditions. Substituting it leaves one equation per
-    condition (the Schur complement), to which the suppliers contribute a Gram matrix that Spark sums up.
-    """
-    spark, size = cells.sparkSession, len(conditions)
-    place = {name: index for index, name in enumerate(conditions)}
-    # Each equation has a coefficient per condition, and its target in the last column.
-    equations = penalty * np.eye(size, size + 1)
-    for mode, month, lines, surplus in cells.groupBy(*_CONDITIONS).sum("lines", "surplus").collect():
-        both = [place[mode], place[month]]
-        equations[np.ix_(both, [*both, size])] += [lines, lines, surplus]
-
-    # A supplier's row holds its lines under each condition and then its surplus, scaled by its own equation.
-    entries = "stack(4, 'lines', double(lines), mode, double(lines), month, double(lines), 'surplus', surplus)"
-    columns = [f"entry_{index}" for index in range(size + 1)]
-    exposure = (
-        cells.select("supplier_key", F.expr(entries).alias("entry", "value"))
-        .groupBy("supplier_key")
-        .pivot("entry", ["lines", *conditions, "surplus"])
-        .sum("value")
-        .toDF("supplier_key", "lines", *columns)
-    )
-    row = F.transform(F.array(*columns), lambda value: or_zero(value) / F.sqrt(F.col("lines") + penalty))
-    rows = MLUtils.convertVectorColumnsFromML(exposure.select(array_to_vector(row).alias("row")))
-    equations -= RowMatrix(rows, numCols=size + 1).computeGramianMatrix().toArray()[:size]
-
-    effects = np.linalg.solve(equations[:, :size], equations[:, size])
-    return local_frame(spark, zip(conditions, effects.tolist()), "level string, solution double")
-
-
-def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
+def _effects(cells: DataFrame, penalty: float) -> DataFrame:
     """The effect of every supplier and condition, however many spellings of a ship mode there are."""
     factors = ("supplier", *_CONDITIONS)
     cells = cells.withColumn("supplier", F.concat_ws(" ", F.lit("supplier"), "supplier_key"))

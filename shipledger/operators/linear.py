@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import or_zero
-from shipledger.scratch import staged_with_totals
+from shipledger.scratch import release, staged_with_totals
 
 
 class NotConvergedError(ArithmeticError):
@@ -30,12 +30,13 @@ def conjugate_gradient(
     ``product``. The iteration ends when no equation is off by more than ``tolerance``.
 
     This is the form of Chronopoulos and Gear (1989), whose inner products can all be taken while a step is
-    written. So a step is one Spark action, and only three numbers leave the executors.
+    written. So a step is one Spark action, and only three numbers leave the executors. At most two steps are on
+    disk at a time.
     """
     residual, scaled = F.col("residual"), F.col("residual") / F.col("diagonal")
     zero = F.lit(0.0)
     state = system.withColumns({"solution": zero, "residual": F.col("target"), "direction": zero, "image": zero})
-    step_size, earlier_norm = 1.0, None
+    step_size, earlier_norm, written = 1.0, None, []
 
     for _ in range(max_steps):
         products = off_diagonal(state.select(*system.columns, scaled.alias("value")))
@@ -45,6 +46,8 @@ def conjugate_gradient(
             curvature=F.sum(F.col("product") * scaled),
             error=or_zero(F.max(F.abs(residual))),
         )
+        release(*written)
+        written = [state]
         if totals["error"] <= tolerance:
             return state.select(*system.columns, "solution")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import permutations
+from itertools import pairwise, permutations
 
 import numpy as np
 import pytest
@@ -13,10 +13,10 @@ import pytest
 from shipledger.definitions import sql_definition
 from shipledger.models.anomalies import line_anomaly_scores
 from shipledger.models.forecast import nation_revenue_forecast, project_volume
-from shipledger.models.lateness import LATE_DELIVERY, late_delivery_classifier
+from shipledger.models.lateness import LATE_DELIVERY, late_delivery_classifier, shipments
 from shipledger.models.lead_time import LEAD_TIME, lead_time_regression
 from shipledger.models.network import order_members, partner_counts, supplier_centrality
-from shipledger.models.punctuality import adjusted_on_time, supplier_adjusted_on_time
+from shipledger.models.punctuality import supplier_adjusted_on_time
 from shipledger.models.segments import FEATURES, supplier_segments
 from shipledger.operators.frames import local_frame
 from shipledger.sources.tables import read_table
@@ -52,18 +52,33 @@ def test_centrality_equals_the_dense_solution(scenario):
     assert found == {key: pytest.approx(measures, rel=1e-8) for key, measures in dense_centrality(source).items()}
 
 
-@pytest.mark.parametrize("hub_orders", [0, 1])
-def test_partner_counts_do_not_depend_on_the_number_of_hubs(spark, odd_source, hub_orders):
-    counts = partner_counts(order_members(read_table(spark, odd_source, "lineitem")), hub_orders)
+@pytest.mark.parametrize("narrow", [0, 6])
+def test_partner_counts_do_not_depend_on_which_orders_are_wide(spark, odd_source, narrow):
+    counts = partner_counts(order_members(read_table(spark, odd_source, "lineitem")), narrow)
     assert dict(rows_of(counts)) == {key: measures[0] for key, measures in dense_centrality(odd_source).items()}
 
 
-def test_partners_are_counted_across_the_tiles_of_wide_orders(shuffling_spark):
+def test_partners_are_counted_across_overlapping_wide_orders(shuffling_spark):
     orders = [range(0, 900), range(600, 1_300), range(-300, 1_200, 3)]
     lines = [(order, supplier) for order, suppliers in enumerate(orders) for supplier in suppliers]
     members = order_members(local_frame(shuffling_spark, lines, "l_orderkey bigint, l_suppkey bigint"))
     expected = {key: len(set().union(*(order for order in orders if key in order))) - 1 for _, key in lines}
-    assert dict(rows_of(partner_counts(members, hub_orders=1))) == expected
+    assert dict(rows_of(partner_counts(members))) == expected
+
+
+def test_many_wide_orders_cost_no_more_than_their_rows(shuffling_spark, monkeypatch):
+    sizes, frame = [], type(shuffling_spark.range(0))
+    lines = shuffling_spark.range(10_000).selectExpr("id % 50 AS l_orderkey", "xxhash64(id) AS l_suppkey")
+    members = order_members(lines)
+
+    def measured_join(rows, *arguments, join=frame.join):
+        joined = join(rows, *arguments)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(frame, "join", measured_join)
+    assert rows_of(partner_counts(members).groupBy("partner_count").count()) == [(199, 10_000)]
+    assert max(sizes) == 10_000
 
 
 def dense_ridge(source: str) -> dict[int, tuple]:
@@ -88,11 +103,6 @@ def test_adjusted_rates_equal_the_dense_solution(scenario):
     assert {row[0]: row[1:] for row in rows_of(supplier_adjusted_on_time(spark, source))} == dense_ridge(source)
 
 
-def test_many_conditions_are_solved_iteratively_to_the_same_rates(spark, small_source):
-    rates = adjusted_on_time(read_table(spark, small_source, "lineitem"), penalty=10.0, max_direct=1)
-    assert {row[0]: row[1:] for row in rows_of(rates)} == dense_ridge(small_source)
-
-
 def test_every_coming_shipment_gets_a_probability(scenario):
     spark, source = scenario
     predicted = late_delivery_classifier(spark, source)
@@ -159,6 +169,18 @@ def test_predictions_need_no_more_than_one_training_case(spark, small_source, cu
         assert predictions and all(0 <= prediction < math.inf for prediction in predictions)
 
 
+def test_the_slowest_deliveries_are_learned_from(spark, tmp_path):
+    placed = date(2021, 1, 1)
+    line = {"l_shipdate": placed + timedelta(500), "l_commitdate": placed, "l_receiptdate": placed + timedelta(900)}
+    tables = {
+        "raw_lineitem": [line | {"l_orderkey": key, "l_suppkey": 1} for key in (1, 2)],
+        "raw_orders": [{"o_orderkey": 1, "o_orderdate": placed}, {"o_orderkey": 2, "o_orderdate": CUTOFF}],
+    }
+    source = write_tables(tmp_path, tables)
+    assert lead_time_regression(spark, source).first().predicted_days == pytest.approx(900, rel=1e-3)
+    assert shipments(read_table(spark, source, "lineitem"), CUTOFF).first().log_transit == pytest.approx(math.log(401))
+
+
 def test_segments_are_numbered_by_their_smallest_supplier(scenario):
     spark, source = scenario
     segmented = supplier_segments(spark, source)
@@ -215,10 +237,22 @@ def test_later_revenue_does_not_leak_into_the_forecast(spark, sample_source, tmp
     assert_same_rows(*(rows_of(nation_revenue_forecast(spark, source).drop("actual_revenue")) for source in sources))
 
 
-def test_volume_repeats_its_season_at_its_growth():
+def test_volume_repeats_its_season_at_its_growth_whatever_placeholders_say(spark):
+    def project(history: dict[int, int], months: list[int]) -> dict[int, float]:
+        return project_volume(local_frame(spark, history.items(), "month int, volume bigint"), months)
+
     history = {month: (10 + month % 12) * 2 ** (month // 12) for month in range(24)}
-    assert project_volume(history, [24, 35]) == {24: 40, 35: 84}
-    assert project_volume({22: 10, 23: 20}, [24]) == {24: 15}
+    assert project(history | {-600: 1}, [24, 35]) == pytest.approx({24: 40, 35: 84})
+    assert project({22: 10, 23: 20}, [24]) == pytest.approx({24: 20})
+
+
+def test_facts_from_over_two_years_ago_change_the_forecast(spark, sample_source, tmp_path):
+    def alter(line: dict) -> dict:
+        return line | {"l_extendedprice": 0} if (line["l_shipdate"] or CUTOFF) < date(2022, 7, 1) else line
+
+    sources = (sample_source, altered(sample_source, tmp_path, alter))
+    before, after = (sum(row[-1] for row in rows_of(nation_revenue_forecast(spark, source))) for source in sources)
+    assert after < before
 
 
 def test_every_line_gets_a_rank_by_its_score(scenario):
@@ -230,6 +264,14 @@ def test_every_line_gets_a_rank_by_its_score(scenario):
     assert list(scores.anomaly_rank) == list(scores.anomaly_score.rank(method="min", ascending=False))
 
 
+def test_a_product_is_trusted_more_with_every_line(spark, tmp_path):
+    usual = small_tables()["raw_lineitem"][0] | {"l_partkey": 0}
+    dear = [usual | {"l_partkey": lines, "l_extendedprice": 9_000} for lines in range(1, 8) for _ in range(lines)]
+    scored = line_anomaly_scores(spark, write_tables(tmp_path, {"raw_lineitem": [usual] * 200 + dear}))
+    scores = [score for _, score in sorted(set(rows_of(scored.select("l_partkey", "unit_price_score"))))[1:]]
+    assert all(0.5 * earlier < later < earlier for earlier, later in pairwise(scores))
+
+
 def test_planted_faults_rank_first_with_their_reason(spark, tmp_path):
     usual = small_tables()["raw_lineitem"][0]
 
