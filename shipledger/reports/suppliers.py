@@ -12,20 +12,27 @@ from shipledger.plans.silver import FactSource, read_facts
 
 
 def scorecard(facts: DataFrame) -> DataFrame:
-    """One row per supplier. A large one is spread out, since Spark shuffles by the keys that it counts."""
+    """One row per supplier. Facts are first summed per order and customer, which also spreads a large supplier."""
+    summed = ("gross_revenue", "net_revenue", "on_time_flag", "late_flag", "ship_delay_days")
+    shares = facts.groupBy("supplier_key", "order_key", "customer_key").agg(
+        F.count("*").alias("lines"),
+        *(F.sum(name).alias(name) for name in summed),
+        F.max("ship_delay_days").alias("longest"),
+        F.count_if(F.col("return_flag") == "R").alias("returned"),
+    )
     on_time, late = F.sum("on_time_flag"), F.sum("late_flag")
-    return facts.groupBy("supplier_key").agg(
-        F.count("*").alias("line_items"),
+    return shares.groupBy("supplier_key").agg(
+        F.sum("lines").alias("line_items"),
         F.count_distinct("order_key").alias("order_count"),
         F.count_distinct("customer_key").alias("customer_count"),
-        F.sum("gross_revenue").alias("gross_revenue"),
+        F.sum("gross_revenue").cast("decimal(28,2)").alias("gross_revenue"),
         F.sum("net_revenue").alias("net_revenue"),
         on_time.alias("on_time_shipments"),
         late.alias("late_shipments"),
         ratio(on_time, on_time + late).alias("on_time_rate"),
-        F.avg("ship_delay_days").alias("average_ship_delay_days"),
-        F.max("ship_delay_days").alias("maximum_ship_delay_days"),
-        F.count_if(F.col("return_flag") == "R").alias("returned_lines"),
+        ratio(F.sum("ship_delay_days"), F.sum("lines")).alias("average_ship_delay_days"),
+        F.max("longest").alias("maximum_ship_delay_days"),
+        F.sum("returned").alias("returned_lines"),
     )
 
 

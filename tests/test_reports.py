@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
+from shipledger.definitions import sql_definition
 from shipledger.reports.concentration import supplier_revenue_pareto
 from shipledger.reports.delays import supplier_late_streaks, transit_time_by_mode
 from shipledger.reports.fulfilment import lead_time_by_mode_priority, overdue_backlog_daily
 from shipledger.reports.prices import supplier_price_index
+from shipledger.reports.products import substitutes, supplier_revenue_bridge
 from shipledger.reports.suppliers import supplier_monthly_trend
-from tests.comparison import assert_same_rows, rows_of
+from shipledger.sources.tables import read_table
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import records, small_tables, write_tables
 
 
@@ -85,3 +90,24 @@ def test_a_supplier_is_not_its_own_rival(spark, source_of):
     )
     index = supplier_price_index(spark, source).select("supplier_key", "price_index")
     assert_same_rows(rows_of(index), [(1, 3.0), (2, 0.5), (3, 10 / 15)])
+
+
+def test_the_bridge_splits_a_change_in_revenue_into_its_causes(spark, source_of):
+    source = source_of(
+        "l_partkey l_shipdate l_quantity l_extendedprice l_discount",
+        (1, "2023-05-01", 2, "10.01", 0),
+        (1, "2024-05-01", 3, 20, "0.10"),
+        (2, "2023-05-01", 1, 7, 0),
+        (3, "2024-05-01", 1, 4, 0),
+    )
+    later = supplier_revenue_bridge(spark, source).where("ship_year >= 2024")
+    assert rows_of(later) == [(1, 2024, Decimal("17.01"), 22, Decimal("5.01"), Decimal("4.98"), 4, -7, -2)]
+
+
+@pytest.mark.parametrize("rare", [0, 4])
+def test_substitutes_do_not_depend_on_which_products_are_common(shuffling_spark, source_of, rare):
+    draw = random.Random(2)
+    sales = [(supplier, draw.choice([0, 0, 1, draw.randrange(2, 30)]), draw.randint(1, 3)) for supplier in [*range(60)] * 3]
+    source = source_of("l_suppkey l_partkey l_extendedprice", *sales, (99, 99, 1))
+    found = substitutes(read_table(shuffling_spark, source, "lineitem"), 3, rare)
+    assert_matches_sql(found, source, sql_definition("supplier_substitutes"))
