@@ -50,8 +50,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_target(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--target", required=True, help="the root folder of the warehouse")
+def _add_target(command: argparse.ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--target", required=required, help="the root folder of the warehouse")
     command.add_argument("--schema-prefix", default="", help="put before each layer's name in the catalog")
 
 
@@ -66,7 +66,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--prefix", default=Source.prefix, help="of the five table names; default: %(default)s")
     command.add_argument("--output", help="a new folder for the result as Parquet; else its first rows are shown")
     if "target" in parameters:
-        _add_target(command)
+        _add_target(command, required=parameters["target"].annotation == "Target")
     for name, parameter in parameters.items():
         if name == "pace":
             command.add_argument("--batches", type=int, default=Pace.batches, help="to cut the waiting files into")
@@ -84,11 +84,10 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fold all patches in a warehouse into their datasets, and print the folders that are no longer used."""
+    """Merge the folders that streams have appended, and print the folders that are no longer used."""
     warehouse = Warehouse(spark, options.target, schema_prefix=options.schema_prefix)
     for name in warehouse.names():
-        if warehouse.version(name).patches:
-            warehouse.compact(name)
+        warehouse.compact(name)
         for folder in warehouse.unused_folders(name):
             print(folder)
 
@@ -100,7 +99,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         arguments["source"] = Warehouse(spark, options.source)
     else:
         arguments["source"] = Source(options.source, options.format, options.prefix)
-    if "target" in parameters:
+    if arguments.get("target"):
         arguments["target"] = Warehouse(spark, options.target, schema_prefix=options.schema_prefix)
     if "pace" in parameters:
         arguments["pace"] = Pace(options.batches, options.max_files, options.interval)

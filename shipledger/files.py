@@ -33,9 +33,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
-    def size_of(self, name: str) -> int:
-        """The bytes of a file or subfolder."""
-        return self._system.getContentSummary(self._child(name)).getLength()
+    def stamp(self, name: str) -> list[int]:
+        """The size and modification time of a file, which change when its content does."""
+        status = self._system.getFileStatus(self._child(name))
+        return [status.getLen(), status.getModificationTime()]
 
     def last_match(self, pattern: str) -> str | None:
         """The name of the last file, in name order, that matches a glob pattern inside the folder."""
@@ -46,6 +47,9 @@ class Folder:
         """The full paths that match a glob pattern inside the folder."""
         return [match.getPath().toString() for match in self._system.globStatus(self._child(pattern)) or []]
 
+    def names(self, pattern: str) -> list[str]:
+        return [path.rpartition("/")[2] for path in self.matches(pattern)]
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -93,7 +97,10 @@ class Journal:
 
     def latest(self) -> dict[str, Any] | None:
         number = self._last_number()
-        return json.loads(self._folder.read_text(self._file(number))) if number else None
+        return self.entry(number) if number else None
+
+    def entry(self, number: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(self._file(number)))
 
     def add(self, number: int, entry: dict[str, Any]) -> None:
         """Add an entry, and fail if another writer has taken its number."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,12 @@ def month_from_number(number: str) -> Column:
     return F.add_months(F.lit("2000-01-01").cast("date"), F.col(number) - 2000 * 12)
 
 
+def months_from(first: date, last: date) -> list[date]:
+    """The first day of every month from that of ``first`` through that of ``last``."""
+    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    return [date(number // 12, number % 12 + 1, 1) for number in numbers]
+
+
 def time_slot(moment: Column | str, seconds: int) -> Column:
     """The number of the period of ``seconds`` since the epoch that holds a timestamp."""
     micros, width = F.unix_micros(moment), F.lit(seconds * MICROS_PER_SECOND)

@@ -1,4 +1,4 @@
-"""Apply change feeds to tables.
+"""Apply change feeds to tables, and find what changed between two states of one.
 
 A change carries ``change_id``, ``op`` and ``changed_at`` besides the table's columns. Changes to one key
 are ordered by ``changed_at`` and then ``change_id``, never by when they were delivered. Rows that share
@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipledger.functions.dates import month_start
 from shipledger.operators.frames import stack
 from shipledger.operators.joins import lookup
 from shipledger.operators.ordered import accumulate, running_min
@@ -63,6 +64,29 @@ def newer_than(latest: DataFrame, applied: DataFrame, keys: Sequence[str]) -> Da
     return known.where(F.col("_applied").isNull() | (F.struct(*POSITION) > F.col("_applied"))).select(*latest.columns)
 
 
+def compare_by_month(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per ship month: the rows on each side, and whether they differ in any value or in how often they occur.
+
+    The sides are compared by the sum of their rows' 64-bit hashes, so they are never joined or shuffled.
+    """
+    # The hash skips nulls, so it has to be told where they are.
+    row_hash = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).cast("decimal(20,0)")
+
+    def side(rows: DataFrame, is_stored: bool, signed_hash: Column) -> DataFrame:
+        hashed = rows.select(month_start("ship_date"), F.lit(is_stored), signed_hash)
+        return hashed.toDF("ship_month", "is_stored", "hash")
+
+    return (
+        stack([side(stored, True, row_hash), side(fresh, False, -row_hash)])
+        .groupBy("ship_month")
+        .agg(
+            F.count_if("is_stored").alias("stored_rows"),
+            F.count_if(~F.col("is_stored")).alias("fresh_rows"),
+            (F.sum("hash") != 0).alias("is_stale"),
+        )
+    )
+
+
 def version_history(snapshot: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every version of every key, with ``change_id``, ``valid_from``, ``valid_to`` and ``is_current``.
 

@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def partitions_for(rows: DataFrame, bytes_each: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // bytes_each)
 
 
+class _HotKey(NamedTuple):
+    fingerprint: int
+    pieces: int
+    huddled: bool
+
+
 class HotKeys:
     """The values of ``keys`` that are too frequent in ``rows`` for one task.
 
@@ -71,18 +78,23 @@ class HotKeys:
         """Give each row of a hot key one of that key's salts.
 
         The salt comes from the input partition. Unlike a random number it is the same when a task is
-        retried, and unlike a hash of the row it also separates exact copies.
+        retried, and unlike a hash of the row it separates exact copies and needs no further column. Only if
+        a hot key lies in too few partitions, as in input that is partitioned by it, that hash is added.
         """
-        return self._salted(heavy, salt, lambda pieces: F.pmod(F.spark_partition_id(), pieces))
+        spread = F.spark_partition_id()
+        if any(key.huddled for key in self._hot):
+            spread = F.hash(spread, *heavy.columns)
+        return self._salted(heavy, salt, lambda pieces: F.pmod(spread, pieces))
 
     def copy_out(self, partner: DataFrame, salt: str) -> DataFrame:
         """Repeat each row of a hot key with every one of that key's salts."""
         return self._salted(partner, salt, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
 
     def _salted(self, rows: DataFrame, salt: str, choose: Callable[[Column], Column]) -> DataFrame:
-        if self._pieces is None:
+        if not self._hot:
             return rows
-        known = rows.join(F.broadcast(self._pieces), self._fingerprint == F.col("_hot_key"), "left")
+        pieces = local_frame(rows.sparkSession, (key[:2] for key in self._hot), "_hot_key bigint, _pieces int")
+        known = rows.join(F.broadcast(pieces), self._fingerprint == F.col("_hot_key"), "left")
         return known.select(*rows.columns, choose(F.coalesce("_pieces", F.lit(1))).alias(salt))
 
     @cached_property
@@ -91,24 +103,29 @@ class HotKeys:
         return F.xxhash64(*(F.col(key).try_cast(sql_type) for key, sql_type in types))
 
     @cached_property
-    def _pieces(self) -> DataFrame | None:
-        """Into how many pieces to cut each hot key. There are at most two such keys per shuffle partition."""
+    def _hot(self) -> list[_HotKey]:
+        """There are at most two hot keys per shuffle partition."""
         spark, size = self._rows.sparkSession, input_bytes(self._rows)
         if size <= max(broadcast_limit(spark), 0):
-            return None
+            return []
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         most = _HOT_KEYS_PER_PARTITION * partitions
         fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / size)
-        sample = self._rows.select(self._fingerprint.alias("key")).sample(fraction, _SAMPLE_SEED)
-        frequent = sample.rollup("key").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
-        counts = dict(frequent.orderBy(F.desc("count")).limit(most + 1).collect())
-        total = counts.pop(None, 0)
-        hot = [
-            (key, math.ceil(_PIECES_PER_PARTITION * partitions * count / total))
-            for key, count in counts.items()
-            if count * most > total
-        ]
-        return local_frame(spark, hot, "_hot_key bigint, _pieces int") if hot else None
+        sample = self._rows.select(self._fingerprint, F.spark_partition_id()).sample(fraction, _SAMPLE_SEED)
+        measured = (
+            sample.toDF("key", "part")
+            .rollup("key")
+            .agg(F.count("*").alias("count"), F.max("part") - F.min("part") + 1)
+            .where(F.col("count") >= _MIN_SAMPLED_ROWS)
+        )
+        found = {key: (count, parts) for key, count, parts in measured.orderBy(F.desc("count")).limit(most + 1).collect()}
+        total, all_parts = found.pop(None, (0, 0))
+        hot = []
+        for key, (count, parts) in found.items():
+            if count * most > total:
+                pieces = math.ceil(_PIECES_PER_PARTITION * partitions * count / total)
+                hot.append(_HotKey(key, pieces, huddled=parts < min(pieces, all_parts / 2)))
+        return hot
 
 
 def lookup(

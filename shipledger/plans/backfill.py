@@ -1,4 +1,4 @@
-"""Gold stored by ship month, so that closed months stay as published while chosen ones are restated."""
+"""Restate chosen ship months of gold, while all others stay as published."""
 
 from __future__ import annotations
 
@@ -7,32 +7,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipledger.functions.dates import month_start
-from shipledger.plans.gold import roll_up
+from shipledger.functions.dates import month_start, months_from
+from shipledger.plans.gold import BY_SHIP_MONTH, GOLD, roll_up
 from shipledger.plans.medallion import after_changes
 from shipledger.plans.silver import line_facts
 from shipledger.sources.tables import Feeds, SourceLike, Tables, read_feeds, read_tables
 from shipledger.sources.warehouse import Target, Warehouse
 
-MONTHLY_GOLD = "gold.supplier_rollup_by_month"
-
-
-def _monthly_gold(facts: DataFrame) -> DataFrame:
-    return roll_up(facts).withColumn("ship_month", month_start("ship_date"))
-
 
 def restate_months(warehouse: Warehouse, snapshot: Tables, feeds: Feeds, first_month: date, last_month: date) -> None:
     """Exchange the stored months from ``first_month`` through ``last_month`` for those after the feeds.
 
-    Only lines shipped in these months are joined, and no other month's files are written.
+    Only lines shipped in these months are joined, and no other month's files are written. Bronze and silver stay as
+    they are, so the restated rows last until a refresh rolls their orders up again.
     """
-    first, last = first_month.replace(day=1), last_month.replace(day=1)
-    if first > last:
-        raise ValueError(f"The first month {first} is after the last month {last}.")
-    corrected, shipped = after_changes(snapshot, feeds), F.col("l_shipdate")
-    lines = corrected.lineitem.where((shipped >= first) & (shipped < F.add_months(F.lit(last), 1)))
-    restated = _monthly_gold(line_facts(corrected._replace(lineitem=lines), skew_like=snapshot))
-    warehouse.replace_partitions(MONTHLY_GOLD, restated, f"ship_month BETWEEN DATE '{first}' AND DATE '{last}'")
+    months = months_from(first_month, last_month)
+    if not months:
+        raise ValueError(f"The first month {first_month:%Y-%m} is after the last month {last_month:%Y-%m}.")
+    shipped = F.col("ship_date").between(months[0], F.last_day(F.lit(months[-1])))
+    facts = line_facts(after_changes(snapshot, feeds), only=shipped, skew_like=snapshot)
+    warehouse.restate(GOLD, roll_up(facts), BY_SHIP_MONTH, {month.isoformat() for month in months})
 
 
 def gold_month_backfill(
@@ -45,13 +39,14 @@ def gold_month_backfill(
 ) -> DataFrame:
     """Restate chosen ship months of gold from the corrected sources, and total the result by month and region."""
     warehouse, snapshot = Warehouse.of(spark, target), read_tables(spark, source)
-    if not warehouse.exists(MONTHLY_GOLD):
-        warehouse.refresh(MONTHLY_GOLD, _monthly_gold(line_facts(snapshot)), partition_by="ship_month")
+    if not warehouse.exists(GOLD):
+        warehouse.refresh(GOLD, roll_up(line_facts(snapshot)), layout=BY_SHIP_MONTH)
     restate_months(warehouse, snapshot, read_feeds(spark, source), first_month, last_month)
 
     in_range = F.col("ship_month").between(first_month.replace(day=1), last_month)
     return (
-        warehouse.read(MONTHLY_GOLD)
+        warehouse.read(GOLD)
+        .withColumn("ship_month", month_start("ship_date"))
         .groupBy("ship_month", "region_key")
         .agg(
             in_range.eqNullSafe(True).alias("restated"),

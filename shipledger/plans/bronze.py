@@ -1,6 +1,7 @@
 """The bronze layer: each source table stored as it was read.
 
-Nothing is filtered, trimmed or deduplicated, so later layers can always be rebuilt and audited from here.
+Nothing is filtered, trimmed or deduplicated, so later layers can always be rebuilt and audited from here. The tables
+that change are laid out by ranges of their key, and order lines by that of their order.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipledger.operators.frames import require_columns
 from shipledger.session import concurrently
-from shipledger.sources.schemas import COLUMNS
+from shipledger.sources.schemas import COLUMNS, FEED_KEYS
 from shipledger.sources.tables import SourceLike, Tables, read_table
 from shipledger.sources.warehouse import Marks, Target, Warehouse
 
@@ -29,7 +30,8 @@ def land(
     if description is None and not warehouse.exists(name):
         description = DEFAULT_DESCRIPTIONS.get(table)
     store = warehouse.replace if table in _REDEFINED_ON_LOAD else warehouse.refresh
-    store(name, rows.select(*COLUMNS[table]), description=description, marks=marks)
+    layout = warehouse.key_ranges(name, FEED_KEYS[table][0]) if table in FEED_KEYS else None
+    store(name, rows.select(*COLUMNS[table]), description=description, layout=layout, marks=marks)
 
 
 def ensure_landed(warehouse: Warehouse, source: SourceLike, tables: tuple[str, ...] = Tables._fields) -> None:
@@ -39,10 +41,6 @@ def ensure_landed(warehouse: Warehouse, source: SourceLike, tables: tuple[str, .
     concurrently(spark, lambda table: land(warehouse, table, read_table(spark, source, table)), absent)
 
 
-def read_bronze(warehouse: Warehouse) -> Tables:
-    return Tables(*concurrently(warehouse.spark, warehouse.read, BRONZE.values()))
-
-
 def _land_and_read(
     spark: SparkSession, source: SourceLike, target: Target, table: str, description: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The gold layer: revenue and delivery measures per supplier, order and ship date."""
+"""The gold layer: revenue and delivery measures per supplier, order and ship date, in one folder per ship month."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import exact_mean
-from shipledger.plans.silver import SILVER, FactSource, ensure_silver, read_facts
+from shipledger.operators.changes import compare_by_month
+from shipledger.plans.bronze import ensure_landed
+from shipledger.plans.silver import SILVER, STORED_FACTS, FactSource, ensure_silver, read_facts
 from shipledger.sources.tables import SourceLike
+from shipledger.sources.versions import Layout
 from shipledger.sources.warehouse import Marks, Target, Warehouse
 
 GOLD = "gold.supplier_rollup"
 GOLD_KEYS = ("supplier_key", "order_key", "ship_date", "nation_key", "region_key")
+BY_SHIP_MONTH = Layout("ship_month", "trunc({}, 'month')", "ship_date")
 
 
 def gold_measures(facts: DataFrame, only: Column | None = None) -> dict[str, Column]:
@@ -40,12 +44,31 @@ def gold_measures(facts: DataFrame, only: Column | None = None) -> dict[str, Col
 
 
 def roll_up(facts: DataFrame) -> DataFrame:
-    """One row of measures per ``GOLD_KEYS``, for facts at rest or in a stream. A null ship date is a group."""
+    """One row of measures per ``GOLD_KEYS``. A null ship date is a group."""
     return facts.groupBy(*GOLD_KEYS).agg(*(measure.alias(name) for name, measure in gold_measures(facts).items()))
 
 
 def store_gold(warehouse: Warehouse, marks: Marks | None = None) -> None:
-    warehouse.refresh(GOLD, roll_up(warehouse.read(SILVER)), marks=marks)
+    """Roll up all of stored silver, and record which version of it that was."""
+    silver = warehouse.version(SILVER)
+    rows = roll_up(warehouse.read(SILVER, version=silver))
+    warehouse.refresh(GOLD, rows, layout=BY_SHIP_MONTH, marks={**(marks or {}), SILVER: silver.number})
+
+
+def catch_up_gold(warehouse: Warehouse) -> None:
+    """Roll up the key ranges of silver that changed since gold was built, and rewrite the months that differ."""
+    now, reflected = warehouse.version(SILVER), warehouse.mark(GOLD, SILVER)
+    if reflected == now.number:
+        return
+    then = reflected and warehouse.version(SILVER, reflected)
+    if not then or then.layout != now.layout:
+        store_gold(warehouse)
+        return
+    ranges = now.changed_since(then)
+    before, after = (warehouse.read(SILVER, ranges, version=version) for version in (then, now))
+    months = BY_SHIP_MONTH.on("ship_month").labels_of(compare_by_month(before, after).where("is_stale"))
+    untouched = warehouse.read(GOLD, months).where(~now.layout.label.isin(*ranges))
+    warehouse.restate(GOLD, untouched.unionByName(roll_up(after)), BY_SHIP_MONTH, months, marks={SILVER: now.number})
 
 
 def ensure_gold(warehouse: Warehouse, source: SourceLike) -> None:
@@ -56,9 +79,10 @@ def ensure_gold(warehouse: Warehouse, source: SourceLike) -> None:
 
 
 def gold_supplier_rollup(spark: SparkSession, source: SourceLike, target: Target = None) -> DataFrame:
-    """Create or refresh the stored rollup from stored silver, building any earlier layer that is absent."""
+    """Create or refresh the stored rollup from stored silver, which is first built or brought up to bronze."""
     warehouse = Warehouse.of(spark, target)
-    ensure_silver(warehouse, source)
+    ensure_landed(warehouse, source)
+    STORED_FACTS.catch_up(warehouse)
     store_gold(warehouse)
     return warehouse.read(GOLD)
 

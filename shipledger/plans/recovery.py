@@ -33,7 +33,7 @@ def medallion_resume(
             raise _PlannedStop(name)
 
     with suppress(_PlannedStop):
-        load_layers(Warehouse(spark, warehouse.root, schema_prefix=warehouse.schema_prefix, audit=stop), tables)
+        load_layers(warehouse.audited(stop), tables)
     readable = set(warehouse.names())
 
     load_layers(warehouse, tables, resume=True)

@@ -6,10 +6,10 @@ key multiplies the line. ``plans.quarantine`` and ``quality.reconciliation`` acc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from shipledger.operators.joins import HotKeys, fits_broadcast, join_many, prefiltered
-from shipledger.plans.bronze import ensure_landed, read_bronze
+from shipledger.plans.bronze import ensure_landed
 from shipledger.plans.conformed import (
     conform_lineitem,
     conform_orders,
@@ -18,8 +18,9 @@ from shipledger.plans.conformed import (
     conformed_tables,
     with_line_measures,
 )
+from shipledger.plans.derived import Derived
 from shipledger.sources.tables import SourceLike, Tables, read_each, read_table, read_tables
-from shipledger.sources.warehouse import Marks, Target, Warehouse
+from shipledger.sources.warehouse import Target, Warehouse
 
 SILVER = "silver.line_facts"
 
@@ -88,49 +89,55 @@ def join_conformed(tables: Tables, skew_like: Tables) -> DataFrame:
     return with_line_measures(join_many(supplied, tables.orders, ["order_key"], hot=hot, hot_parents=hot_parents))
 
 
-def line_facts(tables: Tables, *, skew_like: Tables | None = None) -> DataFrame:
+def line_facts(tables: Tables, *, only: Column | str | None = None, skew_like: Tables | None = None) -> DataFrame:
     """The facts of one state of the five tables.
 
-    Hot keys are looked for in ``skew_like``, by default the tables themselves. When these are streams or
-    costly to compute, pass tables at rest that resemble them.
+    ``only`` is a condition on the conformed lines, such as one on ``ship_date``. It reaches their scan, which a
+    filter on the result cannot once a hot key is salted. Hot keys are looked for in ``skew_like``, by default the
+    tables themselves. When these are costly to compute, pass tables at rest that resemble them.
     """
     typed = conformed_tables(tables)
+    if only is not None:
+        typed = typed._replace(lineitem=typed.lineitem.where(only))
     return join_conformed(typed, conformed_tables(skew_like) if skew_like else typed).select(*FACT_COLUMNS)
 
 
-def facts_of_some_lines(lines: DataFrame, parents: Tables) -> DataFrame:
-    """``line_facts`` for lines that may be far fewer than the ``parents``, which are then not shuffled whole."""
+def facts_of_some_lines(tables: Tables) -> DataFrame:
+    """``line_facts`` for lines that may be far fewer than their parents, which are then not shuffled whole."""
     return line_facts(
-        parents._replace(
-            lineitem=lines,
-            orders=prefiltered(parents.orders, lines.select("l_orderkey").toDF("o_orderkey")),
-            supplier=prefiltered(parents.supplier, lines.select("l_suppkey").toDF("s_suppkey")),
+        tables._replace(
+            orders=prefiltered(tables.orders, tables.lineitem.select("l_orderkey").toDF("o_orderkey")),
+            supplier=prefiltered(tables.supplier, tables.lineitem.select("l_suppkey").toDF("s_suppkey")),
         )
     )
 
 
-def store_silver(warehouse: Warehouse, marks: Marks | None = None) -> None:
-    warehouse.refresh(SILVER, line_facts(read_bronze(warehouse)), marks=marks)
+STORED_FACTS = Derived(SILVER, "order_key", line_facts)
 
 
 def ensure_silver(warehouse: Warehouse, source: SourceLike) -> None:
     """Build whatever the warehouse lacks of bronze and silver."""
     ensure_landed(warehouse, source)
     if not warehouse.exists(SILVER):
-        store_silver(warehouse)
+        STORED_FACTS.rebuild(warehouse)
 
 
 def silver_line_facts(spark: SparkSession, source: SourceLike, target: Target = None) -> DataFrame:
     """Create or refresh the stored line facts from stored bronze, landing any table that is absent."""
     warehouse = Warehouse.of(spark, target)
     ensure_landed(warehouse, source)
-    store_silver(warehouse)
+    STORED_FACTS.rebuild(warehouse)
     return warehouse.read(SILVER)
 
 
-def read_facts(spark: SparkSession, source: FactSource) -> DataFrame:
-    """Give the line facts without storing anything: from a warehouse's silver, or else joined from the source."""
-    return source.read(SILVER) if isinstance(source, Warehouse) else line_facts(read_tables(spark, source))
+def read_facts(spark: SparkSession, source: FactSource, *, only: str | None = None) -> DataFrame:
+    """Give the line facts without storing anything: from a warehouse's silver, or else joined from the source.
+
+    ``only`` is a SQL condition on the line's own keys, dates or codes, and is applied before the joins.
+    """
+    if isinstance(source, Warehouse):
+        return source.read(SILVER).where(only or "true")
+    return line_facts(read_tables(spark, source), only=only)
 
 
 def lines_with_orders(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -14,10 +14,11 @@ from shipledger.operators.frames import stack
 from shipledger.operators.joins import HotKeys, lookup, sized
 from shipledger.operators.keys import key_counts
 from shipledger.plans.conformed import conformed_tables
-from shipledger.plans.gold import GOLD_KEYS, roll_up
+from shipledger.plans.gold import GOLD, GOLD_KEYS, roll_up
 from shipledger.plans.silver import line_facts, with_geography
 from shipledger.profiling.preview import preview_facts
 from shipledger.sources.tables import SourceLike, Tables, read_each, read_tables
+from shipledger.sources.warehouse import Warehouse
 
 
 def bridge_to_gold(tables: Tables, gold: DataFrame) -> DataFrame:
@@ -113,10 +114,14 @@ def unexplained_orders(orders: DataFrame, lines: DataFrame, tolerance: Decimal =
     ).dropna(subset="issue")
 
 
-def revenue_reconciliation(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Explain month by month the gap between source and gold, by lines that the joins drop or multiply."""
-    tables = read_tables(spark, source)
-    return bridge_to_gold(tables, roll_up(line_facts(tables)))
+def revenue_reconciliation(spark: SparkSession, source: SourceLike, target: str | Warehouse | None = None) -> DataFrame:
+    """Explain month by month the gap between source and gold, by lines that the joins drop or multiply.
+
+    If the ``target`` holds gold, that is the one checked, and a stale month does not add up. Else gold is computed.
+    """
+    tables, warehouse = read_tables(spark, source), target and Warehouse.of(spark, target)
+    is_stored = warehouse and warehouse.exists(GOLD)
+    return bridge_to_gold(tables, warehouse.read(GOLD) if is_stored else roll_up(line_facts(tables)))
 
 
 def gold_preview_diff(spark: SparkSession, source: SourceLike) -> DataFrame:

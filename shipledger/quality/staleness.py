@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from shipledger.functions.dates import month_start
+from shipledger.operators.changes import compare_by_month
 from shipledger.operators.frames import stack
 from shipledger.plans.gold import GOLD, ensure_gold, roll_up
 from shipledger.plans.medallion import after_changes, dataset_label
@@ -14,29 +13,6 @@ from shipledger.sources.tables import SourceLike, read_feeds, read_tables
 from shipledger.sources.warehouse import Target, Warehouse
 
 
-def compare_by_month(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Per ship month: the rows on each side, and whether they differ in any value or in how often they occur.
-
-    The sides are compared by the sum of their rows' 64-bit hashes, so they are never joined or shuffled.
-    """
-    # The hash skips nulls, so it has to be told where they are.
-    row_hash = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).cast("decimal(20,0)")
-
-    def side(rows: DataFrame, is_stored: bool, signed_hash: Column) -> DataFrame:
-        hashed = rows.select(month_start("ship_date"), F.lit(is_stored), signed_hash)
-        return hashed.toDF("ship_month", "is_stored", "hash")
-
-    return (
-        stack([side(stored, True, row_hash), side(fresh, False, -row_hash)])
-        .groupBy("ship_month")
-        .agg(
-            F.count_if("is_stored").alias("stored_rows"),
-            F.count_if(~F.col("is_stored")).alias("fresh_rows"),
-            (F.sum("hash") != 0).alias("is_stale"),
-        )
-    )
-
-
 def stale_layer_months(spark: SparkSession, source: SourceLike, target: Target = None) -> DataFrame:
     """Tell per ship month whether stored silver and gold equal a fresh build from the snapshot and its feeds.
 

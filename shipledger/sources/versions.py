@@ -1,68 +1,78 @@
-"""One published state of a stored dataset, and the SQL that reads it."""
+"""How a dataset is divided into folders, and which of them make up one published state of it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-# Gives the SQL relation for some folders of a dataset and the columns that they hold.
-Scan = Callable[[Collection[str], Mapping[str, str]], str]
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Ranges wrap around after so many, so that scattered keys cannot make a folder each.
+_MAX_KEY_RANGES = 16_384
+
+
+class Layout(NamedTuple):
+    """Rows lie in folders ``<name>=<label>``. The label is the SQL ``formula`` with ``column`` in place of ``{}``."""
+
+    name: str
+    formula: str
+    column: str
+    # Whether rows that lie near each other in a source tend to have the same label.
+    clustered: bool = False
+
+    @property
+    def label(self) -> Column:
+        return F.coalesce(F.expr(self.formula.format(f"`{self.column}`")).cast("string"), F.lit("none"))
+
+    def on(self, column: str) -> Layout:
+        """The same partitions for rows that hold the value under another name."""
+        return self._replace(column=column)
+
+    def labels_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows fall into. The calendar or the number of key ranges bounds them."""
+        return {label for (label,) in rows.select(self.label).distinct().collect()}
+
+
+def by_key_range(column: str, keys_per_range: int) -> Layout:
+    return Layout("key_range", f"pmod(try_cast({{}} AS BIGINT) DIV {keys_per_range}, {_MAX_KEY_RANGES})", column, True)
+
+
+def by_day(column: str) -> Layout:
+    return Layout("day", "{}", column)
+
+
+def by_utc_day(column: str) -> Layout:
+    return Layout("day", "date_from_unix_date(CAST(floor(unix_seconds({}) / 86400) AS INT))", column)
 
 
 @dataclass(frozen=True)
 class Version:
-    """Which Parquet folders make up a dataset. A *patch* exchanges all earlier rows of the keys in it."""
-
     columns: dict[str, str]
     description: str | None = None
-    partition_by: str | None = None
+    layout: Layout | None = None
     number: int = 0
     # The version that last took all its rows from outside, as opposed to changing stored ones.
     loaded_in: int = 0
-    # Each folder of rows, with the conditions for those of its partitions that were restated since.
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    patches: list[str] = field(default_factory=list)
-    patch_keys: list[str] = field(default_factory=list)
-    # Progress that writers record together with their rows, such as the last batch of a stream.
+    # For each partition's label, the writes that hold its rows. Without a layout, the one label is empty.
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+    # What writers record together with their rows: a stream's last batch, or an input's name and version.
     marks: dict[str, int] = field(default_factory=dict)
 
-    @property
-    def patch_columns(self) -> dict[str, str]:
-        return self.columns | {"_removed": "boolean", "_version": "int"}
-
-    def query(self, scan: Scan) -> str:
-        """The rows of the folders and patches that no newer patch has exchanged.
-
-        Spark broadcasts the patched keys while they are few. Beyond that, both sides of the join come
-        straight from a shuffle, which lets adaptive execution split a hot key.
-        """
-        if not self.patches:
-            return self._unpatched(scan)
-        keys = ", ".join(f"`{key}`" for key in self.patch_keys)
-        same_key = " AND ".join(f"written.`{key}` <=> newest.`{key}`" for key in self.patch_keys)
-        return f"""
-            WITH patches AS (SELECT {self._typed()}, _removed, _version FROM {scan(self.patches, self.patch_columns)})
-            SELECT {self._typed()}
-            FROM (
-                SELECT *, false AS _removed, 0 AS _version FROM ({self._unpatched(scan)})
-                UNION ALL SELECT * FROM patches
-            ) AS written
-            ANTI JOIN (SELECT {keys}, max(_version) AS _version FROM patches GROUP BY {keys}) AS newest
-                ON {same_key} AND written._version < newest._version
-            WHERE NOT _removed
-        """
-
-    def _unpatched(self, scan: Scan) -> str:
-        if not self.folders:
-            nulls = ", ".join(f"NULL AS `{name}`" for name in self.columns)
-            return f"SELECT {self._typed()} FROM (SELECT {nulls}) WHERE false"
-        if not self.partition_by:
-            return f"SELECT {self._typed()} FROM {scan(self.folders, self.columns)}"
-        return " UNION ALL ".join(
-            f"SELECT {self._typed()} FROM {scan([folder], self.columns)} "
-            f"WHERE ({' OR '.join(restated) or 'false'}) IS NOT TRUE"
-            for folder, restated in self.folders.items()
-        )
-
-    def _typed(self) -> str:
-        return ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+    @classmethod
+    def from_entry(cls, entry: dict) -> Version:
+        return cls(**entry | {"layout": entry["layout"] and Layout(*entry["layout"])})
+
+    def folders(self, labels: Collection[str] | None = None) -> list[str]:
+        """The folders of some partitions, by default all, relative to the dataset."""
+        return [
+            f"{write}/{self.layout.name}={label}" if self.layout else write
+            for label in sorted(self.partitions if labels is None else labels)
+            for write in self.partitions.get(label, [])
+        ]
+
+    def changed_since(self, earlier: Version) -> set[str]:
+        """The partitions that were written or emptied after an earlier version of the same layout."""
+        labels = self.partitions.keys() | earlier.partitions.keys()
+        return {label for label in labels if self.partitions.get(label) != earlier.partitions.get(label)}

@@ -3,27 +3,27 @@
 Overwriting Parquet in place loses the old rows when a job fails. So every write goes to a new
 folder, and only afterwards a journal entry and a catalog view are pointed at it::
 
-    <root>/bronze/orders/rows_3f9c.../part-*.parquet     rows from a full write or an append
-    <root>/bronze/orders/patch_a41b.../part-*.parquet    rows and removals from an upsert
-    <root>/bronze/orders/_versions/000000000002.json     which of these folders count
+    <root>/bronze/orders/rows_3f9c.../key_range=7/part-*.parquet    the partitions of one write
+    <root>/bronze/orders/_versions/000000000002.json                which write holds each partition
 
-Appends, upserts and restated partitions write only what changed. Nothing is ever deleted here:
-``unused_folders`` names what a retention job may remove. A dataset has one writer at a time.
+A change rewrites the partitions that it touches and no others, and reading is always a plain scan. Nothing is
+ever deleted here: ``unused_folders`` names what a retention job may remove. A dataset has one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shipledger.files import Folder, Journal, unique_name
-from shipledger.operators.joins import lookup
+from shipledger.operators.frames import local_frame
+from shipledger.operators.joins import input_bytes
 from shipledger.scratch import scratch_root
 from shipledger.sources.schemas import ddl
-from shipledger.sources.versions import Version
+from shipledger.sources.versions import Layout, Version, by_key_range
 
 Marks = Mapping[str, int]
 Audit = Callable[[str, DataFrame], None]
@@ -31,6 +31,9 @@ Audit = Callable[[str, DataFrame], None]
 # The jobs' own bookkeeping. Unlike the other layers, it is not shown in the catalog.
 CONTROL_LAYER = "control"
 
+# Clustered rows from so little input cannot scatter into many files, and are written without a shuffle.
+_UNSHUFFLED_BYTES = 1024**3
+
 
 class SchemaChangedError(ValueError):
     """The new rows do not have the columns and types of the stored dataset."""
@@ -45,8 +48,8 @@ class Warehouse:
 
     Each layer is a catalog schema named ``schema_prefix + layer``. ``audit`` is called with a
     dataset's name and its coming rows after they are written and before they are published; if it
-    raises, readers keep the previous version. When a dataset has grown to ``max_folders`` folders,
-    the small ones are merged before it takes another.
+    raises, readers keep the previous version. New datasets that are laid out by a key get one
+    partition per ``keys_per_range`` keys, which is the least that a change to one of them rewrites.
     """
 
     def __init__(
@@ -56,14 +59,14 @@ class Warehouse:
         *,
         schema_prefix: str = "",
         audit: Audit | None = None,
-        max_folders: int = 100,
+        keys_per_range: int = 2**22,
     ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.root = self.folder.path
         self.schema_prefix = schema_prefix
+        self.keys_per_range = keys_per_range
         self._audit = audit
-        self._max_folders = max_folders
         self._journals: dict[str, Journal] = {}
 
     @classmethod
@@ -80,9 +83,16 @@ class Warehouse:
         paths = self.folder.matches(f"*/*/_versions/{1:012d}.json")
         return [".".join(path.split("/")[-4:-2]) for path in paths]
 
-    def version(self, name: str) -> Version | None:
-        entry = self._journal(name).latest()
-        return Version(**entry) if entry else None
+    def audited(self, audit: Audit) -> Warehouse:
+        """The same warehouse with another ``audit``."""
+        return Warehouse(
+            self.spark, self.root, schema_prefix=self.schema_prefix, audit=audit, keys_per_range=self.keys_per_range
+        )
+
+    def version(self, name: str, number: int | None = None) -> Version | None:
+        """The current version, or an earlier one by its number."""
+        entry = self._journal(name).latest() if number is None else self._journal(name).entry(number)
+        return Version.from_entry(entry) if entry else None
 
     def exists(self, name: str) -> bool:
         return self.version(name) is not None
@@ -94,22 +104,17 @@ class Warehouse:
     def catalog_name(self, name: str) -> str:
         return self.schema_prefix + name
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of the current version. Later writes do not change the returned frame."""
-        return self._rows(name, self._require(name))
-
-    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
-        """The current rows that match one of the distinct ``keys``, filtered before any patch is applied.
+    def key_ranges(self, name: str, column: str) -> Layout:
+        """The key ranges that a dataset has, or else will get, for rows that hold the key as ``column``."""
+        version = self.version(name)
+        return version.layout.on(column) if version and version.layout else by_key_range(column, self.keys_per_range)
 
-        That is exact for columns by which the dataset is upserted. For other columns the result can also
-        hold rows that have since been exchanged.
-        """
-        return self._rows(name, self._require(name), keys)
-
-    def last_appended(self, name: str) -> DataFrame:
-        """The rows that the latest ``append`` added, provided that nothing else was written since."""
-        version = self._require(name)
-        return self._rows(name, dataclasses.replace(version, folders=dict(list(version.folders.items())[-1:])))
+    def read(self, name: str, labels: Collection[str] | None = None, *, version: Version | None = None) -> DataFrame:
+        """The rows of all partitions or of those with these ``labels``. Later writes do not change the frame."""
+        version = version or self._require(name)
+        paths = [f"{self._path(name)}/{folder}" for folder in version.folders(labels)]
+        schema = ddl(version.columns)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
 
     def replace(
         self,
@@ -117,13 +122,12 @@ class Warehouse:
         rows: DataFrame,
         *,
         description: str | None = None,
-        partition_by: str | None = None,
+        layout: Layout | None = None,
         marks: Marks | None = None,
     ) -> None:
         """Define the dataset anew: nothing of an earlier definition, or of its rows, remains."""
         current = self.version(name)
-        number = current.number if current else 0
-        self._load(name, rows, Version(dict(rows.dtypes), description, partition_by, number), marks or {})
+        self._load(name, rows, Version(dict(rows.dtypes), description, layout, current.number if current else 0), marks)
 
     def refresh(
         self,
@@ -131,58 +135,45 @@ class Warehouse:
         rows: DataFrame,
         *,
         description: str | None = None,
-        partition_by: str | None = None,
+        layout: Layout | None = None,
         marks: Marks | None = None,
     ) -> None:
-        """Create the dataset, or exchange all its rows while keeping its columns and layout.
+        """Create the dataset, or exchange all its rows while keeping its columns.
 
-        The description stays too, unless a new one is given.
+        Its description and layout stay too, unless new ones are given.
         """
-        version = self.version(name) or Version(dict(rows.dtypes), partition_by=partition_by)
-        version = dataclasses.replace(version, description=description or version.description)
-        self._load(name, rows, version, marks or {})
-
-    def append(self, name: str, rows: DataFrame, *, marks: Marks | None = None) -> None:
-        """Add rows, creating the dataset if it is absent."""
-        version = self._extendable(name, rows, keys=[])
-        folders = {**version.folders, **self._write_rows(name, rows, version)}
-        self._publish(name, version, folders=folders, marks={**version.marks, **(marks or {})})
-
-    def replace_partitions(self, name: str, rows: DataFrame, condition: str) -> None:
-        """Exchange the partitions that meet a SQL ``condition`` for the ``rows`` that meet it."""
-        if not self._require(name).partition_by:
-            raise ValueError(f"{name} is not partitioned.")
-        version = self._extendable(name, rows, keys=[])
-        kept = {folder: sorted({*restated, condition}) for folder, restated in version.folders.items()}
-        self._publish(name, version, folders={**kept, **self._write_rows(name, rows.where(condition), version)})
-
-    def upsert(
-        self,
-        name: str,
-        rows: DataFrame,
-        keys: Sequence[str],
-        *,
-        columns: Sequence[str] | None = None,
-        remove_if: Column | None = None,
-        marks: Marks | None = None,
+        known = self.version(name) or Version(dict(rows.dtypes))
+        version = dataclasses.replace(known, description=description or known.description, layout=layout or known.layout)
+        self._load(name, rows, version, marks)
+
+    def append(self, name: str, rows: DataFrame, *, layout: Layout | None = None, marks: Marks | None = None) -> None:
+        """Add rows, creating the dataset with ``layout`` if it is absent."""
+        version = self.version(name) or Version(dict(rows.dtypes), layout=layout)
+        partitions = dict(version.partitions)
+        for label, writes in self._write(name, rows, version).items():
+            partitions[label] = [*partitions.get(label, []), *writes]
+        self._publish(name, version, partitions, {**version.marks, **(marks or {})})
+
+    def restate(
+        self, name: str, rows: DataFrame, layout: Layout, labels: Collection[str], *, marks: Marks | None = None
     ) -> None:
-        """Exchange all stored rows of each key in ``rows`` for that key's new rows; nulls match.
+        """Exchange the partitions with these ``labels`` for the ``rows`` that fall into them, which may be none.
 
-        A row that meets ``remove_if`` only clears its key. ``columns`` are the ones to store, by
-        default all. The dataset is created if it is absent.
+        The dataset is created if it is absent.
         """
-        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        values = rows.select(*(columns or rows.columns))
-        version = self._extendable(name, values, keys)
-        patch = rows.select(*values.columns, removed.alias("_removed"), F.lit(version.number + 1).alias("_version"))
-        patches = [*version.patches, self._write_patch(name, patch)]
-        self._publish(name, version, patches=patches, patch_keys=list(keys), marks={**version.marks, **(marks or {})})
+        version = self.version(name) or Version(dict(rows.dtypes), layout=layout)
+        if version.layout != layout:
+            raise ValueError(f"{name} is not laid out by {layout.name} as this job needs. Load it in full first.")
+        kept = {label: writes for label, writes in version.partitions.items() if label not in labels}
+        written = self._write(name, rows.where(layout.label.isin(*labels)), version) if labels else {}
+        self._publish(name, version, kept | written, {**version.marks, **(marks or {})})
 
     def compact(self, name: str) -> None:
-        """Rewrite the dataset into one folder, so that reading it is a plain scan again."""
+        """Rewrite each partition that appends have spread over several folders into one."""
         version = self._require(name)
-        folders = self._write_rows(name, self._rows(name, version), version)
-        self._publish(name, version, folders=folders, patches=[], patch_keys=[])
+        if spread := [label for label, writes in version.partitions.items() if len(writes) > 1]:
+            written = self._write(name, self.read(name, spread, version=version), version)
+            self._publish(name, version, version.partitions | written, version.marks)
 
     def attach(self) -> None:
         """Register every stored dataset in this session's catalog."""
@@ -190,11 +181,13 @@ class Warehouse:
             self._register(name, self._require(name))
 
     def unused_folders(self, name: str) -> list[str]:
-        """Folders that the current version does not read: earlier versions and unfinished writes."""
-        version = self.version(name)
-        used = {*version.folders, *version.patches} if version else set()
-        paths = self.folder.matches(f"{name.replace('.', '/')}/{{rows,patch}}_*")
-        return [path for path in paths if path.rpartition("/")[2] not in used]
+        """Folders of unfinished writes and earlier versions, except those that another dataset has yet to move on from."""
+        needed = {None, *(self.mark(other, name) for other in self.names())}
+        used = {folder for number in needed if (version := self.version(name, number)) for folder in version.folders()}
+        writes, home = {folder.partition("/")[0] for folder in used}, Folder(self.spark, self._path(name))
+        unused = [write for write in home.names("rows_*") if write not in writes]
+        unused += [f"{write}/{part}" for write in writes for part in home.names(f"{write}/*=*")]
+        return [f"{home.path}/{folder}" for folder in sorted(unused) if folder not in used]
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
@@ -211,57 +204,28 @@ class Warehouse:
             raise DatasetNotFoundError(f"{name} is not stored in {self.root}.")
         return version
 
-    def _load(self, name: str, rows: DataFrame, version: Version, marks: Marks) -> None:
-        _check_columns(name, version, rows)
-        fresh = {"loaded_in": version.number + 1, "patches": [], "patch_keys": [], "marks": dict(marks)}
-        self._publish(name, version, folders=self._write_rows(name, rows, version), **fresh)
+    def _load(self, name: str, rows: DataFrame, version: Version, marks: Marks | None) -> None:
+        loaded = dataclasses.replace(version, loaded_in=version.number + 1)
+        self._publish(name, loaded, self._write(name, rows, version), marks or {})
 
-    def _extendable(self, name: str, rows: DataFrame, keys: Sequence[str]) -> Version:
-        """The version to add a folder to. Patches apply last and by one key, so others are folded in first."""
-        version = self.version(name) or Version(dict(rows.dtypes))
+    def _write(self, name: str, rows: DataFrame, version: Version) -> dict[str, list[str]]:
         _check_columns(name, version, rows)
-        if version.patches and version.patch_keys != list(keys):
-            self.compact(name)
-        elif len(version.folders) + len(version.patches) >= self._max_folders:
-            self._merge_small_folders(name, version)
-        return self.version(name) or version
-
-    def _merge_small_folders(self, name: str, version: Version) -> None:
-        """Merge the newest folders, sparing each older one that outweighs all after it.
-
-        A row is then rewritten only when the data around it has doubled, however long a stream runs.
-        """
-        folders = [*version.folders, *version.patches]
-        sizes = [self.folder.size_of(f"{name.replace('.', '/')}/{folder}") for folder in folders]
-        spared = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes) - 2)
-        if spared <= 0 or version.partition_by or (version.patches and spared < len(version.folders)):
-            self.compact(name)
-        elif version.patches:
-            merged = self._write_patch(name, self._scan(name, folders[spared:], version.patch_columns))
-            self._publish(name, version, patches=[*folders[len(version.folders) : spared], merged])
-        else:
-            merged = self._write_rows(name, self._scan(name, folders[spared:], version.columns), version)
-            self._publish(name, version, folders={folder: [] for folder in folders[:spared]} | merged)
-
-    def _write_patch(self, name: str, patch: DataFrame) -> str:
-        folder = unique_name("patch")
-        patch.write.parquet(f"{self._path(name)}/{folder}")
-        return folder
-
-    def _write_rows(self, name: str, rows: DataFrame, version: Version) -> dict[str, list[str]]:
-        folder = unique_name("rows")
-        path = f"{self._path(name)}/{folder}"
-        if version.partition_by is None:
+        write, layout = unique_name("rows"), version.layout
+        path = f"{self._path(name)}/{write}"
+        if layout is None:
             rows.write.parquet(path)
-            return {folder: []}
-        # Rebalancing gives each partition few files, and still splits a heavy one over many tasks.
-        rows.hint("rebalance", version.partition_by).write.partitionBy(version.partition_by).parquet(path)
-        return {folder: []} if Folder(self.spark, path).last_match(f"{version.partition_by}=*") else {}
-
-    def _publish(self, name: str, previous: Version, **changes) -> None:
-        version = dataclasses.replace(previous, number=previous.number + 1, **changes)
+            return {"": [write]}
+        labelled = rows.withColumn(layout.name, layout.label)
+        if not layout.clustered or input_bytes(rows) > _UNSHUFFLED_BYTES:
+            # Rebalancing gives each partition few files, and still splits a heavy one over many tasks.
+            labelled = labelled.hint("rebalance", layout.name)
+        labelled.write.partitionBy(layout.name).parquet(path)
+        return {part.partition("=")[2]: [write] for part in Folder(self.spark, path).names(f"{layout.name}=*")}
+
+    def _publish(self, name: str, previous: Version, partitions: dict[str, list[str]], marks: Marks) -> None:
+        version = dataclasses.replace(previous, number=previous.number + 1, partitions=partitions, marks=dict(marks))
         if self._audit:
-            self._audit(name, self._rows(name, version))
+            self._audit(name, self.read(name, version=version))
         self._journal(name).add(version.number, dataclasses.asdict(version))
         self._register(name, version)
 
@@ -272,21 +236,11 @@ class Warehouse:
         location = _quoted(f"{self.root}/{layer}")
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema_prefix}{layer} LOCATION {location}")
         comment = "" if version.description is None else f"COMMENT {_quoted(version.description)}"
-        query = version.query(lambda folders, _: f"parquet.`{self._path(name)}/{_any_of(folders)}`")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} {comment} AS {query}")
-
-    def _rows(self, name: str, version: Version, keys: DataFrame | None = None) -> DataFrame:
-        scans: dict[str, DataFrame] = {}
-
-        def scan(folders: Collection[str], columns: Mapping[str, str]) -> str:
-            label, rows = f"scan_{len(scans)}", self._scan(name, folders, columns)
-            scans[label] = rows if keys is None else lookup(rows, keys, keys.columns, "semi")
-            return f"{{{label}}}"
-
-        return self.spark.sql(version.query(scan), **scans)
-
-    def _scan(self, name: str, folders: Collection[str], columns: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(*(f"{self._path(name)}/{folder}" for folder in folders))
+        typed = ", ".join(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in version.columns.items())
+        nulls = ", ".join(f"NULL AS `{column}`" for column in version.columns)
+        folders = version.folders()
+        scan = f"parquet.`{self._path(name)}/{_pattern(folders)}`" if folders else f"(SELECT {nulls}) WHERE false"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} {comment} AS SELECT {typed} FROM {scan}")
 
 
 Target = str | Warehouse | None
@@ -305,7 +259,13 @@ def _quoted(text: str) -> str:
     return "'" + text.translate({ord("\\"): r"\\", ord("'"): r"\'", ord("$"): r"\044"}) + "'"
 
 
-def _any_of(folders: Collection[str]) -> str:
-    """A path pattern for the folders. A single one is named plainly, since Spark logs a warning on patterns."""
-    names = ",".join(folders)
-    return names if len(folders) == 1 else f"{{{names}}}"
+def _pattern(folders: Collection[str]) -> str:
+    """A path pattern for the folders, which takes one listing per write to resolve."""
+    by_write = groupby(sorted(folder.rpartition("/") for folder in folders), lambda parts: parts[0] + parts[1])
+    return _any_of([write + _any_of([parts[2] for parts in group]) for write, group in by_write])
+
+
+def _any_of(names: Collection[str]) -> str:
+    """A single name stands plainly, since Spark logs a warning on patterns."""
+    listed = ",".join(names)
+    return listed if len(names) == 1 else f"{{{listed}}}"

@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored datasets current.
 
-Changes can be published weeks late and none may be lost, so no stream has a watermark. What a stream
-has to remember about single changes lies in stored logs, of which a batch reads only the range it touches.
+Changes can be published weeks late and none may be lost, so no stream has a watermark. None keeps state in Spark
+either. What a stream has to remember lies in datasets laid out by day or key range, of which a batch opens only the
+partitions that its own rows fall into.
 """

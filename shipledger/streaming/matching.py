@@ -1,7 +1,8 @@
 """Match new lines with new orders across their two feeds.
 
 Spark's outer join of two streams needs watermarks, which would drop late changes. Here both sides are
-logged instead: a line is stored as unmatched at once, and corrected when its order turns up.
+logged instead, by ranges of the order key. A line is stored as unmatched at once, and corrected when its order
+turns up.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 
 from shipledger.functions.dates import SECONDS_PER_HOUR, seconds_between, time_slot
 from shipledger.operators.changes import is_insert
-from shipledger.operators.joins import lookup
+from shipledger.operators.frames import stack
+from shipledger.operators.joins import join_many, lookup
+from shipledger.scratch import staged_briefly
 from shipledger.session import concurrently
 from shipledger.sources.schemas import feed_columns
 from shipledger.sources.tables import SourceLike, feed_name
 from shipledger.sources.warehouse import Target, Warehouse
 from shipledger.streaming.runner import Batch, Pace, Stream
-from shipledger.streaming.sinks import log_new_changes
+from shipledger.streaming.sinks import exchange_keys, log_new_changes
 
 ORDER_LINE_MATCHES = "live.order_line_matches"
 
@@ -43,36 +46,36 @@ def _in_adjacent_hours(inserts: DataFrame) -> DataFrame:
 
 
 def _match(line_inserts: DataFrame, order_inserts: DataFrame) -> DataFrame:
-    """Each line with every order insert within an hour of it. Joining by hour splits up a busy order key."""
-    line, order = line_inserts.alias("line"), _in_adjacent_hours(order_inserts).alias("order")
-    gap = seconds_between("order.changed_at", "line.changed_at")
-    same_place = [F.col(f"line.{name}") == F.col(f"order.{name}") for name in _PLACE]
-    return line.join(order, [*same_place, F.abs(gap) <= SECONDS_PER_HOUR], "left").select(
-        F.col("line.change_id").alias("line_change_id"),
-        F.col("order.change_id").alias("order_change_id"),
-        "line.order_key",
-        F.col("line.party_key").alias("supplier_key"),
-        F.col("order.party_key").alias("customer_key"),
-        gap.alias("gap_seconds"),
+    """Each line with every order insert within an hour of it, or alone. A busy order and hour is salted."""
+    lines = line_inserts.withColumnsRenamed({"change_id": "line_change_id", "party_key": "supplier_key"})
+    orders = _in_adjacent_hours(order_inserts).withColumnsRenamed(
+        {"change_id": "order_change_id", "party_key": "customer_key", "changed_at": "ordered_at"}
+    )
+    pairs = (
+        join_many(lines, orders, _PLACE)
+        .withColumn("gap_seconds", seconds_between("ordered_at", "changed_at"))
+        .where(F.abs("gap_seconds") <= SECONDS_PER_HOUR)
+    )
+    alone = lines.join(pairs.select("line_change_id").distinct(), "line_change_id", "anti")
+    return stack([pairs, alone]).select(
+        "line_change_id", "order_change_id", "order_key", "supplier_key", "customer_key", "gap_seconds"
     )
 
 
 def _rematch(batch: Batch) -> None:
     """Log the batch, and match anew all lines that lie near any of its inserts in order key and time."""
     warehouse = batch.warehouse
+    layout = warehouse.key_ranges(_LOGS["lineitem"], "order_key")
 
     def log(table: str) -> None:
-        log_new_changes(batch, _LOGS[table], batch.rows.where(F.col("feed") == table).drop("feed"))
+        log_new_changes(batch, _LOGS[table], batch.rows.where(F.col("feed") == table).drop("feed"), layout)
 
     concurrently(warehouse.spark, log, _LOGS)
-    first, last = map(F.lit, batch.rows.agg(F.min("hour"), F.max("hour")).first())
-
-    def logged(table: str, hours_around: int) -> DataFrame:
-        return warehouse.read(_LOGS[table]).where(F.col("hour").between(first - hours_around, last + hours_around))
-
-    touched = _in_adjacent_hours(batch.rows.select(*_PLACE)).distinct()
-    lines = lookup(logged("lineitem", 1), touched, _PLACE, "semi")
-    warehouse.upsert(ORDER_LINE_MATCHES, _match(lines, logged("orders", 2)), ["line_change_id"])
+    ranges, touched = layout.labels_of(batch.rows), _in_adjacent_hours(batch.rows.select(*_PLACE)).distinct()
+    with staged_briefly(lookup(warehouse.read(_LOGS["lineitem"], ranges), touched, _PLACE, "semi")) as lines:
+        matches = _match(lines, warehouse.read(_LOGS["orders"], ranges))
+        rematched = lines.select(F.col("change_id").alias("line_change_id"))
+        exchange_keys(warehouse, ORDER_LINE_MATCHES, rematched, matches, layout, ranges)
 
 
 def stream_order_line_match(

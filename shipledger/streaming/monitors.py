@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.functions.dates import SECONDS_PER_HOUR, seconds_between, utc_day, utc_hour
@@ -15,9 +15,10 @@ from shipledger.plans.merge import MergeTarget
 from shipledger.scratch import staged_briefly
 from shipledger.sources.schemas import FEED_KEYS, LINEITEM, feed_columns
 from shipledger.sources.tables import SourceLike, feed_name, read_table
+from shipledger.sources.versions import by_day, by_utc_day
 from shipledger.sources.warehouse import Target, Warehouse
 from shipledger.streaming.runner import Batch, Pace, Stream
-from shipledger.streaming.sinks import add_to_totals, log_new_changes
+from shipledger.streaming.sinks import add_to_totals, exchange_keys, log_new_changes, unlogged
 
 FEED_QUALITY = "live.feed_quality"
 SUPPLIER_TOTALS = "live.supplier_totals"
@@ -58,11 +59,17 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Monitor the line feed hour by hour for volume, repeats, late publication and missing supplier keys."""
     stream = Stream(Warehouse.of(spark, target), "feed_quality", pace)
+    by_change, by_hour = by_utc_day("changed_at"), by_utc_day("hour_start")
 
     def count(batch: Batch) -> None:
-        log_new_changes(batch, _COUNTED_CHANGES, batch.rows)
-        counters = _feed_counters(batch.rows, batch.warehouse.last_appended(_COUNTED_CHANGES))
-        add_to_totals(batch, FEED_QUALITY, counters, ["hour_start"], maxima=["max_lag_seconds"])
+        # The log is written last: a batch that is repeated before that still finds its changes new.
+        if batch.is_due(_COUNTED_CHANGES):
+            by_publication = by_change.on("published_at")
+            with staged_briefly(unlogged(batch.warehouse, _COUNTED_CHANGES, batch.rows, by_publication)) as new:
+                counters, days = _feed_counters(batch.rows, new), by_change.labels_of(batch.rows)
+                add_to_totals(batch, FEED_QUALITY, counters, ["hour_start"], by_hour, days, maxima=["max_lag_seconds"])
+                seen = new.select("change_id", "published_at")
+                batch.warehouse.append(_COUNTED_CHANGES, seen, layout=by_publication, marks=batch.marks)
 
     stream.run(_line_feed(stream, source).select("change_id", "op", "changed_at", "published_at", "l_suppkey"), count)
     return stream.warehouse.read(FEED_QUALITY)
@@ -74,7 +81,7 @@ def _supplier_amounts(lines: DataFrame, *, withdrawn: bool = False) -> DataFrame
         "line_items": F.lit(1),
         "open_lines": F.col("l_receiptdate").isNull().cast("int"),
         "late_shipments": late_flag(),
-        "net_revenue": or_zero(net_revenue()),
+        "net_revenue": or_zero(net_revenue()).cast("decimal(38,4)"),
     }
     return lines.where(all_present("l_suppkey")).select(
         F.col("l_suppkey").alias("supplier_key"),
@@ -93,19 +100,21 @@ def stream_supplier_totals(
     stream, lines = Stream(warehouse, "supplier_totals", pace), MergeTarget(warehouse, _COUNTED_LINES, _LINE_KEYS)
 
     def add(batch: Batch, amounts: DataFrame) -> None:
-        add_to_totals(batch, SUPPLIER_TOTALS, amounts, ["supplier_key"], remove_if=F.col("line_items") == 0)
+        layout = warehouse.key_ranges(SUPPLIER_TOTALS, "supplier_key")
+        ranges = layout.labels_of(amounts)
+        add_to_totals(batch, SUPPLIER_TOTALS, amounts, ["supplier_key"], layout, ranges, keep_if="line_items > 0")
 
     def restate(batch: Batch) -> None:
-        with staged_briefly(lines.pending(batch.rows)) as pending:
-            if not pending.isEmpty():
-                replaced = warehouse.read_keys(_COUNTED_LINES, pending.select(*_LINE_KEYS))
-                current = _supplier_amounts(pending.where(~is_delete()))
-                add(batch, current.unionByName(_supplier_amounts(replaced, withdrawn=True)))
-                lines.apply(pending)
+        def move_totals(changes: DataFrame, replaced: DataFrame) -> None:
+            current = _supplier_amounts(changes.where(~is_delete()))
+            add(batch, current.unionByName(_supplier_amounts(replaced, withdrawn=True)))
+
+        lines.merge(batch.rows, before=move_totals)
 
     if not warehouse.exists(_COUNTED_LINES):
         declared = {name: (name, LINEITEM[name]) for name in _COUNTED_COLUMNS}
-        warehouse.refresh(_COUNTED_LINES, conform(read_table(spark, source, "lineitem"), declared))
+        counted = conform(read_table(spark, source, "lineitem"), declared)
+        warehouse.refresh(_COUNTED_LINES, counted, layout=warehouse.key_ranges(_COUNTED_LINES, "l_orderkey"))
     if not warehouse.exists(SUPPLIER_TOTALS):
         # The snapshot counts as the batch before the first.
         snapshot = Batch(warehouse.read(_COUNTED_LINES), -1, stream.name, warehouse)
@@ -122,12 +131,17 @@ def _receipts(changes: DataFrame) -> DataFrame:
     )
 
 
+def _days_around(before: int, after: int) -> Column:
+    """One row per day from so many before a receipt to so many after it."""
+    return F.explode(F.sequence(F.date_sub("l_receiptdate", before), F.date_add("l_receiptdate", after)))
+
+
 def _lateness_by_window(receipts: DataFrame, window_days: int) -> DataFrame:
     """Receipts per supplier and sliding window. They are summed per day before being copied into the windows."""
-    day = F.col("l_receiptdate")
-    daily = receipts.groupBy("supplier_key", day).agg(F.count("*").alias("all"), F.sum("late").alias("late"))
+    days = receipts.groupBy("supplier_key", "l_receiptdate")
+    daily = days.agg(F.count("*").alias("all"), F.sum("late").alias("late"))
     return (
-        daily.withColumn("window_start", F.explode(F.sequence(F.date_sub(day, window_days - 1), day)))
+        daily.withColumn("window_start", _days_around(window_days - 1, 0))
         .groupBy("supplier_key", "window_start")
         .agg(F.sum("all").alias("receipts"), F.sum("late").alias("late_receipts"))
         .withColumn("late_rate", ratio("late_receipts", "receipts"))
@@ -145,21 +159,23 @@ def stream_late_delivery_alerts(
 ) -> DataFrame:
     """Flag the suppliers whose receipts in a sliding window of days are mostly late.
 
-    A batch recounts the windows around its days for its own suppliers. So receipts that are published
+    A batch recounts just the windows that its receipts fall into. So receipts that are published
     late can still raise an alert, or withdraw one.
     """
     stream = Stream(Warehouse.of(spark, target), "late_delivery_alerts", pace)
     is_alert = (F.col("receipts") >= min_receipts) & (2 * F.col("late_receipts") > F.col("receipts"))
 
     def recount(batch: Batch) -> None:
-        log_new_changes(batch, _RECEIPTS, batch.rows)
-        first, last = map(F.lit, batch.rows.agg(F.min("l_receiptdate"), F.max("l_receiptdate")).first())
-        earliest, latest = F.date_sub(first, window_days - 1), F.date_add(last, window_days - 1)
-        nearby = batch.warehouse.read(_RECEIPTS).where(F.col("l_receiptdate").between(earliest, latest))
-        suppliers = batch.rows.select("supplier_key").distinct()
-        windows = _lateness_by_window(lookup(nearby, suppliers, ["supplier_key"], "semi"), window_days)
-        whole = windows.where(F.col("window_start").between(earliest, last))
-        batch.warehouse.upsert(LATE_DELIVERY_ALERTS, whole, ["supplier_key", "window_start"], remove_if=~is_alert)
+        log_new_changes(batch, _RECEIPTS, batch.rows, by_day("l_receiptdate"))
+        layout, reach = by_day("window_start"), window_days - 1
+        received = batch.rows.select("supplier_key", "l_receiptdate").distinct()
+        days = layout.labels_of(received.select(_days_around(reach, reach).alias("window_start")))
+        suppliers = received.select("supplier_key").distinct()
+        nearby = lookup(batch.warehouse.read(_RECEIPTS, days), suppliers, ["supplier_key"], "semi")
+        touched = received.select("supplier_key", _days_around(reach, 0).alias("window_start")).distinct()
+        with staged_briefly(touched) as windows:
+            alerts = _lateness_by_window(nearby, window_days).where(is_alert).join(windows, windows.columns, "semi")
+            exchange_keys(batch.warehouse, LATE_DELIVERY_ALERTS, windows, alerts, layout, layout.labels_of(windows))
 
     stream.run(_receipts(_line_feed(stream, source)), recount)
     return stream.warehouse.read(LATE_DELIVERY_ALERTS)

@@ -1,29 +1,33 @@
-"""Ways to fold a batch into stored datasets: a log without repeats, and running totals."""
+"""Ways to fold a batch into stored datasets: a log without repeats, running totals, and rows exchanged by key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipledger.scratch import staged_briefly
+from shipledger.operators.frames import stack
+from shipledger.operators.joins import lookup
+from shipledger.sources.versions import Layout
+from shipledger.sources.warehouse import Warehouse
 from shipledger.streaming.runner import Batch
 
 
-def log_new_changes(batch: Batch, log: str, changes: DataFrame) -> None:
-    """Append those of ``changes`` that the dataset ``log`` lacks, each once.
+def unlogged(warehouse: Warehouse, log: str, changes: DataFrame, layout: Layout) -> DataFrame:
+    """Those of ``changes`` that the dataset ``log`` lacks, each once.
 
-    A copy has the id of its original, so only ids in the batch's own range are looked up, and Parquet
-    statistics skip the rest of the log.
+    A copy equals its original in all columns, so only the partitions that the changes fall into are read.
     """
-    if not batch.is_due(log):
-        return
-    warehouse, fresh = batch.warehouse, changes.dropDuplicates(["change_id"])
-    if warehouse.exists(log):
-        lowest, highest = changes.agg(F.min("change_id"), F.max("change_id")).first()
-        fresh = fresh.join(warehouse.read(log).where(F.col("change_id").between(lowest, highest)), "change_id", "anti")
-    warehouse.append(log, fresh.select(*changes.columns), marks=batch.marks)
+    fresh = changes.dropDuplicates(["change_id"])
+    if not warehouse.exists(log):
+        return fresh
+    return fresh.join(warehouse.read(log, layout.labels_of(changes)), "change_id", "anti").select(*changes.columns)
+
+
+def log_new_changes(batch: Batch, log: str, changes: DataFrame, layout: Layout) -> None:
+    if batch.is_due(log):
+        batch.warehouse.append(log, unlogged(batch.warehouse, log, changes, layout), layout=layout, marks=batch.marks)
 
 
 def add_to_totals(
@@ -31,22 +35,29 @@ def add_to_totals(
     totals: str,
     amounts: DataFrame,
     keys: Sequence[str],
+    layout: Layout,
+    labels: Collection[str],
     *,
     maxima: Sequence[str] = (),
-    remove_if: Column | None = None,
+    keep_if: Column | str = "true",
 ) -> None:
-    """Add ``amounts`` to the dataset ``totals``, writing only the non-null ``keys`` that occur in them.
+    """Add ``amounts``, which all fall into the partitions with these ``labels``, to the dataset ``totals``.
 
-    Columns in ``maxima`` keep their greatest value instead of their sum. A key whose new totals meet
-    ``remove_if`` loses its row.
+    Columns in ``maxima`` keep their greatest value instead of their sum. A key whose new totals do not meet
+    ``keep_if`` loses its row. Decimal amounts must have the full 38 digits, so that their sums keep their type.
     """
     if not batch.is_due(totals):
         return
     warehouse = batch.warehouse
     combined = [(F.max if name in maxima else F.sum)(name).alias(name) for name in amounts.columns if name not in keys]
-    with staged_briefly(amounts.groupBy(*keys).agg(*combined)) as added:
-        updated = added
-        if warehouse.exists(totals):
-            earlier = warehouse.read_keys(totals, added.select(*keys))
-            updated = added.unionByName(earlier).groupBy(*keys).agg(*combined)
-        warehouse.upsert(totals, updated, keys, remove_if=remove_if, marks=batch.marks)
+    earlier = [warehouse.read(totals, labels)] if warehouse.exists(totals) else []
+    updated = stack([amounts, *earlier]).groupBy(*keys).agg(*combined).where(keep_if)
+    warehouse.restate(totals, updated, layout, labels, marks=batch.marks)
+
+
+def exchange_keys(
+    warehouse: Warehouse, name: str, keys: DataFrame, rows: DataFrame, layout: Layout, labels: Collection[str]
+) -> None:
+    """Put ``rows`` in the place of all stored rows of the distinct ``keys``, within the partitions of ``labels``."""
+    others = [lookup(warehouse.read(name, labels), keys, keys.columns, "anti")] if warehouse.exists(name) else []
+    warehouse.restate(name, stack([rows, *others]), layout, labels)

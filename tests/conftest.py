@@ -64,6 +64,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), schema_prefix=f"{unique_name('test')}_")
 
 
+@pytest.fixture
+def ranged(warehouse) -> Warehouse:
+    """A warehouse whose key ranges are so short that even the small tables have several."""
+    return Warehouse(warehouse.spark, warehouse.root, schema_prefix=warehouse.schema_prefix, keys_per_range=10)
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
 def scenario(request):
     """A session and a source: the sample tables, odd tables without broadcasts, and empty tables."""

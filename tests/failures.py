@@ -1,9 +1,10 @@
-"""Make a job fail between writing a dataset's files and publishing them."""
+"""Make a job fail between writing a dataset's files and publishing them, or on opening the wrong files."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,4 +27,22 @@ def failing(warehouse: Warehouse, dataset: str, *, on_write: int = 1) -> Iterato
             raise Outage("planned outage")
 
     with pytest.raises((Outage, StreamingQueryException), match="planned outage"):
-        yield Warehouse(warehouse.spark, warehouse.root, schema_prefix=warehouse.schema_prefix, audit=audit)
+        yield warehouse.audited(audit)
+
+
+@contextmanager
+def confined_to(warehouse: Warehouse, partitions: Collection[str]) -> Iterator[None]:
+    """Inside the block, the files of all other partitions are unreadable, and none may be added to them."""
+
+    def outside() -> list[Path]:
+        files = Path(warehouse.root.removeprefix("file:")).rglob("*=*/*.parquet")
+        return [path for path in files if path.parent.name not in partitions]
+
+    contents = {path: path.read_bytes() for path in outside()}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"Made unreadable for this test.")
+    yield
+    assert set(outside()) == contents.keys()
+    for path, content in contents.items():
+        path.write_bytes(content)

@@ -7,9 +7,7 @@ import pytest
 from shipledger.cli import build_parser, run
 from shipledger.definitions import job_definition
 from shipledger.jobs import all_jobs
-from shipledger.plans.bronze import BRONZE
-from shipledger.plans.merge import bronze_lineitem_merge
-from shipledger.streaming.layers import LINE_CHANGE_LOG
+from shipledger.streaming.layers import LINE_CHANGE_LOG, stream_bronze_ingest
 from tests.comparison import assert_matches_sql
 
 
@@ -52,8 +50,8 @@ def test_a_stream_takes_its_pace_from_the_options(spark, odd_source, warehouse):
 
 def test_compacting_keeps_the_rows_and_names_the_old_folders(spark, small_source, warehouse, capsys):
     target = f"--target {warehouse.root} --schema-prefix {warehouse.schema_prefix}"
-    bronze_lineitem_merge(spark, small_source, warehouse)
-    patched = warehouse.version(BRONZE["lineitem"])
+    stream_bronze_ingest(spark, small_source, warehouse)
+    appended = warehouse.version(LINE_CHANGE_LOG).partitions["2025-01-14"]
     run(spark, parse(f"compact {target}"))
-    assert {path.rpartition("/")[2] for path in capsys.readouterr().out.split()} == {*patched.folders, *patched.patches}
-    assert_matches_sql(warehouse.read(BRONZE["lineitem"]), small_source, job_definition("bronze_lineitem_merge"))
+    assert len(appended) == 2 and {path.rpartition("/")[2] for path in capsys.readouterr().out.split()} == set(appended)
+    assert_matches_sql(warehouse.read(LINE_CHANGE_LOG), small_source, job_definition("stream_bronze_ingest"))

@@ -17,11 +17,11 @@ from shipledger.plans.conformed import conform_lineitem
 from shipledger.plans.file_ingest import REJECTED_FILE_LINES, lineitem_file_ingest
 from shipledger.plans.gold import GOLD, supplier_rollup
 from shipledger.plans.history import supplier_history
-from shipledger.plans.incremental import gold_incremental_refresh, silver_incremental_refresh
+from shipledger.plans.incremental import gold_incremental_refresh, quarantine_replay, silver_incremental_refresh
 from shipledger.plans.materialize import ORDER_LINES, materialize_replace
 from shipledger.plans.medallion import DATASETS, RUN, load_layers, medallion_end_to_end, medallion_refresh
 from shipledger.plans.merge import bronze_lineitem_merge
-from shipledger.plans.quarantine import DROPPED_LINES, quarantine_replay
+from shipledger.plans.quarantine import DROPPED_LINES
 from shipledger.plans.silver import SILVER, silver_line_facts
 from shipledger.reports.suppliers import supplier_scorecard
 from shipledger.session import overridden
@@ -121,13 +121,13 @@ def test_a_feed_is_merged_once_until_bronze_is_reloaded(spark, small_source, war
 
 
 @pytest.mark.parametrize("dataset", [SILVER, BRONZE["supplier"], "control.bronze_lineitem_positions"])
-def test_a_delivery_that_failed_is_finished_before_the_next(spark, odd_source, warehouse, dataset):
-    silver_line_facts(spark, odd_source, warehouse)
-    with failing(warehouse, dataset) as unreliable:
+def test_a_delivery_that_failed_is_finished_before_the_next(spark, odd_source, ranged, dataset):
+    silver_line_facts(spark, odd_source, ranged)
+    with failing(ranged, dataset) as unreliable:
         gold_incremental_refresh(spark, odd_source, unreliable, cuts=[FEED_START + timedelta(hours=30)])
-    gold = gold_incremental_refresh(spark, odd_source, warehouse)
+    gold = gold_incremental_refresh(spark, odd_source, ranged)
     assert_matches_sql(gold, odd_source, sql_definition("changed_supplier_rollup"))
-    assert_matches_sql(warehouse.read(SILVER), odd_source, sql_definition("changed_line_facts"))
+    assert_matches_sql(ranged.read(SILVER), odd_source, sql_definition("changed_line_facts"))
 
 
 def test_a_replayed_delivery_writes_nothing(spark, small_source, warehouse):

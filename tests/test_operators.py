@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shipledger.files import Folder
 from shipledger.operators.changes import apply_changes
 from shipledger.operators.components import connected_components
 from shipledger.operators.frames import local_frame
 from shipledger.operators.joins import join_many, lookup, prefiltered, repeated_lookup
 from shipledger.operators.linear import NotConvergedError, conjugate_gradient
 from shipledger.operators.ordered import accumulate, as_of, fill_gaps, running_min, running_sum
+from shipledger.scratch import scratch_root
 from shipledger.session import overridden
 from tests.comparison import assert_same_rows, rows_of
 
@@ -51,6 +53,11 @@ def test_a_lookup_spreads_its_hot_key(shuffling_spark, hot_key):
     assert largest_task_share(shuffling_spark, lambda: lookup(rows, parent, ["key"], "left")) < 0.15
 
 
+def test_input_that_is_partitioned_by_its_hot_key_is_spread_too(shuffling_spark):
+    rows = skewed(shuffling_spark, 77).withColumn("number", F.monotonically_increasing_id()).repartition(16, "key")
+    assert largest_task_share(shuffling_spark, lambda: lookup(rows, parents(shuffling_spark), ["key"], "left")) < 0.15
+
+
 def test_a_repeated_lookup_follows_its_changing_parent(shuffling_spark):
     rows = skewed(shuffling_spark, 7)
     with repeated_lookup(rows, ["key"]) as join:
@@ -140,11 +147,15 @@ def test_conjugate_gradients_solve_a_system_or_say_that_they_did_not(spark):
     others = [(i, j, matrix[i, j]) for i in range(3) for j in range(3) if i != j]
     entries = local_frame(spark, others, "equation int, id int, entry double")
 
+    scratch, on_disk = Folder(spark, scratch_root(spark)), []
+
     def off_diagonal(vector):
+        on_disk.append(len(scratch.names("staged_*")))
         products = vector.join(entries, "id").groupBy("equation").agg(F.sum(F.col("entry") * F.col("value")))
         return products.toDF("id", "product")
 
     solved = conjugate_gradient(system, "id", off_diagonal, tolerance=1e-12).orderBy("id").collect()
     assert [row.solution for row in solved] == pytest.approx(np.linalg.solve(matrix, target))
+    assert len(on_disk) > 2 and max(on_disk) == on_disk[0] + 1
     with pytest.raises(NotConvergedError):
         conjugate_gradient(system, "id", off_diagonal, tolerance=1e-12, max_steps=1)

@@ -45,6 +45,12 @@ def test_gold_reuses_the_shuffle_of_the_orders_join(shuffling_spark, even_source
     assert "HashAggregate" in above_the_joins and "Exchange" not in above_the_joins
 
 
+def test_a_line_filter_reaches_the_scan_below_a_salted_join(shuffling_spark, odd_source, plan_of):
+    with overridden(shuffling_spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(read_facts(shuffling_spark, odd_source, only="ship_date >= DATE '2024-12-01'"))
+    assert "_salt" in plan and re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(l_shipdate,2024-12-01\)", plan)
+
+
 def test_a_relationship_check_runs_no_join(spark, sample_source, plan_of):
     plan = plan_of(fk_lineitem_orders(spark, sample_source))
     assert "Join" not in plan

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 from time import monotonic, sleep
 
 import pytest
 
+from shipledger import Source
 from shipledger.definitions import job_definition
 from shipledger.operators.frames import MissingColumnError
 from shipledger.plans.gold import GOLD
@@ -15,8 +17,8 @@ from shipledger.plans.silver import SILVER, silver_line_facts
 from shipledger.streaming import layers, matching, monitors
 from shipledger.streaming.runner import Batch, ForeignDatasetError, Pace
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.failures import failing
-from tests.tables import change, write_rows
+from tests.failures import confined_to, failing
+from tests.tables import change, small_tables, write_rows, write_tables
 
 
 @pytest.fixture
@@ -48,10 +50,10 @@ def deliver(tmp_path):
         (monitors.stream_late_delivery_alerts, monitors.LATE_DELIVERY_ALERTS),
     ],
 )
-def test_a_stream_resumes_in_the_middle_of_a_batch(spark, odd_source, warehouse, job, dataset):
-    with failing(warehouse, dataset, on_write=2) as unreliable:
+def test_a_stream_resumes_in_the_middle_of_a_batch(spark, odd_source, ranged, job, dataset):
+    with failing(ranged, dataset, on_write=2) as unreliable:
         job(spark, odd_source, unreliable, pace=Pace(batches=2))
-    assert_matches_sql(job(spark, odd_source, warehouse), odd_source, job_definition(job.__name__))
+    assert_matches_sql(job(spark, odd_source, ranged), odd_source, job_definition(job.__name__))
 
 
 @pytest.mark.parametrize("job", [layers.stream_silver_enrich, layers.stream_gold_upsert, monitors.stream_feed_quality])
@@ -71,6 +73,64 @@ def test_later_files_are_picked_up_however_old_they_are(spark, warehouse, delive
     assert sorted(row.change_id for row in log.collect()) == [2, 5]
 
 
+@pytest.mark.parametrize("kind", ["orc", "catalog"])
+def test_rows_appended_to_a_folder_or_table_arrive_on_resume(spark, odd_source, warehouse, tmp_path, kind):
+    source = Source(str(tmp_path) if kind == "orc" else warehouse.catalog_name("feeds"), kind)
+    spark.sql(f"CREATE SCHEMA {warehouse.catalog_name('feeds')}")
+    for half in range(2):
+        rows = spark.read.parquet(f"{odd_source}/lineitem_changes.parquet").where(f"pmod(change_id, 2) = {half}")
+        write = rows.write.mode("append")
+        (write.orc if kind == "orc" else write.saveAsTable)(source.address("lineitem_changes"))
+        log = layers.stream_bronze_ingest(spark, source, warehouse)
+    assert_matches_sql(log, odd_source, job_definition("stream_bronze_ingest"))
+
+
+def test_a_single_file_that_changed_is_refused(spark, warehouse, tmp_path):
+    write_rows(tmp_path / "lineitem_changes.parquet", "lineitem_changes", [change(1, "D", 0)])
+    layers.stream_bronze_ingest(spark, str(tmp_path), warehouse)
+    write_rows(tmp_path / "lineitem_changes.parquet", "lineitem_changes", [change(1, "D", 0), change(2, "D", 0)])
+    with pytest.raises(ValueError, match="has changed"):
+        layers.stream_bronze_ingest(spark, str(tmp_path), warehouse)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        layers.stream_bronze_ingest,
+        layers.stream_orders_merge,
+        layers.stream_silver_enrich,
+        layers.stream_gold_upsert,
+        matching.stream_order_line_match,
+        monitors.stream_feed_quality,
+        monitors.stream_supplier_totals,
+        monitors.stream_late_delivery_alerts,
+    ],
+)
+def test_a_batch_with_a_very_late_row_opens_only_its_own_partitions(spark, ranged, deliver, tmp_path, job):
+    def deliver_orders(first_id: int, *steps: int) -> None:
+        """Each step is one order, ten keys and twenty days after the one before."""
+        lines, line_changes, order_changes = [], [], []
+        for number, step in enumerate(steps, first_id):
+            received = {"l_receiptdate": date(2025, 1, 14) + timedelta(20 * step)}
+            lines.append(tables["raw_lineitem"][0] | {"l_orderkey": 10 * step, "l_linenumber": number} | received)
+            line_changes.append(change(number, "I", 20 * 1_440 * step, **lines[-1]))
+            order_changes.append(change(number, "I", 20 * 1_440 * step, o_orderkey=10 * step))
+        for table, rows in {"raw_lineitem": lines, "lineitem_changes": line_changes, "orders_changes": order_changes}.items():
+            deliver(table, *rows)
+
+    tables = small_tables() | {"raw_orders": [{"o_orderkey": key} for key in range(50)]}
+    deliver_orders(0, 0, 0, 0, 0, 1, 2, 3, 4)
+    source = write_tables(tmp_path / "source", tables)
+    job(spark, source, ranged)
+
+    deliver_orders(100, 4, 0)
+    days = [f"day={date(2025, 1, 14) + timedelta(day - back)}" for day in (0, 80) for back in range(7)]
+    # Range 10 holds the suppliers.
+    with confined_to(ranged, ["key_range=0", "key_range=4", "key_range=10", *days]):
+        result = job(spark, source, ranged)
+    assert_matches_sql(result, source, job_definition(job.__name__))
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse, deliver):
     def wait_for_batch(number: int) -> None:
         deadline = monotonic() + 120

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,12 +8,13 @@ from pyspark.sql import functions as F
 from shipledger import Warehouse
 from shipledger.files import ConcurrentWriteError, Journal
 from shipledger.operators.frames import local_frame
-from shipledger.session import overridden
+from shipledger.sources.versions import by_key_range
 from shipledger.sources.warehouse import DatasetNotFoundError, SchemaChangedError
 from tests.comparison import assert_same_rows, rows_of
 from tests.failures import failing
 
 NAME = "layer.items"
+BY_TENS = by_key_range("id", 10)
 
 
 @pytest.fixture
@@ -51,12 +51,12 @@ def test_only_replace_changes_the_columns(warehouse, items):
     assert description(warehouse) is None
 
 
-@pytest.mark.parametrize("method", ["refresh", "replace", "append", "upsert"])
+@pytest.mark.parametrize("method", ["refresh", "replace", "append", "restate"])
 def test_a_failed_task_leaves_the_previous_rows(warehouse, items, method):
-    warehouse.refresh(NAME, items((1, "a")))
+    warehouse.refresh(NAME, items((1, "a")), layout=BY_TENS)
     broken = warehouse.read(NAME).withColumn("label", F.raise_error("disk full").cast("string"))
     with pytest.raises(Exception, match="disk full"):
-        getattr(warehouse, method)(NAME, broken, *([["id"]] if method == "upsert" else []))
+        getattr(warehouse, method)(NAME, broken, *([BY_TENS, ["0"]] if method == "restate" else []))
     assert_stored(warehouse, (1, "a"))
 
 
@@ -70,80 +70,50 @@ def test_an_unpublished_write_is_never_read(warehouse, items):
     assert len(warehouse.unused_folders(NAME)) == 1
 
 
-def test_upsert_exchanges_all_rows_of_a_key(warehouse, items):
-    warehouse.refresh(NAME, items((1, "a"), (1, "b"), (2, "c"), (2, "c"), (3, "d"), (None, "e")))
-    warehouse.upsert(NAME, items((1, "x"), (3, "gone"), (None, "y")), ["id"], remove_if=F.col("label") == "gone")
-    assert_stored(warehouse, (1, "x"), (2, "c"), (2, "c"), (None, "y"))
-    warehouse.upsert(NAME, items((1, "z"), (1, "z"), (3, "back")), ["id"])
-    assert_stored(warehouse, (1, "z"), (1, "z"), (2, "c"), (2, "c"), (3, "back"), (None, "y"))
+def test_restating_exchanges_whole_partitions_and_leaves_all_other_files(warehouse, items, tmp_path):
+    warehouse.refresh(NAME, items((1, "a"), (1, "a"), (12, "b"), (13, "c"), (25, "d"), (None, "e")), layout=BY_TENS)
+    before = set(tmp_path.rglob("*.parquet"))
+    warehouse.restate(NAME, items((2, "not due"), (14, "x"), (30, "y"), (None, "z")), BY_TENS, {"1", "2", "3", "none"})
+    assert_stored(warehouse, (1, "a"), (1, "a"), (14, "x"), (30, "y"), (None, "z"))
+    written = {path.parent.name for path in before ^ set(tmp_path.rglob("*.parquet"))}
+    assert written == {"key_range=1", "key_range=3", "key_range=none"}
+    assert warehouse.version(NAME).changed_since(warehouse.version(NAME, 1)) == {"1", "2", "3", "none"}
+
+
+def test_restating_needs_the_layout_that_the_dataset_has(warehouse, items):
+    warehouse.refresh(NAME, items((1, "a")), layout=BY_TENS)
+    with pytest.raises(ValueError, match="Load it in full"):
+        warehouse.restate(NAME, items((1, "b")), by_key_range("id", 5), {"0"})
 
 
 def test_writes_of_different_kinds_apply_in_order(warehouse, items):
-    warehouse.upsert(NAME, items((1, "a"), (2, "b")), ["id"])
-    warehouse.upsert(NAME, items((3, "b")), ["label"])
+    warehouse.restate(NAME, items(), BY_TENS, set())
+    assert_stored(warehouse)
+    warehouse.append(NAME, items((1, "a"), (11, "b")))
+    warehouse.restate(NAME, items((12, "c")), BY_TENS, {"1"})
     warehouse.append(NAME, items((1, "b")))
-    assert_stored(warehouse, (1, "a"), (3, "b"), (1, "b"))
-    assert rows_of(warehouse.last_appended(NAME)) == [(1, "b")]
-
-
-def test_a_crowded_dataset_is_compacted(warehouse, items):
-    tight = Warehouse(warehouse.spark, warehouse.root, schema_prefix=warehouse.schema_prefix, max_folders=2)
-    for number in range(4):
-        tight.upsert(NAME, items((number % 3, str(number))), ["id"], marks={"batch": number})
-    version = tight.version(NAME)
-    assert len(version.folders) + len(version.patches) <= 2
-    assert tight.mark(NAME, "batch") == 3
-    assert_stored(tight, (0, "3"), (1, "1"), (2, "2"))
-
-
-@pytest.mark.parametrize("method", ["append", "upsert"])
-def test_small_writes_never_rewrite_a_large_folder(warehouse, items, method):
-    tight = Warehouse(warehouse.spark, warehouse.root, schema_prefix=warehouse.schema_prefix, max_folders=3)
-    loaded = [(number, f"label {number}") for number in range(10, 10_000)]
-    tight.refresh(NAME, items(*loaded))
-    (large,) = tight.version(NAME).folders
-    added = [(1, "a"), (2, "b"), (1, "c"), (3, "d")]
-    for row in added:
-        getattr(tight, method)(NAME, items(row), *([["id"]] if method == "upsert" else []))
-    version = tight.version(NAME)
-    assert large in version.folders and len(version.folders) + len(version.patches) <= 3
-    assert_stored(tight, *loaded, *(added[1:] if method == "upsert" else added))
-
-
-def test_chosen_keys_are_read_with_their_patches(warehouse, items):
-    warehouse.refresh(NAME, items((1, "a"), (2, "b"), (3, "c"), (3, "c"), (4, "d")))
-    warehouse.upsert(NAME, items((1, "x"), (2, None), (5, "y")), ["id"], remove_if=F.col("label").isNull())
-    chosen = items((1, ""), (2, ""), (3, "")).select("id")
-    assert_same_rows(rows_of(warehouse.read_keys(NAME, chosen)), [(1, "x"), (3, "c"), (3, "c")])
-
-
-def test_adaptive_execution_splits_a_hot_key_under_large_patches(spark, warehouse, capsys):
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 10 > 0, 7, id) AS id", "md5(string(id)) AS label")
-    warehouse.refresh(NAME, rows)
-    warehouse.upsert(NAME, rows.where("id % 100 = 0"), ["id"])
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-    }
-    with overridden(spark, as_if_large):
-        current = warehouse.read(NAME)
-        assert len(current.collect()) == 60_000
-        current.explain()
-    assert "Join(skew=true)" in capsys.readouterr().out
-
-
-def test_replacing_partitions_leaves_all_other_files(spark, warehouse, tmp_path):
-    january, february, march = (date(2024, month, 1) for month in (1, 2, 3))
-    rows = local_frame(spark, [(1, january), (2, february), (3, march), (4, None)], "id int, month date")
-    warehouse.refresh(NAME, rows, partition_by="month")
-    before = set(tmp_path.rglob("*.parquet"))
+    assert_stored(warehouse, (1, "a"), (12, "c"), (1, "b"))
+    assert rows_of(warehouse.read(NAME, {"1", "7"})) == [(12, "c")]
+
+
+def test_compacting_rewrites_only_partitions_of_several_folders(warehouse, items):
+    warehouse.refresh(NAME, items((1, "a"), (11, "b")), layout=BY_TENS)
+    warehouse.append(NAME, items((2, "c")), marks={"batch": 3})
+    spread = warehouse.version(NAME)
+    warehouse.compact(NAME)
+    assert warehouse.version(NAME).changed_since(spread) == {"0"} and len(warehouse.version(NAME).folders()) == 2
+    assert warehouse.mark(NAME, "batch") == 3
+    assert_stored(warehouse, (1, "a"), (11, "b"), (2, "c"))
+
 
-    restated = local_frame(spark, [(8, january), (9, february)], "id int, month date")
-    warehouse.replace_partitions(NAME, restated, "month >= DATE '2024-02-01'")
-    assert_stored(warehouse, (1, january), (9, february), (4, None))
-    assert {path.parent.name for path in before ^ set(tmp_path.rglob("*.parquet"))} == {"month=2024-02-01"}
+def test_folders_stay_in_use_until_their_followers_have_moved_on(warehouse, items):
+    warehouse.refresh(NAME, items((1, "a"), (11, "b")), layout=BY_TENS)
+    warehouse.refresh("layer.follower", items(), marks={NAME: 1})
+    warehouse.restate(NAME, items((2, "c")), BY_TENS, {"0"})
+    assert warehouse.unused_folders(NAME) == []
+    warehouse.refresh("layer.follower", items(), marks={NAME: 2})
+    (unused,) = warehouse.unused_folders(NAME)
+    assert unused.endswith(*warehouse.version(NAME, 1).folders({"0"}))
 
 
 def test_another_catalog_can_attach_the_datasets(warehouse, items):
@@ -157,9 +127,9 @@ def test_another_catalog_can_attach_the_datasets(warehouse, items):
 
 def test_the_root_may_hold_spaces_and_quotes(warehouse, items, tmp_path: Path):
     awkward = Warehouse(warehouse.spark, str(tmp_path / "team's data"), schema_prefix=warehouse.schema_prefix)
-    awkward.refresh(NAME, items((1, "a")))
-    awkward.upsert(NAME, items((2, "b")), ["id"])
-    assert_stored(awkward, (1, "a"), (2, "b"))
+    awkward.refresh(NAME, items((1, "a")), layout=BY_TENS)
+    awkward.append(NAME, items((2, "b"), (20, "c")))
+    assert_stored(awkward, (1, "a"), (2, "b"), (20, "c"))
 
 
 def test_the_second_of_two_writers_loses(warehouse):
