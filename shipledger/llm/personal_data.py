@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ _SPAN = "kind: string, start: int, end: int"
 
 # Addresses are found from their @ outwards, and numbers from their first digit. Trying every character of a long
 # run as a start gives the same matches in the square of the time.
-_EMAIL_NAME = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_EMAIL_NAME = string.ascii_letters + string.digits + "._%+-"
 _EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++")
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
@@ -50,6 +51,8 @@ _RESPELLINGS: dict[str, list[Callable[[str], str]]] = {
         for layout in ("({}) {}-{}", "{}-{}-{}", "{} {} {}")
     ],
 }
+# Counts, years, versions, amounts, dates and times. The tagger sees every digit as 0.
+_HARMLESS_NUMBERS = "0 00 000 0000 (0000) 00000 0.0 0.0.0 0.00.0 00.00 0,000.00 0000-00-00 00.00.0000 00:00".split()
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanTagger | None = None) -> DataFrame:
@@ -67,7 +70,9 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger | None = None) -> Dat
 
     def find(batch: pa.RecordBatch) -> Columns:
         texts = batch["text"].to_pylist()
-        spans = map(_combined, _judged_matches(batch["text"], texts), tagger.spans(texts))
+        possible = _may_match(batch["text"]).to_pylist()
+        matches = (dict(_matches(text)) if may_match else {} for text, may_match in zip(texts, possible))
+        spans = map(_combined, matches, tagger.spans(texts))
         return batch["doc_id"], [sorted(found, key=lambda span: (order[span[0]], span[1])) for found in spans]
 
     schema = f"doc_id long, spans array<struct<{_SPAN}, by_pattern: boolean, by_tagger: boolean>>"
@@ -77,25 +82,25 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger | None = None) -> Dat
 def pattern_labels(docs: DataFrame) -> DataFrame:
     """Excerpts of ``text`` with their ``spans``, to train a tagger on.
 
-    There is one around each valid match, as it stands and respelled, and one per document from around a number
-    that matches nothing or else from anywhere.
+    Each valid match gives some: as it stands, respelled, and with a harmless number in its place. One more per
+    document lies around a number that matches nothing.
     """
 
     def label(batch: pa.RecordBatch) -> Columns:
-        texts = batch["text"].to_pylist()
-        excerpts = [one for pair in zip(texts, _judged_matches(batch["text"], texts)) for one in _excerpts(*pair)]
+        texts = batch["text"].filter(_may_match(batch["text"])).to_pylist()
+        excerpts = [excerpt for text in texts for excerpt in _excerpts(text, dict(_matches(text)))]
         return [text for text, _ in excerpts], [spans for _, spans in excerpts]
 
     return map_texts(prepared(docs).select("text"), label, f"text string, spans array<struct<{_SPAN}>>", _CHUNK_BYTES)
 
 
-def _judged_matches(column: pa.Array, texts: list[str]) -> list[dict[Span, bool]]:
-    """Per text, the leftmost non-overlapping matches of each kind, and whether they are valid."""
-    may_match = pc.match_substring_regex(column, "[0-9@]").to_pylist()
-    return [dict(_matches(text)) if possible else {} for text, possible in zip(texts, may_match)]
+def _may_match(texts: pa.Array) -> pa.Array:
+    """Every pattern needs a digit or an @."""
+    return pc.match_substring_regex(texts, "[0-9@]")
 
 
 def _matches(text: str) -> Iterator[tuple[Span, bool]]:
+    """The leftmost non-overlapping matches of each kind, and whether they are valid."""
     free = 0
     for domain in _EMAIL_DOMAIN.finditer(text):
         start = free + len(text[free : domain.start()].rstrip(_EMAIL_NAME))
@@ -145,22 +150,35 @@ def _excerpts(text: str, matches: dict[Span, bool]) -> Iterator[tuple[str, list[
     choice = random.Random(f"{len(text)} {text[-TRAINING_WINDOW:]}")
 
     def around(start: int, end: int, value: str, kind: str | None, nearby: list[Span]) -> tuple[str, list[Span]]:
-        begin = max(0, start - choice.randint(0, max(TRAINING_WINDOW - len(value), 0)))
+        # Some excerpts are short, so that the tagger also sees texts begin and end.
+        size = choice.choice([TRAINING_WINDOW, choice.randrange(TRAINING_WINDOW)])
+        begin = max(0, start - choice.randint(0, max(size - len(value), 0)))
         excerpt = text[begin:start] + value
         spans = [Span(kind, start - begin, len(excerpt))] if kind else []
         for other in nearby:
             if other.end <= start or other.start >= end:
                 shift = -begin if other.end <= start else len(excerpt) - end
                 spans.append(Span(other.kind, other.start + shift, other.end + shift))
-        return excerpt + text[end : end + max(TRAINING_WINDOW - len(excerpt), 0)], spans
+        return excerpt + text[end : end + max(size - len(excerpt), 0)], spans
 
     reach = TRAINING_WINDOW // 4
     for place, (kind, start, end) in enumerate(valid):
-        for value in (text[start:end], *(respell(text[start:end]) for respell in _RESPELLINGS[kind])):
-            yield around(start, end, value, kind, valid[max(place - reach, 0) : place + reach])
-    if text:
-        taken = _covered_by(valid, len(text)) if valid else np.zeros(len(text), bool)
-        numbers = [number.start() for number in _NUMBER.finditer(text) if not taken[number.start()]] if matches else []
-        start = choice.choice(numbers) if numbers else choice.randrange(len(text))
-        if not taken[start]:
-            yield around(start, start, "", None, valid)
+        value, nearby = text[start:end], valid[max(place - reach, 0) : place + reach]
+        yield around(start, end, value, kind, nearby)
+        for respell in _RESPELLINGS[kind]:
+            yield around(start, end, respell(_renamed(value, choice) if kind == "email" else value), kind, nearby)
+        for harmless in choice.sample(_HARMLESS_NUMBERS, 2):
+            yield around(start, end, harmless, None, nearby)
+    taken = _covered_by(list(matches), len(text))
+    if numbers := [number.start() for number in _NUMBER.finditer(text) if not taken[number.start()]]:
+        start = choice.choice(numbers)
+        yield around(start, start, "", None, valid)
+
+
+def _renamed(address: str, choice: random.Random) -> str:
+    """The address with other names in it, so that the tagger learns what one looks like and not whose it is."""
+
+    def other(part: re.Match) -> str:
+        return choice.choice([part[0], "".join(choice.choices(string.ascii_lowercase, k=choice.randint(2, 9)))])
+
+    return re.sub("[A-Za-z0-9]+", other, choice.choice([address, re.sub(r"\.[^@]*@", "@", address)]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -76,14 +76,14 @@ class SpanTagger(NamedTuple):
             found[text].append(Span(self.kinds[kinds[start] - 1], start - base, end + 1 - base))
         return found
 
-    def _scores(self, windows: np.ndarray):
+    def _scores(self, windows: np.ndarray) -> Iterator[np.ndarray]:
         for some in np.array_split(windows, -(-len(windows) // _WINDOWS_AT_ONCE)):
             yield emissions(self.weights, np.ascontiguousarray(some.T, np.intp))
 
     def _reconciled(self, windows: np.ndarray, first_tag: int, last_tag: int) -> np.ndarray:
         """The best tags of consecutive cores, between the two tags on which the neighbouring windows agree."""
         cores = np.concatenate([scores[_MARGIN:-_MARGIN].transpose(2, 0, 1) for scores in self._scores(windows)])
-        scores = cores.reshape(-1, cores.shape[2], 1)
+        scores = cores.reshape(-1, cores.shape[2], 1).astype(float)
         for position, tag in ((0, first_tag), (-1, last_tag)):
             scores[position, np.arange(scores.shape[1]) != tag] = _IMPOSSIBLE
         return viterbi(scores, self.weights.transitions).reshape(len(windows), _CORE)
@@ -96,16 +96,18 @@ def train_tagger(
     max_windows: int = 8000,
     units: int = 12,
     features: int = 8,
-    steps: int = 400,
+    steps: int = 500,
     batch: int = 32,
     rate: float = 0.03,
+    min_evidence: float = 4.0,
     seed: int = 0,
 ) -> SpanTagger:
     """Fit a tagger on rows of ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
     The texts are cut into windows, of which at most ``max_windows`` are used: three quarters with a span and one
     without, each chosen by hash. Null spans, and spans of other ``kinds``, are no labels. Without any labelled span,
-    the tagger finds nothing.
+    the tagger finds nothing. A span is tagged only if it raises the text's log-likelihood by ``min_evidence``, since
+    spans are far rarer in a corpus than in these windows.
     """
     require_columns(labelled, ["text", "spans"], "The labelled texts")
 
@@ -125,7 +127,9 @@ def train_tagger(
         return SpanTagger((), weights)
     sample = pa.concat_tables([positive, negative])
     codes, tags = (bytes_of(sample[name].combine_chunks())[0].reshape(len(sample), -1).T for name in ("codes", "tags"))
-    return SpanTagger(tuple(kinds), fit(weights, codes, tags, steps, batch, rate, random))
+    weights = fit(weights, codes, tags, steps, batch, rate, random)
+    weights.transitions[:, 1::2] -= min_evidence
+    return SpanTagger(tuple(kinds), weights)
 
 
 def _training_windows(text: str, spans: list[dict] | None, kinds: Sequence[str]) -> list[tuple[bytes, bytes, bool]]:
@@ -139,4 +143,6 @@ def _training_windows(text: str, spans: list[dict] | None, kinds: Sequence[str])
             marked[: int(span["start"] >= 0)] -= 1
     stride = TRAINING_WINDOW // 2
     cuts = [slice(start, start + TRAINING_WINDOW) for start in range(0, max(len(text) - stride, bool(text)), stride)]
+    # A short text lies in the middle of its window, with padding on both sides like any text that is tagged.
+    codes, tags = (np.roll(values, max(TRAINING_WINDOW - len(text), 0) // 2) for values in (codes, tags))
     return [(codes[cut].tobytes(), tags[cut].tobytes(), bool(tags[cut].any())) for cut in cuts]

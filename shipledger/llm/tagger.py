@@ -59,10 +59,10 @@ def emissions(weights: Weights, codes: np.ndarray) -> np.ndarray:
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """The best sequence of tags for each window."""
-    best = scores.copy()
+    # Measured against staying outside, the totals stay small however long the window is.
+    best, transitions = scores - scores[:, :1], transitions - transitions[0, 0]
     for position in range(1, len(best)):
         best[position] += (best[position - 1][:, None] + transitions[:, :, None]).max(axis=0)
-        best[position] -= best[position].max(axis=0)
     tags = np.empty(scores.shape[::2], np.uint8)
     tags[-1] = best[-1].argmax(axis=0)
     for position in range(len(best) - 2, -1, -1):
@@ -106,10 +106,10 @@ def loss_and_gradients(
     for step, from_scores in zip(reversed(steps), (weights.output.mT @ by_score)[::-1]):
         enter, keep, show, candidate = _quarters(step.gates)
         by_hidden = by_hidden + from_scores
-        by_cell = by_cell + by_hidden * show * (1 - step.squashed**2)
+        by_cell = by_cell + by_hidden * show * _slope(step.squashed)
         by_sum = np.concatenate([by_cell * candidate, by_cell * step.previous_cell, by_hidden * step.squashed, by_cell * enter], axis=1)
-        by_sum[:, : 3 * units] *= 2 * step.gates[:, : 3 * units] * (1 - step.gates[:, : 3 * units])
-        by_sum[:, 3 * units :] *= 1 - candidate**2
+        by_sum[:, : 3 * units] *= _slope(2 * step.gates[:, : 3 * units] - 1) / 2
+        by_sum[:, 3 * units :] *= _slope(candidate)
         by_gates += by_sum @ step.inputs.mT
         by_inputs = weights.gates.mT @ by_sum
         by_hidden, by_cell = by_inputs[:, :units], by_cell * keep
@@ -130,18 +130,28 @@ def _steps(weights: Weights, codes: np.ndarray, memory: np.ndarray | None = None
         inputs[:, :units] = hidden
         weights.embedding.take(forward, axis=1, out=inputs[0, units:-1], mode="clip")
         weights.embedding.take(backward, axis=1, out=inputs[1, units:-1], mode="clip")
-        gates = weights.gates @ inputs
-        np.tanh(gates, out=gates)
-        # A logistic gate is a shifted tanh, so one call serves all four.
+        gates = _squash(weights.gates @ inputs)
         gates[:, : 3 * units] += 1
         gates[:, : 3 * units] *= 0.5
         enter, keep, show, candidate = _quarters(gates)
         previous, cell = cell, keep * cell + enter * candidate
-        squashed = np.tanh(cell)
+        squashed = _squash(cell)
         hidden = show * squashed
         yield _Step(inputs, gates, previous, cell, squashed, hidden)
 
 
+def _squash(values: np.ndarray) -> np.ndarray:
+    """``x / sqrt(1 + x * x)``, which is shaped like tanh. With tanh itself, NumPy spends most of its time on that."""
+    scale = values * values
+    scale += 1
+    return np.divide(values, np.sqrt(scale, out=scale), out=scale)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    rest = np.maximum(1 - squashed * squashed, 0)
+    return rest * np.sqrt(rest)
+
+
 def _quarters(gates: np.ndarray) -> np.ndarray:
     return gates.reshape(2, 4, -1, gates.shape[2]).swapaxes(0, 1)
 

@@ -52,7 +52,7 @@ def test_sliding_counts_give_the_entropy_of_the_best_window(spark, draw):
 def test_random_strings_are_found_unless_they_are_allowed(spark, draw):
     key = "".join(draw.sample(string.ascii_letters + string.digits, 32))
     texts = [f"ü {key}.", "z" * 900 + key + "z" * 900, "9F3A7C01E5B2D846A0C97E13", f"sha256-{key}", f"{key}EXAMPLE"]
-    texts += ["getQuickBrownFoxJumpsWithLazyDog", "31415926535897932384626433", "abab" * 20]
+    texts += ["getQuickBrownFoxJumpsWithLazyDog", "91827364500918273645564738", "abab" * 20]
 
     def spans(**options) -> list[list[tuple]]:
         found = sorted(find_secrets(documents(spark, texts), patterns=(), **options).collect())
