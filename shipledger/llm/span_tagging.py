@@ -99,7 +99,7 @@ def train_tagger(
     steps: int = 500,
     batch: int = 32,
     rate: float = 0.03,
-    min_evidence: float = 4.0,
+    min_evidence: float = 2.0,
     seed: int = 0,
 ) -> SpanTagger:
     """Fit a tagger on rows of ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``.

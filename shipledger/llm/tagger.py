@@ -47,7 +47,7 @@ def character_codes(text: str) -> np.ndarray:
 
 def initial_weights(tags: int, units: int, features: int, random: np.random.Generator) -> Weights:
     gates = random.normal(0, 0.2, (2, 4 * units, units + features + 1))
-    gates[:, units : 2 * units, -1] += 0.5  # Begin by remembering.
+    gates[:, units : 2 * units, -1] += 1.5  # Begin by remembering.
     parts = random.normal(0, 0.5, (features, _OTHER + 1)), gates, random.normal(0, 0.2, (2, tags, units)), np.zeros((tags, tags))
     return Weights(*(part.astype(_REAL) for part in parts))
 
@@ -63,10 +63,12 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     best, transitions = scores - scores[:, :1], transitions - transitions[0, 0]
     for position in range(1, len(best)):
         best[position] += (best[position - 1][:, None] + transitions[:, :, None]).max(axis=0)
-    tags = np.empty(scores.shape[::2], np.uint8)
-    tags[-1] = best[-1].argmax(axis=0)
-    for position in range(len(best) - 2, -1, -1):
-        tags[position] = (best[position] + transitions.take(tags[position + 1], axis=1)).argmax(axis=0)
+    # Only the windows with a path that beats staying outside have anything to trace back.
+    tags, tagged = np.zeros(scores.shape[::2], np.uint8), np.flatnonzero(best[-1].max(axis=0) > 0)
+    best, onward = best.take(tagged, axis=2), 0
+    for position in reversed(range(len(best))):
+        tags[position, tagged] = chosen = (best[position] + onward).argmax(axis=0)
+        onward = transitions.take(chosen, axis=1)
     return tags
 
 

@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from shipledger.files import TemporaryFolder, unique_name
 from shipledger.llm.arrays import even_cuts, run_starts, runs
@@ -55,6 +56,17 @@ def map_texts(
     return map_partitions(rows, lambda batches: map(transform, chunks(batches, chunk_bytes)), schema)
 
 
+def where_text(rows: DataFrame, text: Column, passes: Callable[[pa.Array], np.ndarray], chunk_bytes: int) -> DataFrame:
+    """The rows whose ``text`` passes a test. No other column leaves the JVM."""
+    _ship_library(rows.sparkSession)
+
+    def test(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts})], chunk_bytes)
+        return pa.array(np.concatenate([passes(part["text"]) for part in parts]))
+
+    return rows.where(F.arrow_udf(test, BooleanType())(text))
+
+
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``chunk_bytes`` in their ``text``.
 

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipledger.llm.arrays import list_array, run_starts
-from shipledger.llm.corpus import keyed, prepared, without
-from shipledger.llm.lexicon import Lexicon, automaton_for, plain_words
+from shipledger.llm.corpus import prepared, whole_text
+from shipledger.llm.lexicon import Hits, Lexicon, automaton_for, plain_words
 from shipledger.llm.logistic import fit_logistic, sigmoid
 from shipledger.llm.minhash import band_keys, signatures
-from shipledger.llm.tasks import Columns, map_partitions, map_texts, step
+from shipledger.llm.tasks import Columns, map_partitions, map_texts, step, where_text
 from shipledger.llm.words import Words
 from shipledger.operators.frames import require_columns
 from shipledger.scratch import release
@@ -39,6 +39,9 @@ class ToxicityModel(NamedTuple):
     lexicon: Lexicon
     coefficients: np.ndarray
 
+    def scores(self, hits: Hits) -> np.ndarray:
+        return sigmoid(self.coefficients[0] + hits.features() @ self.coefficients[1:])
+
 
 def learn_toxicity(
     docs: DataFrame,
@@ -82,30 +85,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A hit has the ``position`` and spelling of a ``word``, its ``term``, the ``edits`` between them, its ``strength``
     and its ``context`` score. Only the text enters a score; null and empty texts score like any text without hits.
     """
-    return _scored(prepared(docs), "doc_id", model)
-
-
-def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below ``threshold``."""
-    rows = keyed(docs)
-    return without(rows, step(_scored(rows, "key", model).where(F.col("score") >= threshold).select("key")))
-
-
-def _scored(rows: DataFrame, identity: str, model: ToxicityModel) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batch: pa.RecordBatch) -> Columns:
-        lexicon, coefficients = shared.value
+        lexicon = shared.value.lexicon
         hits = lexicon.hits(batch["text"])
+        terms = pa.array(lexicon.terms, pa.string()).take(hits.term)
         details = pa.StructArray.from_arrays(
-            [hits.position, hits.word, pa.array(lexicon.terms, pa.string()).take(hits.term), hits.edits, hits.strength, hits.context],
+            [hits.position, hits.word, terms, hits.edits, hits.strength, hits.context],
             ["position", "word", "term", "edits", "strength", "context"],
         )
         by_text = list_array(details, np.searchsorted(hits.text, np.arange(len(batch) + 1)))
-        return batch[identity], sigmoid(coefficients[0] + hits.features() @ coefficients[1:]), by_text
+        return batch["doc_id"], shared.value.scores(hits), by_text
+
+    schema = f"doc_id long, score double, hits array<{_HIT}>"
+    return map_texts(prepared(docs).select("doc_id", "text"), score, schema, _CHUNK_BYTES)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, *, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below ``threshold``, filtered where they are read."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def is_clean(texts: pa.Array) -> np.ndarray:
+        return shared.value.scores(shared.value.lexicon.hits(texts)) < threshold
 
-    schema = f"{identity} long, score double, hits array<{_HIT}>"
-    return map_texts(rows.select(identity, "text"), score, schema, _CHUNK_BYTES)
+    return where_text(docs, whole_text(), is_clean, _CHUNK_BYTES)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
