@@ -73,11 +73,12 @@ def _contamination(rows: DataFrame, benchmark: DataFrame, window: int, shingle:
     scanned = step(_probes(rows, _bitmap(prefixes, bits), widths, window))
     probes = scanned.where(F.col("token").isNotNull()).drop("doc_id")
     start = F.col("position") - F.col("offset")
+    in_context = start - F.col("context_start") + 1
     occurrences = (
         join_many(probes, prefixes, ["token"])
         .where(F.col("n_words") >= F.size("words"))
         .where((start >= 0) & (start + F.size("words") <= F.col("n_words")))
-        .withColumn("found", F.slice(F.split("context", " "), F.greatest(start - F.col("context_start") + 1, F.lit(1)), window))
+        .withColumn("found", F.slice(F.split("context", " "), F.greatest(in_context, F.lit(1)), window))
         .where(_shared_shingles() >= F.col("needed"))
     )
     hits = occurrences.groupBy("key").agg(
@@ -87,7 +88,8 @@ def _contamination(rows: DataFrame, benchmark: DataFrame, window: int, shingle:
     return (
         scanned.where(F.col("token").isNull())
         .join(hits.withColumn("spans", merged(F.col("spans"))), "key", "left")
-        .select("key", "doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")))
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
+        .select("key", "doc_id", "n_words", "spans", "item_ids")
         .withColumns({"n_hit": total_length("spans"), "contaminated": F.size("spans") > 0})
     )
 

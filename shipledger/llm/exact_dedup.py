@@ -69,7 +69,8 @@ def frequent_values(rows: DataFrame, column: str, counters: int) -> DataFrame:
     """
     summaries = _decremented(rows.groupBy(F.spark_partition_id().alias("summary"), column).count(), counters)
     for nodes in _MERGE_LEVELS:
-        added = summaries.groupBy((F.col("summary") % nodes).alias("summary"), column).agg(F.sum("count").alias("count"))
+        node = (F.col("summary") % nodes).alias("summary")
+        added = summaries.groupBy(node, column).agg(F.sum("count").alias("count"))
         summaries = _decremented(added, counters)
     return summaries.drop("summary")
 

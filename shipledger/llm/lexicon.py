@@ -56,7 +56,8 @@ class Hits(NamedTuple):
         np.maximum.at(strongest, self.text, abuse)
         mass = np.bincount(self.text, abuse, count)
         quoted = np.bincount(self.text, np.maximum(self.strength - abuse, 0), count)
-        return np.column_stack([strongest, np.log1p(mass), np.log1p(100 * mass / (self.lengths + 20)), np.log1p(quoted)])
+        density = 100 * mass / (self.lengths + 20)
+        return np.column_stack([strongest, np.log1p(mass), np.log1p(density), np.log1p(quoted)])
 
 
 def allowed_edits(term: str) -> int:
@@ -111,7 +112,8 @@ class Lexicon:
         place, spelling, text, strength = (column[excess > 0] for column in (place, spelling, text, excess**2))
         context = _context_scores(words, vocabulary, numbers, place)
         position = place - words.offsets[text]
-        return Hits(text, position, vocabulary.take(spelling), terms[spelling], edits[spelling], strength, context, words.counts)
+        word = vocabulary.take(spelling)
+        return Hits(text, position, word, terms[spelling], edits[spelling], strength, context, words.counts)
 
 
 def automaton_for(terms: Sequence[str]) -> LexiconAutomaton:
@@ -125,7 +127,8 @@ def _context_scores(words: Words, vocabulary: pa.Array, numbers: np.ndarray, pla
     end = np.minimum(place + CONTEXT_WORDS + 1, words.offsets[text + 1])
 
     def near(cues: Sequence[str]) -> np.ndarray:
-        so_far = offsets_of(pc.is_in(vocabulary, pa.array(cues, vocabulary.type)).to_numpy(zero_copy_only=False)[numbers])
+        is_cue = pc.is_in(vocabulary, pa.array(cues, vocabulary.type)).to_numpy(zero_copy_only=False)
+        so_far = offsets_of(is_cue[numbers])
         return so_far[end] > so_far[first]
 
     raw = words.raw.tobytes()

@@ -127,7 +127,8 @@ def _neighbourhoods(forms: DataFrame, max_bits: int) -> DataFrame:
     links = _near_fingerprints(prints.select("fingerprint"), max_bits)
     linked = linked_components(links)
     alone = linked.select("root").union(prints.where(F.col("count") > 1).select("fingerprint"))
-    groups = step(linked.union(alone.select("root", "root")).groupBy("node").agg(F.min("root")).toDF("fingerprint", "group"))
+    grouped = linked.union(alone.select("root", "root")).groupBy("node").agg(F.min("root"))
+    groups = step(grouped.toDF("fingerprint", "group"))
     members = step(lookup(forms, groups, ["fingerprint"]))
     release(prints, links, groups)
     return members

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from itertools import accumulate
 
 import numpy as np
@@ -53,8 +54,7 @@ class BayesianPruner:
     def __init__(self, length: int, threshold: float, tolerance: float):
         seen = [*range(_VALUES_PER_STEP, length, _VALUES_PER_STEP), length]
         self.least_agreements = {
-            count: next(agreed for agreed, mass in enumerate(posteriors(count, threshold)) if mass >= tolerance or agreed == count)
-            for count in seen
+            count: min(bisect_left(posteriors(count, threshold), tolerance), count) for count in seen
         }
 
     def survivors(self, values: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,4 +70,5 @@ class BayesianPruner:
 def posteriors(compared: int, threshold: float) -> list[float]:
     """For 0 to ``compared`` agreements, the probability that the similarity is at least ``threshold``."""
     trials = compared + 1
-    return list(accumulate(math.comb(trials, k) * threshold**k * (1 - threshold) ** (trials - k) for k in range(trials)))
+    masses = (math.comb(trials, k) * threshold**k * (1 - threshold) ** (trials - k) for k in range(trials))
+    return list(accumulate(masses))

@@ -93,7 +93,8 @@ def _passages(rows: DataFrame, window: int) -> DataFrame:
         sizes = phrases.closes_until[last] - 1 + window - start
         chosen = ranges(first, counts)
         # Compare as far as the windows extend that start in a suffix's first phrase.
-        furthest = np.minimum(np.searchsorted(phrases.end, phrases.next_start[chosen] - 1 + window), np.repeat(last, counts))
+        furthest = np.searchsorted(phrases.end, phrases.next_start[chosen] - 1 + window)
+        furthest = np.minimum(furthest, np.repeat(last, counts))
         return (
             batch["key"].take(text),
             start - phrases.text_starts[text],
@@ -105,7 +106,8 @@ def _passages(rows: DataFrame, window: int) -> DataFrame:
     def with_text(found: DataFrame) -> DataFrame:
         numbers = map_groups(found, ["key"], by_document, "key long, numbers array<int>")
         schema = "key long, offset long, text binary, symbols array<long>, reaches array<int>"
-        return map_texts(rows.join(step(numbers), "key"), cut_out, schema).withColumn("string", F.monotonically_increasing_id())
+        passages = map_texts(rows.join(step(numbers), "key"), cut_out, schema)
+        return passages.withColumn("string", F.monotonically_increasing_id())
 
     return repeated(map_texts(rows, list_phrases, "symbol long, key long, number int"), "symbol", with_text)
 

@@ -98,7 +98,7 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
     def recounted(state: Column, code: Column, change: int) -> Column:
         before = state["counts"][code]
-        counts = F.transform(state["counts"], lambda count, index: F.when(index == code, count + change).otherwise(count))
+        counts = F.transform(state["counts"], lambda count, index: count + F.when(index == code, change).otherwise(0))
         return _state(counts, state["total"] + weight(before + change) - weight(before), state["lowest"])
 
     def scan(codes: Column) -> Column:

@@ -66,7 +66,7 @@ def repeated(rows: DataFrame, value: str, finish: Finish) -> DataFrame:
 
 
 def named(rows: DataFrame, order: Sequence[str], finish: Finish) -> DataFrame:
-    """Replace the integer columns ``order`` by one ``name`` that sorts like them, nulls first, and is equal if they are."""
+    """Replace the integer columns ``order`` by one ``name`` that compares just as they do, with nulls first."""
     others = rows.drop(*order)
     kept = others.columns
 
@@ -92,7 +92,9 @@ def named(rows: DataFrame, order: Sequence[str], finish: Finish) -> DataFrame:
     return _finished(scanned, renamed.select(*kept, F.coalesce("earliest", "name").alias("name")), finish)
 
 
-def counted(rows: DataFrame, order: Sequence[str], ties: Sequence[str], counts: Sequence[Sequence[int]], finish: Finish) -> DataFrame:
+def counted(
+    rows: DataFrame, order: Sequence[str], ties: Sequence[str], counts: Sequence[Sequence[int]], finish: Finish
+) -> DataFrame:
     """The ``ties`` of each row, and a ``count`` of rows before it in ``order``.
 
     Rows have a ``kind`` from 0 on, and a row of kind k counts those of the kinds ``counts[k]``, beginning at its

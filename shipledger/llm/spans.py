@@ -58,7 +58,8 @@ def total_length(spans: Column | str) -> Column:
 
 def listed(spans: Column | str) -> Column:
     """Spans that have a ``kind``, as ``kind:start:end`` joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _running_totals(numbers: Column) -> Column:
@@ -68,4 +69,7 @@ def _running_totals(numbers: Column) -> Column:
         distance = F.pow(F.lit(2), power).cast("int")
         return F.transform(totals, lambda total, index: total + F.coalesce(F.get(totals, index - distance), F.lit(0)))
 
-    return let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, add_earlier))
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, add_earlier)
+
+    return let(numbers, scan)

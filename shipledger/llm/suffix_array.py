@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,8 @@ def common_prefixes(strings: DataFrame, depth: int) -> DataFrame:
         "rank", *_SUFFIX, F.slice("symbols", position + 1, F.col("reaches")[position]).alias("prefix")
     )
     schema = "string long, position int, behind int, ahead int"
-    shared = compare_neighbours(suffixes, ["rank", *_SUFFIX], [], _compare, schema, lambda rows: _by_string(rows, np.maximum))
+    gather = partial(_by_string, combine=np.maximum)
+    shared = compare_neighbours(suffixes, ["rank", *_SUFFIX], [], _compare, schema, gather)
     release(ranked)
     return shared
 
@@ -66,7 +68,8 @@ def _ranked(strings: DataFrame, depth: int, finish: Finish) -> DataFrame:
     position = F.col("position")
     triples = _suffixes(strings).select(*_SUFFIX, *(_symbol(ahead).alias(name) for ahead, name in enumerate(_TRIPLE)))
     if depth <= 3:
-        return counted(triples.withColumns({"kind": F.lit(0), "head_start": F.lit(0)}), _TRIPLE, _SUFFIX, [(0,)], finish)
+        all_alike = triples.withColumns({"kind": F.lit(0), "head_start": F.lit(0)})
+        return counted(all_alike, _TRIPLE, _SUFFIX, [(0,)], finish)
 
     def as_reduced(names: DataFrame) -> DataFrame:
         places = names.select(2 * F.col("string") + position % 3 - 1, F.expr("position DIV 3"), "name")

@@ -48,7 +48,8 @@ def character_codes(text: str) -> np.ndarray:
 def initial_weights(tags: int, units: int, features: int, random: np.random.Generator) -> Weights:
     gates = random.normal(0, 0.2, (2, 4 * units, units + features + 1))
     gates[:, units : 2 * units, -1] += 1.5  # Begin by remembering.
-    parts = random.normal(0, 0.5, (features, _OTHER + 1)), gates, random.normal(0, 0.2, (2, tags, units)), np.zeros((tags, tags))
+    embedding, output = random.normal(0, 0.5, (features, _OTHER + 1)), random.normal(0, 0.2, (2, tags, units))
+    parts = embedding, gates, output, np.zeros((tags, tags))
     return Weights(*(part.astype(_REAL) for part in parts))
 
 
@@ -73,7 +74,13 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    weights: Weights, codes: np.ndarray, tags: np.ndarray, steps: int, batch: int, rate: float, random: np.random.Generator
+    weights: Weights,
+    codes: np.ndarray,
+    tags: np.ndarray,
+    steps: int,
+    batch: int,
+    rate: float,
+    random: np.random.Generator,
 ) -> Weights:
     """Maximise the likelihood of the tags with Adam, at a rate that falls towards 0."""
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
@@ -109,7 +116,8 @@ def loss_and_gradients(
         enter, keep, show, candidate = _quarters(step.gates)
         by_hidden = by_hidden + from_scores
         by_cell = by_cell + by_hidden * show * _slope(step.squashed)
-        by_sum = np.concatenate([by_cell * candidate, by_cell * step.previous_cell, by_hidden * step.squashed, by_cell * enter], axis=1)
+        by_gate = by_cell * candidate, by_cell * step.previous_cell, by_hidden * step.squashed, by_cell * enter
+        by_sum = np.concatenate(by_gate, axis=1)
         by_sum[:, : 3 * units] *= _slope(2 * step.gates[:, : 3 * units] - 1) / 2
         by_sum[:, 3 * units :] *= _slope(candidate)
         by_gates += by_sum @ step.inputs.mT

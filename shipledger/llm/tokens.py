@@ -57,7 +57,8 @@ class Encoder:
                 self._known.popitem()
         found = list(map(self._known.get, units))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        fresh = self._tokenizer.encode_batch_fast([units[place].decode() for place in missing], add_special_tokens=False)
+        unknown = [units[place].decode() for place in missing]
+        fresh = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
         for place, encoding in zip(missing, fresh):
             found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
             if len(units[place]) <= _MAX_CACHED_BYTES:

@@ -154,7 +154,8 @@ def _lexicon(counts: DataFrame, seed_terms: Sequence[str], min_precision: float)
     significant = surprise(toxic, base_rate) + surprise(clean, 1 - base_rate) >= math.log(size + 1)
     precise = toxic >= max(min_precision, base_rate) * (toxic + clean)
     learned = counts.where(significant & precise).collect()
-    terms = list(dict.fromkeys([*seed_terms, *(row.word for row in sorted(learned, key=lambda row: (-row.toxic, row.word)))]))
+    learned.sort(key=lambda row: (-row.toxic, row.word))
+    terms = list(dict.fromkeys([*seed_terms, *(row.word for row in learned)]))
 
     def near_a_term(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         automaton = automaton_for(terms)

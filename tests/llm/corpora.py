@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shipledger.operators.frames import local_frame
 from tests.tables import read_rows
 
-ODD_TEXTS = [None, "", " \t\n", "?!", "x", "\0", "é́ \U0001f69a ü\r\n\n", "a" * 700, "ab " * 300]
+ODD_TEXTS = [None, "", " \t\n", "?!", "x", "\0", "é\u0301 \U0001f69a\xa0ü\r\n\n", "a" * 700, "ab " * 300]
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zu är ño".split()
 

@@ -10,25 +10,30 @@ from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 
 
 def test_the_sample_matches_its_definition(spark, larger_source):
-    assert_matches_sql(contamination_report(spark, larger_source), larger_source, sql_definition("contamination_report"))
+    report = contamination_report(spark, larger_source)
+    assert_matches_sql(report, larger_source, sql_definition("contamination_report"))
 
 
 def test_odd_items_match_the_definition_even_with_a_full_bitmap(split_spark, draw, tmp_path, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_BITMAP_BITS", 64)
     item = prose(draw, 30)
     words = item.split()
-    items = [item, item, " ".join(words[5:20]), "Ünïque", "two words", "just four short words", "ab " * 12, None, "", "?"]
-    texts = [*ODD_TEXTS, item.title(), edited(draw, item, 1), " ".join(words[:9]), "-".join(words[-10:]), "two", "words"]
+    items = [item, item, " ".join(words[5:20]), "Ünïque", "two words", "just four short words"]
+    items += ["ab " * 12, None, "", "?"]
+    texts = [*ODD_TEXTS, "two", "words"]
+    texts += [item.title(), edited(draw, item, 1), " ".join(words[:9]), "-".join(words[-10:])]
     texts += [" ".join(reversed(words)), "Ünïque ünïque TWO words just four short", f"{prose(draw, 5_000)} {item}"]
     documents(split_spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     benchmark = local_frame(split_spark, enumerate(items, 9), "item_id long, text string")
     benchmark.union(benchmark.limit(2)).write.parquet(str(tmp_path / "benchmark.parquet"))
-    assert_matches_sql(contamination_report(split_spark, str(tmp_path)), str(tmp_path), sql_definition("contamination_report"))
+    report = contamination_report(split_spark, str(tmp_path))
+    assert_matches_sql(report, str(tmp_path), sql_definition("contamination_report"))
 
 
 def test_partial_containment_finds_a_window_whichever_words_are_exchanged(spark):
     words = [f"w{number}" for number in range(10)]
-    texts = [" ".join(["x" if 0 <= place - start < gap else word for place, word in enumerate(words)]) for gap in (2, 3) for start in range(8)]
+    texts = [" ".join([*words[:start], *"x" * gap, *words[start + gap :]]) for gap in (2, 3) for start in range(8)]
     benchmark = local_frame(spark, [("q1", " ".join(words)), (None, "lonely")], "item_id string, text string")
     found = find_contamination(documents(spark, [*texts, "so lonely"]), benchmark, shingle=1, containment=0.8)
-    assert rows_of(found.orderBy("doc_id").select("n_hit", "item_ids")) == [(10, ["q1"])] * 8 + [(0, [])] * 8 + [(1, [])]
+    expected = [(10, ["q1"])] * 8 + [(0, [])] * 8 + [(1, [])]
+    assert rows_of(found.orderBy("doc_id").select("n_hit", "item_ids")) == expected

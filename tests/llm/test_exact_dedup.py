@@ -13,14 +13,15 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
 def test_the_sample_matches_its_definition(spark, sample_source):
-    assert_matches_sql(exact_duplicate_groups(spark, sample_source), sample_source, sql_definition("exact_duplicate_groups"))
+    groups = exact_duplicate_groups(spark, sample_source)
+    assert_matches_sql(groups, sample_source, sql_definition("exact_duplicate_groups"))
 
 
 @pytest.mark.parametrize("counters", [3, 1_000])
 def test_heavy_and_light_groups_pick_the_same_winners(split_spark, draw, tmp_path, counters):
     long_text = prose(draw, 50_000)
-    texts = [*ODD_TEXTS, "a b", "a\x0bb", "ab", "AB", "\U0001f69a ", " \U0001f69a", long_text, long_text + "\n"]
-    texts += [draw.choice(["hot text", "hot  text", "hot\ttext\n"]) for _ in range(60)] + [prose(draw, 1) for _ in range(80)]
+    texts = [*ODD_TEXTS, "a\xa0b", "a\x0bb", "ab", "AB", "\U0001f69a ", " \U0001f69a", long_text, long_text + "\n"]
+    texts += draw.choices(["hot text", "hot  text", "hot\ttext\n"], k=60) + [prose(draw, 1) for _ in range(80)]
     docs = documents(split_spark, draw.sample(texts, len(texts)))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     marked = exact_duplicates(docs, counters=counters)

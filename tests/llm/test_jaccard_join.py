@@ -35,7 +35,8 @@ def test_classes_and_links_equal_brute_force_across_tiles(split_spark, draw):
 
 
 def test_the_sample_equals_brute_force(spark, sample_source):
-    assert_same_rows(rows_of(near_duplicate_classes(spark, sample_source)), jaccard_classes(stored_texts(sample_source)))
+    found = near_duplicate_classes(spark, sample_source)
+    assert_same_rows(rows_of(found), jaccard_classes(stored_texts(sample_source)))
 
 
 def test_every_pair_of_a_group_meets_in_one_small_tile(split_spark):
@@ -45,7 +46,8 @@ def test_every_pair_of_a_group_meets_in_one_small_tile(split_spark):
     members = split_spark.range(126).withColumn("group", F.expr("if(id < 120, -1, id DIV 3)"))
     tiles = tiled(members, "id", F.lit(1), capacity=12)
     met = Counter(tuple(sorted(pair)) for pair in rows_of(map_tiles(tiles, list_pairs, "one long, other long")))
-    assert met == Counter(pair for group in (range(120), range(120, 123), range(123, 126)) for pair in combinations(group, 2))
+    groups = range(120), range(120, 123), range(123, 126)
+    assert met == Counter(pair for group in groups for pair in combinations(group, 2))
     assert tiles.groupBy("group", "tile").count().agg(F.max("count")).first()[0] < 45
 
 

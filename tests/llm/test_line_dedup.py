@@ -49,7 +49,8 @@ def test_the_first_line_of_each_connected_group_stays(split_spark, draw):
     for _ in range(12):
         chain.append(edited(draw, chain[-1], 1))
     # Swapped halves have almost the same fingerprint, but are many edits apart.
-    lines = [*chain, *[hot] * 40, hot.upper() + "!", f"{one} {other}", f"{other} {one}", "", "---", "---", "a", "b", "A."]
+    lines = [f"{one} {other}", f"{other} {one}"]
+    lines += [*chain, *[hot] * 40, hot.upper() + "!", "", "---", "---", "a", "b", "A."]
     lines += [*(edited(draw, hot, 1) for _ in range(40)), *(prose(draw, 20) for _ in range(30))]
     draw.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4))]
@@ -72,7 +73,8 @@ def test_fingerprints_of_long_lines_count_every_bit(draw):
     forms = [prose(draw, words) for words in (1, 3_000, 40, 700)]
     prints = simhashes(*bytes_of(pa.array([f"{form} " for form in forms]))).view(np.uint64)
     for one, other in combinations(range(len(forms)), 2):
-        assert np.bitwise_count(prints[one] ^ prints[other]) == (plain_simhash(forms[one]) != plain_simhash(forms[other])).sum()
+        differing = plain_simhash(forms[one]) != plain_simhash(forms[other])
+        assert np.bitwise_count(prints[one] ^ prints[other]) == differing.sum()
 
 
 def test_edit_distance_equals_the_full_table(draw):

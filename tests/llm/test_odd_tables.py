@@ -42,7 +42,11 @@ CASES = {
         "score < 0.1",
         each(*[True] * 6),
     ),
-    "jaccard join": (lambda docs, _: jaccard_join(docs), "concat_ws(' ', class_id, n_links)", each("7 2", "7 2", "7 0", "7 2", "0", "8 0")),
+    "jaccard join": (
+        lambda docs, _: jaccard_join(docs),
+        "concat_ws(' ', class_id, n_links)",
+        each("7 2", "7 2", "7 0", "7 2", "0", "8 0"),
+    ),
     "personal data": (lambda docs, _: find_personal_data(docs), "size(spans)", each(*[0] * 6)),
     "secrets": (lambda docs, _: find_secrets(docs), "size(spans)", each(*[0] * 6)),
     "contamination": (
@@ -50,7 +54,11 @@ CASES = {
         "n_hit",
         each(60, 60, 0, 60, 0, 0),
     ),
-    "exact dedup": (lambda docs, _: exact_duplicates(docs), "concat(keep_id, ' ', group_size)", each("7 3", "7 3", "7 1", "7 3", "8 2", "8 2")),
+    "exact dedup": (
+        lambda docs, _: exact_duplicates(docs),
+        "concat(keep_id, ' ', group_size)",
+        each("7 3", "7 3", "7 1", "7 3", "8 2", "8 2"),
+    ),
     "line dedup": (lambda docs, _: deduplicate_lines(docs), "text", each(ONE, "", OTHER, "", "", "")),
     "url filter": (
         lambda docs, _: filter_urls(docs.withColumnsRenamed({"doc_id": "page_id", "text": "url"}), []),
@@ -62,7 +70,11 @@ CASES = {
     "exact dedup stage": (stage("exact_dedup"), "text", [(7, ONE), (7, OTHER), (8, "")]),
     "jaccard join stage": (stage("jaccard_join"), "text", [(7, ONE), (7, OTHER), (None, None), (8, "")]),
     "decontamination stage": (stage("decontamination"), "text", ROWS),
-    "packing": (lambda docs, source: stage("packing")(docs, source).where("start = 0"), "doc_tokens > 1", each(*[True] * 4, False, False)),
+    "packing": (
+        lambda docs, source: stage("packing")(docs, source).where("start = 0"),
+        "doc_tokens > 1",
+        each(*[True] * 4, False, False),
+    ),
 }
 
 

@@ -29,7 +29,7 @@ def test_lengths_are_split_by_their_binary_digits():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_units_give_the_ids_of_whole_texts(draw, name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    parts = [" ", " ", "\n", "\t", " ", " ", "\x85", "\x1c", "a", "the", "é", "я", "字", "'s", "'", "7", "!", "<|endoftext|>"]
+    parts = [*"  \n\t\xa0\u2003\x85\x1c", *"aéя字'7!", "the", "'s", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(2_000)]
     ids, offsets = Encoder(tokenizer.to_str()).encode(pa.array(texts))
     expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -49,7 +49,8 @@ def test_pieces_restore_every_document_and_fill_their_batches(split_spark, draw,
     assert sorted(piece.sequence_id for piece in pieces) == list(range(len(pieces)))
     batches = Counter((piece.length, piece.batch) for piece in pieces)
     assert {length for length, _ in batches} == {1, 2, 4, 8, 16, 32, 64}
-    assert all(count * length == 128 or (length, batch + 1) not in batches for (length, batch), count in batches.items())
+    for (length, batch), count in batches.items():
+        assert count * length == 128 or (length, batch + 1) not in batches
 
 
 def test_the_report_has_the_checksum_of_each_piece(spark, sample_source, ids_of):

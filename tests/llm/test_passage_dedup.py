@@ -30,11 +30,13 @@ def test_suffixes_are_ranked_like_a_plain_sort(split_spark, draw):
 @pytest.mark.parametrize("size", [12, 200])
 def test_removal_is_exact_to_the_byte(split_spark, draw, size):
     passage, long_text = "".join(draw.choices("abcdefgh ", k=900)), prose(draw, 4_000)
-    texts = [*ODD_TEXTS, long_text, edited(draw, long_text, 90), prose(draw, 70) * 2, "é" + "ü" * size, "ä" + "ü" * size]
+    texts = [*ODD_TEXTS, long_text, edited(draw, long_text, 90), prose(draw, 70) * 2]
+    texts += ["é" + "ü" * size, "ä" + "ü" * size]
     # Overlapping parts of one passage, from just too short to long, so that each edge has another best partner.
     for _ in range(40):
         start = draw.randrange(600)
-        texts.append(prose(draw, draw.randrange(9)) + passage[start : start + size + draw.randint(-2, 40)] + prose(draw, 3))
+        part = passage[start : start + size + draw.randint(-2, 40)]
+        texts.append(prose(draw, draw.randrange(9)) + part + prose(draw, 3))
     for length in (size - 1, size, size + 1):
         twice = "".join(draw.choices("0123456789", k=length))
         texts += [f"<{twice}>", twice]
@@ -43,7 +45,8 @@ def test_removal_is_exact_to_the_byte(split_spark, draw, size):
     texts += [f"{prose(draw, 3)}{unit * size}" for unit in ("z", "xy", "w v", "z", "xy") * 3]
 
     found = sorted(rows_of(remove_repeated_passages(documents(split_spark, texts), min_bytes=size)))
-    assert [([tuple(span.values()) for span in spans], kept) for _, _, spans, kept in found] == without_repeats(texts, size)
+    results = [([tuple(span.values()) for span in spans], kept) for _, _, spans, kept in found]
+    assert results == without_repeats(texts, size)
 
 
 def test_the_report_equals_brute_force_on_the_sample(spark, sample_source):

@@ -34,7 +34,8 @@ def plain_spans(text: str) -> list[tuple]:
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and not luhn(digits(value))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
     }
-    return [(kind, *match.span()) for kind, (pattern, passes) in rules.items() for match in re.finditer(pattern, text) if passes(match[0])]
+    found = ((kind, match) for kind, (pattern, _) in rules.items() for match in re.finditer(pattern, text))
+    return [(kind, *match.span()) for kind, match in found if rules[kind][1](match[0])]
 
 
 def made_up(draw: random.Random, kind: str) -> str:
@@ -99,17 +100,22 @@ def test_unseen_spans_are_tagged_wherever_the_windows_cut_them(tagger, draw):
 
 def test_the_tagger_adds_spellings_that_no_pattern_knows(spark, tagger, draw):
     values = {"email": "rosu.41[at]mail2.example.com", "ip": "192[.]0[.]2[.]77", "phone": "(202) 555-0143"}
-    texts = [f"{prose(draw, 20_000 if kind == 'ip' else 20)} {value} {prose(draw, 20)}" for kind, value in values.items()]
+    texts = [f"{prose(draw, size)} {value} {prose(draw, 20)}" for size, value in zip([20, 20_000, 20], values.values())]
     found = sorted(find_personal_data(documents(spark, texts), tagger).collect())
-    spans = [(span.kind, text[span.start : span.end], span.by_pattern) for text, row in zip(texts, found) for span in row.spans]
+    spans = [
+        (kind, text[start:end], by_pattern)
+        for text, row in zip(texts, found)
+        for kind, start, end, by_pattern, _ in row.spans
+    ]
     assert spans == [(kind, value, False) for kind, value in values.items()]
 
 
 def test_pattern_spans_equal_plain_regular_expressions(spark, tagger, draw):
-    parts = ["@", "@", ".", ".", "a", "_", "-", "+", " ", "é", "1", "25", "256", "007.", "(", "1.2.3", *(made_up(draw, kind) for kind in KINDS)]
+    parts = [*"@@..a_-+ é1", "25", "256", "007.", "(", "1.2.3", *(made_up(draw, kind) for kind in KINDS)]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "@a.b@c.d", *("".join(draw.choices(parts, k=30)) for _ in range(1_500))]
     found = sorted(find_personal_data(documents(spark, texts), tagger).collect())
-    assert [[span[:3] for span in row.spans if span.by_pattern] for row in found] == [plain_spans(text or "") for text in texts]
+    matched = [[span[:3] for span in row.spans if span.by_pattern] for row in found]
+    assert matched == [plain_spans(text or "") for text in texts]
 
 
 def test_endless_runs_take_linear_time(spark, tagger):

@@ -31,7 +31,8 @@ def plain_report(doc_id: int, text: str) -> tuple:
 
 
 def test_patterns_are_located_in_code_points(spark, draw, tmp_path):
-    parts = ["token", "API_KEY", "paſſword", "toKen", "=", ": ", '"', " ", "\n", "\U0001f69a", "AKIA", "QRST12", "0a1b" * 4, "x"]
+    parts = ["token", "API_KEY", "pa\u017f\u017fword", "to\u212aen", "=", ": ", '"', " ", "\n", "\U0001f69a"]
+    parts += ["AKIA", "QRST12", "0a1b" * 4, "x"]
     texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=60)) for _ in range(200)), "é secret=abcdefgh " * 5_000]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     expected = [plain_report(doc_id, text or "") for doc_id, text in enumerate(texts)]
@@ -58,7 +59,8 @@ def test_random_strings_are_found_unless_they_are_allowed(spark, draw):
         found = sorted(find_secrets(documents(spark, texts), patterns=(), **options).collect())
         return [[span[:3] for span in row.spans] for row in found]
 
-    expected = [[("entropy_base64", 2, 34)], [("entropy_base64", 0, 1832)], [("entropy_hex", 0, 24), ("entropy_upper", 0, 24)]]
+    expected = [[("entropy_base64", 2, 34)], [("entropy_base64", 0, 1832)]]
+    expected.append([("entropy_hex", 0, 24), ("entropy_upper", 0, 24)])
     assert spans() == [*expected, [], [], [], [], []]
     assert list(map(bool, spans(allow_list=()))) == [True] * 7 + [False]
 

@@ -33,13 +33,15 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None),
     }
     found = sorted(rows_of(filter_urls(pages(spark, expected), URL_RULES)))
-    assert [row[1 : len(wanted) + 1] for row, wanted in zip(found, expected.values(), strict=True)] == list(expected.values())
+    for row, wanted in zip(found, expected.values(), strict=True):
+        assert row[1 : len(wanted) + 1] == wanted
     assert {row[4] for row in found} == {ALLOW, BLOCK}
 
 
 def test_ratios_equal_two_plain_markov_models(split_spark, draw):
-    urls = {"".join(draw.choices("ab/\U0001f69a", k=draw.randrange(12))): draw.choice([ALLOW, BLOCK, None]) for _ in range(80)}
-    steps = {url: [(f"\x02\x02{url}"[place : place + 2], character) for place, character in enumerate(f"{url}\x03")] for url in urls}
+    spellings = ["".join(draw.choices("ab/\U0001f69a", k=draw.randrange(12))) for _ in range(80)]
+    urls = {url: draw.choice([ALLOW, BLOCK, None]) for url in spellings}
+    steps = {url: re.findall("(?=(..)(.))", f"\x02\x02{url}\x03") for url in urls}
     seen = defaultdict(Counter)
     for url, verdict in urls.items():
         for context, character in steps[url]:
@@ -50,7 +52,8 @@ def test_ratios_equal_two_plain_markov_models(split_spark, draw):
         probability = 1 / 256
         for cut in (2, 1, 0):
             if (following := seen[verdict, context[cut:]]).total() >= 3:
-                probability = (following[character] + len(following) * probability) / (following.total() + len(following))
+                kinds = len(following)
+                probability = (following[character] + kinds * probability) / (following.total() + kinds)
         return math.log2(probability)
 
     found = likelihood_ratios(local_frame(split_spark, urls.items(), "url string, verdict string"), 2, 3)
@@ -59,13 +62,15 @@ def test_ratios_equal_two_plain_markov_models(split_spark, draw):
 
 
 def test_unruled_urls_are_judged_like_the_ruled_ones_they_resemble(spark, draw):
-    vocabulary = {ALLOW: ["library", "science", "history", "archive"], BLOCK: ["jackpot", "w1nbig", "freexx", "bonus777"]}
+    vocabulary = {ALLOW: "library science history archive".split(), BLOCK: "jackpot w1nbig freexx bonus777".split()}
 
     def url(verdict: str, domain: str) -> str:
-        return "https://{}-{}.{domain}/{}/{number}".format(*draw.choices(vocabulary[verdict], k=3), domain=domain, number=draw.randrange(999))
+        one, other, page = draw.choices(vocabulary[verdict], k=3)
+        return f"https://{one}-{other}.{domain}/{page}/{draw.randrange(999)}"
 
     verdicts = [ALLOW, BLOCK] * 50
-    urls = [url(verdict, "other.test") for verdict in verdicts] + [url(verdict, f"{verdict}.test") for verdict in verdicts * 3]
+    urls = [url(verdict, "other.test") for verdict in verdicts]
+    urls += [url(verdict, f"{verdict}.test") for verdict in verdicts * 3]
     rules = [Rule(verdict, f"{verdict}.test", "/") for verdict in vocabulary]
     found = filter_urls(pages(spark, urls), rules).where("rule IS NULL").orderBy("page_id").collect()
     assert [row.verdict for row in found] == verdicts
