@@ -53,7 +53,8 @@ def revenue_forecast(facts: DataFrame, first_month: date, horizon: int) -> DataF
         .agg(F.count("*").alias("facts"), or_zero(F.sum("net_revenue")).alias("revenue"))
     )
     past = monthly.where(F.col("month") < start)
-    history, totals = staged_with_totals(past.groupBy("month").agg(F.sum("facts").alias("volume")), all=or_zero(F.sum("volume")))
+    volumes = past.groupBy("month").agg(F.sum("facts").alias("volume"))
+    history, totals = staged_with_totals(volumes, all=or_zero(F.sum("volume")))
 
     active = lookup(past, history, ["month"]).select("nation_key", ratio("revenue", "volume").alias("yield"), "volume")
     # All months in which a nation shipped nothing make one row with a yield of 0.

@@ -56,7 +56,8 @@ def partner_counts(members: DataFrame, narrow: int = _NARROW_ORDER) -> DataFrame
     rows and the ways in which they overlap, never the square of their width.
     """
     is_wide = F.col("width") > narrow
-    circles = staged(members.groupBy("supplier_key").agg(set_digest(F.when(is_wide, F.col("order_key"))).alias("circle")))
+    wide_orders = set_digest(F.when(is_wide, F.col("order_key")))
+    circles = staged(members.groupBy("supplier_key").agg(wide_orders.alias("circle")))
     placed = staged(lookup(members, circles, ["supplier_key"]))
 
     present = key_counts(placed.where(is_wide), ["order_key", "circle"], "size")
@@ -66,7 +67,8 @@ def partner_counts(members: DataFrame, narrow: int = _NARROW_ORDER) -> DataFrame
 
     # A narrow order hands its suppliers a bitmap of its members, less those that they have met in a wide one.
     in_narrow = placed.where(~is_wide).drop("width")
-    words = in_narrow.groupBy("order_key", F.col("circle").alias("their_circle"), bitmap_word("supplier_key").alias("word"))
+    word = bitmap_word("supplier_key").alias("word")
+    words = in_narrow.groupBy("order_key", F.col("circle").alias("their_circle"), word)
     handed = in_narrow.join(words.agg(F.bit_or(bitmap_bit("supplier_key")).alias("bits")), "order_key")
     distinct = handed.groupBy("supplier_key", "circle", "their_circle", "word").agg(F.bit_or("bits").alias("bits"))
     via_narrow = (
@@ -75,7 +77,8 @@ def partner_counts(members: DataFrame, narrow: int = _NARROW_ORDER) -> DataFrame
         .agg(F.sum(F.bit_count("bits")).alias("met"))
     )
     # Each supplier has met itself exactly once: in its wide orders if it has any, and else in the narrow ones.
-    counts = staged(stack([via_wide, via_narrow]).groupBy("supplier_key").agg((F.sum("met") - 1).alias("partner_count")))
+    partners = (F.sum("met") - 1).alias("partner_count")
+    counts = staged(stack([via_wide, via_narrow]).groupBy("supplier_key").agg(partners))
     release(circles, placed, overlaps)
     return counts
 

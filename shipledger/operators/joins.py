@@ -118,7 +118,8 @@ class HotKeys:
             .agg(F.count("*").alias("count"), F.max("part") - F.min("part") + 1)
             .where(F.col("count") >= _MIN_SAMPLED_ROWS)
         )
-        found = {key: (count, parts) for key, count, parts in measured.orderBy(F.desc("count")).limit(most + 1).collect()}
+        frequent = measured.orderBy(F.desc("count")).limit(most + 1).collect()
+        found = {key: (count, parts) for key, count, parts in frequent}
         total, all_parts = found.pop(None, (0, 0))
         hot = []
         for key, (count, parts) in found.items():

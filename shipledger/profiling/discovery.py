@@ -19,11 +19,15 @@ def column_overlaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     No join is run. Each table is scanned once for the counts of its values, and each value then lists the columns
     that hold it, which the schemas bound.
     """
-    columns = [(table, name) for table, rows in tables.items() for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    integers = ("int", "bigint")
+    columns = [(table, name) for table, rows in tables.items() for name, kind in rows.dtypes if kind in integers]
 
     def values_of(table: str) -> DataFrame:
         own = [(number, name) for number, (holder, name) in enumerate(columns) if holder == table]
-        cells = (F.struct(F.lit(number).alias("column"), tables[table][f"`{name}`"].cast("bigint").alias("value")) for number, name in own)
+        cells = (
+            F.struct(F.lit(number).alias("column"), F.col(f"`{name}`").cast("bigint").alias("value"))
+            for number, name in own
+        )
         return tables[table].select(F.inline(F.array(*cells))).where(F.col("value").isNotNull())
 
     counts = key_counts(stack(map(values_of, dict(columns))), ["value", "column"])
@@ -34,7 +38,11 @@ def column_overlaps(tables: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("child", F.explode("holders"))
         .withColumn("parent", F.explode("holders"))
         .groupBy(child.column.alias("from"), parent.column.alias("to"))
-        .agg(F.count("*").alias("shared"), F.sum(child.rows).alias("matched"), F.sum(child.rows.cast("decimal(19,0)") * parent.rows).alias("joined"))
+        .agg(
+            F.count("*").alias("shared"),
+            F.sum(child.rows).alias("matched"),
+            F.sum(child.rows.cast("decimal(19,0)") * parent.rows).alias("joined"),
+        )
     )
 
     def whole(side: str, measure: str) -> Column:

@@ -18,7 +18,8 @@ _RARE_PRODUCT = 32
 
 def _at_last_years_price(quantity: Column, earlier_gross: Column, earlier_quantity: Column) -> Column:
     """``quantity * earlier_gross / earlier_quantity`` to the cent, in integers so that it is rounded only once."""
-    units, cents, earlier_units = ((100 * value).cast("decimal(30,0)") for value in (quantity, earlier_gross, earlier_quantity))
+    amounts = quantity, earlier_gross, earlier_quantity
+    units, cents, earlier_units = ((100 * amount).cast("decimal(30,0)") for amount in amounts)
     doubled, divisor = 2 * units * cents + earlier_units, 2 * earlier_units
     return ((doubled - doubled % divisor) / divisor / 100).cast("decimal(32,2)")
 
@@ -30,18 +31,16 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
     used = used.where((F.col("l_quantity") > 0) & (price > 0))
     last_year = used.agg(F.max(year)).first()[0]
 
+    def sums(age: int) -> Column:
+        amounts = {"quantity": F.col("l_quantity"), "gross": price, "discount": price * F.col("l_discount")}
+        return F.struct(*(F.sum(F.when(F.col("age") == age, amount)).alias(name) for name, amount in amounts.items()))
+
     # Each line counts for its own year, and with an age of 1 for the next. One shuffle then pairs the two years.
-    amounts = {"quantity": F.col("l_quantity"), "gross": price, "discount": price * F.col("l_discount")}
     products = (
         used.withColumn("age", F.explode(F.lit([0, 1])))
         .where(year + F.col("age") <= last_year)
         .groupBy(F.col("l_suppkey").alias("supplier_key"), (year + F.col("age")).alias("ship_year"), "l_partkey")
-        .agg(
-            *(
-                F.struct(*(F.sum(F.when(F.col("age") == age, amounts[name])).alias(name) for name in amounts)).alias(label)
-                for age, label in enumerate(("now", "before"))
-            )
-        )
+        .agg(sums(0).alias("now"), sums(1).alias("before"))
     )
     now, before = F.col("now"), F.col("before")
     repriced = _at_last_years_price(now.quantity, before.gross, before.quantity)
@@ -71,7 +70,7 @@ def substitutes(lines: DataFrame, count: int, rare: int = _RARE_PRODUCT) -> Data
     be chosen without a rare product to set them apart.
     """
     sales = _sales(lines, rare)
-    common, offers = F.col("is_common"), sales.select(F.col("supplier_key").alias("substitute_key"), "product", "is_common")
+    common, offers = F.col("is_common"), sales.drop("revenue").withColumnRenamed("supplier_key", "substitute_key")
     circles = offers.groupBy("substitute_key").agg(set_digest(F.when(common, F.col("product"))).alias("circle"))
     place = F.row_number().over(Window.partitionBy("circle").orderBy("substitute_key"))
     # One more, since a supplier cannot replace itself.
@@ -82,7 +81,8 @@ def substitutes(lines: DataFrame, count: int, rare: int = _RARE_PRODUCT) -> Data
     led = lookup(common_offers, leaders, ["substitute_key"], "semi", hot=hot)
     through_leaders = join_many(sales.where(common), led, ["product"])
     set_apart = through_rare.select("supplier_key", "substitute_key").distinct()
-    their_offers = join_many(set_apart, lookup(common_offers, leaders, ["substitute_key"], "anti", hot=hot), ["substitute_key"], hot=hot)
+    not_led = lookup(common_offers, leaders, ["substitute_key"], "anti", hot=hot)
+    their_offers = join_many(set_apart, not_led, ["substitute_key"], hot=hot)
     through_others = lookup(their_offers, sales.where(common), ["supplier_key", "product"])
 
     covers = (

@@ -12,7 +12,8 @@ products AS (
            coalesce(this.discount, 0) AS d1, coalesce(last.discount, 0) AS d0,
            ((2 * this.units * (100 * last.gross)::HUGEINT + last.units) // (2 * last.units))::DECIMAL(35,0) * 0.01 AS b
     FROM years AS this
-    FULL JOIN (SELECT * REPLACE (ship_year + 1 AS ship_year) FROM years) AS last USING (supplier_key, l_partkey, ship_year)
+    FULL JOIN (SELECT * REPLACE (ship_year + 1 AS ship_year) FROM years) AS last
+        USING (supplier_key, l_partkey, ship_year)
 )
 SELECT supplier_key, ship_year,
        coalesce(sum(g0 - d0), 0)::DECIMAL(38,4) AS previous_revenue,

@@ -143,7 +143,8 @@ class Warehouse:
         Its description and layout stay too, unless new ones are given.
         """
         known = self.version(name) or Version(dict(rows.dtypes))
-        version = dataclasses.replace(known, description=description or known.description, layout=layout or known.layout)
+        description, layout = description or known.description, layout or known.layout
+        version = dataclasses.replace(known, description=description, layout=layout)
         self._load(name, rows, version, marks)
 
     def append(self, name: str, rows: DataFrame, *, layout: Layout | None = None, marks: Marks | None = None) -> None:
@@ -181,7 +182,7 @@ class Warehouse:
             self._register(name, self._require(name))
 
     def unused_folders(self, name: str) -> list[str]:
-        """Folders of unfinished writes and earlier versions, except those that another dataset has yet to move on from."""
+        """Folders of unfinished writes, and of earlier versions that no other dataset has yet to move on from."""
         needed = {None, *(self.mark(other, name) for other in self.names())}
         used = {folder for number in needed if (version := self.version(name, number)) for folder in version.folders()}
         writes, home = {folder.partition("/")[0] for folder in used}, Folder(self.spark, self._path(name))

@@ -32,7 +32,7 @@ def failing(warehouse: Warehouse, dataset: str, *, on_write: int = 1) -> Iterato
 
 @contextmanager
 def confined_to(warehouse: Warehouse, partitions: Collection[str]) -> Iterator[None]:
-    """Inside the block, the files of all other partitions are unreadable, and none may be added to them."""
+    """Inside the block, the rows of all other partitions are unreadable, and no file may be added to them."""
 
     def outside() -> list[Path]:
         files = Path(warehouse.root.removeprefix("file:")).rglob("*=*/*.parquet")
@@ -40,8 +40,11 @@ def confined_to(warehouse: Warehouse, partitions: Collection[str]) -> Iterator[N
 
     contents = {path: path.read_bytes() for path in outside()}
     assert contents
-    for path in contents:
-        path.write_bytes(b"Made unreadable for this test.")
+    for path, content in contents.items():
+        # The rows are overwritten for this test. The footer stays, since the catalog reads one for a view's columns.
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        path.write_bytes(footer.rjust(len(content), b"\xff"))
+        path.with_name(f".{path.name}.crc").unlink()
     yield
     assert set(outside()) == contents.keys()
     for path, content in contents.items():

@@ -107,7 +107,8 @@ def test_the_bridge_splits_a_change_in_revenue_into_its_causes(spark, source_of)
 @pytest.mark.parametrize("rare", [0, 4])
 def test_substitutes_do_not_depend_on_which_products_are_common(shuffling_spark, source_of, rare):
     draw = random.Random(2)
-    sales = [(supplier, draw.choice([0, 0, 1, draw.randrange(2, 30)]), draw.randint(1, 3)) for supplier in [*range(60)] * 3]
+    products = [draw.choice([0, 0, 1, draw.randrange(2, 30)]) for _ in range(180)]
+    sales = [(number % 60, product, draw.randint(1, 3)) for number, product in enumerate(products)]
     source = source_of("l_suppkey l_partkey l_extendedprice", *sales, (99, 99, 1))
     found = substitutes(read_table(shuffling_spark, source, "lineitem"), 3, rare)
     assert_matches_sql(found, source, sql_definition("supplier_substitutes"))

@@ -115,7 +115,8 @@ def test_a_batch_with_a_very_late_row_opens_only_its_own_partitions(spark, range
             lines.append(tables["raw_lineitem"][0] | {"l_orderkey": 10 * step, "l_linenumber": number} | received)
             line_changes.append(change(number, "I", 20 * 1_440 * step, **lines[-1]))
             order_changes.append(change(number, "I", 20 * 1_440 * step, o_orderkey=10 * step))
-        for table, rows in {"raw_lineitem": lines, "lineitem_changes": line_changes, "orders_changes": order_changes}.items():
+        delivery = {"raw_lineitem": lines, "lineitem_changes": line_changes, "orders_changes": order_changes}
+        for table, rows in delivery.items():
             deliver(table, *rows)
 
     tables = small_tables() | {"raw_orders": [{"o_orderkey": key} for key in range(50)]}
