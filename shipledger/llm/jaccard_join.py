@@ -27,10 +27,10 @@ from shipledger.llm.arrays import offsets_of, ranges, run_starts, runs
 from shipledger.llm.corpus import keyed, without
 from shipledger.llm.minhash import BayesianPruner, band_keys, signature_matrix, signatures
 from shipledger.llm.tasks import Columns, map_texts, step
-from shipledger.llm.tiles import connect, map_tiles, spanning_links, split_tiles, tile_pairs, tiled
+from shipledger.llm.tiles import connect, followers, map_tiles, spanning_links, split_tiles, tile_pairs, tiled
 from shipledger.llm.words import Words
 from shipledger.operators.components import linked_components
-from shipledger.operators.joins import lookup
+from shipledger.operators.joins import HotKeys, lookup
 from shipledger.scratch import release
 
 _SIGNATURE_WEIGHT = 1024
@@ -68,16 +68,20 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     A text of fewer words than a shingle is one shingle. A text that is null or has no words has no links. Repeated
     rows are linked to each other. Shingles are compared by their 64-bit hashes.
     """
-    return _classes(keyed(docs), similarity).select("doc_id", "class_id", "n_links")
+    # The Jaccard distance is a metric, so texts within half the allowed distance of a third are linked to each other.
+    classes = _classes(keyed(docs), similarity, settled_from=(1 + similarity.threshold) / 2)
+    return classes.select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each class of ``jaccard_join``, the one row with the smallest id."""
     rows = keyed(docs)
-    return without(rows, step(_classes(rows, similarity).where(F.col("key") != F.col("root")).select("key")))
+    classes = _classes(rows, similarity, settled_from=similarity.threshold)
+    return without(rows, step(classes.where(F.col("key") != F.col("root")).select("key")))
 
 
-def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(rows: DataFrame, similarity: Similarity, settled_from: float) -> DataFrame:
+    """Texts with a similarity of ``settled_from`` to their leader are taken for linked to each other."""
     sketches = step(_sketches(rows, similarity))
     texts = step(
         sketches.where(F.col("content").isNotNull())
@@ -85,7 +89,7 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min(F.struct("key", "doc_id", "size", "signature")).alias("first"), F.count("*").alias("copies"))
         .select("content", "first.*", "copies")
     )
-    verified = step(_verified(rows, texts, _neighbourhoods(texts, similarity), similarity))
+    verified = _verified(rows, texts, _neighbourhoods(texts, similarity), similarity, settled_from)
     roots = linked_components(verified.select("key", "linked")).toDF("key", "root")
     links = verified.groupBy("key").agg(F.sum("links").alias("links"))
 
@@ -135,6 +139,9 @@ def _neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
             connect(roots, *similarity.pruner.survivors(values, left[apart], right[apart]))
         yield spanning_links(batch["key"], roots)
 
+    def survive(signed: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return similarity.pruner.survivors(signature_matrix(signed), left, right)[0]
+
     banded = texts.select("key", F.explode(band_keys("signature", similarity.bands, similarity.rows)).alias("group"))
     # Near copies meet in most bands. Of the buckets with the same members, one is enough.
     shared = step(
@@ -146,14 +153,18 @@ def _neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .select("group")
     )
     members = step(lookup(banded, shared, ["group"], "semi"))
-    tiles = tiled(members, "key", F.lit(_SIGNATURE_WEIGHT), similarity.block_bytes)
-    links = step(map_tiles(tiles.join(texts.select("key", "signature"), "key"), prune, "key long, linked long"))
+    signed, weight = texts.select("key", "signature"), F.lit(_SIGNATURE_WEIGHT)
+    settled = followers(members, signed, weight, similarity.block_bytes, survive)
+    tiles = tiled(members, "key", weight, similarity.block_bytes, settled)
+    links = step(map_tiles(tiles.join(signed, "key"), prune, "key long, linked long").union(settled.drop("group")))
     linked = linked_components(links).toDF("key", "group")
     release(shared, members, links)
     return linked.union(linked.select("group", "group").distinct())
 
 
-def _verified(rows: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(
+    rows: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, similarity: Similarity, settled_from: float
+) -> DataFrame:
     """Per tile and text with links there: how many documents it ``links`` to, and a text that it is ``linked`` with."""
 
     def verify(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -169,9 +180,22 @@ def _verified(rows: DataFrame, texts: DataFrame, neighbourhoods: DataFrame, simi
             linked = np.flatnonzero(links)
             yield part["key"].take(linked), part["key"].take(roots[linked]), links[linked]
 
-    members = step(neighbourhoods.join(texts.select("key", "size", "copies", "signature"), "key"))
-    tiles = tiled(members, "key", F.col("size") + _SIGNATURE_WEIGHT, similarity.block_bytes)
-    return map_tiles(tiles.join(rows.select("key", "text"), "key"), verify, "key long, linked long, links long")
+    def settle(some: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return _ShingleSets(some, similarity.shingle).similar(left, right, settled_from)[0]
+
+    described = neighbourhoods.join(texts.select("key", "size", "copies", "signature"), "key")
+    members = step(described.join(rows.select("key", "text"), "key"))
+    weight = F.col("size") + _SIGNATURE_WEIGHT
+    settled = followers(members, members.select("key", "text"), weight, similarity.block_bytes, settle)
+    tiles = tiled(members, "key", weight, similarity.block_bytes, settled)
+
+    following = settled.join(members.select("key", "copies"), "key")
+    totals = following.groupBy("group").agg(F.sum("copies").alias("all"))
+    counted = lookup(following, totals, ["group"], hot=HotKeys(settled, ["group"]))
+    mutual = counted.select("key", "leader", F.col("all") - F.col("copies"))
+    verified = step(map_tiles(tiles, verify, "key long, linked long, links long").union(mutual))
+    release(members)
+    return verified
 
 
 class _ShingleSets:

@@ -3,6 +3,9 @@
 A large group is cut into blocks of bounded weight, and each pair of blocks is a tile that one task compares in
 memory. Every pair of members meets in exactly one tile. A tile returns at most one row per member: what it counted,
 and a link to the first member it is connected to. These links have the same components as all the pairs.
+
+Tiles still grow with the square of a group. So the members of a large group are first held against one of them, its
+leader. Those close to it, its followers, need not meet each other, and a huge group of near copies costs its rows.
 """
 
 from __future__ import annotations
@@ -15,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipledger.llm.arrays import even_cuts, owners, ranges
-from shipledger.llm.tasks import Columns, group_bounds, map_groups, step
-from shipledger.operators.joins import lookup
+from shipledger.llm.tasks import Columns, group_bounds, map_groups, map_texts, step
+from shipledger.operators.joins import HotKeys, lookup
+from shipledger.scratch import release
 
 TILE = ("group", "tile")
 
@@ -25,20 +29,66 @@ _ALONE, _FIRST, _SECOND = range(3)
 _PAIRS_AT_ONCE = 100_000
 
 
-def tiled(members: DataFrame, identity: str, weight: Column, capacity: int) -> DataFrame:
+def followers(
+    members: DataFrame,
+    contents: DataFrame,
+    weight: Column,
+    capacity: int,
+    are_close: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray],
+) -> DataFrame:
+    """The ``group``, identity and ``leader`` of each member that is close to the first of a group above ``capacity``.
+
+    ``contents`` has the members' identity and then their text or bytes. ``are_close`` gets some contents and pairs
+    of row numbers, and returns the left rows of the pairs that pass.
+    """
+    (identity, kind), _ = contents.dtypes
+    contents = contents.toDF(identity, "text")
+    sizes = members.groupBy("group").agg(F.min(identity).alias(identity), F.sum(weight).alias("weight"))
+    large = step(sizes.where(F.col("weight") > capacity).drop("weight"))
+    if large.isEmpty():
+        return large.withColumn("leader", F.col(identity))
+
+    def test(batch: pa.RecordBatch) -> Columns:
+        leading = batch["leader_text"].dictionary_encode()
+        both = pa.concat_arrays([batch["text"], leading.dictionary])
+        close = are_close(both, np.arange(len(batch)), len(batch) + leading.indices.to_numpy())
+        return batch.select(["group", identity, "leader"]).take(close).columns
+
+    leaders = step(large.join(contents, identity).toDF("leader", "group", "leader_text"))
+    led = lookup(members.select("group", identity), large.select("group"), ["group"], "semi").join(contents, identity)
+    paired = lookup(led, leaders, ["group"], hot=HotKeys(members, ["group"]))
+    close = step(map_texts(paired, test, f"`group` long, {identity} {kind}, leader {kind}"))
+    release(large, leaders)
+    return close
+
+
+def tiled(
+    members: DataFrame, identity: str, weight: Column, capacity: int, settled: DataFrame | None = None
+) -> DataFrame:
     """Repeat each member of a ``group`` for every ``tile`` that it takes part in, and give it its ``side`` there.
 
-    Members go to blocks by a hash of their ``identity``, and a block has a ``weight`` of about ``capacity``.
+    Members go to blocks by a hash of their ``identity``, and a block has a ``weight`` of about ``capacity``. The
+    ``settled`` members, as ``followers`` gives them, get blocks of their own, which meet only those of the others.
     """
-    blocks = F.least(F.ceil(F.sum(weight) / capacity), F.count("*")).alias("blocks")
-    large = step(members.groupBy("group").agg(blocks).where(F.col("blocks") > 1))
-    count = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64(identity), count), F.col("other")
+    columns, is_open = members.columns, F.lit(True)
+    hot = HotKeys(members, ["group"])
+    if settled is not None:
+        members, is_open = members.join(settled, ["group", identity], "left"), F.col("leader").isNull()
+
+    def blocks(of: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(of, weight)) / capacity), F.count_if(of))
+
+    sizes = members.groupBy("group").agg(blocks(is_open).alias("open"), blocks(~is_open).alias("closed"))
+    large = step(sizes.where((F.col("open") > 1) | (F.col("closed") > 0)))
+    open_blocks, closed_blocks = F.coalesce("open", F.lit(1)), F.coalesce("closed", F.lit(0))
+    count, draw, other = open_blocks + closed_blocks, F.xxhash64(identity), F.col("other")
+    own = F.when(is_open, F.pmod(draw, open_blocks)).otherwise(open_blocks + F.pmod(draw, closed_blocks))
+    met = F.when(is_open, count).otherwise(open_blocks)
     return (
-        lookup(members, large, ["group"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
+        lookup(members, large, ["group"], "left", hot=hot)
+        .withColumn("other", F.explode(F.when(met > 0, F.sequence(F.lit(0), met - 1))))
         .select(
-            *members.columns,
+            *columns,
             (F.least(own, other) * count + F.greatest(own, other)).alias("tile"),
             F.when(own < other, _FIRST).when(own > other, _SECOND).otherwise(_ALONE).alias("side"),
         )

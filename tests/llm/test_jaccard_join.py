@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shipledger.llm.jaccard_join import Similarity, jaccard_join
+from shipledger.llm import jaccard_join as join_module
+from shipledger.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
 from shipledger.llm.minhash import BayesianPruner, posteriors, signature_matrix, signatures
 from shipledger.llm.queries import near_duplicate_classes
 from shipledger.llm.tiles import map_tiles, tile_pairs, tiled
@@ -23,17 +24,38 @@ def numbered_words(start: int, end: int) -> str:
 
 
 def test_classes_and_links_equal_brute_force_across_tiles(split_spark, draw):
-    hot = prose(draw, 120)
+    hot = prose(draw, 240)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Two words", "two, WORDS!", *[hot] * 30, *(prose(draw, 50) for _ in range(20))]
-    texts += [edited(draw, hot, draw.randint(1, 3)) for _ in range(60)]
+    texts += [edited(draw, hot, draw.randint(1, 4)) for _ in range(60)]
     texts += [numbered_words(shift, shift + 100) for shift in range(0, 80, 8)]
     # Exactly at the threshold, with 40 of 50 shingles, and just below it.
     texts += [numbered_words(500, 554), numbered_words(500, 544), numbered_words(700, 754), numbered_words(700, 743)]
-    texts = dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
+    texts = {-999: hot} | dict(zip(draw.sample(range(-500, 500), len(texts)), texts))
     found = jaccard_join(documents(split_spark, texts), Similarity(block_bytes=16_000))
     assert_same_rows(rows_of(found), jaccard_classes(texts))
 
 
+def test_one_document_of_each_class_stays(spark, draw):
+    hot = prose(draw, 150)
+    texts = dict(enumerate(edited(draw, hot, draw.randint(0, 5)) for _ in range(90)))
+    staying = drop_near_duplicates(documents(spark, texts), Similarity(block_bytes=16_000))
+    assert sorted(row[0] for row in rows_of(staying)) == sorted({row[1] for row in jaccard_classes(texts)})
+
+
+def test_a_huge_group_of_near_copies_needs_no_tiles(spark, draw, monkeypatch):
+    tiled_rows = []
+
+    def measured(members, *arguments):
+        tiled_rows.append(members.count())
+        return map_tiles(members, *arguments)
+
+    monkeypatch.setattr(join_module, "map_tiles", measured)
+    template = prose(draw, 100)
+    found = jaccard_join(documents(spark, (f"{template} {n}" for n in range(3_000))), Similarity(block_bytes=50_000))
+    assert rows_of(found.groupBy("class_id", "n_links").count()) == [(0, 2_999, 3_000)]
+    assert sum(tiled_rows) < 3_000
+
+
 def test_the_sample_equals_brute_force(spark, sample_source):
     found = near_duplicate_classes(spark, sample_source)
     assert_same_rows(rows_of(found), jaccard_classes(stored_texts(sample_source)))
