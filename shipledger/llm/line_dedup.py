@@ -26,7 +26,7 @@ from shipledger.llm.corpus import keyed
 from shipledger.llm.levenshtein import within_edits
 from shipledger.llm.spans import let
 from shipledger.llm.tasks import Columns, map_partitions, map_texts, step
-from shipledger.llm.tiles import connect, map_tiles, spanning_links, split_tiles, tile_pairs, tiled
+from shipledger.llm.tiles import connect, followers, map_tiles, spanning_links, split_tiles, tile_pairs, tiled
 from shipledger.llm.words import WORD_CHARACTER, Words
 from shipledger.operators.components import linked_components
 from shipledger.operators.joins import lookup
@@ -64,7 +64,7 @@ def deduplicate_lines(
         .select("fingerprint", "size", "first")
     )
     members = _neighbourhoods(forms, max_bits)
-    links = step(_verified(rows, members, max_bits, min_similarity, block_bytes))
+    links = _verified(rows, members, max_bits, min_similarity, block_bytes)
     later = linked_components(links).select(F.col("node").alias("first"))
     kept = step(forms.join(later, "first", "anti").groupBy("first.key").agg(F.collect_list("first.line").alias("kept")))
     release(forms, members, links)
@@ -197,7 +197,7 @@ def _verified(rows: DataFrame, members: DataFrame, max_bits: int, min_similarity
 
     def verify(batch: pa.RecordBatch) -> Iterator[Columns]:
         for part in split_tiles(batch, batch["size"].to_numpy() + _LINE_WEIGHT, block_bytes):
-            forms = [form[:-1].decode() for form in binary_array(*_normalised(part["text"])).to_pylist()]
+            forms = _as_strings(*_normalised(part["text"]))
             values, roots = part["fingerprint"].to_numpy().view(np.uint64), np.arange(len(part))
             for left, right in tile_pairs(part):
                 due = (np.bitwise_count(values[left] ^ values[right]) <= max_bits) & (roots[left] != roots[right])
@@ -207,15 +207,33 @@ def _verified(rows: DataFrame, members: DataFrame, max_bits: int, min_similarity
                         roots[roots == high] = low
             yield spanning_links(part["first"], roots)
 
-    # A document's wanted lines travel as one list, so that its text is split once and never repeated.
-    tiles = tiled(members, "first", F.col("size") + _LINE_WEIGHT, block_bytes)
-    wanted = tiles.groupBy("first.key").agg(F.collect_list(F.struct("*")).alias("wanted"))
+    def are_linked(lines: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        normalised = _normalised(lines)
+        forms, values = _as_strings(*normalised), simhashes(*normalised).view(np.uint64)
+        near = np.flatnonzero(np.bitwise_count(values[left] ^ values[right]) <= max_bits)
+        return left[[pair for pair in near if _similar(forms[left[pair]], forms[right[pair]], min_similarity)]]
+
+    fetched, weight = step(_with_text(members, rows)), F.col("size") + _LINE_WEIGHT
+    settled = followers(fetched, fetched.select("first", "text"), weight, block_bytes, are_linked)
+    tiles = tiled(fetched, "first", weight, block_bytes, settled)
+    schema = "first struct<key: long, line: int>, linked struct<key: long, line: int>"
+    links = step(map_tiles(tiles, verify, schema).union(settled.drop("group")))
+    release(fetched)
+    return links
+
+
+def _with_text(members: DataFrame, rows: DataFrame) -> DataFrame:
+    """A document's wanted lines travel as one list, so that its text is split once and never repeated."""
+    wanted = members.groupBy("first.key").agg(F.collect_list(F.struct("*")).alias("wanted"))
     with_text = let(
         F.split("text", "\n"),
         lambda lines: F.transform("wanted", lambda member: member.withField("text", lines[member["first"]["line"]])),
     )
-    fetched = rows.select("key", "text").join(wanted, "key").select(F.inline(with_text))
-    return map_tiles(fetched, verify, "first struct<key: long, line: int>, linked struct<key: long, line: int>")
+    return rows.select("key", "text").join(wanted, "key").select(F.inline(with_text))
+
+
+def _as_strings(data: np.ndarray, offsets: np.ndarray) -> list[str]:
+    return [form[:-1].decode() for form in binary_array(data, offsets).to_pylist()]
 
 
 def _similar(one: str, other: str, min_similarity: float) -> bool:
