@@ -3,11 +3,15 @@
 Toxic documents go first, then exact copies, near copies, and documents with passages of the benchmark. What is left
 is tokenized and packed. Every stage works on all that the one before it kept, read back from Parquet.
 
-The folder ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``.
+The folder ``sf_dir`` holds the tables ``documents``, ``labels`` and ``benchmark``. To run it on a cluster::
+
+    spark-submit --py-files shipledger.zip --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shipledger.llm.decontamination import drop_contaminated
@@ -18,6 +22,7 @@ from shipledger.llm.queries import END_ID, tokenizer_file, training_labels
 from shipledger.llm.tasks import step
 from shipledger.llm.toxicity import drop_toxic, learn_toxicity
 from shipledger.scratch import release
+from shipledger.session import build_session
 from shipledger.sources.tables import read_table
 
 
@@ -63,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*written)
         written = [docs]
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences as Parquet")
+    options = parser.parse_args()
+    with build_session() as spark:
+        run(spark, options.tables).write.partitionBy("length").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
