@@ -73,6 +73,16 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
+        self._measured_with = [self]
+        self._found: list[_HotKey] | None = None
+
+    @classmethod
+    def together(cls, rows: DataFrame, *key_lists: Sequence[str]) -> list[HotKeys]:
+        """The hot keys for several joins of the same rows, all from one scan."""
+        group = [cls(rows, keys) for keys in key_lists]
+        for member in group:
+            member._measured_with = group
+        return group
 
     def deal_out(self, heavy: DataFrame, salt: str) -> DataFrame:
         """Give each row of a hot key one of that key's salts.
@@ -102,31 +112,41 @@ class HotKeys:
         types = self._rows.select(*self._keys).dtypes
         return F.xxhash64(*(F.col(key).try_cast(sql_type) for key, sql_type in types))
 
-    @cached_property
+    @property
     def _hot(self) -> list[_HotKey]:
-        """There are at most two hot keys per shuffle partition."""
-        spark, size = self._rows.sparkSession, input_bytes(self._rows)
-        if size <= max(broadcast_limit(spark), 0):
-            return []
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        most = _HOT_KEYS_PER_PARTITION * partitions
-        fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / size)
-        sample = self._rows.select(self._fingerprint, F.spark_partition_id()).sample(fraction, _SAMPLE_SEED)
-        measured = (
-            sample.toDF("key", "part")
-            .rollup("key")
-            .agg(F.count("*").alias("count"), F.max("part") - F.min("part") + 1)
-            .where(F.col("count") >= _MIN_SAMPLED_ROWS)
-        )
-        frequent = measured.orderBy(F.desc("count")).limit(most + 1).collect()
-        found = {key: (count, parts) for key, count, parts in frequent}
-        total, all_parts = found.pop(None, (0, 0))
-        hot = []
-        for key, (count, parts) in found.items():
-            if count * most > total:
-                pieces = math.ceil(_PIECES_PER_PARTITION * partitions * count / total)
-                hot.append(_HotKey(key, pieces, huddled=parts < min(pieces, all_parts / 2)))
+        if self._found is None:
+            measured = _measure(self._rows, [member._fingerprint for member in self._measured_with])
+            for member, found in zip(self._measured_with, measured):
+                member._found = found
+        return self._found
+
+
+def _measure(rows: DataFrame, fingerprints: Sequence[Column]) -> list[list[_HotKey]]:
+    """The hot values of each fingerprint, of which there are at most two per shuffle partition."""
+    spark, size, hot = rows.sparkSession, input_bytes(rows), [[] for _ in fingerprints]
+    if size <= max(broadcast_limit(spark), 0):
         return hot
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = _HOT_KEYS_PER_PARTITION * partitions
+    fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / size)
+    frequent = (
+        rows.select(F.array(*fingerprints).alias("keys"), F.spark_partition_id().alias("part"))
+        .sample(fraction, _SAMPLE_SEED)
+        .select(F.posexplode("keys").alias("join", "key"), "part")
+        .groupingSets([["join", "key"], []], "join", "key")
+        .agg(F.count("*").alias("count"), F.max("part") - F.min("part") + 1)
+        .where(F.col("count") >= _MIN_SAMPLED_ROWS)
+        .orderBy(F.desc("count"))
+        .limit(most * len(fingerprints) + 1)
+    )
+    found = {(join, key): (count, parts) for join, key, count, parts in frequent.collect()}
+    total, all_parts = found.pop((None, None), (0, 0))
+    for (join, key), (count, parts) in found.items():
+        share = count * len(fingerprints) / total
+        if share * most > 1:
+            pieces = math.ceil(_PIECES_PER_PARTITION * partitions * share)
+            hot[join].append(_HotKey(key, pieces, huddled=parts < min(pieces, all_parts / 2)))
+    return hot
 
 
 def lookup(

@@ -81,11 +81,11 @@ def with_located_supplier(
 
 def join_conformed(tables: Tables, skew_like: Tables) -> DataFrame:
     """The conformed lines with their measures and all columns of their four parents."""
-    hot_suppliers = HotKeys(skew_like.lineitem, ["supplier_key"])
+    hot_suppliers, hot = HotKeys.together(skew_like.lineitem, ["supplier_key"], ["order_key"])
     supplied = with_located_supplier(tables.lineitem, tables.supplier, tables.nation, tables.region, hot_suppliers)
     # Orders come last: their wide columns then cross one shuffle only, and whatever groups the facts
     # by order reuses its partitioning.
-    hot, hot_parents = (HotKeys(rows, ["order_key"]) for rows in (skew_like.lineitem, skew_like.orders))
+    hot_parents = HotKeys(skew_like.orders, ["order_key"])
     return with_line_measures(join_many(supplied, tables.orders, ["order_key"], hot=hot, hot_parents=hot_parents))
 
 
