@@ -13,23 +13,21 @@ def key_counts(rows: DataFrame, keys: Sequence[Column | str], name: str = "rows"
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def key_census(
-    child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, *, child_weight: Column | int = 1
-) -> DataFrame:
+def key_census(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """``child_rows`` and ``parent_rows`` for every ``key_value`` on either side of a relationship.
 
     This answers questions about a join without running it: one shuffle of counts, in which a hot key
     is one row per task and repeated keys do not multiply. The null key has no parent rows.
     """
 
-    def side(rows: DataFrame, key: str, children: Column | int, parents: int) -> DataFrame:
+    def side(rows: DataFrame, key: str, children: int, parents: int) -> DataFrame:
         return rows.select(
             F.col(key).alias("key_value"), F.lit(children).alias("children"), F.lit(parents).alias("parents")
         )
 
     parents = side(parent.where(F.col(parent_key).isNotNull()), parent_key, 0, 1)
     return (
-        side(child, child_key, child_weight, 0)
+        side(child, child_key, 1, 0)
         .unionByName(parents)
         .groupBy("key_value")
         .agg(F.sum("children").alias("child_rows"), F.sum("parents").alias("parent_rows"))

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.operators.frames import stack
-from shipledger.profiling.grain import LINES_IN_GRAIN, count_grains, largest_grains, summarize_grains
+from shipledger.profiling.grain import count_grains, largest_grains, summarize_grains
 from shipledger.profiling.key_quality import geography_key_quality, line_key_quality, parent_key_quality
 from shipledger.profiling.preview import first_preview_rows
 from shipledger.profiling.relationships import TO_ORDER, TO_SUPPLIER, geography_coverage, link_coverage
 from shipledger.profiling.structure import list_columns, row_counts
 from shipledger.profiling.values import LINE_AMOUNTS, LINE_DATES, describe_numbers, value_ranges
-from shipledger.session import cached, concurrently
+from shipledger.scratch import staged_briefly
+from shipledger.session import concurrently
 from shipledger.sources.tables import SourceLike, read_named_tables
 from shipledger.sources.warehouse import Target, Warehouse
 
@@ -32,32 +36,44 @@ _COUNTER_REPORTS = (
 
 
 def store_reports(warehouse: Warehouse, tables: dict[str, DataFrame]) -> None:
-    """Store all fourteen reports on the five named tables, as ``exploration.<report>``.
-
-    Five of them are read off one shared count of the lines per grain, instead of shuffling the lines
-    once each.
-    """
+    """Store all fourteen reports on the five named tables, as ``exploration.<report>``."""
     spark = warehouse.spark
     lines, orders, supplier, nation, region = tables.values()
-    weight = F.col(LINES_IN_GRAIN)
-    with cached(count_grains(lines)) as grains:
-        reports = {
-            "preview_first_rows": lambda: first_preview_rows(lines, supplier, nation, region),
-            "fk_lineitem_orders": lambda: link_coverage(TO_ORDER, grains, orders, child_weight=weight),
-            "fk_lineitem_supplier": lambda: link_coverage(TO_SUPPLIER, grains, supplier, child_weight=weight),
-            "fk_supplier_geography": lambda: geography_coverage(supplier, nation, region),
-            "key_quality_lineitem": lambda: line_key_quality(grains),
-            "key_quality_orders": lambda: parent_key_quality("orders", orders),
-            "key_quality_supplier": lambda: parent_key_quality("supplier", supplier),
-            "key_quality_geography": lambda: geography_key_quality(nation, region),
-            "numeric_summary": lambda: describe_numbers(lines, LINE_AMOUNTS),
-            "date_ranges": lambda: value_ranges(lines, LINE_DATES),
-            "grain_summary": lambda: summarize_grains(grains),
-            "grain_top": lambda: largest_grains(grains),
-            _ROW_COUNTS: lambda: row_counts(tables),
-            "schema_report": lambda: list_columns(spark, tables),
-        }
-        concurrently(spark, lambda name: warehouse.replace(f"{LAYER}.{name}", reports[name]()), reports)
+    of_grains = {
+        "key_quality_lineitem": line_key_quality,
+        "grain_summary": summarize_grains,
+        "grain_top": largest_grains,
+    }
+    others = {
+        "preview_first_rows": lambda: first_preview_rows(lines, supplier, nation, region),
+        "fk_lineitem_orders": lambda: link_coverage(TO_ORDER, lines, orders),
+        "fk_lineitem_supplier": lambda: link_coverage(TO_SUPPLIER, lines, supplier),
+        "fk_supplier_geography": lambda: geography_coverage(supplier, nation, region),
+        "key_quality_orders": lambda: parent_key_quality("orders", orders),
+        "key_quality_supplier": lambda: parent_key_quality("supplier", supplier),
+        "key_quality_geography": lambda: geography_key_quality(nation, region),
+        "numeric_summary": lambda: describe_numbers(lines, LINE_AMOUNTS),
+        "date_ranges": lambda: value_ranges(lines, LINE_DATES),
+        _ROW_COUNTS: lambda: row_counts(tables),
+        "schema_report": lambda: list_columns(spark, tables),
+    }
+
+    def store(name: str) -> None:
+        warehouse.replace(f"{LAYER}.{name}", others[name]())
+
+    shared = partial(_store_together, warehouse, count_grains(lines), of_grains)
+    concurrently(spark, lambda job: job(), [shared, *(partial(store, name) for name in others)])
+
+
+def _store_together(warehouse: Warehouse, rows: DataFrame, reports: Mapping[str, Callable]) -> None:
+    """Store small reports on a large aggregate. As parts of one query they share its shuffle, with nothing cached."""
+    built = {name: report(rows) for name, report in reports.items()}
+    with staged_briefly(stack(report.withColumn("report", F.lit(name)) for name, report in built.items())) as together:
+
+        def store(name: str) -> None:
+            warehouse.replace(f"{LAYER}.{name}", together.where(F.col("report") == name).select(*built[name].columns))
+
+        concurrently(warehouse.spark, store, built)
 
 
 def stored_counters(warehouse: Warehouse) -> DataFrame:

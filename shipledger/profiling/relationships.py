@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import or_zero, ratio, tally
@@ -36,9 +36,9 @@ TO_REGION = Link("region", "nation", "n_regionkey", "region", "r_regionkey")
 LINKS = (TO_ORDER, TO_SUPPLIER, TO_NATION, TO_REGION)
 
 
-def link_coverage(link: Link, child: DataFrame, parent: DataFrame, *, child_weight: Column | int = 1) -> DataFrame:
+def link_coverage(link: Link, child: DataFrame, parent: DataFrame) -> DataFrame:
     """One row: the size of the left join, its rows without a parent, and their share. Null keys have none."""
-    census = key_census(child, link.child_key, parent, link.parent_key, child_weight=child_weight)
+    census = key_census(child, link.child_key, parent, link.parent_key)
     children, parents = F.col("child_rows"), F.col("parent_rows")
     joined = F.sum(children * F.greatest(parents, F.lit(1)))
     unmatched = tally(parents == 0, children)
