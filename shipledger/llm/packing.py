@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from shipledger.llm.arrays import binary_array, offsets_of, owners
 from shipledger.llm.corpus import prepared
-from shipledger.llm.tasks import Columns, chunks, map_partitions
+from shipledger.llm.tasks import Columns, chunks, map_partitions, step
 from shipledger.llm.tokens import encoder_for
-from shipledger.scratch import staged
 
-_CHUNK_BYTES = 2 * 1024**2
+_CHUNK_BYTES = 1024**2
 _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids binary, number long"
 
 
@@ -47,7 +46,7 @@ def pack_documents(
             yield _pieces(chunk["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, earlier)
 
     pieces = map_partitions(prepared(docs).select("doc_id", "text"), cut, _PIECES)
-    pieces = staged(pieces.withColumn("part", F.spark_partition_id()))
+    pieces = step(pieces.withColumn("part", F.spark_partition_id()))
 
     # One row per input partition and bucket, which bounds both the windows and the broadcast.
     sizes = pieces.groupBy("length", "part").count()

@@ -28,6 +28,11 @@ Columns = Sequence
 
 _CHUNK_BYTES = 256 * 1024
 _BYTES_PER_ROW = 64
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap by both the JVM and Python, and is cut into small chunks anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 _equipped: WeakSet[SparkContext] = WeakSet()
 _equipping = threading.Lock()
@@ -45,6 +50,8 @@ def map_partitions(
         for columns in transform(batches):
             typed = [_as_arrow(column, field.type) for column, field in zip(columns, target, strict=True)]
             yield pa.RecordBatch.from_arrays(typed, schema=target)
+        # The worker lives on, and its next task may need the memory for something other than Arrow.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
@@ -111,7 +118,7 @@ def group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> tuple[np.ndarray
 
 def step(rows: DataFrame) -> DataFrame:
     """``staged``, after which Spark drops the shuffle files at once. A job then needs the disk of its largest step."""
-    with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with overridden(rows.sparkSession, _STEP_SETTINGS):
         return staged(rows)
 
 

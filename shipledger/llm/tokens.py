@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from shipledger.llm.arrays import binary_array, bytes_of
+from shipledger.llm.arrays import binary_array, bytes_of, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHED_UNITS = 600_000
+_MAX_CACHED_UNITS = 300_000
 _MAX_CACHED_BYTES = 32
+# The tokenizer returns about a kilobyte for each unit.
+_UNITS_AT_ONCE = 2048
 
 
 class Encoder:
@@ -31,14 +36,14 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._splits_at_spaces = _is_plain_byte_level(json.loads(definition))
+        self._token_bytes = _token_bytes(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as a ragged array."""
         data, text_starts = bytes_of(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        if self._splits_at_spaces:
+        if self._token_bytes is not None:
             visible = (data > 0x20) & (data < 0x7F)
             visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)  # U+00C0 to U+07FF hold no white space.
             cuts[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
@@ -56,15 +61,30 @@ class Encoder:
             while len(self._known) > 0.8 * _MAX_CACHED_UNITS:
                 self._known.popitem()
         found = list(map(self._known.get, units))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        unknown = [units[place].decode() for place in missing]
-        fresh = self._tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-        for place, encoding in zip(missing, fresh):
-            found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-            if len(units[place]) <= _MAX_CACHED_BYTES:
-                self._known[units[place]] = found[place]
+        missing = (place for place, ids in enumerate(found) if ids is None)
+        while places := list(islice(missing, _UNITS_AT_ONCE)):
+            encoded = self._encoded([units[place] for place in places])
+            self._known.update((unit, ids) for unit, ids in encoded.items() if len(unit) <= _MAX_CACHED_BYTES)
+            for place in places:
+                found[place] = encoded[units[place]]
         return found
 
+    def _encoded(self, units: list[bytes]) -> dict[bytes, bytes]:
+        """Units that can be told apart again go to the tokenizer as one text, which takes less than half the time."""
+        if self._token_bytes is None:
+            return {unit: self._tokenized([unit]).tobytes() for unit in units}
+        joinable, others = [], []
+        for unit in units:
+            (joinable if unit[0] == 0x20 and 0x20 < unit[-1] < 0x7F else others).append(unit)
+        ids, units = self._tokenized([b"".join(joinable), *others]), joinable + others
+        edges = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(list(map(len, units))))
+        packed, cuts = ids.tobytes(), pairwise((edges * ID_TYPE.itemsize).tolist())
+        return {unit: packed[start:end] for unit, (start, end) in zip(units, cuts)}
+
+    def _tokenized(self, texts: list[bytes]) -> np.ndarray:
+        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
@@ -72,15 +92,21 @@ def encoder_for(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokenizer is a plain byte-level BPE."""
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    is_plain = (
+        definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in definition.get("added_tokens", [])
-        )
+        and "merges" in model
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
     )
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
