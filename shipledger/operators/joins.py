@@ -129,23 +129,24 @@ def _measure(rows: DataFrame, fingerprints: Sequence[Column]) -> list[list[_HotK
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = _HOT_KEYS_PER_PARTITION * partitions
     fraction = min(1.0, partitions * _SAMPLE_BYTES_PER_PARTITION / size)
+    keys = [f"key_{join}" for join in range(len(fingerprints))]
     frequent = (
-        rows.select(F.array(*fingerprints).alias("keys"), F.spark_partition_id().alias("part"))
+        rows.select(*fingerprints, F.spark_partition_id())
+        .toDF(*keys, "part")
         .sample(fraction, _SAMPLE_SEED)
-        .select(F.posexplode("keys").alias("join", "key"), "part")
-        .groupingSets([["join", "key"], []], "join", "key")
+        .groupingSets([*([key] for key in keys), []], *keys)
         .agg(F.count("*").alias("count"), F.max("part") - F.min("part") + 1)
         .where(F.col("count") >= _MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"))
         .limit(most * len(fingerprints) + 1)
     )
-    found = {(join, key): (count, parts) for join, key, count, parts in frequent.collect()}
-    total, all_parts = found.pop((None, None), (0, 0))
-    for (join, key), (count, parts) in found.items():
-        share = count * len(fingerprints) / total
-        if share * most > 1:
-            pieces = math.ceil(_PIECES_PER_PARTITION * partitions * share)
-            hot[join].append(_HotKey(key, pieces, huddled=parts < min(pieces, all_parts / 2)))
+    found = {tuple(values): (count, parts) for *values, count, parts in frequent.collect()}
+    total, all_parts = found.pop((None,) * len(keys), (0, 0))
+    for values, (count, parts) in found.items():
+        if count * most > total:
+            join = next(place for place, value in enumerate(values) if value is not None)
+            pieces = math.ceil(_PIECES_PER_PARTITION * partitions * count / total)
+            hot[join].append(_HotKey(values[join], pieces, huddled=parts < min(pieces, all_parts / 2)))
     return hot
 
 
