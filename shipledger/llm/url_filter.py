@@ -83,7 +83,9 @@ def likelihood_ratios(urls: DataFrame, order: int, min_context_count: int) -> Da
     counts = step(occurrences.groupBy("gram").agg(*(F.count_if(F.col("verdict") == v).alias(v) for v in VERDICTS)))
     bits = _bits_per_gram(counts, order, min_context_count)
     release(counts)
-    ratios = lookup(occurrences.drop("verdict"), bits, ["gram"]).groupBy("number").agg(F.avg("bits").alias("ratio"))
+    # Spark takes the grams for as small as their URLs, and without the hint might broadcast them.
+    weighed = lookup(occurrences.drop("verdict").hint("merge"), bits, ["gram"])
+    ratios = weighed.groupBy("number").agg(F.avg("bits").alias("ratio"))
     return numbered.join(ratios, "number").select("url", "ratio")
 
 
