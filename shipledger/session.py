@@ -23,6 +23,8 @@ CLUSTER_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Spare the order lines their sort when every shuffled partition of the parent is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task that writes to only a few partitions need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # A few years of monthly folders are listed faster without a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streams and iterations build similar plans over and over.

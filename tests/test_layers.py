@@ -27,6 +27,7 @@ from shipledger.reports.suppliers import supplier_scorecard
 from shipledger.session import overridden
 from shipledger.sources.schemas import LINEITEM
 from shipledger.sources.tables import read_table, read_tables
+from shipledger.streaming.layers import stream_gold_upsert
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.failures import failing
 from tests.tables import FEED_START, read_rows, small_tables, write_tables
@@ -42,11 +43,12 @@ def test_gold_agrees_with_a_calculation_by_hand(spark, small_source):
     assert rows_of(gold.orderBy("order_key", "ship_date")) == expected
 
 
-def test_a_mean_rate_on_a_tie_rounds_away_from_zero(spark, tmp_path):
+@pytest.mark.parametrize("job", [supplier_rollup, stream_gold_upsert])
+def test_a_mean_rate_on_a_tie_rounds_away_from_zero(spark, tmp_path, job):
     tables = small_tables()
     line = tables["raw_lineitem"][2]
     tables["raw_lineitem"] = [line | {"l_discount": "0.29", "l_tax": "-0.57"}, *[line] * 511]
-    gold = supplier_rollup(spark, write_tables(tmp_path, tables)).first()
+    gold = job(spark, write_tables(tmp_path, tables)).first()
     assert (gold.average_discount, gold.average_tax) == (Decimal("0.0005664063"), Decimal("-0.0011132813"))
 
 
