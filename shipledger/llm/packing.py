@@ -24,7 +24,13 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, token_ids bina
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, *, end_id: int, max_length: int = 2048, batch_tokens: int = 2**19
+    docs: DataFrame,
+    tokenizer_file: str,
+    *,
+    end_id: int,
+    max_length: int = 2048,
+    batch_tokens: int = 2**19,
+    max_tasks: int = 2**16,
 ) -> DataFrame:
     """One row per piece: ``doc_id``, its ``start`` among the document's ids, its ``length``, ``doc_tokens``, its
     ``token_ids`` as little-endian unsigned 32-bit numbers, its ``sequence_id`` and its ``batch``.
@@ -33,7 +39,8 @@ def pack_documents(
     packed. Sequences are numbered from 0 without gaps, bucket by bucket from the longest on. Within a bucket, every
     ``batch`` but the last has exactly ``batch_tokens`` tokens. The ids are never shuffled.
 
-    ``tokenizer_file`` is a ``tokenizers`` JSON file, which only the submitting machine needs.
+    ``tokenizer_file`` is a ``tokenizers`` JSON file, which only the submitting machine needs. A corpus of more than
+    ``max_tasks`` partitions is shared out among that many tasks, each of which streams through its part.
     """
     if max_length < 1 or max_length & (max_length - 1) or batch_tokens % max_length:
         raise ValueError("max_length must be a power of two that divides batch_tokens.")
@@ -45,10 +52,10 @@ def pack_documents(
             ids, offsets = encoder.encode(chunk["text"])
             yield _pieces(chunk["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, earlier)
 
-    pieces = map_partitions(prepared(docs).select("doc_id", "text"), cut, _PIECES)
+    pieces = map_partitions(prepared(docs).select("doc_id", "text").coalesce(max_tasks), cut, _PIECES)
     pieces = step(pieces.withColumn("part", F.spark_partition_id()))
 
-    # One row per input partition and bucket, which bounds both the windows and the broadcast.
+    # One row per task and bucket. So max_tasks bounds both the windows and the broadcast, whatever the corpus.
     sizes = pieces.groupBy("length", "part").count()
     in_bucket = Window.partitionBy("length").orderBy("part")
     overall = Window.orderBy(F.desc("length"), "part")

@@ -36,9 +36,11 @@ def test_cached_units_give_the_ids_of_whole_texts(draw, name):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
-def test_pieces_restore_every_document_and_fill_their_batches(split_spark, draw, ids_of):
+@pytest.mark.parametrize("max_tasks", [2, 100])
+def test_pieces_restore_every_document_and_fill_their_batches(split_spark, draw, ids_of, max_tasks):
     texts = [*ODD_TEXTS, prose(draw, 20_000), *(prose(draw, draw.randrange(60)) for _ in range(300))]
-    packed = pack_documents(documents(split_spark, texts), tokenizer_file(), end_id=1, max_length=64, batch_tokens=128)
+    sizes = {"max_length": 64, "batch_tokens": 128, "max_tasks": max_tasks}
+    packed = pack_documents(documents(split_spark, texts), tokenizer_file(), end_id=1, **sizes)
     pieces = packed.orderBy("doc_id", "start").collect()
     restored = [[] for _ in texts]
     for piece in pieces:
