@@ -23,7 +23,9 @@ def keyed(docs: DataFrame) -> DataFrame:
     rows = prepared(docs)
     if rows.groupBy("doc_id").count().where(F.col("doc_id").isNull() | (F.col("count") > 1)).isEmpty():
         return rows.withColumn("key", F.col("doc_id"))
-    ordered = rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    # With the input partition as the last criterion, the sort can cut through a huge run of repeated rows.
+    placed = rows.withColumn("key", F.spark_partition_id())
+    ordered = placed.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "key")
     return step(ordered.withColumn("key", F.monotonically_increasing_id()))
 
 
