@@ -7,11 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipledger.functions.numbers import all_present
+from shipledger.functions.numbers import all_present, or_zero
 from shipledger.operators.frames import summarize
 from shipledger.operators.joins import lookup
 from shipledger.operators.keys import best_per_key
-from shipledger.session import cached, concurrently
+from shipledger.scratch import staged_briefly
+from shipledger.session import concurrently
 from shipledger.sources.schemas import FEED_KEYS, LINEITEM
 from shipledger.sources.tables import SourceLike, read_each, read_table
 from shipledger.sources.warehouse import Target, Warehouse
@@ -22,6 +23,8 @@ RULE_VIOLATIONS = "quarantine.rule_violations"
 UNIQUE_LINES = "quality.unique_lines"
 UNKEYED_LINES = "quarantine.unkeyed_lines"
 
+_CHECKED_COLUMNS = ("l_orderkey", "l_quantity", "l_extendedprice", "l_discount", "l_tax", "l_shipdate", "l_receiptdate")
+
 
 def line_rules() -> dict[str, Column]:
     """What must hold for an order line. A rule is null, and so unknown, if it lacks a value."""
@@ -45,18 +48,33 @@ def failed_rules(names: Sequence[str]) -> Column:
     return F.array_compact(F.array(*(F.when(~F.col(name), name) for name in names)))
 
 
-def count_verdicts(checked: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per verdict column, with its passed, failed and unknown rows."""
+def count_outcomes(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many ``lines`` have each combination of verdicts. Only the columns that the rules read are shuffled.
+
+    Lines that were shipped before they were ordered are counted per ``l_orderkey``, with its ``order_date``.
+    """
+    rules, order = line_rules(), ("l_orderkey", "order_date")
+    checked = lookup(lines.select(*_CHECKED_COLUMNS), order_dates(orders), ["l_orderkey"], "left").withColumns(rules)
+    if_early = (F.when(~F.col("ship_not_before_order"), F.col(name)).alias(name) for name in order)
+    return checked.groupBy(*rules, *if_early).agg(F.count("*").alias("lines"))
+
+
+def count_verdicts(outcomes: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per verdict column, with its passed, failed and unknown ``lines``."""
+
+    def lines_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("lines"))))
+
     counts = (
         F.struct(
             F.lit(name).alias("rule_name"),
-            F.count_if(name).alias("passed_rows"),
-            F.count_if(~F.col(name)).alias("failed_rows"),
-            F.count_if(F.col(name).isNull()).alias("unknown_rows"),
+            lines_where(F.col(name)).alias("passed_rows"),
+            lines_where(~F.col(name)).alias("failed_rows"),
+            lines_where(F.col(name).isNull()).alias("unknown_rows"),
         )
         for name in names
     )
-    return summarize(checked, counts)
+    return summarize(outcomes, counts)
 
 
 def _refresh_all(warehouse: Warehouse, datasets: Mapping[str, DataFrame]) -> None:
@@ -66,19 +84,21 @@ def _refresh_all(warehouse: Warehouse, datasets: Mapping[str, DataFrame]) -> Non
 def line_rule_checks(spark: SparkSession, source: SourceLike, target: Target = None) -> DataFrame:
     """Check the amounts and dates of every order line, and count the outcomes per rule.
 
-    A failing line is quarantined once, with all rules that it fails. The others are stored as validated.
+    A failing line is quarantined once, with all rules that it fails. The others are stored as validated. Whole lines
+    are joined only to the orders whose date makes a line fail, and need no shuffle while those fit a broadcast.
     """
     warehouse, rules = Warehouse.of(spark, target), line_rules()
     lines, orders = read_each(spark, source, ["lineitem", "orders"])
-    dated = lookup(lines.select(*LINEITEM), order_dates(orders), ["l_orderkey"], "left")
     fails = F.least(*rules).eqNullSafe(False)
-    with cached(dated.withColumns(rules)) as checked:
+    with staged_briefly(count_outcomes(lines, orders)) as outcomes:
+        violated = outcomes.select("l_orderkey", "order_date").dropna().distinct()
+        checked = lookup(lines.select(*LINEITEM), violated, ["l_orderkey"], "left").withColumns(rules)
         _refresh_all(
             warehouse,
             {
                 VALIDATED_LINES: checked.where(~fails).select(*LINEITEM),
                 RULE_VIOLATIONS: checked.where(fails).select(*LINEITEM, failed_rules(rules).alias("failed_rules")),
-                RULE_COUNTS: count_verdicts(checked, rules),
+                RULE_COUNTS: count_verdicts(outcomes, rules),
             },
         )
     return warehouse.read(RULE_COUNTS)
