@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import or_zero, tally
 from shipledger.operators.frames import first_rows, local_frame, stack
-from shipledger.operators.joins import lookup, sized
+from shipledger.operators.joins import lookup
 from shipledger.operators.keys import key_counts
+from shipledger.scratch import release, staged
+from shipledger.session import concurrently
 from shipledger.sources.tables import SourceLike, read_table
 
 GRAIN = ("l_suppkey", "l_orderkey", "l_shipdate")
@@ -43,39 +43,65 @@ def compare_grains(rows: DataFrame, columns: Sequence[str], near_keys: Sequence[
 
     A row that is alone under some columns stays alone when more are added. So for the subsets that contain
     one of the ``near_keys``, only the rows that clash on it are grouped. That saves work and changes no result.
+    Of the other subsets only the finest are counted from the rows, and the coarser ones from those counts.
     """
-    subsets = [subset for size in range(1, len(columns) + 1) for subset in combinations(columns, size)]
-
-    def grouping_id(subset: Sequence[str]) -> int:
-        return sum(1 << place for place, name in enumerate(reversed(columns)) if name not in subset)
-
-    def shared_groups(part: DataFrame, chosen: Sequence[Sequence[str]]) -> DataFrame:
-        groups = part.groupingSets(chosen, *columns).agg(F.grouping_id().alias("id"), F.count("*").alias("lines"))
-        return groups.where(F.col("lines") > 1)
-
-    by_near_key = defaultdict(list)
-    for subset in subsets:
-        by_near_key[next((tuple(key) for key in near_keys if set(key) <= set(subset)), None)].append(subset)
-    shared = stack(shared_groups(_clashing(rows, key) if key else rows, chosen) for key, chosen in by_near_key.items())
-    measured = shared.groupBy("id").agg(
-        F.sum(F.col("lines") - 1).alias("surplus"), F.count("*").alias("groups"), F.max("lines").alias("largest")
+    # A subset is a number with one bit for each of its columns.
+    subsets = range(1, 2 ** len(columns))
+    near = [sum(1 << columns.index(name) for name in key) for key in near_keys]
+    by_clashes = {subset: key for subset in subsets for key in near if key & subset == key}
+    others = [subset for subset in subsets if subset not in by_clashes]
+    finest = [subset for subset in others if not any(subset & other == subset != other for other in others)]
+    by_counts = {subset: finer for subset in others for finer in finest if subset & finer == subset != finer}
+
+    lines = rows.select(*columns, F.lit(1).cast("bigint").alias("lines"))
+    hashed = _under(lines, near).withColumn("hash", F.xxhash64("subset", *_members(columns)))
+    repeats = key_counts(hashed, ["hash"]).where(F.col("rows") > 1).select("hash")
+    counts, repeats = concurrently(rows.sparkSession, staged, [_grouped(_under(lines, finest), columns), repeats])
+
+    clashing = lookup(hashed, repeats, ["hash"], "semi").drop("hash")
+    derived = _grouped(stack([_passed_on(counts, by_counts), _passed_on(clashing, by_clashes)]), columns)
+    measured = staged(
+        stack([counts, derived])
+        .where(F.col("lines") > 1)
+        .groupBy("subset")
+        .agg(F.sum(F.col("lines") - 1).alias("surplus"), F.count("*").alias("groups"), F.max("lines").alias("largest"))
     )
+    release(counts, repeats)
 
     total = F.lit(rows.count()).cast("bigint")
-    names = local_frame(rows.sparkSession, [(grouping_id(s), ",".join(s)) for s in subsets], "id bigint, grain string")
-    return names.join(measured, "id", "left").select(
-        "grain",
-        (total - or_zero("surplus")).alias("group_count"),
-        or_zero("groups").alias("multi_line_groups"),
-        F.coalesce("largest", F.least(total, F.lit(1))).alias("max_lines"),
+    names = [(subset, ",".join(name for bit, name in enumerate(columns) if subset >> bit & 1)) for subset in subsets]
+    return (
+        local_frame(rows.sparkSession, names, "subset int, grain string")
+        .join(measured, "subset", "left")
+        .select(
+            "grain",
+            (total - or_zero("surplus")).alias("group_count"),
+            or_zero("groups").alias("multi_line_groups"),
+            F.coalesce("largest", F.least(total, F.lit(1))).alias("max_lines"),
+        )
     )
 
 
-def _clashing(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows that share their ``key`` with another, nulls included, and the rare others with the same hash."""
-    hashed = rows.withColumn("_hash", F.xxhash64(*key))
-    repeated = key_counts(hashed, ["_hash"]).where(F.col("rows") > 1).select("_hash")
-    return lookup(hashed, sized(repeated), ["_hash"], "semi")
+def _under(rows: DataFrame, subsets: Iterable[int]) -> DataFrame:
+    return rows.withColumn("subset", F.explode(F.lit(sorted(set(subsets))).cast("array<int>")))
+
+
+def _passed_on(groups: DataFrame, sources: Mapping[int, int]) -> DataFrame:
+    """Repeat each row under every ``subset`` that has the row's own as its source."""
+    heirs = F.lit(None).cast("array<int>")
+    for source in set(sources.values()):
+        served = [subset for subset in sources if sources[subset] == source]
+        heirs = F.when(F.col("subset") == source, F.lit(served)).otherwise(heirs)
+    return groups.withColumn("subset", F.explode(heirs))
+
+
+def _grouped(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return groups.groupBy("subset", *_members(columns)).agg(F.sum("lines").alias("lines"))
+
+
+def _members(columns: Sequence[str]) -> list[Column]:
+    """The columns, each null unless it belongs to the row's ``subset``."""
+    return [F.when(F.bit_get("subset", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(columns)]
 
 
 def grain_counts(spark: SparkSession, source: SourceLike) -> DataFrame:
