@@ -8,11 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shipledger.llm.arrays import bytes_of, code_points, offsets_of
+from shipledger.llm.arrays import bytes_of, code_points, offsets_of, point_matrix
 
 _DEAD, _START = 0, 1
 _UNEXPLORED = -1
 _MAX_STATES = 100_000
+# Fewer pairs are faster one by one.
+_MIN_PAIRS_TOGETHER = 128
+_MAX_LETTER_PLACES = 2**22
 
 
 class LexiconAutomaton:
@@ -111,12 +114,55 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one string into the other."""
     if abs(len(one) - len(other)) > limit:
         return False
-    for _ in range(2):
-        same = _common_prefix(one, other)
-        one, other = one[same:][::-1], other[same:][::-1]
+    one, other = _without_common_ends(one, other)
     return max(len(one), len(other)) <= limit or edit_distance(one, other) <= limit
 
 
+def pairs_within_edits(ones: list[str], others: list[str], limits: np.ndarray) -> np.ndarray:
+    """``within_edits`` for many pairs. Their tables are filled together, near the diagonal and 64 rows at a time."""
+    if len(ones) < _MIN_PAIRS_TOGETHER:
+        return np.fromiter(map(within_edits, ones, others, limits.tolist()), bool)
+    ones, others = map(list, zip(*map(_without_common_ends, ones, others)))
+    heights, widths = (np.fromiter(map(len, texts), int) for texts in (ones, others))
+    distances, count = np.maximum(heights, widths), len(ones)
+    size, reach = max(distances.max(), 1), max(limits.max(), 0)
+    due = (widths > 0) & (abs(heights - widths) <= reach)
+    points = point_matrix(ones + others, size)
+    letters = np.cumsum(np.bincount(points.ravel()) > 0) - 1
+    alphabet = letters[-1] + 1
+    if count * alphabet > _MAX_LETTER_PLACES:
+        halves = slice(count // 2), slice(count // 2, None)
+        return np.concatenate([pairs_within_edits(ones[half], others[half], limits[half]) for half in halves])
+    down, across = (letters.take(half.T) + np.arange(count) * alphabet for half in np.split(points, 2))
+
+    # The row above a strip: its first cell near the diagonal, and where it grows and shrinks to the right.
+    corner, grows, shrinks = np.zeros(count, int), np.ones((size, count), np.uint8), np.zeros((size, count), np.uint8)
+    risings, fallings = np.empty((2, min(64 + 2 * reach, size), count), np.uint64)
+    for top in range(0, heights.max(), 64):
+        start, end = max(top - reach, 0), min(top + 64 + reach, size)
+        ending = np.flatnonzero(due & (top < heights) & (heights <= top + 64))
+        steps = (grows[start:end, ending] - shrinks[start:end, ending]).view(np.int8)
+        above = corner[ending] + steps.sum(axis=0, where=np.arange(start, end)[:, None] < widths[ending])
+        places = np.zeros(count * alphabet, np.uint64)
+        for row, letter in enumerate(down[top : top + 64]):
+            places[letter] |= np.uint64(1 << row)
+        rising, falling = ~np.zeros(count, np.uint64), np.zeros(count, np.uint64)
+        for column in range(start, end):
+            equal = places.take(across[column]) | shrinks[column]
+            free = ((equal & rising) + rising ^ rising) | equal | falling
+            grown, shrunk = falling | ~(free | rising), rising & free
+            grew = grown << 1 | grows[column]
+            rising, falling = shrunk << 1 | shrinks[column] | ~(free | grew), grew & free
+            grows[column], shrinks[column] = grown >> 63, shrunk >> 63
+            risings[column - start], fallings[column - start] = rising, falling
+        last, unused = (widths[ending] - 1 - start, ending), (top + 64 - heights[ending]).astype(np.uint64)
+        distances[ending] = above + np.bitwise_count(risings[last] << unused)
+        distances[ending] -= np.bitwise_count(fallings[last] << unused)
+        passed = slice(start, max(top + 64 - reach, 0))
+        corner += 64 + (grows[passed] - shrinks[passed]).view(np.int8).sum(axis=0)
+    return distances <= limits
+
+
 def edit_distance(one: str, other: str) -> int:
     """The Levenshtein distance, with a whole column of the table in the bits of one integer (Myers, 1999)."""
     places: dict[str, int] = {}
@@ -132,6 +178,13 @@ def edit_distance(one: str, other: str) -> int:
     return len(other) + rising.bit_count() - falling.bit_count()
 
 
+def _without_common_ends(one: str, other: str) -> tuple[str, str]:
+    for _ in range(2):
+        same = _common_prefix(one, other)
+        one, other = one[same:][::-1], other[same:][::-1]
+    return one, other
+
+
 def _common_prefix(one: str, other: str) -> int:
     low, high = 0, min(len(one), len(other))
     while low < high:

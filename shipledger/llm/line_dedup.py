@@ -1,243 +1,109 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line is normalised to its lower-cased words with one space between them. Two lines are linked if the SimHash
-fingerprints of these forms differ in few bits and their edit similarity is high. Of every connected group, the
-first occurrence stays.
+A line is normalised to its lower-cased words with one space between them. Two lines are linked if the edit
+similarity of these forms is high. Of every connected group, the first occurrence stays.
 
-Fingerprints are joined on pigeonhole blocks (Manku, Jain and Das Sarma, 2007), which connects them into
-neighbourhoods. Only the lines that have a neighbour are then fetched and compared, in tiles of bounded size.
+Similar forms have similar lengths. So the distinct forms are dealt to classes of length, and ``edit_join`` searches
+each class, together with the shorter forms that reach into it, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations, pairwise
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipledger.llm.arrays import binary_array, grams, list_array, mix, ranges, run_starts, runs
+from shipledger.llm.arrays import binary_array, ranges
 from shipledger.llm.corpus import keyed
-from shipledger.llm.levenshtein import within_edits
+from shipledger.llm.edit_join import similar_roots
 from shipledger.llm.spans import let
-from shipledger.llm.tasks import Columns, map_partitions, map_texts, step
-from shipledger.llm.tiles import connect, followers, map_tiles, spanning_links, split_tiles, tile_pairs, tiled
+from shipledger.llm.tasks import Columns, map_texts, step
+from shipledger.llm.tiles import map_tiles, spanning_links, split_tiles, tiled
 from shipledger.llm.words import WORD_CHARACTER, Words
 from shipledger.operators.components import linked_components
-from shipledger.operators.joins import lookup
 from shipledger.scratch import release
 
-_BITS = 64
-_GRAM_BYTES = 4
-_BYTE_LANES = np.uint64(0x0101010101010101)
-# Keys get so many bits that a fingerprint shares each with at most about 2 ** 8 unrelated ones.
-_CHANCE_BITS = 8
-_FINGERPRINTS_PER_SHARD = 16_384
-_FINGERPRINTS_PER_PACK = 1024
-_FINGERPRINTS_AT_ONCE = 500_000
-_LINE_WEIGHT = 512
+_LINE_WEIGHT = 256
+_LEAST_CLASS_RATIO = 1.25
+# Classes are searched in so many turns, since only one turn's tiles take up disk at a time.
+_TURNS = 3
+# A bit beside those of a tile's sides, for the forms that meet each other in their own class.
+_GUEST = 4
 
 
-def deduplicate_lines(
-    docs: DataFrame, *, max_bits: int = 5, min_similarity: float = 0.8, block_bytes: int = 2**19
-) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, *, min_similarity: float = 0.8, block_bytes: int = 2**27) -> DataFrame:
     """One row per document: ``doc_id``, its ``text`` without the removed lines, ``n_lines`` and ``n_removed``.
 
-    Lines end at line feeds. They are linked if their 64-bit fingerprints differ in at most ``max_bits`` and
-    ``1 - edits / longer length`` is at least ``min_similarity``. The occurrence in the document with the smallest id
-    stays, and there the earliest. Lines without words always stay, so a null text becomes one empty line. Of
-    repeated rows, one keeps its lines. ``block_bytes`` bounds a task's work and never changes the result.
+    Lines end at line feeds. They are linked if ``1 - edits / longer length`` is at least ``min_similarity``; see
+    ``edit_join`` for how surely such a pair is found. The occurrence in the document with the smallest id stays, and
+    there the earliest. Lines without words always stay, so a null text becomes one empty line. Of repeated rows, one
+    keeps its lines. ``block_bytes`` bounds a task's work and never changes the result.
     """
-    if not 0 <= max_bits < _BITS // 2 or not 0 < min_similarity <= 1:
-        raise ValueError("max_bits must be from 0 to 31, and min_similarity above 0 and at most 1.")
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1.")
     rows = keyed(docs)
-    schema = "key long, line int, size int, fingerprint long, digest long"
     forms = step(
-        map_texts(rows.select("key", "text"), _fingerprinted, schema)
-        .groupBy("fingerprint", "digest", "size")
+        map_texts(rows.select("key", "text"), _forms, "key long, line int, form string")
+        .groupBy("form")
         .agg(F.min(F.struct("key", "line")).alias("first"))
-        .select("fingerprint", "size", "first")
+        .withColumns({"length": F.length("form"), "size": F.octet_length("form")})
     )
-    members = _neighbourhoods(forms, max_bits)
-    links = _verified(rows, members, max_bits, min_similarity, block_bytes)
-    later = linked_components(links).select(F.col("node").alias("first"))
+    members = _in_classes(forms, min_similarity)
+    turns = (members.where(F.col("group") % _TURNS == turn) for turn in range(_TURNS))
+    links = [_links(due, min_similarity, block_bytes) for due in turns]
+    later = linked_components(reduce(DataFrame.union, links)).select(F.col("node").alias("first"))
     kept = step(forms.join(later, "first", "anti").groupBy("first.key").agg(F.collect_list("first.line").alias("kept")))
-    release(forms, members, links)
+    release(forms, *links)
     return rows.join(kept, "key", "left").select("doc_id", F.inline(F.array(let(F.split("text", "\n"), _rebuilt))))
 
 
-def simhashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each row of a ragged array of bytes, the majority of each bit over the hashes of its distinct 4-grams."""
-    counts = np.maximum(np.diff(offsets) - _GRAM_BYTES + 1, 0)
-    row_bits = np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(32)
-    entries = np.sort(grams(data, _GRAM_BYTES)[ranges(offsets[:-1], counts)] | np.repeat(row_bits[:-1], counts))
-    entries = entries[run_starts(entries)]
-    edges = np.searchsorted(entries, row_bits)
-    hashes = mix(entries & np.uint64(2**32 - 1))
-
-    # Eight bits are counted at once, one in each byte of a word, over pieces too short to overflow a byte.
-    pieces = np.union1d(edges[edges < len(entries)], np.arange(0, len(entries), 255))
-    lanes = np.stack([np.add.reduceat(hashes >> np.uint64(shift) & _BYTE_LANES, pieces) for shift in range(8)], axis=1)
-    totals = np.zeros((len(pieces) + 1, _BITS), np.int32)
-    np.cumsum(lanes.view(np.uint8), axis=0, dtype=np.int32, out=totals[1:])
-    ones = np.diff(totals[np.searchsorted(pieces, edges)], axis=0)
-    return np.packbits(2 * ones > np.diff(edges)[:, None], axis=1).view(np.int64).ravel()
-
-
-def pigeonhole_masks(max_bits: int, fingerprints: int) -> list[int]:
-    """Masks such that two fingerprints within ``max_bits`` agree under at least one.
-
-    Of ``max_bits + n`` blocks, n have no differing bit. More fingerprints need longer keys, and so a larger n.
-    """
-    key_bits = max(fingerprints.bit_length() - _CHANCE_BITS, 1)
-    clean = max(1, math.ceil(key_bits * max_bits / (_BITS - key_bits)))
-    edges = [_BITS * block // (max_bits + clean) for block in range(max_bits + clean + 1)]
-    return [sum(chosen) for chosen in combinations([2**end - 2**start for start, end in pairwise(edges)], clean)]
-
-
-def _normalised(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The lines' forms as a ragged array of bytes, with a space after the last word too."""
-    words = Words(pc.utf8_lower(lines))
-    data, word_starts = words.spaced
-    return data, word_starts[words.offsets]
-
-
-def _fingerprinted(batch: pa.RecordBatch) -> Columns:
+def _forms(batch: pa.RecordBatch) -> Columns:
     lines = pc.split_pattern(batch["text"], "\n")
-    data, offsets = _normalised(lines.flatten())
-    worded = np.flatnonzero(np.diff(offsets))
-    forms = binary_array(data, offsets).take(worded).to_numpy(zero_copy_only=False)
+    words = Words(pc.utf8_lower(lines.flatten()))
+    data, word_starts = words.spaced
+    worded = np.flatnonzero(words.counts)
     return (
         batch["key"].take(pc.list_parent_indices(lines).take(worded)),
         ranges(0, pc.list_value_length(lines).to_numpy())[worded],
-        np.diff(offsets)[worded],
-        simhashes(data, offsets)[worded],
-        np.fromiter(map(xxhash.xxh3_64_intdigest, forms), np.uint64).view(np.int64),
+        pc.binary_slice(binary_array(data, word_starts[words.offsets]).take(worded), 0, -1),
     )
 
 
-def _neighbourhoods(forms: DataFrame, max_bits: int) -> DataFrame:
-    """The forms whose fingerprint is near another form's, each with the ``group`` that such nearness connects."""
-    prints = step(forms.groupBy("fingerprint").count())
-    links = _near_fingerprints(prints.select("fingerprint"), max_bits)
-    linked = linked_components(links)
-    alone = linked.select("root").union(prints.where(F.col("count") > 1).select("fingerprint"))
-    grouped = linked.union(alone.select("root", "root")).groupBy("node").agg(F.min("root"))
-    groups = step(grouped.toDF("fingerprint", "group"))
-    members = step(lookup(forms, groups, ["fingerprint"]))
-    release(prints, links, groups)
-    return members
-
-
-def _near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
-    """Links that connect all fingerprints within ``max_bits`` of each other.
+def _class_ratio(min_similarity: float) -> float:
+    return max(1 / min_similarity, _LEAST_CLASS_RATIO)
 
-    Under each mask, the keys are dealt to shards. A row carries a pack of fingerprints for one shard, since a row
-    for each would be several times their size.
-    """
-    total = prints.count()
-    masks = np.array(pigeonhole_masks(max_bits, total), np.uint64)
-    shards = total // _FINGERPRINTS_PER_SHARD + 1
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for values in _pooled(batches):
-            for table, mask in enumerate(masks):
-                shard = (mix(values.view(np.uint64) & mask) % np.uint64(shards)).astype(np.int64)
-                order = np.argsort(shard, kind="stable")
-                first, _ = runs(run_starts(shard[order], np.arange(len(order)) // _FINGERPRINTS_PER_PACK))
-                yield table * shards + shard[order[first]], list_array(values[order], np.append(first, len(order)))
-
-    def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for tile in split_tiles(batch, np.ones(len(batch), int), 1):
-            values = tile["pack"].flatten().to_numpy().view(np.uint64)
-            mask = masks[tile["group"][0].as_py() // shards]
-            values = values[np.argsort(values & mask)]
-            yield spanning_links(values.view(np.int64), _roots_within_keys(values, mask, max_bits))
-
-    packs = step(map_partitions(prints, deal, "`group` long, pack array<long>"))
-    tiles = tiled(packs, "pack", F.size("pack"), 2 * _FINGERPRINTS_PER_SHARD)
-    links = step(map_tiles(tiles, compare, "fingerprint long, linked long").distinct())
-    release(packs)
-    return links
-
-
-def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    pool, size = [], 0
-    for batch in batches:
-        pool.append(batch["fingerprint"].to_numpy())
-        size += len(batch)
-        if size >= _FINGERPRINTS_AT_ONCE:
-            yield np.concatenate(pool)
-            pool, size = [], 0
-    if pool:
-        yield np.concatenate(pool)
-
-
-def _roots_within_keys(values: np.ndarray, mask: np.uint64, max_bits: int) -> np.ndarray:
-    """Compare each fingerprint with the next, the one after it and so on, for as long as they have its key."""
-    first, last = runs(run_starts(values & mask))
-    followers = np.repeat(last, last - first + 1) - np.arange(len(values))
-    by_followers = np.argsort(-followers)
-    ordered, roots = values[by_followers], np.arange(len(values))
-    for gap, count in enumerate(np.cumsum(np.bincount(followers)[:0:-1])[::-1].tolist(), 1):
-        left = by_followers[:count]
-        near = left[np.bitwise_count(ordered[:count] ^ values[gap:][left]) <= max_bits]
-        if len(near):
-            connect(roots, near, near + gap)
-    return roots
-
-
-def _verified(rows: DataFrame, members: DataFrame, max_bits: int, min_similarity: float, block_bytes: int) -> DataFrame:
-    """Links between first occurrences. Two lines that are already connected need not be compared."""
-
-    def verify(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in split_tiles(batch, batch["size"].to_numpy() + _LINE_WEIGHT, block_bytes):
-            forms = _as_strings(*_normalised(part["text"]))
-            values, roots = part["fingerprint"].to_numpy().view(np.uint64), np.arange(len(part))
-            for left, right in tile_pairs(part):
-                due = (np.bitwise_count(values[left] ^ values[right]) <= max_bits) & (roots[left] != roots[right])
-                for one, other in zip(left[due].tolist(), right[due].tolist()):
-                    if roots[one] != roots[other] and _similar(forms[one], forms[other], min_similarity):
-                        low, high = sorted((roots[one], roots[other]))
-                        roots[roots == high] = low
-            yield spanning_links(part["first"], roots)
-
-    def are_linked(lines: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        normalised = _normalised(lines)
-        forms, values = _as_strings(*normalised), simhashes(*normalised).view(np.uint64)
-        near = np.flatnonzero(np.bitwise_count(values[left] ^ values[right]) <= max_bits)
-        return left[[pair for pair in near if _similar(forms[left[pair]], forms[right[pair]], min_similarity)]]
-
-    fetched, weight = step(_with_text(members, rows)), F.col("size") + _LINE_WEIGHT
-    settled = followers(fetched, fetched.select("first", "text"), weight, block_bytes, are_linked)
-    tiles = tiled(fetched, "first", weight, block_bytes, settled)
-    schema = "first struct<key: long, line: int>, linked struct<key: long, line: int>"
-    links = step(map_tiles(tiles, verify, schema).union(settled.drop("group")))
-    release(fetched)
-    return links
-
-
-def _with_text(members: DataFrame, rows: DataFrame) -> DataFrame:
-    """A document's wanted lines travel as one list, so that its text is split once and never repeated."""
-    wanted = members.groupBy("first.key").agg(F.collect_list(F.struct("*")).alias("wanted"))
-    with_text = let(
-        F.split("text", "\n"),
-        lambda lines: F.transform("wanted", lambda member: member.withField("text", lines[member["first"]["line"]])),
-    )
-    return rows.select("key", "text").join(wanted, "key").select(F.inline(with_text))
 
+def _in_classes(forms: DataFrame, min_similarity: float) -> DataFrame:
+    """Each form in the ``group`` of its length, and as a ``guest`` where the longer forms similar to it may be."""
+    longest = F.floor((F.col("length") + 1e-6) / min_similarity)
+    own, last = (F.floor(F.log(length) / math.log(_class_ratio(min_similarity))) for length in ("length", longest))
+    return forms.withColumn("group", F.explode(F.sequence(own, last))).withColumn("guest", F.col("group") != own)
 
-def _as_strings(data: np.ndarray, offsets: np.ndarray) -> list[str]:
-    return [form[:-1].decode() for form in binary_array(data, offsets).to_pylist()]
 
+def _links(members: DataFrame, min_similarity: float, block_bytes: int) -> DataFrame:
+    """Links between first occurrences that connect the similar forms of each class."""
 
-def _similar(one: str, other: str, min_similarity: float) -> bool:
-    return within_edits(one, other, int(round((1 - min_similarity) * max(len(one), len(other)), 6)))
+    def search(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for tile in split_tiles(batch, np.ones(len(batch), int), 1):
+            # Gathering a tile leaves Arrow with spare memory of about its size.
+            pa.default_memory_pool().release_unused()
+            length = int(_class_ratio(min_similarity) ** tile["group"][0].as_py())
+            barred = tile["side"].to_numpy() | _GUEST * tile["guest"].to_numpy(zero_copy_only=False)
+            roots = similar_roots(tile["form"], barred.astype(np.uint8), length, min_similarity)
+            yield spanning_links(tile["first"], roots)
+
+    # A tile has room for two blocks, so a class that fills no more than that stays whole.
+    weight = F.col("size") + _LINE_WEIGHT
+    classes = members.groupBy("group").agg(F.sum(weight)).collect()
+    is_large = F.col("group").isin([group for group, total in classes if total > 2 * block_bytes])
+    tiles = tiled(members, "first", F.when(is_large, weight).otherwise(0), block_bytes).drop("length", "size")
+    return step(map_tiles(tiles, search, "first struct<key: long, line: int>, linked struct<key: long, line: int>"))
 
 
 def _rebuilt(lines: Column) -> Column:

@@ -1,24 +1,27 @@
 from __future__ import annotations
 
+import random
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shipledger.llm.arrays import bytes_of, mix
-from shipledger.llm.levenshtein import edit_distance, within_edits
-from shipledger.llm.line_dedup import deduplicate_lines, pigeonhole_masks, simhashes
+from shipledger.llm.edit_join import similar_roots
+from shipledger.llm.levenshtein import edit_distance, pairs_within_edits, within_edits
+from shipledger.llm.line_dedup import deduplicate_lines
 from tests.comparison import rows_of
 from tests.llm.brute_force import levenshtein, smallest_connected, words_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 
 
-def plain_simhash(form: str) -> np.ndarray:
-    data = f"{form} ".encode()
-    grams = {int.from_bytes(data[start : start + 4], "little") for start in range(len(data) - 3)}
-    bits = np.unpackbits(mix(np.array(list(grams), np.uint64)).view(np.uint8)).reshape(-1, 64)
-    return 2 * bits.sum(axis=0) > len(grams)
+def mistyped(draw: random.Random, text: str, edits: int) -> str:
+    """The text with characters exchanged, added or left out. These mistakes are made up for the tests."""
+    characters = list(text)
+    for place in draw.sample(range(len(text)), edits):
+        characters[place] = draw.choice(["7", text[place] + "7", ""])
+    return "".join(characters)
 
 
 def plain_dedup(texts: list[str | None], min_similarity: float) -> list[tuple]:
@@ -28,12 +31,10 @@ def plain_dedup(texts: list[str | None], min_similarity: float) -> list[tuple]:
         for number, (_, form) in enumerate(own):
             if form:
                 first.setdefault(form, (doc_id, number))
-    prints = {form: plain_simhash(form) for form in first}
     links = [
         (first[one], first[other])
         for one, other in combinations(first, 2)
-        if (prints[one] != prints[other]).sum() <= 5
-        and 1 - edit_distance(one, other) / max(len(one), len(other)) >= min_similarity - 1e-9
+        if 1 - edit_distance(one, other) / max(len(one), len(other)) >= min_similarity - 1e-9
     ]
     staying = set(smallest_connected(first.values(), links).values())
     results = []
@@ -48,7 +49,7 @@ def test_the_first_line_of_each_connected_group_stays(split_spark, draw):
     chain = [prose(draw, 80)]
     for _ in range(12):
         chain.append(edited(draw, chain[-1], 1))
-    # Swapped halves have almost the same fingerprint, but are many edits apart.
+    # Swapped halves have almost the same grams, but are many edits apart.
     lines = [f"{one} {other}", f"{other} {one}"]
     lines += [*chain, *[hot] * 40, hot.upper() + "!", "", "---", "---", "a", "b", "A."]
     lines += [*(edited(draw, hot, 1) for _ in range(40)), *(prose(draw, 20) for _ in range(30))]
@@ -60,21 +61,45 @@ def test_the_first_line_of_each_connected_group_stays(split_spark, draw):
     assert sum(row[-1] for row in found) > sum(row[-1] for row in plain_dedup(texts, 1)) + 30
 
 
-@pytest.mark.parametrize("fingerprints", [0, 10**3, 10**6, 10**9, 10**11])
-def test_close_fingerprints_agree_under_some_mask(draw, fingerprints):
-    masks = pigeonhole_masks(5, fingerprints)
-    assert all(fingerprints >> mask.bit_count() <= 1024 for mask in masks)
-    for _ in range(500):
-        difference = sum(1 << bit for bit in draw.sample(range(64), 5))
-        assert any(not difference & mask for mask in masks)
-
-
-def test_fingerprints_of_long_lines_count_every_bit(draw):
-    forms = [prose(draw, words) for words in (1, 3_000, 40, 700)]
-    prints = simhashes(*bytes_of(pa.array([f"{form} " for form in forms]))).view(np.uint64)
-    for one, other in combinations(range(len(forms)), 2):
-        differing = plain_simhash(forms[one]) != plain_simhash(forms[other])
-        assert np.bitwise_count(prints[one] ^ prints[other]) == differing.sum()
+@pytest.mark.parametrize("min_similarity", [0.8, 0.5, 1])
+def test_short_and_long_lines_are_linked_as_by_comparing_all_pairs(spark, draw, min_similarity):
+    texts = ["crate", "crane", "貨物は明日到着", "貨物は今日到着"]
+    for words in (1, 2, 3, 5, 8, 15, 30, 60, 150):
+        for share in (0.05, 0.1, 0.15, 0.3):
+            line = prose(draw, words)
+            texts += [line, mistyped(draw, line, int(share * len(line))), edited(draw, line, int(share * words))]
+    found = deduplicate_lines(documents(spark, texts), min_similarity=min_similarity)
+    assert sorted(rows_of(found)) == plain_dedup(texts, min_similarity)
+
+
+@pytest.mark.parametrize("length", [5, 10, 20, 40, 60, 150, 250, 700, 1600])
+@pytest.mark.parametrize("change", ["scattered", "cut", "shifted"])
+def test_pairs_right_at_the_threshold_are_found(draw, length, change):
+    lines, edits = ["".join(draw.choices(ascii_lowercase, k=length)) for _ in range(300)], length // 5
+    changed = {
+        "scattered": lambda line: mistyped(draw, line, edits),
+        "cut": lambda line: line[edits:],
+        "shifted": lambda line: line[edits // 2 :] + "7" * (edits // 2),
+    }[change]
+    roots = similar_roots(pa.array([*lines, *map(changed, lines)]), np.zeros(600, np.uint8), length, 0.8)
+    assert (roots[:300] == roots[300:]).mean() >= 0.97
+
+
+def test_a_large_group_of_near_copies_is_connected(draw):
+    line = prose(draw, 40)
+    texts = [*(edited(draw, line, 1) for _ in range(5_000)), prose(draw, 40)]
+    roots = similar_roots(pa.array(texts), np.zeros(len(texts), np.uint8), len(line), 0.8)
+    assert roots.tolist() == [0] * 5_000 + [5_000]
+
+
+@pytest.mark.parametrize("length", [3, 64, 65, 300])
+def test_many_pairs_at_once_equal_one_by_one(draw, length):
+    ones = ["".join(draw.choices("abé", k=draw.randint(0, length))) for _ in range(300)]
+    others = [mistyped(draw, one, len(one) // 5)[draw.randint(0, length // 5 + 1) :] for one in ones]
+    distances = np.array(list(map(edit_distance, ones, others)))
+    for pairs in ((ones, others), (others, ones)):
+        for limits in (distances, distances - 1, np.full(300, length // 8)):
+            assert pairs_within_edits(*pairs, limits).tolist() == (distances <= limits).tolist()
 
 
 def test_edit_distance_equals_the_full_table(draw):
