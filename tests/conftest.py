@@ -75,3 +75,20 @@ def scenario(request):
     """A session and a source: the sample tables, odd tables without broadcasts, and empty tables."""
     session = request.getfixturevalue("shuffling_spark" if request.param == "odd" else "spark")
     return session, request.getfixturevalue(f"{request.param}_source")
+
+
+@pytest.fixture
+def calls(monkeypatch):
+    """Record the positional arguments of each call of a function, which still does its work."""
+
+    def record(owner, name: str) -> list[tuple]:
+        seen, original = [], getattr(owner, name)
+
+        def recording(*arguments, **options):
+            seen.append(arguments)
+            return original(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+        return seen
+
+    return record
