@@ -56,6 +56,7 @@ FACT_COLUMNS = (
     "late_flag",
     "ship_delay_days",
 )
+_UNUSED_OF_SUPPLIER = ("supplier_phone", "supplier_account_balance")
 
 FactSource = SourceLike | Warehouse
 
@@ -73,7 +74,7 @@ def with_located_supplier(
     Few suppliers are broadcast, and the lines are not shuffled at all. Many suppliers take their
     geography first, so that the lines are shuffled once and never by a handful of nation keys.
     """
-    suppliers = suppliers.drop("supplier_phone", "supplier_account_balance")
+    suppliers = suppliers.drop(*_UNUSED_OF_SUPPLIER)
     if fits_broadcast(suppliers):
         return with_geography(join_many(lines, suppliers, ["supplier_key"]), nations, regions)
     return join_many(lines, with_geography(suppliers, nations, regions), ["supplier_key"], hot=hot)
@@ -82,11 +83,22 @@ def with_located_supplier(
 def join_conformed(tables: Tables, skew_like: Tables) -> DataFrame:
     """The conformed lines with their measures and all columns of their four parents."""
     hot_suppliers, hot = HotKeys.together(skew_like.lineitem, ["supplier_key"], ["order_key"])
-    supplied = with_located_supplier(tables.lineitem, tables.supplier, tables.nation, tables.region, hot_suppliers)
-    # Orders come last: their wide columns then cross one shuffle only, and whatever groups the facts
-    # by order reuses its partitioning.
     hot_parents = HotKeys(skew_like.orders, ["order_key"])
-    return with_line_measures(join_many(supplied, tables.orders, ["order_key"], hot=hot, hot_parents=hot_parents))
+    suppliers = tables.supplier.drop(*_UNUSED_OF_SUPPLIER)
+
+    def with_order(lines: DataFrame) -> DataFrame:
+        return join_many(lines, tables.orders, ["order_key"], hot=hot, hot_parents=hot_parents)
+
+    def with_supplier(lines: DataFrame) -> DataFrame:
+        return join_many(lines, suppliers, ["supplier_key"], hot=hot_suppliers)
+
+    # Of the joins that shuffle, the orders come last: their wide columns then cross one shuffle only, and whatever
+    # groups the facts by order reuses its partitioning. Broadcast parents follow, so their names cross none.
+    if not (fits_broadcast(tables.nation) and fits_broadcast(tables.region)):
+        located = with_located_supplier(tables.lineitem, suppliers, tables.nation, tables.region, hot_suppliers)
+        return with_line_measures(with_order(located))
+    first, second = (with_order, with_supplier) if fits_broadcast(suppliers) else (with_supplier, with_order)
+    return with_line_measures(with_geography(second(first(tables.lineitem)), tables.nation, tables.region))
 
 
 def line_facts(tables: Tables, *, only: Column | str | None = None, skew_like: Tables | None = None) -> DataFrame:

@@ -72,3 +72,10 @@ def test_leaders_are_cut_before_the_shuffle_and_share_it_with_the_totals(spark,
         plan = plan_of(top_suppliers_by_nation(spark, sample_source))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
     assert plan.count("FileScan parquet [l_") == 1
+
+
+def test_names_of_broadcast_parents_cross_no_shuffle(shuffling_spark, even_source, plan_of, monkeypatch):
+    for module in ("operators.joins", "plans.silver"):
+        monkeypatch.setattr(f"shipledger.{module}.fits_broadcast", lambda rows: "order_key" not in rows.columns)
+    above, _, below = plan_of(read_facts(shuffling_spark, even_source)).partition("SortMergeJoin [order_key")
+    assert above.count("BroadcastHashJoin") == 3 and below and "BroadcastHashJoin" not in below
