@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipledger.functions.dates import month_start
+from shipledger.functions.numbers import or_zero
 from shipledger.operators.frames import stack
 from shipledger.operators.joins import lookup
 from shipledger.operators.ordered import accumulate, running_min
@@ -64,25 +65,35 @@ def newer_than(latest: DataFrame, applied: DataFrame, keys: Sequence[str]) -> Da
     return known.where(F.col("_applied").isNull() | (F.struct(*POSITION) > F.col("_applied"))).select(*latest.columns)
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of the columns, in a type that is wide enough for sums of it."""
+    # The hash skips nulls, so it has to be told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20,0)")
+
+
 def compare_by_month(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Per ship month: the rows on each side, and whether they differ in any value or in how often they occur.
 
     The sides are compared by the sum of their rows' 64-bit hashes, so they are never joined or shuffled.
     """
-    # The hash skips nulls, so it has to be told where they are.
-    row_hash = F.xxhash64(*stored.columns, *map(F.isnull, stored.columns)).cast("decimal(20,0)")
+    hashed = month_start("ship_date"), F.lit(1), row_hash(stored.columns)
+    return compare_hashes(stored.select(*hashed), fresh.select(*hashed), ["ship_month"])
+
+
+def compare_hashes(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``compare_by_month`` for any ``keys``. Each side has those, a number of rows and the sum of their hashes."""
+    is_stored, hashes = F.col("is_stored"), F.col("hash")
 
-    def side(rows: DataFrame, is_stored: bool, signed_hash: Column) -> DataFrame:
-        hashed = rows.select(month_start("ship_date"), F.lit(is_stored), signed_hash)
-        return hashed.toDF("ship_month", "is_stored", "hash")
+    def side(rows: DataFrame, flag: bool) -> DataFrame:
+        return rows.toDF(*keys, "rows", "hash").withColumn("is_stored", F.lit(flag))
 
     return (
-        stack([side(stored, True, row_hash), side(fresh, False, -row_hash)])
-        .groupBy("ship_month")
+        stack([side(stored, True), side(fresh, False)])
+        .groupBy(*keys)
         .agg(
-            F.count_if("is_stored").alias("stored_rows"),
-            F.count_if(~F.col("is_stored")).alias("fresh_rows"),
-            (F.sum("hash") != 0).alias("is_stale"),
+            or_zero(F.sum(F.when(is_stored, F.col("rows")))).alias("stored_rows"),
+            or_zero(F.sum(F.when(~is_stored, F.col("rows")))).alias("fresh_rows"),
+            (F.sum(F.when(is_stored, hashes).otherwise(-hashes)) != 0).alias("is_stale"),
         )
     )
 

@@ -29,6 +29,11 @@ _MIN_SAMPLED_ROWS = 10
 _HOT_KEYS_PER_PARTITION = 2
 _PIECES_PER_PARTITION = 4
 _CACHED_BYTES_PER_PARTITION = 32 * 1024**2
+# In a sort or a hash table, rows take about so many times the space that they have in a compressed file.
+_EXPANSION = 8
+_LEAST_TASK_BYTES = 256 * 1024
+# A source without statistics claims the largest possible size, which is no guide.
+_MAX_PARTITIONS = 2**24
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -57,6 +62,18 @@ def partitions_for(rows: DataFrame, bytes_each: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows) // bytes_each)
 
 
+def bounded_partitions(rows: DataFrame) -> int | None:
+    """So many partitions that each has about the advisory size in memory, or None for small or unsized input.
+
+    Spark sizes tasks by compressed bytes, which leaves each with millions of narrow rows to sort or group.
+    """
+    spark = rows.sparkSession
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    count = partitions_for(rows, max(size // _EXPANSION, _LEAST_TASK_BYTES))
+    return count if spark.sparkContext.defaultParallelism < count < _MAX_PARTITIONS else None
+
+
 class _HotKey(NamedTuple):
     fingerprint: int
     pieces: int
@@ -183,14 +200,18 @@ def join_many(
     *,
     hot: HotKeys | None = None,
     hot_parents: HotKeys | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Inner-join two frames when either may repeat a key very often. Repeats multiply, as in SQL."""
+    """Inner-join two frames when either may repeat a key very often. Repeats multiply, as in SQL.
+
+    If the join shuffles, it does so into these ``partitions``, by default as many as Spark chooses.
+    """
     if fits_broadcast(parent):
         return _join(rows, F.broadcast(parent), keys)
     hot, hot_parents = hot or HotKeys(rows, keys), hot_parents or HotKeys(parent, keys)
     left = hot_parents.copy_out(hot.deal_out(rows, "_salt"), "_salt_of_parent")
     right = hot.copy_out(hot_parents.deal_out(parent, "_salt_of_parent"), "_salt")
-    return _join(left, right, keys)
+    return _join(left, right, keys, partitions=partitions)
 
 
 def prefiltered(parent: DataFrame, keys: DataFrame) -> DataFrame:
@@ -204,8 +225,12 @@ def _salts(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith("_salt")]
 
 
-def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", partitions: int | None = None
+) -> DataFrame:
     """Join on the keys and any salts. The result has the left columns first, and no salt."""
     salts = _salts(left)
+    if partitions:
+        left, right = (side.repartition(partitions, *keys, *salts) for side in (left, right))
     joined = left.join(right, [*keys, *salts], how)
     return joined.select(*(name for name in dict.fromkeys([*left.columns, *joined.columns]) if name not in salts))

@@ -43,9 +43,10 @@ def gold_measures(facts: DataFrame, only: Column | None = None) -> dict[str, Col
     }
 
 
-def roll_up(facts: DataFrame) -> DataFrame:
-    """One row of measures per ``GOLD_KEYS``. A null ship date is a group."""
-    return facts.groupBy(*GOLD_KEYS).agg(*(measure.alias(name) for name, measure in gold_measures(facts).items()))
+def roll_up(facts: DataFrame, **further: Column) -> DataFrame:
+    """One row of measures, and of any ``further`` aggregates, per ``GOLD_KEYS``. A null ship date is a group."""
+    measures = gold_measures(facts) | further
+    return facts.groupBy(*GOLD_KEYS).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
 def store_gold(warehouse: Warehouse, marks: Marks | None = None) -> None:

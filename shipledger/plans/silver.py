@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from shipledger.operators.joins import HotKeys, fits_broadcast, join_many, prefiltered
+from shipledger.operators.joins import HotKeys, bounded_partitions, fits_broadcast, join_many, prefiltered
 from shipledger.plans.bronze import ensure_landed
 from shipledger.plans.conformed import (
     conform_lineitem,
@@ -80,14 +80,14 @@ def with_located_supplier(
     return join_many(lines, with_geography(suppliers, nations, regions), ["supplier_key"], hot=hot)
 
 
-def join_conformed(tables: Tables, skew_like: Tables) -> DataFrame:
+def join_conformed(tables: Tables, skew_like: Tables, partitions: int | None = None) -> DataFrame:
     """The conformed lines with their measures and all columns of their four parents."""
     hot_suppliers, hot = HotKeys.together(skew_like.lineitem, ["supplier_key"], ["order_key"])
     hot_parents = HotKeys(skew_like.orders, ["order_key"])
     suppliers = tables.supplier.drop(*_UNUSED_OF_SUPPLIER)
 
     def with_order(lines: DataFrame) -> DataFrame:
-        return join_many(lines, tables.orders, ["order_key"], hot=hot, hot_parents=hot_parents)
+        return join_many(lines, tables.orders, ["order_key"], hot=hot, hot_parents=hot_parents, partitions=partitions)
 
     def with_supplier(lines: DataFrame) -> DataFrame:
         return join_many(lines, suppliers, ["supplier_key"], hot=hot_suppliers)
@@ -101,17 +101,22 @@ def join_conformed(tables: Tables, skew_like: Tables) -> DataFrame:
     return with_line_measures(with_geography(second(first(tables.lineitem)), tables.nation, tables.region))
 
 
-def line_facts(tables: Tables, *, only: Column | str | None = None, skew_like: Tables | None = None) -> DataFrame:
+def line_facts(
+    tables: Tables, *, only: Column | str | None = None, skew_like: Tables | None = None, bounded: bool = False
+) -> DataFrame:
     """The facts of one state of the five tables.
 
     ``only`` is a condition on the conformed lines, such as one on ``ship_date``. It reaches their scan, which a
     filter on the result cannot once a hot key is salted. Hot keys are looked for in ``skew_like``, by default the
     tables themselves. When these are costly to compute, pass tables at rest that resemble them.
+    ``bounded`` keeps the tasks of the orders join small, for a caller that groups the facts within their orders.
     """
     typed = conformed_tables(tables)
     if only is not None:
         typed = typed._replace(lineitem=typed.lineitem.where(only))
-    return join_conformed(typed, conformed_tables(skew_like) if skew_like else typed).select(*FACT_COLUMNS)
+    at_rest = conformed_tables(skew_like) if skew_like else typed
+    partitions = bounded_partitions(at_rest.lineitem) if bounded else None
+    return join_conformed(typed, at_rest, partitions).select(*FACT_COLUMNS)
 
 
 def facts_of_some_lines(tables: Tables) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shipledger.operators.changes import compare_by_month
+from shipledger.functions.dates import month_start
+from shipledger.operators.changes import compare_hashes, row_hash
 from shipledger.operators.frames import stack
 from shipledger.plans.gold import GOLD, ensure_gold, roll_up
 from shipledger.plans.medallion import after_changes, dataset_label
@@ -21,8 +23,14 @@ def stale_layer_months(spark: SparkSession, source: SourceLike, target: Target =
     """
     warehouse, snapshot = Warehouse.of(spark, target), read_tables(spark, source)
     ensure_gold(warehouse, source)
-    facts = line_facts(after_changes(snapshot, read_feeds(spark, source)), skew_like=snapshot)
-    return stack(
-        compare_by_month(warehouse.read(name), fresh).select(dataset_label(name), "*")
-        for name, fresh in {SILVER: facts, GOLD: roll_up(facts)}.items()
-    )
+    facts = line_facts(after_changes(snapshot, read_feeds(spark, source)), skew_like=snapshot, bounded=True)
+    layers, month = {name: warehouse.read(name) for name in (SILVER, GOLD)}, month_start("ship_date").alias("month")
+    hashes = {name: row_hash(rows.columns).alias("hash") for name, rows in layers.items()}
+    one = F.lit(1).alias("rows")
+    stored = stack(rows.select(dataset_label(name), month, one, hashes[name]) for name, rows in layers.items())
+
+    # A fresh gold row carries the hashes of its facts along, so the sources are joined once for both layers.
+    groups = roll_up(facts, hash=F.sum(hashes[SILVER]))
+    as_facts = F.struct(dataset_label(SILVER), month, F.col("total_line_items").alias("rows"), "hash")
+    as_group = F.struct(dataset_label(GOLD), month, one, hashes[GOLD])
+    return compare_hashes(stored, groups.select(F.inline(F.array(as_facts, as_group))), ["dataset", "ship_month"])

@@ -6,9 +6,11 @@ import re
 
 import pytest
 
+from shipledger.operators.joins import bounded_partitions
 from shipledger.plans.gold import supplier_rollup
 from shipledger.plans.silver import read_facts
 from shipledger.profiling.relationships import fk_lineitem_orders
+from shipledger.quality.staleness import stale_layer_months
 from shipledger.reports.concentration import top_suppliers_by_nation
 from shipledger.reports.delays import supplier_delay_percentiles
 from shipledger.reports.geography import geography_rollup
@@ -79,3 +81,13 @@ def test_names_of_broadcast_parents_cross_no_shuffle(shuffling_spark, even_sourc
         monkeypatch.setattr(f"shipledger.{module}.fits_broadcast", lambda rows: "order_key" not in rows.columns)
     above, _, below = plan_of(read_facts(shuffling_spark, even_source)).partition("SortMergeJoin [order_key")
     assert above.count("BroadcastHashJoin") == 3 and below and "BroadcastHashJoin" not in below
+
+
+def test_both_layers_are_checked_against_one_join_of_the_sources(spark, small_source, plan_of):
+    assert plan_of(stale_layer_months(spark, small_source)).count("FileScan parquet [r_") == 1
+
+
+def test_partitions_follow_the_size_of_the_input_where_it_is_known(spark):
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}):
+        assert [bounded_partitions(spark.range(rows)) for rows in (10, 2**30, 2**32)] == [None, 1024, 4096]
+        assert bounded_partitions(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id int")) is None
