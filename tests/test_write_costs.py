@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from shipledger.plans.incremental import silver_incremental_refresh
 from shipledger.sources.versions import by_key_range
 
 
@@ -21,3 +22,8 @@ def test_large_input_is_shuffled_only_if_it_would_scatter(spark, warehouse, hint
     stored = warehouse.read("bronze.keys")
     assert len(hints) == shuffles and stored.count() == 400
     assert all(path.endswith(".zstd.parquet") for path in stored.inputFiles())
+
+
+def test_facts_of_few_ranges_are_written_as_the_join_leaves_them(spark, small_source, warehouse, hints):
+    assert not silver_incremental_refresh(spark, small_source, warehouse, cuts=()).isEmpty()
+    assert not hints
