@@ -101,6 +101,10 @@ class HotKeys:
             member._measured_with = group
         return group
 
+    @property
+    def exist(self) -> bool:
+        return bool(self._hot)
+
     def deal_out(self, heavy: DataFrame, salt: str) -> DataFrame:
         """Give each row of a hot key one of that key's salts.
 

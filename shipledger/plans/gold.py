@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import exact_mean
 from shipledger.operators.changes import compare_by_month
+from shipledger.operators.joins import HotKeys, bounded_partitions
 from shipledger.plans.bronze import ensure_landed
 from shipledger.plans.silver import SILVER, STORED_FACTS, FactSource, ensure_silver, read_facts
 from shipledger.sources.tables import SourceLike
@@ -16,6 +17,7 @@ from shipledger.sources.warehouse import Marks, Target, Warehouse
 GOLD = "gold.supplier_rollup"
 GOLD_KEYS = ("supplier_key", "order_key", "ship_date", "nation_key", "region_key")
 BY_SHIP_MONTH = Layout("ship_month", "trunc({}, 'month')", "ship_date")
+_IN_DATE_ORDER = ("ship_date", "order_key", "supplier_key")
 
 
 def gold_measures(facts: DataFrame, only: Column | None = None) -> dict[str, Column]:
@@ -49,11 +51,24 @@ def roll_up(facts: DataFrame, **further: Column) -> DataFrame:
     return facts.groupBy(*GOLD_KEYS).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
+def roll_up_by_date(facts: DataFrame) -> DataFrame:
+    """``roll_up`` of stored facts, with a run of ship dates in each task, so that months are written as they lie.
+
+    Few facts share a group, so one shuffle of the facts serves both the grouping and the layout. Only if a group is
+    too large for a task are the facts summed first.
+    """
+    if HotKeys(facts, _IN_DATE_ORDER).exist:
+        return roll_up(facts).repartitionByRange(*_IN_DATE_ORDER)
+    if partitions := bounded_partitions(facts):
+        return roll_up(facts.repartitionByRange(partitions, *_IN_DATE_ORDER))
+    return roll_up(facts.repartitionByRange(*_IN_DATE_ORDER))
+
+
 def store_gold(warehouse: Warehouse, marks: Marks | None = None) -> None:
     """Roll up all of stored silver, and record which version of it that was."""
     silver = warehouse.version(SILVER)
-    rows = roll_up(warehouse.read(SILVER, version=silver))
-    warehouse.refresh(GOLD, rows, layout=BY_SHIP_MONTH, marks={**(marks or {}), SILVER: silver.number})
+    rows, marks = roll_up_by_date(warehouse.read(SILVER, version=silver)), {**(marks or {}), SILVER: silver.number}
+    warehouse.refresh(GOLD, rows, layout=BY_SHIP_MONTH, marks=marks, arranged=True)
 
 
 def catch_up_gold(warehouse: Warehouse) -> None:
@@ -69,7 +84,8 @@ def catch_up_gold(warehouse: Warehouse) -> None:
     before, after = (warehouse.read(SILVER, ranges, version=version) for version in (then, now))
     months = BY_SHIP_MONTH.on("ship_month").labels_of(compare_by_month(before, after).where("is_stale"))
     untouched = warehouse.read(GOLD, months).where(~now.layout.label.isin(*ranges))
-    warehouse.restate(GOLD, untouched.unionByName(roll_up(after)), BY_SHIP_MONTH, months, marks={SILVER: now.number})
+    rows = untouched.repartitionByRange(*_IN_DATE_ORDER).unionByName(roll_up_by_date(after))
+    warehouse.restate(GOLD, rows, BY_SHIP_MONTH, months, marks={SILVER: now.number}, arranged=True)
 
 
 def ensure_gold(warehouse: Warehouse, source: SourceLike) -> None:

@@ -7,14 +7,16 @@ import re
 import pytest
 
 from shipledger.operators.joins import bounded_partitions
-from shipledger.plans.gold import supplier_rollup
+from shipledger.plans.gold import roll_up, roll_up_by_date, supplier_rollup
 from shipledger.plans.silver import read_facts
 from shipledger.profiling.relationships import fk_lineitem_orders
 from shipledger.quality.staleness import stale_layer_months
 from shipledger.reports.concentration import top_suppliers_by_nation
 from shipledger.reports.delays import supplier_delay_percentiles
 from shipledger.reports.geography import geography_rollup
+from shipledger.scratch import staged
 from shipledger.session import overridden
+from tests.comparison import assert_same_rows, rows_of
 from tests.tables import small_tables, write_tables
 
 
@@ -91,3 +93,9 @@ def test_partitions_follow_the_size_of_the_input_where_it_is_known(spark):
     with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m"}):
         assert [bounded_partitions(spark.range(rows)) for rows in (10, 2**30, 2**32)] == [None, 1024, 4096]
         assert bounded_partitions(spark.createDataFrame(spark.sparkContext.emptyRDD(), "id int")) is None
+
+
+def test_one_shuffle_groups_gold_and_orders_it_by_date(spark, sample_source, plan_of):
+    facts = staged(read_facts(spark, sample_source))
+    assert re.findall(r"Exchange (\w+)", plan_of(roll_up_by_date(facts))) == ["rangepartitioning"]
+    assert_same_rows(rows_of(roll_up_by_date(facts)), rows_of(roll_up(facts)))
