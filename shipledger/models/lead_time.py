@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shipledger.functions.numbers import all_present, or_zero
 from shipledger.functions.text import code_number
 from shipledger.models.learning import exactly_summable, linear_score, report_accuracy, with_track_records
-from shipledger.operators.joins import lookup
+from shipledger.operators.joins import bounded_partitions, for_grouping, lookup
 from shipledger.operators.keys import key_counts
 from shipledger.scratch import staged_with_totals
 from shipledger.sources.tables import SourceLike, read_each
@@ -32,8 +32,9 @@ _DOUBTFUL_PROMISE = 2.5
 
 def deliveries(lines: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
     """One row per supplier and dated order. Only those ordered before ``cutoff`` have ``log_days``."""
+    partitions = bounded_partitions(lines)
     placed = (
-        orders.where(all_present("o_orderkey", "o_orderdate"))
+        for_grouping(orders.where(all_present("o_orderkey", "o_orderdate")), ["o_orderkey"], partitions)
         .groupBy(F.col("o_orderkey").alias("l_orderkey"))
         .agg(F.min("o_orderdate").alias("order_date"), F.max(code_number("o_orderpriority")).alias("priority"))
     )
@@ -43,7 +44,7 @@ def deliveries(lines: DataFrame, orders: DataFrame, cutoff: date) -> DataFrame:
     days, promised = (F.datediff(F.max(name), "order_date") for name in ("l_receiptdate", "l_commitdate"))
     actual = F.when((F.count("l_receiptdate") == F.count("*")) & (days >= 0), days)
     return (
-        lookup(keyed, placed, ["l_orderkey"])
+        lookup(keyed, placed, ["l_orderkey"], partitions=partitions)
         .withColumnsRenamed({"l_suppkey": "supplier_key", "l_orderkey": "order_key"})
         .groupBy("supplier_key", "order_key", "order_date", "priority")
         .agg(

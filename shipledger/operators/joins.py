@@ -171,19 +171,39 @@ def _measure(rows: DataFrame, fingerprints: Sequence[Column]) -> list[list[_HotK
     return hot
 
 
+def for_grouping(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Large ``rows`` placed by ``keys``, for an aggregate within those keys that has nearly as many groups as rows.
+
+    Summing before the shuffle would hold a whole input split in memory and save little. A hot key is dealt out, and
+    Spark then combines the partial sums in a second shuffle. ``partitions`` defaults to ``bounded_partitions``.
+    """
+    partitions = partitions or bounded_partitions(rows)
+    if not partitions:
+        return rows
+    dealt = HotKeys(rows, keys).deal_out(rows, "_salt")
+    return dealt.repartition(partitions, *keys, *_salts(dealt)).select(*rows.columns)
+
+
 def lookup(
-    rows: DataFrame, parent: DataFrame, keys: Sequence[str], how: str = "inner", *, hot: HotKeys | None = None
+    rows: DataFrame,
+    parent: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    hot: HotKeys | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``parent`` that has few rows per key, keeping the column order of ``rows``.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Null keys never match.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Null keys never match. If the join shuffles, it does so
+    into these ``partitions``, by default as many as Spark chooses.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would repeat the copied parent rows.")
     if fits_broadcast(parent):
         return _join(rows, F.broadcast(parent), keys, how)
     hot = hot or HotKeys(rows, keys)
-    return _join(hot.deal_out(rows, "_salt"), hot.copy_out(parent, "_salt"), keys, how)
+    return _join(hot.deal_out(rows, "_salt"), hot.copy_out(parent, "_salt"), keys, how, partitions)
 
 
 @contextmanager

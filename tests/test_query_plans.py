@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
+from shipledger.models.lead_time import deliveries
 from shipledger.operators.joins import bounded_partitions
 from shipledger.plans.gold import roll_up, roll_up_by_date, supplier_rollup
 from shipledger.plans.silver import read_facts
@@ -16,6 +18,7 @@ from shipledger.reports.delays import supplier_delay_percentiles
 from shipledger.reports.geography import geography_rollup
 from shipledger.scratch import staged
 from shipledger.session import overridden
+from shipledger.sources.tables import read_each
 from tests.comparison import assert_same_rows, rows_of
 from tests.tables import small_tables, write_tables
 
@@ -99,3 +102,15 @@ def test_one_shuffle_groups_gold_and_orders_it_by_date(spark, sample_source, pla
     facts = staged(read_facts(spark, sample_source))
     assert re.findall(r"Exchange (\w+)", plan_of(roll_up_by_date(facts))) == ["rangepartitioning"]
     assert_same_rows(rows_of(roll_up_by_date(facts)), rows_of(roll_up(facts)))
+
+
+@pytest.fixture
+def shuffles_of(plan_of, monkeypatch):
+    """The number of partitions of each shuffle, last first, while every input is as large as 999 tasks."""
+    monkeypatch.setattr("shipledger.operators.joins.partitions_for", lambda rows, bytes_each: 999)
+    return lambda rows: list(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan_of(rows))))
+
+
+def test_deliveries_are_grouped_in_tasks_that_follow_the_input(shuffling_spark, even_source, shuffles_of):
+    lines, orders = read_each(shuffling_spark, even_source, ["lineitem", "orders"])
+    assert shuffles_of(deliveries(lines, orders, date(2024, 7, 1))) == [999, 999]
