@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,6 +58,29 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+class SharedSettings:
+    """``overridden`` for blocks that may overlap in several threads: the last one to end restores the settings."""
+
+    def __init__(self, settings: Mapping[str, str]):
+        self._settings = settings
+        self._lock = threading.Lock()
+        self._open: dict[SparkSession, list[ExitStack]] = {}
+
+    @contextmanager
+    def applied(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            restore = ExitStack()
+            restore.enter_context(overridden(spark, self._settings))
+            self._open.setdefault(spark, []).append(restore)
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._open[spark].pop().close()
+                if not self._open[spark]:
+                    del self._open[spark]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions inside the block. Lost blocks are recomputed."""

@@ -23,6 +23,7 @@ from shipledger.files import Folder, Journal, unique_name
 from shipledger.operators.frames import local_frame
 from shipledger.operators.joins import input_bytes
 from shipledger.scratch import scratch_root
+from shipledger.session import SharedSettings
 from shipledger.sources.schemas import ddl
 from shipledger.sources.versions import Layout, Version, by_key_range
 
@@ -36,6 +37,8 @@ CONTROL_LAYER = "control"
 _UNSHUFFLED_BYTES = 1024**3
 # Nor do rows need a shuffle if those of a task fall into no more partitions than this.
 FILES_PER_TASK = 8
+# Unless it may keep those files open together, a task sorts all its rows by partition before it writes any.
+_UNSORTED = SharedSettings({"spark.sql.maxConcurrentOutputFileWriters": str(FILES_PER_TASK)})
 _COMPRESSION = "zstd"
 
 
@@ -237,7 +240,8 @@ class Warehouse:
         if _would_scatter(rows, layout, arranged):
             # Rebalancing gives each partition few files, and still splits a heavy one over many tasks.
             labelled = labelled.hint("rebalance", layout.name)
-        labelled.write.partitionBy(layout.name).parquet(path, compression=_COMPRESSION)
+        with _UNSORTED.applied(rows.sparkSession):
+            labelled.write.partitionBy(layout.name).parquet(path, compression=_COMPRESSION)
         return {part.partition("=")[2]: [write] for part in Folder(self.spark, path).names(f"{layout.name}=*")}
 
     def _publish(self, name: str, previous: Version, partitions: dict[str, list[str]], marks: Marks) -> None:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shipledger.plans.incremental import silver_incremental_refresh
+from shipledger.session import SharedSettings, overridden
 from shipledger.sources.versions import by_key_range
 
+WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @pytest.fixture
 def hints(spark, monkeypatch, calls) -> list[tuple]:
@@ -27,3 +31,28 @@ def test_large_input_is_shuffled_only_if_it_would_scatter(spark, warehouse, hint
 def test_facts_of_few_ranges_are_written_as_the_join_leaves_them(spark, small_source, warehouse, hints):
     assert not silver_incremental_refresh(spark, small_source, warehouse, cuts=()).isEmpty()
     assert not hints
+
+
+def test_a_write_needs_no_sort_in_a_session_that_was_built_elsewhere(spark, warehouse, monkeypatch):
+    open_files = []
+
+    def parquet(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        open_files.append(spark.conf.get(WRITERS))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    with overridden(spark, {WRITERS: "0"}):
+        warehouse.refresh("bronze.keys", spark.range(0, 120, 1, 1), layout=by_key_range("id", 10))
+        assert spark.conf.get(WRITERS) == "0"
+    assert open_files == ["8"] and warehouse.read("bronze.keys").count() == 120
+
+
+def test_shared_settings_last_until_the_last_block_ends(spark):
+    settings = SharedSettings({WRITERS: "3"})
+    with overridden(spark, {WRITERS: "0"}):
+        first = settings.applied(spark)
+        first.__enter__()
+        with settings.applied(spark):
+            first.__exit__(None, None, None)
+            assert spark.conf.get(WRITERS) == "3"
+        assert spark.conf.get(WRITERS) == "0"
