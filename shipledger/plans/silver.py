@@ -147,14 +147,15 @@ def silver_line_facts(spark: SparkSession, source: SourceLike, target: Target =
     return warehouse.read(SILVER)
 
 
-def read_facts(spark: SparkSession, source: FactSource, *, only: str | None = None) -> DataFrame:
+def read_facts(spark: SparkSession, source: FactSource, *, only: str | None = None, bounded: bool = False) -> DataFrame:
     """Give the line facts without storing anything: from a warehouse's silver, or else joined from the source.
 
     ``only`` is a SQL condition on the line's own keys, dates or codes, and is applied before the joins.
+    For ``bounded``, see ``line_facts``.
     """
     if isinstance(source, Warehouse):
         return source.read(SILVER).where(only or "true")
-    return line_facts(read_tables(spark, source), only=only)
+    return line_facts(read_tables(spark, source), only=only, bounded=bounded)
 
 
 def lines_with_orders(spark: SparkSession, source: SourceLike) -> DataFrame:

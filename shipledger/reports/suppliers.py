@@ -20,11 +20,23 @@ def scorecard(facts: DataFrame) -> DataFrame:
         F.max("ship_delay_days").alias("longest"),
         F.count_if(F.col("return_flag") == "R").alias("returned"),
     )
+    # A repeated order can have several customers, and counts with the first. Both distinct counts then need no copy
+    # of the rows each.
+    place = F.row_number().over(Window.partitionBy("supplier_key", "order_key").orderBy("customer_key"))
+    customers = (
+        shares.withColumn("is_first", (place == 1) & F.col("order_key").isNotNull())
+        .groupBy("supplier_key", "customer_key")
+        .agg(
+            *(F.sum(name).alias(name) for name in (*summed, "lines", "returned")),
+            F.max("longest").alias("longest"),
+            F.count_if("is_first").alias("orders"),
+        )
+    )
     on_time, late = F.sum("on_time_flag"), F.sum("late_flag")
-    return shares.groupBy("supplier_key").agg(
+    return customers.groupBy("supplier_key").agg(
         F.sum("lines").alias("line_items"),
-        F.count_distinct("order_key").alias("order_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
+        or_zero(F.sum("orders")).alias("order_count"),
+        F.count("customer_key").alias("customer_count"),
         F.sum("gross_revenue").cast("decimal(28,2)").alias("gross_revenue"),
         F.sum("net_revenue").alias("net_revenue"),
         on_time.alias("on_time_shipments"),
@@ -67,7 +79,7 @@ def monthly_trend(facts: DataFrame) -> DataFrame:
 
 def supplier_scorecard(spark: SparkSession, source: FactSource) -> DataFrame:
     """Give each supplier's overall revenue, reach, punctuality and returns."""
-    return scorecard(read_facts(spark, source))
+    return scorecard(read_facts(spark, source, bounded=True))
 
 
 def supplier_monthly_trend(spark: SparkSession, source: FactSource) -> DataFrame:
