@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import all_present, or_zero, ratio, set_digest
 from shipledger.operators.frames import stack
-from shipledger.operators.joins import HotKeys, join_many, lookup
+from shipledger.operators.joins import HotKeys, for_grouping, join_many, lookup
 from shipledger.operators.keys import key_counts
 from shipledger.scratch import release, staged, staged_briefly
 from shipledger.sources.tables import SourceLike, read_table
@@ -37,7 +37,8 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
 
     # Each line counts for its own year, and with an age of 1 for the next. One shuffle then pairs the two years.
     products = (
-        used.withColumn("age", F.explode(F.lit([0, 1])))
+        for_grouping(used, ["l_suppkey", "l_partkey"])
+        .withColumn("age", F.explode(F.lit([0, 1])))
         .where(year + F.col("age") <= last_year)
         .groupBy(F.col("l_suppkey").alias("supplier_key"), (year + F.col("age")).alias("ship_year"), "l_partkey")
         .agg(sums(0).alias("now"), sums(1).alias("before"))

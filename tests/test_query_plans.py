@@ -16,6 +16,7 @@ from shipledger.quality.staleness import stale_layer_months
 from shipledger.reports.concentration import top_suppliers_by_nation
 from shipledger.reports.delays import supplier_delay_percentiles
 from shipledger.reports.geography import geography_rollup
+from shipledger.reports.products import supplier_revenue_bridge
 from shipledger.reports.suppliers import supplier_scorecard
 from shipledger.scratch import staged
 from shipledger.session import overridden
@@ -120,3 +121,7 @@ def test_deliveries_are_grouped_in_tasks_that_follow_the_input(shuffling_spark,
 def test_the_scorecard_groups_in_bounded_tasks_and_copies_no_rows(shuffling_spark, even_source, plan_of, shuffles_of):
     scores = supplier_scorecard(shuffling_spark, even_source)
     assert "Expand" not in plan_of(scores) and shuffles_of(scores).count(999) == 2
+
+
+def test_the_bridge_places_its_lines_before_it_doubles_them(spark, sample_source, shuffles_of):
+    assert shuffles_of(supplier_revenue_bridge(spark, sample_source)) == [4, 999]
