@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shipledger.functions.dates import month_start
 from shipledger.functions.numbers import or_zero
 from shipledger.operators.frames import stack
-from shipledger.operators.joins import lookup
+from shipledger.operators.joins import lookup, sparse_lookup
 from shipledger.operators.ordered import accumulate, running_min
 
 POSITION = ("changed_at", "change_id")
@@ -39,7 +39,7 @@ def latest_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def apply_latest(rows: DataFrame, latest: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` after a feed that has at most one change per key."""
-    untouched = lookup(rows, latest.select(*keys), keys, "anti")
+    untouched = sparse_lookup(rows, latest.select(*keys), keys, "anti")
     return untouched.unionByName(latest.where(~is_delete()).select(*rows.columns))
 
 

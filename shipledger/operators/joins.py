@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipledger.functions.numbers import bitmap_bit, bitmap_word, or_zero
 from shipledger.operators.frames import local_frame
 from shipledger.scratch import staged
 from shipledger.session import cached
@@ -32,6 +33,8 @@ _CACHED_BYTES_PER_PARTITION = 32 * 1024**2
 # In a sort or a hash table, rows take about so many times the space that they have in a compressed file.
 _EXPANSION = 8
 _LEAST_TASK_BYTES = 256 * 1024
+# A row of a broadcast bitmap takes 16 bytes for a word of 64 bits and its number.
+_BITS_PER_BROADCAST_BYTE = 4
 # A source without statistics claims the largest possible size, which is no guide.
 _MAX_PARTITIONS = 2**24
 
@@ -206,6 +209,25 @@ def lookup(
     return _join(hot.deal_out(rows, "_salt"), hot.copy_out(parent, "_salt"), keys, how, partitions)
 
 
+def sparse_lookup(rows: DataFrame, parent: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` for wide ``rows`` of which few have a parent, so that the others need not be shuffled.
+
+    If the parent is too large to broadcast, a bitmap of its hashed keys is, whose size the same limit bounds. A row
+    whose bit is clear has no parent. The others are joined, so a crowded bitmap costs work but changes no result.
+    """
+    bits = _BITS_PER_BROADCAST_BYTE * broadcast_limit(rows.sparkSession)
+    # Equal keys of different types have different hashes.
+    if bits <= 0 or fits_broadcast(parent) or rows.select(*keys).dtypes != parent.select(*keys).dtypes:
+        return lookup(rows, parent, keys, how)
+    place = F.pmod(F.xxhash64(*keys), F.lit(bits))
+    bitmap = parent.groupBy(bitmap_word(place).alias("_word")).agg(F.bit_or(bitmap_bit(place)).alias("_bits"))
+    marked = rows.withColumn("_word", bitmap_word(place)).join(F.broadcast(bitmap), "_word", "left")
+    is_set = or_zero("_bits").bitwiseAND(bitmap_bit(place)) != 0
+    likely, others = (marked.where(condition).select(*rows.columns) for condition in (is_set, ~is_set))
+    joined = lookup(likely, parent, keys, how, hot=HotKeys(rows, keys))
+    return joined if how in ("inner", "semi") else joined.unionByName(others, allowMissingColumns=True)
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner ``lookup`` for an iteration, whose parent changes while the ``rows`` are shuffled only once."""
