@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from shipledger.plans.incremental import silver_incremental_refresh
+from shipledger.plans.recovery import medallion_resume
 from shipledger.session import SharedSettings, overridden
 from shipledger.sources.versions import by_key_range
 
@@ -56,3 +57,9 @@ def test_shared_settings_last_until_the_last_block_ends(spark):
             first.__exit__(None, None, None)
             assert spark.conf.get(WRITERS) == "3"
         assert spark.conf.get(WRITERS) == "0"
+
+
+def test_a_resumed_load_shuffles_nothing_only_to_store_it(spark, small_source, warehouse, hints):
+    runs = [row.completed_in_run for row in medallion_resume(spark, small_source, warehouse).collect()]
+    assert sorted(runs) == [1] * 5 + [2] * 2
+    assert not hints
