@@ -108,6 +108,11 @@ class HotKeys:
     def exist(self) -> bool:
         return bool(self._hot)
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with a hot key, and the others."""
+        is_hot = self._fingerprint.isin([key.fingerprint for key in self._hot]) if self._hot else F.lit(False)
+        return rows.where(is_hot), rows.where(~is_hot)
+
     def deal_out(self, heavy: DataFrame, salt: str) -> DataFrame:
         """Give each row of a hot key one of that key's salts.
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipledger.functions.numbers import or_zero, tally
 from shipledger.operators.frames import first_rows, local_frame, stack
-from shipledger.operators.joins import lookup
+from shipledger.operators.joins import HotKeys, bounded_partitions
 from shipledger.operators.keys import key_counts
-from shipledger.scratch import release, staged
-from shipledger.session import concurrently
+from shipledger.scratch import staged
 from shipledger.sources.tables import SourceLike, read_table
 
 GRAIN = ("l_suppkey", "l_orderkey", "l_shipdate")
@@ -41,34 +40,37 @@ def largest_grains(grains: DataFrame, count: int = 50) -> DataFrame:
 def compare_grains(rows: DataFrame, columns: Sequence[str], near_keys: Sequence[Sequence[str]] = ()) -> DataFrame:
     """For every non-empty subset of ``columns``: its groups, those with several rows, and the largest.
 
+    A subset's *anchor* is its column with the most values. The rows are shuffled once by each anchor, and all its
+    subsets are then counted in place. Only the rows of a hot value are summed first and shuffled afterwards.
+
     A row that is alone under some columns stays alone when more are added. So for the subsets that contain
     one of the ``near_keys``, only the rows that clash on it are grouped. That saves work and changes no result.
-    Of the other subsets only the finest are counted from the rows, and the coarser ones from those counts.
     """
     # A subset is a number with one bit for each of its columns.
     subsets = range(1, 2 ** len(columns))
-    near = [sum(1 << columns.index(name) for name in key) for key in near_keys]
-    by_clashes = {subset: key for subset in subsets for key in near if key & subset == key}
-    others = [subset for subset in subsets if subset not in by_clashes]
-    finest = [subset for subset in others if not any(subset & other == subset != other for other in others)]
-    by_counts = {subset: finer for subset in others for finer in finest if subset & finer == subset != finer}
-
-    lines = rows.select(*columns, F.lit(1).cast("bigint").alias("lines"))
-    hashed = _under(lines, near).withColumn("hash", F.xxhash64("subset", *_members(columns)))
-    repeats = key_counts(hashed, ["hash"]).where(F.col("rows") > 1).select("hash")
-    counts, repeats = concurrently(rows.sparkSession, staged, [_grouped(_under(lines, finest), columns), repeats])
-
-    clashing = lookup(hashed, repeats, ["hash"], "semi").drop("hash")
-    derived = _grouped(stack([_passed_on(counts, by_counts), _passed_on(clashing, by_clashes)]), columns)
+    lines = rows.select(*columns)
+    count, *values = lines.agg(F.count("*"), *map(F.approx_count_distinct, columns)).first()
+    hot = HotKeys.together(lines, *([name] for name in columns))
+    partitions = bounded_partitions(lines) or rows.sparkSession.sparkContext.defaultParallelism
+
+    groups, free = [], list(columns)
+    for bit in sorted(range(len(columns)), key=values.__getitem__, reverse=True):
+        anchor = columns[bit]
+        due = [subset for subset in subsets if subset >> bit & 1 and subset & _subset(free, columns) == subset]
+        near = [key for key in near_keys if anchor in key and set(key) <= set(free)]
+        heavy, light = (part.select(*free) for part in hot[bit].split(lines))
+        free.remove(anchor)
+        keys = [anchor, "subset", *(_member(name, columns) for name in free)]
+        groups.append(key_counts(_under(heavy, due, [], columns), keys, "lines"))
+        groups.append(key_counts(_under(light.repartition(partitions, anchor), due, near, columns), keys, "lines"))
     measured = staged(
-        stack([counts, derived])
+        stack(counts.select("subset", "lines") for counts in groups)
         .where(F.col("lines") > 1)
         .groupBy("subset")
         .agg(F.sum(F.col("lines") - 1).alias("surplus"), F.count("*").alias("groups"), F.max("lines").alias("largest"))
     )
-    release(counts, repeats)
 
-    total = F.lit(rows.count()).cast("bigint")
+    total = F.lit(count).cast("bigint")
     names = [(subset, ",".join(name for bit, name in enumerate(columns) if subset >> bit & 1)) for subset in subsets]
     return (
         local_frame(rows.sparkSession, names, "subset int, grain string")
@@ -82,26 +84,26 @@ def compare_grains(rows: DataFrame, columns: Sequence[str], near_keys: Sequence[
     )
 
 
-def _under(rows: DataFrame, subsets: Iterable[int]) -> DataFrame:
-    return rows.withColumn("subset", F.explode(F.lit(sorted(set(subsets))).cast("array<int>")))
-
-
-def _passed_on(groups: DataFrame, sources: Mapping[int, int]) -> DataFrame:
-    """Repeat each row under every ``subset`` that has the row's own as its source."""
-    heirs = F.lit(None).cast("array<int>")
-    for source in set(sources.values()):
-        served = [subset for subset in sources if sources[subset] == source]
-        heirs = F.when(F.col("subset") == source, F.lit(served)).otherwise(heirs)
-    return groups.withColumn("subset", F.explode(heirs))
+def _subset(names: Sequence[str], columns: Sequence[str]) -> int:
+    return sum(1 << columns.index(name) for name in names)
 
 
-def _grouped(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return groups.groupBy("subset", *_members(columns)).agg(F.sum("lines").alias("lines"))
+def _under(
+    rows: DataFrame, subsets: Sequence[int], near_keys: Sequence[Sequence[str]], columns: Sequence[str]
+) -> DataFrame:
+    """Repeat each row under every ``subset``, less those with one of the ``near_keys`` on which it is alone."""
+    lists, none = [], F.array().cast("array<int>")
+    for number, key in enumerate(near_keys):
+        served = [subset for subset in subsets if subset | _subset(key, columns) == subset]
+        subsets = [subset for subset in subsets if subset not in served]
+        rows = rows.withColumn(f"_alike_{number}", F.count("*").over(Window.partitionBy(*key)))
+        lists.append(F.when(F.col(f"_alike_{number}") > 1, F.lit(served)).otherwise(none))
+    return rows.withColumn("subset", F.explode(F.concat(F.lit(subsets).cast("array<int>"), *lists)))
 
 
-def _members(columns: Sequence[str]) -> list[Column]:
-    """The columns, each null unless it belongs to the row's ``subset``."""
-    return [F.when(F.bit_get("subset", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(columns)]
+def _member(name: str, columns: Sequence[str]) -> Column:
+    """The column, but null unless it belongs to the row's ``subset``."""
+    return F.when(F.bit_get("subset", F.lit(columns.index(name))) == 1, F.col(name)).alias(name)
 
 
 def grain_counts(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
 import pytest
 
 from shipledger.operators import joins
 from shipledger.operators.changes import apply_latest
+from shipledger.profiling import grain
 from shipledger.session import overridden
 from tests.comparison import assert_same_rows, rows_of
 
@@ -27,3 +31,13 @@ def test_a_feed_too_large_to_broadcast_leaves_most_rows_unshuffled(spark, calls)
         merged = apply_latest(spark.range(5_000), spark.range(200).selectExpr("id", "'D' AS op"), ["id"])
         assert sorted(rows_of(merged)) == [(key,) for key in range(200, 5_000)]
     assert [rows.count() < 600 for rows, *_ in lookups] == [True]
+
+
+def test_grains_with_hot_and_null_values_are_counted_without_storing_their_groups(shuffling_spark, calls):
+    rows = shuffling_spark.range(900).selectExpr("IF(id % 3 > 0, id DIV 4, NULL) AS a", "id % 2 AS b", "id % 35 AS c")
+    expected, values, stored = [], rows.collect(), calls(grain, "staged")
+    for names in (names for size in (1, 2, 3) for names in combinations("abc", size)):
+        sizes = Counter(tuple(row[name] for name in names) for row in values).values()
+        expected.append((",".join(names), len(sizes), sum(size > 1 for size in sizes), max(sizes)))
+    assert_same_rows(rows_of(grain.compare_grains(rows, ["a", "b", "c"], [("a", "b"), ("b", "c")])), expected)
+    assert len(stored) == 1
