@@ -9,9 +9,12 @@ import pytest
 
 from shipledger.operators import joins
 from shipledger.operators.changes import apply_latest
+from shipledger.plans.quarantine import dropped_lines
 from shipledger.profiling import grain
 from shipledger.session import overridden
+from shipledger.sources.tables import read_tables
 from tests.comparison import assert_same_rows, rows_of
+from tests.tables import small_tables, write_tables
 
 LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -41,3 +44,15 @@ def test_grains_with_hot_and_null_values_are_counted_without_storing_their_group
         expected.append((",".join(names), len(sizes), sum(size > 1 for size in sizes), max(sizes)))
     assert_same_rows(rows_of(grain.compare_grains(rows, ["a", "b", "c"], [("a", "b"), ("b", "c")])), expected)
     assert len(stored) == 1
+
+
+def test_sound_lines_are_not_shuffled_to_find_the_dropped_ones(spark, tmp_path, calls):
+    tables = small_tables() | {
+        "raw_lineitem": [{"l_orderkey": key, "l_suppkey": 100} for key in [*range(300), None]],
+        "raw_orders": [{"o_orderkey": key} for key in range(2, 300)],
+    }
+    source, lookups = write_tables(tmp_path / "source", tables), calls(joins, "lookup")
+    with overridden(spark, {LIMIT: "200"}):
+        found = rows_of(dropped_lines(read_tables(spark, source)).select("l_orderkey", "reason"))
+    assert_same_rows(found, [(key, "no_order") for key in (0, 1, None)])
+    assert [rows.count() < 20 for rows, *_ in lookups] == [True]
