@@ -20,6 +20,8 @@ from shipledger.sources.tables import SourceLike, read_table
 
 # Orders of more suppliers are counted by circles. Either way is exact; this bounds the rows per supplier and order.
 _NARROW_ORDER = 32
+# Orders of more suppliers pool their values instead of listing their links. Either way is exact.
+_LISTED_ORDER = 8
 # Every centrality is right to this relative error.
 _CENTRALITY_TOLERANCE = 1e-9
 
@@ -39,8 +41,8 @@ def duplicate_groups(supplier: DataFrame) -> DataFrame:
 def order_members(lines: DataFrame) -> DataFrame:
     """Each ``supplier_key`` of each ``order_key`` that has several suppliers, with their number as ``width``.
 
-    An order of n suppliers stands for n * (n - 1) links between them. These are never listed: the measures
-    below go from suppliers to their orders and back.
+    An order of n suppliers stands for n * (n - 1) links between them. Those of wide orders are never listed: the
+    measures below go from suppliers to such orders and back.
     """
     keyed = lines.where(all_present("l_orderkey", "l_suppkey")).select("l_orderkey", "l_suppkey")
     with staged_briefly(keyed.toDF("order_key", "supplier_key").distinct()) as shares:
@@ -57,7 +59,10 @@ def partner_counts(members: DataFrame, narrow: int = _NARROW_ORDER) -> DataFrame
     """
     is_wide = F.col("width") > narrow
     wide_orders = set_digest(F.when(is_wide, F.col("order_key")))
-    circles = staged(members.groupBy("supplier_key").agg(wide_orders.alias("circle")))
+    with staged_briefly(members.groupBy("supplier_key").agg(wide_orders.alias("digest"))) as digests:
+        # Every link carries two circles, so a circle goes by its first supplier instead of its long digest.
+        names = digests.groupBy("digest").agg(F.min("supplier_key").alias("circle"))
+        circles = staged(lookup(digests, names, ["digest"]).drop("digest"))
     placed = staged(lookup(members, circles, ["supplier_key"]))
 
     present = key_counts(placed.where(is_wide), ["order_key", "circle"], "size")
@@ -83,29 +88,48 @@ def partner_counts(members: DataFrame, narrow: int = _NARROW_ORDER) -> DataFrame
     return counts
 
 
-def page_rank(members: DataFrame, damping: float) -> DataFrame:
+def _weighted_links(shares: DataFrame) -> DataFrame:
+    """Each ``supplier_key`` with each ``partner``, and as ``weight`` the number of these narrow orders they share."""
+    orders = shares.groupBy("order_key").agg(F.collect_list("supplier_key").alias("suppliers"))
+    pairs = orders.withColumn("supplier_key", F.explode("suppliers")).withColumn("partner", F.explode("suppliers"))
+    return key_counts(pairs.where(F.col("supplier_key") != F.col("partner")), ["supplier_key", "partner"], "weight")
+
+
+def page_rank(members: DataFrame, damping: float, listed: int = _LISTED_ORDER) -> DataFrame:
     """Each supplier's ``total_weight`` of shared orders, and its weighted PageRank as ``centrality``.
 
     Links go both ways, so the equations are symmetric in centrality per unit of weight. Conjugate
-    gradients solve them in far fewer passes over the orders than repeated multiplication would.
+    gradients solve them in far fewer passes over the orders than repeated multiplication would. The links of
+    orders with up to ``listed`` suppliers are summed beforehand, so that a pass shuffles no row for these orders.
     """
-    shares = members.select("order_key", "supplier_key")
+    links = staged(_weighted_links(members.where(F.col("width") <= listed)))
+    wide = staged(members.where(F.col("width") > listed).select("order_key", "supplier_key"))
     suppliers, totals = staged_with_totals(
-        members.groupBy("supplier_key").agg(F.sum(F.col("width") - 1).alias("diagonal"), F.count("*").alias("orders")),
+        members.groupBy("supplier_key").agg(
+            F.sum(F.col("width") - 1).alias("diagonal"), F.count_if(F.col("width") > listed).alias("pools")
+        ),
         suppliers=F.count("*"),
     )
 
-    with repeated_lookup(shares, ["supplier_key"]) as to_orders, repeated_lookup(shares, ["order_key"]) as to_suppliers:
+    with (
+        repeated_lookup(links, ["supplier_key"]) as to_partners,
+        repeated_lookup(wide, ["supplier_key"]) as to_orders,
+        repeated_lookup(wide, ["order_key"]) as to_suppliers,
+    ):
+        has_wide = not wide.isEmpty()
 
         def from_partners(vector: DataFrame) -> DataFrame:
-            pooled = to_orders(vector.select("supplier_key", "value")).groupBy("order_key").sum("value")
-            received = to_suppliers(pooled.toDF("order_key", "value")).select("supplier_key", "value")
-            own_part = vector.select("supplier_key", -F.col("orders") * F.col("value"))
+            values = vector.select("supplier_key", "value")
+            received = to_partners(values).select("partner", F.col("weight") * F.col("value")).toDF(*values.columns)
+            if has_wide:
+                pooled = to_orders(values).groupBy("order_key").sum("value")
+                received = received.union(to_suppliers(pooled.toDF("order_key", "value")).select(*values.columns))
+            own_part = vector.select("supplier_key", -F.col("pools") * F.col("value"))
             return received.union(own_part).groupBy("supplier_key").agg((-damping * F.sum("value")).alias("product"))
 
         system = suppliers.withColumn("target", F.lit(1.0))
         solved = conjugate_gradient(system, "supplier_key", from_partners, tolerance=_CENTRALITY_TOLERANCE)
-    release(suppliers)
+    release(suppliers, links, wide)
     centrality = F.col("solution") * F.col("diagonal") * (1 - damping) / totals["suppliers"]
     return solved.select("supplier_key", F.col("diagonal").alias("total_weight"), centrality.alias("centrality"))
 
