@@ -6,15 +6,16 @@ The lines are first reduced to *cells*, one per supplier, mode and month. Modes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipledger.functions.dates import month_start
 from shipledger.functions.measures import on_time_flag
 from shipledger.functions.numbers import all_present, or_zero, ratio
-from shipledger.operators.joins import HotKeys, lookup
+from shipledger.operators.joins import HotKeys, bounded_partitions, lookup
 from shipledger.operators.linear import conjugate_gradient
 from shipledger.scratch import staged, staged_with_totals
+from shipledger.session import cached
 from shipledger.sources.tables import SourceLike, read_table
 
 _CONDITIONS = ("mode", "month")
@@ -49,26 +50,38 @@ def adjusted_on_time(lines: DataFrame, penalty: float) -> DataFrame:
 
 
 def _effects(cells: DataFrame, penalty: float) -> DataFrame:
-    """The effect of every supplier and condition, however many spellings of a ship mode there are."""
-    factors = ("supplier", *_CONDITIONS)
-    cells = cells.withColumn("supplier", F.concat_ws(" ", F.lit("supplier"), "supplier_key"))
-    hot = {name: HotKeys(cells, [name]) for name in factors}
-
-    def from_other_factors(vector: DataFrame) -> DataFrame:
-        valued = cells.select(*factors, "lines")
-        for name in factors:
-            valued = lookup(valued, vector.select("level", "value").toDF(name, f"{name}_value"), [name], hot=hot[name])
-        fitted = sum(F.col(f"{name}_value") for name in factors)
-        parts = (F.struct(F.col(name).alias("level"), fitted - F.col(f"{name}_value")) for name in factors)
-        spread = valued.select("lines", F.inline(F.array(*parts)).alias("level", "others"))
-        return spread.groupBy("level").agg(F.sum(F.col("lines") * F.col("others")).alias("product"))
-
-    system = (
-        cells.withColumn("level", F.explode(F.array(*factors)))
-        .groupBy("level")
-        .agg((F.sum("lines") + penalty).alias("diagonal"), F.sum("surplus").alias("target"))
-    )
-    solved = conjugate_gradient(staged(system), "level", from_other_factors, tolerance=_TOLERANCE * penalty)
+    """The effect of every condition, however many spellings of a ship mode there are.
+
+    Given those, a supplier's effect follows from its own cells. Putting that into the equations leaves only the
+    conditions as unknowns, so the cells stay with their supplier and no step moves anything per supplier.
+    """
+    hot = dict(zip(_CONDITIONS, HotKeys.together(cells, *([name] for name in _CONDITIONS))))
+    lines, own = F.col("lines"), Window.partitionBy("supplier_key")
+    partitions = bounded_partitions(cells) or cells.sparkSession.sparkContext.defaultParallelism
+    weighed = cells.repartition(partitions, "supplier_key").withColumn("weight", F.sum(lines).over(own) + penalty)
+
+    def supplier_effect(surplus: Column) -> Column:
+        return F.sum(surplus).over(own) / F.col("weight")
+
+    with cached(weighed.drop("on_time")) as placed:
+
+        def from_other_factors(vector: DataFrame) -> DataFrame:
+            valued, values = placed, vector.select("level", "value")
+            for name in _CONDITIONS:
+                valued = lookup(valued, values.toDF(name, f"{name}_value"), [name], hot=hot[name])
+            fitted = sum(F.col(f"{name}_value") for name in _CONDITIONS)
+            valued = valued.withColumn("net", fitted - supplier_effect(lines * fitted))
+            parts = (F.struct(F.col(of).alias("level"), F.col("net") - F.col(f"{of}_value")) for of in _CONDITIONS)
+            spread = valued.select(lines, F.inline(F.array(*parts)).alias("level", "others"))
+            return spread.groupBy("level").agg(F.sum(lines * F.col("others")).alias("product"))
+
+        system = (
+            placed.withColumn("left", F.col("surplus") - lines * supplier_effect(F.col("surplus")))
+            .withColumn("level", F.explode(F.array(*_CONDITIONS)))
+            .groupBy("level")
+            .agg((F.sum(lines) + penalty).alias("diagonal"), F.sum("left").alias("target"))
+        )
+        solved = conjugate_gradient(staged(system), "level", from_other_factors, tolerance=_TOLERANCE * penalty)
     return solved.select("level", "solution")
 
 

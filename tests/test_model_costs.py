@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shipledger.models import network
+from shipledger.models import network, punctuality
 from shipledger.operators.frames import local_frame
 from tests.comparison import rows_of
 
@@ -18,3 +18,17 @@ def test_only_wide_orders_take_part_in_each_step_of_the_ranking(spark, calls):
         ranks = {key: rank for key, _, rank in rows_of(network.page_rank(members, 0.5))}
     assert sizes == [4, 9, 9]
     assert ranks == pytest.approx(dict.fromkeys(range(9), 1 / 12) | {10: 17 / 216, 11: 24 / 216, 12: 13 / 216})
+
+
+def test_suppliers_are_no_unknowns_of_the_punctuality_solver(spark, calls):
+    lines = spark.range(200).selectExpr(
+        "id DIV 2 AS l_suppkey",
+        "IF(id % 2 = 0, 'AIR', NULL) AS l_shipmode",
+        "DATE '2024-01-05' AS l_shipdate",
+        "DATE '2024-01-09' AS l_commitdate",
+        "DATE '2024-01-09' + CAST(id >= 100 AS INT) AS l_receiptdate",
+    )
+    solves = calls(punctuality, "conjugate_gradient")
+    rates = {key: rate for key, *_, rate in rows_of(punctuality.adjusted_on_time(lines, 10.0))}
+    assert [system.count() for system, *_ in solves] == [3]
+    assert rates == pytest.approx({key: 7 / 12 if key < 50 else 5 / 12 for key in range(100)})
