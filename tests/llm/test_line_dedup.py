@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shipledger.llm import levenshtein as edit_checks
 from shipledger.llm.edit_join import similar_roots
 from shipledger.llm.levenshtein import edit_distance, pairs_within_edits, within_edits
 from shipledger.llm.line_dedup import deduplicate_lines
@@ -108,3 +109,11 @@ def test_edit_distance_equals_the_full_table(draw):
         distance = levenshtein(one, other)
         assert edit_distance(one, other) == distance
         assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+
+
+def test_common_ends_are_only_searched_where_they_are_long(draw, calls):
+    searches = calls(edit_checks, "_common_prefix")
+    ones = [prose(draw, 20) for _ in range(200)]
+    others = [ones[0] + "777", *(f"7{one}7" for one in ones[1:])]
+    assert pairs_within_edits(ones, others, np.full(200, 2)).tolist() == [False] + [True] * 199
+    assert len(searches) == 2
