@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from shipledger.plans.incremental import silver_incremental_refresh
 from shipledger.plans.recovery import medallion_resume
+from shipledger.plans.silver import SILVER, facts_by_range, read_facts
 from shipledger.session import SharedSettings, overridden
+from shipledger.sources.tables import read_tables
 from shipledger.sources.versions import by_key_range
+from tests.comparison import assert_same_rows, rows_of
+from tests.tables import small_tables, write_tables
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -63,3 +69,28 @@ def test_a_resumed_load_shuffles_nothing_only_to_store_it(spark, small_source, w
     runs = [row.completed_in_run for row in medallion_resume(spark, small_source, warehouse).collect()]
     assert sorted(runs) == [1] * 5 + [2] * 2
     assert not hints
+
+
+@pytest.fixture
+def spread_source(tmp_path) -> str:
+    """Orders in thirty ranges of ten keys, among them a hot, a repeated, a missing and an unused one."""
+    tables = small_tables() | {
+        "raw_lineitem": [{"l_orderkey": key, "l_suppkey": 100} for key in [*range(300), *[7] * 200, None]],
+        "raw_orders": [{"o_orderkey": key} for key in [*range(1, 300), 7, 999, None]],
+    }
+    return write_tables(tmp_path / "source", tables)
+
+
+def test_facts_of_many_ranges_are_stored_in_few_files_without_a_shuffle(spark, spread_source, ranged, hints):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        medallion_resume(spark, spread_source, ranged)
+    assert not [rows for rows, *_ in hints if "net_revenue" in rows.columns]
+    assert len(ranged.read(SILVER).inputFiles()) <= 30 + spark.sparkContext.defaultParallelism
+    assert_same_rows(rows_of(ranged.read(SILVER)), rows_of(read_facts(spark, spread_source)))
+
+
+def test_one_shuffle_joins_the_orders_and_gathers_the_ranges(shuffling_spark, odd_source, capsys):
+    facts = facts_by_range(read_tables(shuffling_spark, odd_source), by_key_range("order_key", 10).label)
+    facts.explain()
+    assert not re.search(r"Exchange hashpartitioning\(order_key", capsys.readouterr().out)
+    assert_same_rows(rows_of(facts), rows_of(read_facts(shuffling_spark, odd_source)))
