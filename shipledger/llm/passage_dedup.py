@@ -12,12 +12,12 @@ alike wherever the text is alike, and the result is still exact to the byte:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipledger.llm.arrays import (
@@ -33,16 +33,22 @@ from shipledger.llm.arrays import (
     runs,
     span_hashes,
 )
+from shipledger.llm.bundles import bucket_count, bundle_schema, bundled, gathered, map_buckets, total_of, unbundled
 from shipledger.llm.corpus import keyed
 from shipledger.llm.phrases import Phrases
-from shipledger.llm.sorting import repeated
 from shipledger.llm.suffix_array import common_prefixes
-from shipledger.llm.tasks import Columns, group_bounds, map_groups, map_texts, step
+from shipledger.llm.tasks import Columns, chunks, map_groups, map_partitions, map_texts, step
 from shipledger.operators.joins import lookup
 from shipledger.scratch import release
+from shipledger.session import overridden
 
 # Suffixes are sorted by so many phrases, about four windows. Windows of yet more phrases are left to the last step.
 _DEPTH = 27
+# In most text, so many phrases start within a window. This only sizes the tasks.
+_PHRASES_PER_WINDOW = 6
+# Hashes and ranks hardly repeat within a file, so a dictionary of them would be built only to be given up.
+_PLAIN_PARQUET = {"parquet.enable.dictionary": "false"}
+_SPANS = "key long, spans array<struct<start: long, end: long>>"
 
 # What is known of a run of windows: it is repeated, it is in doubt, or it is repeated and can vouch for others.
 _REPEATED, _DOUBTFUL, _WITNESS = range(3)
@@ -60,12 +66,13 @@ def remove_repeated_passages(docs: DataFrame, *, min_bytes: int = 200) -> DataFr
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2.")
     rows = keyed(docs).select("key", "doc_id", F.col("text").cast("binary"))
-    passages = _passages(rows.drop("doc_id"), min_bytes)
-    shared = common_prefixes(passages, _DEPTH)
-    judged = step(_judged(passages.select("string", "key", "offset", "text").join(shared, "string"), min_bytes))
-    release(shared)
-    spans = _removed_spans(passages, judged, min_bytes)
-    release(passages, judged)
+    with overridden(docs.sparkSession, _PLAIN_PARQUET):
+        passages = _passages(rows.drop("doc_id"), min_bytes)
+        shared = common_prefixes(passages, _DEPTH)
+        judged = step(_judged(passages.select("string", "key", "offset", "text").join(shared, "string"), min_bytes))
+        release(shared)
+        spans = _removed_spans(passages, judged, min_bytes)
+        release(passages, judged)
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return map_texts(rows.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array())), _cut, schema)
 
@@ -77,14 +84,11 @@ def _passages(rows: DataFrame, window: int) -> DataFrame:
         phrases = Phrases(batch["text"], window)
         return phrases.symbols(), batch["key"].take(phrases.text_of), ranges(0, np.diff(phrases.offsets))
 
-    def by_document(batch: pa.RecordBatch) -> Iterator[Columns]:
-        first, _ = group_bounds(batch, ["key"])
-        yield batch["key"].take(first), list_array(batch["number"], np.append(first, len(batch)))
-
     def cut_out(batch: pa.RecordBatch) -> Columns:
         phrases = Phrases(batch["text"], window)
-        common = np.zeros(len(phrases.start), bool)
-        common[phrases.offsets[_owners(batch["numbers"])] + batch["numbers"].flatten().to_numpy()] = True
+        before = phrases.offsets[_owners(batch["spans"])]
+        edges = (before + field.to_numpy() for field in batch["spans"].flatten().flatten())
+        common = coverage(*edges, len(phrases.start))
         first, last = runs(run_starts(common, phrases.text_of))
         useful = common[first] & (phrases.leads_from[first] < phrases.closes_until[last])
         first, last = first[useful], last[useful]
@@ -103,13 +107,62 @@ def _passages(rows: DataFrame, window: int) -> DataFrame:
             list_array(np.minimum(furthest - chosen + 1, _DEPTH), offsets_of(counts)),
         )
 
-    def with_text(found: DataFrame) -> DataFrame:
-        numbers = map_groups(found, ["key"], by_document, "key long, numbers array<int>")
-        schema = "key long, offset long, text binary, symbols array<long>, reaches array<int>"
-        passages = map_texts(rows.join(step(numbers), "key"), cut_out, schema)
-        return passages.withColumn("string", F.monotonically_increasing_id())
+    numbers = step(_repeated(rows, list_phrases, F.length("text") / window * _PHRASES_PER_WINDOW, "key"))
+    schema = "key long, offset long, text binary, symbols array<long>, reaches array<int>"
+    passages = map_texts(rows.join(numbers, "key"), cut_out, schema)
+    passages = step(passages.withColumn("string", F.monotonically_increasing_id()))
+    release(numbers)
+    return passages
+
+
+def _repeated(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Columns], count: Column, identity: str) -> DataFrame:
+    """Per document ``key``, the ``spans`` of the places whose hash another place has too.
+
+    ``hashes`` gives a hash, a key and a place for about ``count`` places of each row. Rows differ in ``identity``.
+    """
+    buckets = bucket_count(rows.sparkSession, total_of(rows, count))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for value, key, place in gathered(map(hashes, chunks(batches))):
+            # One of equal hashes is enough to meet those from elsewhere, so a frequent one crowds no bucket.
+            known, leads = _repeats(value)
+            yield bundled([value, key, 2 * place + known], np.where(leads, value, key), buckets)
+
+    def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
+        value, key, marked = (unbundled(batch[name]) for name in ("value", "key", "marked"))
+        found = np.flatnonzero(marked & 1 | _repeats(value)[0])
+        key = key.take(found)
+        yield bundled([key, marked.take(found) >> 1], key, buckets)
+
+    def by_document(batch: pa.RecordBatch) -> Iterator[Columns]:
+        place = unbundled(batch["place"])
+        yield _merged(pa.array(unbundled(batch["key"])), place, place + 1)
+
+    # A retried task has to deal its places as it did before, whatever the order in which its rows arrive.
+    dealt = map_partitions(rows.sortWithinPartitions(identity), deal, bundle_schema("value", "key", "marked"))
+    places = map_buckets(dealt, buckets, compare, bundle_schema("key", "place"))
+    return map_buckets(places, buckets, by_document, _SPANS)
+
+
+def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value occurs more than once, and whether it is the one occurrence that stands for all."""
+    order = np.argsort(values)
+    again = np.flatnonzero(~run_starts(values.take(order)))
+    leads = np.ones(len(values), bool)
+    leads[order.take(again)] = False
+    repeated = ~leads
+    repeated[order.take(again - 1)] = True
+    return repeated, leads
+
 
-    return repeated(map_texts(rows, list_phrases, "symbol long, key long, number int"), "symbol", with_text)
+def _merged(keys: pa.Array, start: np.ndarray, end: np.ndarray) -> Columns:
+    """Each distinct key, and the maximal runs that its spans cover."""
+    keys = keys.dictionary_encode()
+    # No text has 2 ** 32 bytes, so this keeps the documents apart.
+    apart = keys.indices.to_numpy().astype(np.int64) << 32
+    start, end = covered(apart + start, apart + end)
+    spans = pa.StructArray.from_arrays([start % 2**32, end % 2**32], ["start", "end"])
+    return keys.dictionary, list_array(spans, np.searchsorted(start >> 32, np.arange(len(keys.dictionary) + 1)))
 
 
 def _judged(passages: DataFrame, window: int) -> DataFrame:
@@ -159,23 +212,16 @@ def _removed_spans(passages: DataFrame, judged: DataFrame, window: int) -> DataF
         return span_hashes(data, place, place + window).view(np.int64), batch["key"].take(passage), position
 
     def merge(batch: pa.RecordBatch) -> Iterator[Columns]:
-        first, last = group_bounds(batch, ["key"])
-        # No text has 2 ** 32 bytes, so this keeps the documents apart.
-        apart = owners(last - first + 1) << 32
-        start, end = covered(apart + batch["start"].to_numpy(), apart + batch["end"].to_numpy() - 1 + window)
-        spans = pa.StructArray.from_arrays([start % 2**32, end % 2**32], ["start", "end"])
-        yield batch["key"].take(first), list_array(spans, np.searchsorted(start >> 32, np.arange(len(first) + 1)))
-
-    def with_known(confirmed: DataFrame) -> DataFrame:
-        known = judged.where(F.col("state") == _REPEATED).select("key", "start", "end")
-        windows = known.union(confirmed.withColumn("end", F.col("start") + 1))
-        return map_groups(windows, ["key"], merge, "key long, spans array<struct<start: long, end: long>>")
+        yield _merged(batch["key"], batch["start"].to_numpy(), batch["end"].to_numpy() - 1 + window)
 
     doubtful = judged.where(F.col("state") == _DOUBTFUL)
     called = lookup(judged.where(F.col("state") == _WITNESS), doubtful.select("core").distinct(), ["core"], "semi")
     due = doubtful.union(called).groupBy("string").agg(F.collect_list(F.struct("start", "end")).alias("due"))
     due = step(passages.select("string", "key", "offset", "text").join(due, "string"))
-    spans = repeated(map_texts(due, hash_windows, "hash long, key long, start long"), "hash", with_known)
+    count = F.aggregate("due", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    confirmed = _repeated(due, hash_windows, count, "string").select("key", F.inline("spans"))
+    known = judged.where(F.col("state") == _REPEATED).select("key", "start", "end")
+    spans = step(map_groups(known.union(confirmed), ["key"], merge, _SPANS))
     release(due)
     return spans
 

@@ -8,6 +8,8 @@ import pyarrow as pa
 from shipledger.llm.arrays import GOLDEN, bytes_of, grams, run_starts, span_hashes
 
 _PLACE = np.uint64(2**32 - 1)
+# The hashes of so many positions stay in the CPU's cache.
+_BLOCK = 2**14
 
 
 class Phrases:
@@ -31,7 +33,7 @@ class Phrases:
         choices = max(1, (window - gram + 1) // 3)
         sight = choices + gram - 1
 
-        picks = _smallest_ahead(grams(self.data, gram), choices)
+        picks = _smallest_ahead(self.data, gram, choices)
         long_enough = np.diff(self.text_starts) >= window
         last_pickers = self.text_starts[1:] - sight
         turns = run_starts(picks)
@@ -62,12 +64,20 @@ class Phrases:
         return span_hashes(self.data, self.start[first], self.end[last]).view(np.int64)
 
 
-def _smallest_ahead(values: np.ndarray, choices: int) -> np.ndarray:
-    """For each position, the smallest hash among the next ``choices`` values, with its place in the low 32 bits."""
-    best = ((values + GOLDEN) * GOLDEN & ~_PLACE) | np.arange(len(values), dtype=np.uint64)
-    covered = 1
-    while covered < choices:
-        stride = min(covered, choices - covered)
-        best = np.minimum(best[:-stride], best[stride:])
-        covered += stride
-    return best
+def _smallest_ahead(data: np.ndarray, gram: int, choices: int) -> np.ndarray:
+    """For each position, the smallest hash among the next ``choices`` grams, with its place in the low 32 bits."""
+    picks = np.empty(max(len(data) - choices + 1, 0), np.uint64)
+    for start in range(0, len(picks), _BLOCK):
+        end = min(start + _BLOCK + choices - 1, len(data))
+        best = grams(data[start : end + gram], gram)[: end - start]
+        best += GOLDEN
+        best *= GOLDEN
+        best &= ~_PLACE
+        best |= np.arange(start, end, dtype=np.uint64)
+        covered = 1
+        while covered < choices:
+            stride = min(covered, choices - covered)
+            best = np.minimum(best[:-stride], best[stride:])
+            covered += stride
+        picks[start : start + _BLOCK] = best
+    return picks

@@ -2,135 +2,248 @@
 
 The sorted rows are cut into even slices, also inside a run of equal values. Each task scans its slice, and what
 depends on other slices is put right from one or two rows per slice.
+
+Each row stands for a ``position`` in a ``string``. What a scan finds for the rows goes back to their strings in
+bundles, and becomes one array per string with a value for each position.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from shipledger.llm.arrays import run_starts
+from shipledger.llm.arrays import list_array, mix, offsets_of, owners, ranges, run_starts
+from shipledger.llm.bundles import (
+    bucket_count,
+    bundle_schema,
+    bundle_sizes,
+    bundled,
+    bundled_for,
+    gathered,
+    map_buckets,
+    unbundled,
+)
 from shipledger.llm.tasks import Columns, map_partitions, step
 from shipledger.scratch import release
 
+PLACE = ["string", "position"]
+
 _NAMES_PER_SLICE = 2**40
+_SAMPLES_PER_SLICE = 60
 
-# What becomes of a scan's rows. They are passed to it while they are stored, and what it returns is stored instead.
+# What becomes of a scan's arrays. They are passed to it while it is stored, and what it returns is stored instead.
 Finish = Callable[[DataFrame], DataFrame]
 
 
+class Suffixes(NamedTuple):
+    """Rows of integers for the positions of ``strings``, whose arrays of ``symbols`` have about so many in ``total``.
+
+    ``rows`` gets a batch of strings, some row numbers in it and a position for each. It returns the ``width`` columns
+    to sort by, then the string and the position that the result is meant for, and then any others.
+    """
+
+    strings: DataFrame
+    total: float
+    rows: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns]
+    width: int
+
+
 def compare_neighbours(
     rows: DataFrame,
     order: Sequence[str],
-    ties: Sequence[str],
     compare: Callable[[pa.RecordBatch], Columns],
-    schema: str,
-    finish: Finish,
+    results: Sequence[str],
+    total: float,
 ) -> DataFrame:
     """Apply ``compare`` to sorted batches, such that any two neighbours in ``order`` are neighbours in some batch.
 
-    A row can be in several batches, and there be next to a row that lies further off in the order. The ``ties``
-    only spread equal rows over slices.
+    It gives each row a small number, not below 0, for each of the ``results``. A row can be in several batches, and
+    there be next to a row that lies further off in the order. Its largest numbers count. ``total`` is about the
+    number of rows.
     """
-    width = len(StructType.fromDDL(schema))
+    buckets = bucket_count(rows.sparkSession, total)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         ends = []
-        for batch in batches:
-            columns = compare(pa.concat_batches([*ends[1:], batch]))
-            yield *columns, pa.nulls(len(columns[0]))
-            ends = [ends[0] if ends else batch.take([0]), batch.slice(len(batch) - 1)]
-        for end in ends:
-            yield *[pa.nulls(1)] * width, end.to_struct_array()
 
-    scanned = step(map_partitions(_sliced(rows, order, ties), scan, f"{schema}, edge {rows.schema.simpleString()}"))
-    edges = scanned.where(F.col("edge").isNotNull()).select("edge.*").distinct()
-    across = map_partitions(edges.repartition(1).sortWithinPartitions(*order), scan, _columns(scanned))
-    return _finished(scanned, scanned.union(across).where(F.col("edge").isNull()).drop("edge"), finish)
+        def compared(batch: pa.RecordBatch) -> Columns:
+            extended = pa.concat_batches([*ends[1:], batch])
+            ends[:] = [ends[0] if ends else batch.take([0]), batch.slice(len(batch) - 1)]
+            return *extended.select(PLACE).columns, *compare(extended)
 
+        for matrix in gathered(map(compared, batches)):
+            yield _to_strings(matrix, buckets, blanks=1)
+        for end in ends:
+            yield *[pa.nulls(1)] * (3 + len(results)), end.to_struct_array()
 
-def repeated(rows: DataFrame, value: str, finish: Finish) -> DataFrame:
-    """The other columns, at least once, of every row whose integer ``value`` another row has too. Rows are distinct."""
-    others = rows.drop(value)
+    def values(batch: pa.RecordBatch) -> Columns:
+        return [unbundled(batch[name]) for name in results]
 
-    def with_equal_neighbour(batch: pa.RecordBatch) -> Columns:
-        new = run_starts(batch[value].to_numpy())
-        return batch.drop_columns([value]).filter(~(new & np.append(new[1:], True))).columns
+    schema = f"{bundle_schema(*PLACE, *results)}, edge {rows.schema.simpleString()}"
+    scanned = step(map_partitions(rows.repartitionByRange(*order).sortWithinPartitions(*order), scan, schema))
+    edges = scanned.where(F.col("edge").isNotNull()).select("edge.*").distinct()
+    across = map_partitions(edges.repartition(1).sortWithinPartitions(*order), scan, schema)
+    bundles = scanned.union(across).where(F.col("edge").isNull()).drop("edge")
+    arrays = ", ".join(f"{name} array<int>" for name in results)
+    return _finished(scanned, _by_string(bundles, buckets, values, np.maximum, arrays))
 
-    return compare_neighbours(rows, [value], others.columns, with_equal_neighbour, _columns(others), finish)
 
+def named(suffixes: Suffixes) -> DataFrame:
+    """The ``names`` of the rows, which compare just as the rows do."""
+    buckets = bucket_count(suffixes.strings.sparkSession, suffixes.total)
 
-def named(rows: DataFrame, order: Sequence[str], finish: Finish) -> DataFrame:
-    """Replace the integer columns ``order`` by one ``name`` that compares just as they do, with nulls first."""
-    others = rows.drop(*order)
-    kept = others.columns
+    def scan(values: np.ndarray, place: np.ndarray) -> Iterator[Columns]:
+        # A bundle has the first name of its slice, and its rows have the steps from there.
+        steps = np.cumsum(run_starts(*values)) - 1
+        columns = _to_strings([*place, steps], buckets, blanks=1)
+        yield *columns, np.zeros(len(columns[0]), np.int64)
+        yield *[pa.nulls(2)] * 4, [values[:, end].tobytes() for end in (0, -1)], steps[[0, -1]]
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        ends, name = [], 0
-        for batch in batches:
-            values = pa.concat_batches([*ends[1:], batch.select(order)])
-            parts = [part for column in values.columns for part in (column.fill_null(0), column.is_null())]
-            new = run_starts(*(part.to_numpy(zero_copy_only=False) for part in parts))
-            names = name + np.cumsum(new[-len(batch) :])
-            yield *batch.select(kept).columns, names, pa.nulls(len(batch))
-            ends, name = [ends[0] if ends else values.take([0]), values.slice(len(values) - 1)], int(names[-1])
-        for end, its_name in zip(ends, (1, name)):
-            yield *[pa.nulls(1)] * len(kept), [its_name], end.to_struct_array()
-
-    schema = f"{_columns(others)}, name long, edge {rows.select(*order).schema.simpleString()}"
-    scanned = map_partitions(_sliced(rows, order, kept), scan, schema)
+    def renamed(batch: pa.RecordBatch) -> Columns:
+        steps, sizes = unbundled(batch["steps"]), bundle_sizes(batch["steps"])
+        first, earliest = (batch[column].to_numpy().repeat(sizes) for column in ("name", "earliest"))
+        return [np.where(steps == 0, earliest, first + steps)]
+
+    scanned = _scanned(suffixes, 0, buckets, scan, f"{bundle_schema(*PLACE, 'steps')}, edge binary, name long")
     scanned = step(scanned.withColumn("name", F.col("name") + F.spark_partition_id() * F.lit(_NAMES_PER_SLICE)))
     # A run of equal values that crosses slices takes the name that it has in the first.
     earliest = F.min("name").over(Window.partitionBy("edge")).alias("earliest")
     aliases = scanned.where(F.col("edge").isNotNull()).select("name", earliest).distinct()
-    renamed = scanned.where(F.col("edge").isNull()).join(F.broadcast(aliases), "name", "left")
-    return _finished(scanned, renamed.select(*kept, F.coalesce("earliest", "name").alias("name")), finish)
+    bundles = scanned.where(F.col("edge").isNull()).drop("edge").join(F.broadcast(aliases), "name")
+    return _finished(scanned, _by_string(bundles, buckets, renamed, np.add, "names array<long>"))
 
 
-def counted(
-    rows: DataFrame, order: Sequence[str], ties: Sequence[str], counts: Sequence[Sequence[int]], finish: Finish
-) -> DataFrame:
-    """The ``ties`` of each row, and a ``count`` of rows before it in ``order``.
+def counted(suffixes: Suffixes, counts: Sequence[Sequence[int]], finish: Finish) -> DataFrame:
+    """The ``counts`` of the rows before each row, added up over the rows of the same position.
 
-    Rows have a ``kind`` from 0 on, and a row of kind k counts those of the kinds ``counts[k]``, beginning at its
-    ``head_start``.
+    Rows end in a kind from 0 on and a head start. A row of kind k counts those of the kinds ``counts[k]``, beginning
+    at its head start.
     """
-    kinds = np.arange(len(counts))
+    buckets, kinds = bucket_count(suffixes.strings.sparkSession, suffixes.total), np.arange(len(counts))
     counting = np.array([np.isin(kinds, chosen) for chosen in counts])
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = np.zeros(len(kinds), np.int64)
-        for batch in batches:
-            kind = batch["kind"].to_numpy()
-            adds = counting[:, kind]
-            before = totals[:, None] + np.cumsum(adds, axis=1) - adds
-            count = batch["head_start"].to_numpy() + before[kind, np.arange(len(kind))]
-            yield *batch.select(ties).columns, kind, count, pa.nulls(len(kind))
-            totals = totals + adds.sum(axis=1)
-        yield *[pa.nulls(len(kinds))] * len(ties), kinds, pa.nulls(len(kinds)), totals
-
-    schema = f"{_columns(rows.select(*ties))}, kind int, count long, total long"
-    scanned = step(map_partitions(_sliced(rows, order, ties), scan, schema).withColumn("slice", F.spark_partition_id()))
+    def scan(_values: np.ndarray, others: np.ndarray) -> Iterator[Columns]:
+        *place, kind, head_start = others
+        adds = counting.take(kind, axis=1)
+        own = kind * len(kind) + np.arange(len(kind))
+        before = np.cumsum(adds, axis=1, dtype=np.int32).take(own) - adds.take(own)
+        yield _to_strings([*place, kind, head_start + before], buckets, blanks=2)
+        yield *[pa.nulls(len(kinds))] * 5, kinds, adds.sum(axis=1)
+
+    def carried_on(batch: pa.RecordBatch) -> Columns:
+        places = owners(bundle_sizes(batch["kinds"])) * len(kinds) + unbundled(batch["kinds"])
+        return [batch["earlier"].flatten().to_numpy().take(places) + unbundled(batch["counts"])]
+
+    schema = f"{bundle_schema(*PLACE, 'kinds', 'counts')}, kind int, total long"
+    scanned = step(_scanned(suffixes, 2, buckets, scan, schema).withColumn("slice", F.spark_partition_id()))
     earlier = F.sum("total").over(Window.partitionBy("kind").orderBy("slice")) - F.col("total")
-    carried = scanned.where(F.col("total").isNotNull()).select("slice", "kind", earlier.alias("earlier"))
-    joined = scanned.where(F.col("total").isNull()).join(F.broadcast(carried), ["slice", "kind"])
-    return _finished(scanned, joined.select(*ties, (F.col("earlier") + F.col("count")).alias("count")), finish)
+    carried = (
+        scanned.where(F.col("total").isNotNull())
+        .select("slice", "kind", earlier.alias("earlier"))
+        .groupBy("slice")
+        .agg(F.array(*(F.max(F.when(F.col("kind") == kind, F.col("earlier"))) for kind in kinds.tolist())))
+        .toDF("slice", "earlier")
+    )
+    bundles = scanned.where(F.col("total").isNull()).drop("kind", "total").join(F.broadcast(carried), "slice")
+    return _finished(scanned, finish(_by_string(bundles, buckets, carried_on, np.add, "counts array<long>")))
+
+
+def _scanned(
+    suffixes: Suffixes, others: int, slices: int, scan: Callable[..., Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Apply ``scan`` to each sorted slice, as two matrices: the columns to sort by, and the place and ``others``."""
+    strings, _, rows, width = suffixes
+    bounds, names = _bounds(suffixes, slices), [f"column_{number}" for number in range(width + len(PLACE) + others)]
 
+    def all_rows(batch: pa.RecordBatch) -> Columns:
+        sizes = pc.list_value_length(batch["symbols"]).to_numpy()
+        return rows(batch, owners(sizes), ranges(0, sizes))
 
-def _columns(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for matrix in gathered(map(all_rows, batches)):
+            yield bundled_for(matrix, _slice_numbers(matrix[: len(bounds)], bounds))
+
+    def sort(batch: pa.RecordBatch) -> Iterable[Columns]:
+        matrix = np.stack([unbundled(batch[name]) for name in names])
+        matrix = matrix.take(np.argsort(_sort_key(matrix[:width])), axis=1)
+        return scan(matrix[:width], matrix[width:])
+
+    return map_buckets(map_partitions(strings, deal, bundle_schema(*names)), slices, sort, schema)
+
+
+def _bounds(suffixes: Suffixes, slices: int) -> np.ndarray:
+    """The rows at which the slices after the first begin, from a sample. Their places cut through equal rows."""
+    strings, total, rows, width = suffixes
+    fraction, width = min(1, slices * _SAMPLES_PER_SLICE / max(total, 1)), width + len(PLACE)
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch["symbols"]).to_numpy()
+            counts = np.maximum(np.round(sizes * fraction).astype(int), 1)
+            owner = owners(counts)
+            draws = mix(mix(batch["string"].to_numpy().view(np.uint64))[owner] + ranges(1, counts).view(np.uint64))
+            yield rows(batch, owner, draws.view(np.int64) % sizes[owner])[:width]
+
+    drawn = strings.where(F.shiftrightunsigned(F.xxhash64("string"), 32) / 2**32 < F.size("symbols") * fraction)
+    found = map_partitions(drawn, sample, ", ".join(f"column_{number} long" for number in range(width))).collect()
+    ordered = np.array(sorted(found), np.int64).reshape(-1, width)
+    return (ordered[np.arange(1, slices) * len(found) // slices] if found else ordered).T.copy()
+
+
+def _slice_numbers(rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each row, the number of bounds up to it. Mostly the first column decides."""
+    numbers = np.searchsorted(bounds[0], rows[0], "right")
+    if count := bounds.shape[1]:
+        tied = np.flatnonzero(bounds[0].take(numbers - 1) == rows[0])
+        key = _sort_key(np.hstack([bounds, rows.take(tied, axis=1)]))
+        numbers[tied] = np.searchsorted(key[:count], key[count:], "right")
+    return numbers
+
+
+def _sort_key(columns: np.ndarray) -> np.ndarray:
+    """One number per row that compares as its columns do."""
+    key = np.zeros(columns.shape[1], np.int64)
+    for column in columns:
+        is_wide = int(column.max()) - int(column.min()) >= 2**31
+        digit = np.unique(column, return_inverse=True)[1] if is_wide else column - column.min()
+        base = int(digit.max()) + 1
+        if (int(key.max()) + 1) * base >= 2**63:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * base + digit
+    return key
+
+
+def _to_strings(columns: Columns, buckets: int, blanks: int) -> Columns:
+    """Bundles by the first column, followed by so many columns of nulls."""
+    bundles = bundled(columns, columns[0], buckets)
+    return *bundles, *[pa.nulls(len(bundles[0]))] * blanks
+
+
+def _by_string(
+    bundles: DataFrame, buckets: int, values: Callable[[pa.RecordBatch], Columns], combine: np.ufunc, arrays: str
+) -> DataFrame:
+    """Turn the ``values`` of the bundled rows into ``arrays`` per string, combining the rows of the same position."""
 
+    def gather(batch: pa.RecordBatch) -> Iterator[Columns]:
+        strings, position = pa.array(unbundled(batch["string"])).dictionary_encode(), unbundled(batch["position"])
+        owner, sizes = strings.indices.to_numpy().astype(np.int64), np.zeros(len(strings.dictionary), np.int64)
+        np.maximum.at(sizes, owner, position + 1)
+        offsets, columns = offsets_of(sizes), values(batch)
+        places, combined = offsets.take(owner) + position, np.zeros((len(columns), offsets[-1]), np.int64)
+        for array, column in zip(combined, columns):
+            combine.at(array, places, column)
+        yield strings.dictionary, *(list_array(array, offsets) for array in combined)
 
-def _sliced(rows: DataFrame, order: Sequence[str], ties: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(*order, *ties).sortWithinPartitions(*order)
+    return map_buckets(bundles, buckets, gather, f"string long, {arrays}")
 
 
-def _finished(scanned: DataFrame, rows: DataFrame, finish: Finish) -> DataFrame:
-    result = step(finish(rows))
+def _finished(scanned: DataFrame, rows: DataFrame) -> DataFrame:
+    result = step(rows)
     release(scanned)
     return result

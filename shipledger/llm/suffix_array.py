@@ -12,22 +12,23 @@ distributed sort or a regrouping by string, as in Kulla and Sanders (2007):
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipledger.llm.arrays import list_array, offsets_of
-from shipledger.llm.sorting import Finish, compare_neighbours, counted, named
-from shipledger.llm.tasks import Columns, group_bounds, map_groups, step
+from shipledger.llm.arrays import offsets_of
+from shipledger.llm.bundles import total_of
+from shipledger.llm.sorting import PLACE, Finish, Suffixes, compare_neighbours, counted, named
+from shipledger.llm.tasks import Columns, step
 from shipledger.scratch import release
 
-_SUFFIX = ["string", "position"]
-_TRIPLE = ["first", "second", "third"]
+# Stands in past the end of a string. A later column tells it from a symbol of the same value.
+_LEAST = np.iinfo(np.int64).min
 
 # The merge sorts two lists at once: remainder 0 (kind 0) with remainder 1 (kind 1), and remainder 0 (kind 2) with
 # remainder 2 (kind 3). These are the kinds of the earlier rows that add to the rank of a row of each kind.
@@ -40,7 +41,8 @@ def suffix_ranks(strings: DataFrame, depth: int) -> DataFrame:
     The recursion ends at that depth. Suffixes that agree so far have ranks, not always distinct, within the range
     that their group takes up in the full suffix array.
     """
-    return _ranked(strings, depth, lambda parts: _by_string(parts.toDF(*_SUFFIX, "ranks"), np.add))
+    strings, total = strings.select(F.col("string").cast("long"), "symbols"), total_of(strings, F.size("symbols"))
+    return _ranked(strings, depth, total, lambda *place: place, lambda ranks: ranks.toDF("string", "ranks"))
 
 
 def common_prefixes(strings: DataFrame, depth: int) -> DataFrame:
@@ -54,88 +56,77 @@ def common_prefixes(strings: DataFrame, depth: int) -> DataFrame:
     release(ranks)
     position = F.col("position")
     suffixes = ranked.select("*", F.posexplode("ranks").alias("position", "rank")).select(
-        "rank", *_SUFFIX, F.slice("symbols", position + 1, F.col("reaches")[position]).alias("prefix")
+        "rank", *PLACE, F.slice("symbols", position + 1, F.col("reaches")[position]).alias("prefix")
     )
-    schema = "string long, position int, behind int, ahead int"
-    gather = partial(_by_string, combine=np.maximum)
-    shared = compare_neighbours(suffixes, ["rank", *_SUFFIX], [], _compare, schema, gather)
+    total = total_of(ranked, F.size("reaches"))
+    shared = compare_neighbours(suffixes, ["rank", *PLACE], _compare, ["behind", "ahead"], total)
     release(ranked)
     return shared
 
 
-def _ranked(strings: DataFrame, depth: int, finish: Finish) -> DataFrame:
-    """Pass rows of ``string``, ``position`` and ``count`` to ``finish``. The counts of a suffix add up to its rank."""
-    position = F.col("position")
-    triples = _suffixes(strings).select(*_SUFFIX, *(_symbol(ahead).alias(name) for ahead, name in enumerate(_TRIPLE)))
-    if depth <= 3:
-        all_alike = triples.withColumns({"kind": F.lit(0), "head_start": F.lit(0)})
-        return counted(all_alike, _TRIPLE, _SUFFIX, [(0,)], finish)
+def _ranked(strings: DataFrame, depth: int, total: float, moved: Callable[..., Columns], finish: Finish) -> DataFrame:
+    """Pass arrays of ranks to ``finish``. ``moved`` turns a suffix's string and position into those of its rank."""
+
+    def all_alike(batch: pa.RecordBatch, owner: np.ndarray, position: np.ndarray) -> Columns:
+        place, zeros = moved(batch["string"].to_numpy()[owner], position), np.zeros_like(position)
+        return *_triples(batch, owner, position), *place, zeros, zeros
+
+    def to_reduced(batch: pa.RecordBatch, owner: np.ndarray, position: np.ndarray) -> Columns:
+        chosen = np.flatnonzero(position % 3)
+        owner, position = owner[chosen], position[chosen]
+        third, remainder = np.divmod(position, 3)
+        return *_triples(batch, owner, position), 2 * batch["string"].to_numpy()[owner] + remainder - 1, third
 
-    def as_reduced(names: DataFrame) -> DataFrame:
-        places = names.select(2 * F.col("string") + position % 3 - 1, F.expr("position DIV 3"), "name")
-        return _by_string(places.toDF(*_SUFFIX, "symbols"), np.add)
+    def to_sample(string: np.ndarray, position: np.ndarray) -> Columns:
+        return string >> 1, 2 * position + (string & 1)
 
-    def as_sample(parts: DataFrame) -> DataFrame:
-        places = parts.select(F.expr("string DIV 2"), 2 * position + F.col("string") % 2, "count")
+    def with_sample(ranks: DataFrame) -> DataFrame:
         # A string of one symbol has no sampled position.
-        return strings.join(_by_string(places.toDF(*_SUFFIX, "sample"), np.add), "string", "left")
+        return strings.join(ranks.toDF("string", "sample"), "string", "left")
 
-    reduced = named(triples.where(position % 3 != 0), _TRIPLE, as_reduced)
-    sampled = _ranked(reduced, math.ceil(depth / 3), as_sample)
+    if depth <= 3:
+        return counted(Suffixes(strings, total, all_alike, 4), [(0,)], finish)
+    reduced = named(Suffixes(strings, total, to_reduced, 4))
+    sampled = _ranked(reduced.toDF("string", "symbols"), math.ceil(depth / 3), total * 2 / 3, to_sample, with_sample)
     release(reduced)
-    merged = counted(_merge_lists(sampled), ["first", "list", "second", "third"], _SUFFIX, _MERGE_COUNTS, finish)
+    merged = counted(Suffixes(sampled, total, partial(_merge_lists, moved), 4), _MERGE_COUNTS, finish)
     release(sampled)
     return merged
 
 
-def _merge_lists(sampled: DataFrame) -> DataFrame:
-    """The first list compares a symbol and the rank after it, the second two symbols and the rank after them."""
-    remainder, second_list = F.col("position") % 3, F.col("kind") >= 2
+def _triples(batch: pa.RecordBatch, owner: np.ndarray, position: np.ndarray) -> Columns:
+    """The three symbols from each position on, and how many of them the string has."""
+    left = pc.list_value_length(batch["symbols"]).to_numpy()[owner] - position
+    return *(_at(batch["symbols"], owner, position + ahead, _LEAST) for ahead in range(3)), np.minimum(left, 3)
 
-    def rank(ahead: int) -> Column:
-        return F.get("sample", F.expr(f"CAST(position + {ahead} - 1 - (position + {ahead}) DIV 3 AS INT)"))
 
-    kinds = F.when(remainder == 0, F.lit([0, 2])).when(remainder == 1, F.lit([1])).otherwise(F.lit([3]))
+def _merge_lists(
+    moved: Callable[..., Columns], batch: pa.RecordBatch, owner: np.ndarray, position: np.ndarray
+) -> Columns:
+    """The first list compares a symbol and the rank after it, the second two symbols and the rank after them."""
+    remainder = position % 3
+    twice = np.flatnonzero(remainder == 0)
+    kind = np.append(remainder + (remainder == 2), np.full(len(twice), 2))
+    owner, position, second_list = np.append(owner, owner[twice]), np.append(position, position[twice]), kind >= 2
+    symbol = [_at(batch["symbols"], owner, position + ahead, _LEAST) for ahead in range(2)]
+    rank = [_at(batch["sample"], owner, position + ahead - 1 - (position + ahead) // 3, -1) for ahead in range(3)]
+    is_last = position + 1 == pc.list_value_length(batch["symbols"]).to_numpy()[owner]
     return (
-        _suffixes(sampled)
-        .withColumn("kind", F.explode(kinds))
-        .select(
-            *_SUFFIX,
-            "kind",
-            _symbol(0).alias("first"),
-            second_list.alias("list"),
-            F.when(second_list, _symbol(1)).otherwise(rank(1)).alias("second"),
-            F.when(second_list, rank(2)).alias("third"),
-            F.when(remainder == 0, 0).otherwise(rank(0)).alias("head_start"),
-        )
+        symbol[0],
+        second_list,
+        np.where(second_list, symbol[1], rank[1]),
+        np.where(second_list, rank[2] - is_last, 0),
+        *moved(batch["string"].to_numpy()[owner], position),
+        kind,
+        np.where(kind & 1, rank[0], 0),
     )
 
 
-def _suffixes(strings: DataFrame) -> DataFrame:
-    return strings.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("symbols") - 1)))
-
-
-def _symbol(ahead: int) -> Column:
-    """Null past the end of the string, which sorts before every symbol."""
-    return F.get("symbols", F.col("position") + ahead)
-
-
-def _by_string(rows: DataFrame, combine: np.ufunc) -> DataFrame:
-    """Turn the other columns of the suffixes into one array per string, combining the rows of the same position."""
-    values = [(name, kind) for name, kind in rows.dtypes if name not in _SUFFIX]
-
-    def gather(batch: pa.RecordBatch) -> Iterator[Columns]:
-        first, last = group_bounds(batch, ["string"])
-        position = batch["position"].to_numpy()
-        offsets = offsets_of(np.maximum.reduceat(position, first) + 1)
-        places = np.repeat(offsets[:-1], last - first + 1) + position
-        arrays = np.zeros((len(values), offsets[-1]), np.int64)
-        for array, (name, _) in zip(arrays, values):
-            combine.at(array, places, batch[name].to_numpy().astype(np.int64))
-        yield batch["string"].take(first), *(list_array(array, offsets) for array in arrays)
-
-    schema = ", ".join(["string long", *(f"{name} array<{kind}>" for name, kind in values)])
-    return map_groups(rows, ["string"], gather, schema)
+def _at(lists: pa.Array, owner: np.ndarray, position: np.ndarray, outside: int) -> np.ndarray:
+    """The value at each position of its owner's list, or ``outside`` where it has none."""
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+    places = np.where((position >= 0) & (position < sizes[owner]), offsets_of(sizes)[owner] + position, -1)
+    return np.append(lists.flatten().to_numpy().astype(np.int64), outside).take(places)
 
 
 def _compare(batch: pa.RecordBatch) -> Columns:
@@ -147,4 +138,4 @@ def _compare(batch: pa.RecordBatch) -> Columns:
         pairs = pairs[symbols[starts[pairs] + common[pairs]] == symbols[starts[pairs + 1] + common[pairs]]]
         common[pairs] += 1
         pairs = pairs[common[pairs] < limits[pairs]]
-    return batch["string"], batch["position"], np.append(0, common), np.append(common, 0)
+    return np.append(0, common), np.append(common, 0)

@@ -5,6 +5,7 @@ from hashlib import sha256
 
 import pytest
 
+from shipledger.llm import tasks
 from shipledger.llm.passage_dedup import remove_repeated_passages
 from shipledger.llm.queries import repeated_passage_report
 from shipledger.llm.suffix_array import suffix_ranks
@@ -56,3 +57,21 @@ def test_the_report_equals_brute_force_on_the_sample(spark, sample_source):
         for (doc_id, text), (spans, kept) in zip(texts.items(), without_repeats(list(texts.values()), 200))
     ]
     assert_same_rows(rows_of(repeated_passage_report(spark, sample_source)), expected)
+
+
+def test_sorting_stores_no_row_per_suffix_and_spreads_equal_suffixes(spark, draw, monkeypatch):
+    stored, slices = [], set()
+    strings = [[5] * 3_000, [draw.getrandbits(64) - 2**63 for _ in range(300)]]
+
+    def counting(rows, staged=tasks.staged):
+        written = staged(rows)
+        stored.append(written.count())
+        if "slice" in written.columns:
+            slices.add(written.select("slice").distinct().count())
+        return written
+
+    monkeypatch.setattr(tasks, "staged", counting)
+    ranks = dict(rows_of(suffix_ranks(local_frame(spark, enumerate(strings), "string long, symbols array<long>"), 9)))
+    in_order = sorted(symbols[start : start + 9] for symbols in strings for start in range(len(symbols)))
+    assert list(ranks[1]) == [bisect_left(in_order, strings[1][start : start + 9]) for start in range(300)]
+    assert max(stored) < 100 and slices == {4}
