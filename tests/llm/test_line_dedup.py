@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shipledger.llm import edit_join, tasks
 from shipledger.llm import levenshtein as edit_checks
 from shipledger.llm.edit_join import similar_roots
 from shipledger.llm.levenshtein import edit_distance, pairs_within_edits, within_edits
@@ -117,3 +118,41 @@ def test_common_ends_are_only_searched_where_they_are_long(draw, calls):
     others = [ones[0] + "777", *(f"7{one}7" for one in ones[1:])]
     assert pairs_within_edits(ones, others, np.full(200, 2)).tolist() == [False] + [True] * 199
     assert len(searches) == 2
+
+
+def test_few_chance_meetings_reach_the_whole_signatures(draw, calls):
+    comparisons = calls(edit_join, "_agreements")
+    lines = [prose(draw, 20) for _ in range(10_000)]
+    copies = [mistyped(draw, line, 8) for line in lines[:200]]
+    roots = similar_roots(pa.array(lines + copies), np.zeros(10_200, np.uint8), 100, 0.8)
+    assert roots.tolist() == [*range(10_000), *range(200)]
+    assert sum(len(left) for _, left, _ in comparisons) < 5 * len(lines)
+
+
+def test_long_unrelated_strings_are_told_apart_early(draw, calls):
+    tables, columns = calls(edit_checks, "edit_distance"), calls(edit_checks, "_last_column")
+    one, other = (prose(draw, 2_000)[:9_000] for _ in range(2))
+    assert not pairs_within_edits(["ba " * 3_000], ["ce " * 3_000], np.array([1_800])).any()
+    assert not tables and not columns
+    assert not within_edits(one, other, 1_800)
+    assert not tables and sum(len(across) for _, across, *_ in columns) < 3_000
+
+
+@pytest.mark.parametrize("letters", ["ab", "\0aé", "".join(map(chr, range(0x4E00, 0x5000)))], ids=len)
+def test_long_shifted_pairs_are_judged_as_by_the_whole_table(draw, letters):
+    ones = ["".join(draw.choices(letters, k=draw.randint(100, 700))) for _ in range(150)]
+    others = [mistyped(draw, one, draw.randint(0, 40))[draw.randint(0, 90) :] + one[: len(one) % 90] for one in ones]
+    distances = np.array(list(map(edit_distance, ones, others)))
+    for limits in (distances - 1, distances, distances + 1):
+        expected = (distances <= limits).tolist()
+        assert pairs_within_edits(ones, others, limits).tolist() == expected
+        assert list(map(within_edits, others, ones, limits.tolist())) == expected
+
+
+def test_a_group_of_many_batches_is_joined_once(spark, calls):
+    mappings, joins = calls(tasks, "map_partitions"), calls(pa, "concat_batches")
+    tasks.map_groups(spark.range(1), ["id"], lambda batch: [batch["id"].to_pylist()], "id long")
+    ((_, groupwise, _),) = mappings
+    batches = (pa.record_batch({"id": ids}) for ids in [[0, 1], *[[1, 1]] * 20, [2], [2, 3, 4], [4]])
+    assert list(groupwise(batches)) == [[0], [1] * 41, [2, 2, 3], [4, 4]]
+    assert len(joins) == 4
