@@ -149,6 +149,35 @@ def test_long_shifted_pairs_are_judged_as_by_the_whole_table(draw, letters):
         assert list(map(within_edits, others, ones, limits.tolist())) == expected
 
 
+def test_unrelated_candidates_are_turned_away_before_the_exact_check(draw, calls):
+    checks = calls(edit_join, "pairs_within_edits")
+    # The common opening makes candidates of many pairs, but leaves them far from similar.
+    lines = ["the shipment has arrived " + "".join(draw.choices(ascii_lowercase, k=20)) for _ in range(400)]
+    copies = [mistyped(draw, line, 3) for line in lines[:20]]
+    roots = similar_roots(pa.array(lines + copies), np.zeros(420, np.uint8), 44, 0.8)
+    assert roots.tolist() == [*range(400), *range(20)]
+    assert sum(len(ones) for ones, _, _ in checks) < 10 * len(lines)
+
+
+@pytest.mark.parametrize("letters", ["ab", "\0 aAé", "aé貨物📦", ascii_lowercase], ids=ascii)
+def test_the_rough_edit_check_keeps_every_close_pair(draw, letters):
+    ones = ["".join(draw.choices(letters, k=draw.randint(0, 90))) for _ in range(600)]
+    others = [mistyped(draw, one, draw.randint(0, len(one) // 3))[draw.randint(0, 9) :] for one in ones]
+    texts, left = pa.array(ones + others), np.arange(600)
+    distances = np.array(list(map(edit_distance, ones, others)))
+    for pairs in ((left, left + 600), (left + 600, left)):
+        assert edit_checks.may_be_within_edits(texts, *pairs, distances).all()
+        assert edit_checks.may_be_within_edits(texts, *pairs, distances // 2).mean() < 0.1
+
+
+def test_strings_are_linked_unless_they_are_barred_from_each_other(draw):
+    bars = [(one, other) for one in range(8) for other in range(8)]
+    lines = ["".join(draw.choices(ascii_lowercase, k=100)) for _ in bars]
+    texts = pa.array([*lines, *(mistyped(draw, line, 3) for line in lines)])
+    roots = similar_roots(texts, np.array(bars, np.uint8).T.ravel(), 100, 0.8)
+    assert (roots[:64] == roots[64:]).tolist() == [not one & other for one, other in bars]
+
+
 def test_a_group_of_many_batches_is_joined_once(spark, calls):
     mappings, joins = calls(tasks, "map_partitions"), calls(pa, "concat_batches")
     tasks.map_groups(spark.range(1), ["id"], lambda batch: [batch["id"].to_pylist()], "id long")
